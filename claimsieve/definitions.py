@@ -6,31 +6,30 @@ that builds on others names them on a line such as ``-- uses: claims_clean, rule
 """
 
 import re
-from functools import cache
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
-@cache
-def _statements() -> dict[str, str]:
-    files = Path(__file__).parent.glob("*/sql/*.sql")
-    return {file.stem: file.read_text(encoding="utf-8") for file in files}
+class Definitions:
+    """The library's relations, and those in the ``*/sql`` folders under any ``further_roots``."""
 
+    def __init__(self, *further_roots: Path):
+        roots = (Path(__file__).parent, *further_roots)
+        files = (file for root in roots for file in root.glob("*/sql/*.sql"))
+        self._statements = {file.stem: file.read_text(encoding="utf-8") for file in files}
 
-def _prerequisites(name: str) -> list[str]:
-    """The relations that ``name`` builds on, each after its own prerequisites."""
-    uses = _USES.search(_statements()[name])
-    direct = uses.group(1).split(", ") if uses else []
-    return list(dict.fromkeys(n for used in direct for n in [*_prerequisites(used), used]))
+    def __contains__(self, name: str) -> bool:
+        return name in self._statements
 
+    def __getitem__(self, name: str) -> str:
+        """One self-contained statement for a relation, over the four input tables."""
+        steps = (f"{step} AS (\n{self._statements[step]})" for step in self._in_order(name))
+        return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
 
-def has_definition(name: str) -> bool:
-    """Whether SQL states the result of the query ``name``."""
-    return name in _statements()
-
-
-def definition(name: str) -> str:
-    """One self-contained statement for ``name`` over the four input tables."""
-    steps = [f"{step} AS (\n{_statements()[step]})" for step in [*_prerequisites(name), name]]
-    return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
+    def _in_order(self, name: str) -> list[str]:
+        """The relation and all that it builds on, each after its own prerequisites."""
+        uses = _USES.search(self._statements[name])
+        direct = uses.group(1).split(", ") if uses else []
+        earlier = [step for used in direct for step in self._in_order(used)]
+        return list(dict.fromkeys([*earlier, name]))

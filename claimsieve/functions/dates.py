@@ -31,5 +31,11 @@ def month_of(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def hours_between(start: str, end: str) -> Column:
+    """Hours, with fraction, from one zone-less timestamp column to another."""
+    seconds = (F.col(end) - F.col(start)).cast("decimal(20,6)")
+    return seconds.cast("double") / 3600
+
+
 def _as_number(day: Column) -> Column:
     return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)

@@ -2,12 +2,13 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from claimsieve.operators.scratch import reusable, snapshot
-from claimsieve.operators.skew import Groups, join_null_safe, max_group_rows
+from claimsieve.operators.skew import Groups, attach, join_null_safe, max_group_rows
 
 Order = Sequence[Column | str]
 
@@ -17,48 +18,59 @@ _SLICE = "_slice"
 
 @dataclass(frozen=True)
 class Fold:
-    """An aggregate over the rows before the current one; null for a group's first row.
+    """A window function that can be computed slice by slice.
 
-    ``merge`` joins what the other slices of a hot group contribute to the result within a slice,
-    and ``summarise`` reduces a whole slice where ``aggregate`` depends on row order.
+    ``over`` applies it to a window, ``summarise`` reduces a slice to one value, and ``merge``
+    combines what the other slices contribute with the result within a row's own slice.
     """
 
     value: Column | str
-    aggregate: Callable[[Column | str], Column]
+    over: Callable[[Column | str, WindowSpec], Column]
+    summarise: Callable[[Column | str], Column]
     merge: Callable[[Column, Column], Column]
-    summarise: Callable[[Column | str], Column] | None = None
-    frame_end: int = -1
-
-    def over(self, value: Column | str, window: WindowSpec) -> Column:
-        frame = window.rowsBetween(Window.unboundedPreceding, self.frame_end)
-        return self.aggregate(value).over(frame)
 
 
 def sum_before(value: Column | str) -> Fold:
-    return Fold(value, F.sum, lambda carried, own: F.coalesce(carried + own, carried, own))
+    """The sum over the earlier rows, 0 for the first."""
+    earlier = _framed(F.sum, -1)
+    return Fold(value, lambda v, window: F.coalesce(earlier(v, window), F.lit(0)), F.sum, add)
 
 
 def max_before(value: Column | str) -> Fold:
-    return Fold(value, F.max, F.greatest)
+    """The greatest value of the earlier rows, null for the first."""
+    return Fold(value, _framed(F.max, -1), F.max, F.greatest)
 
 
 def min_before(value: Column | str) -> Fold:
-    return Fold(value, F.min, F.least)
+    """The least value of the earlier rows, null for the first."""
+    return Fold(value, _framed(F.min, -1), F.min, F.least)
+
+
+def group_sum(value: Column | str) -> Fold:
+    """The sum over the whole group."""
+    return Fold(value, _framed(F.sum, Window.unboundedFollowing), F.sum, lambda whole, _: whole)
 
 
 def row_before(*columns: Column | str) -> Fold:
-    """A struct of ``columns`` from the immediately preceding row."""
-    return Fold(
-        F.struct(*columns),
-        F.last,
-        lambda carried, own: F.coalesce(own, carried),
-        summarise=lambda row: F.max_by(row, _PLACE),
-    )
+    """A struct of ``columns`` from the preceding row, null for the first."""
+    return Fold(F.struct(*columns), _shifted(F.lag), lambda v: F.max_by(v, _PLACE), _prefer_own)
 
 
-def group_sum(value: Column | str) -> Fold:
-    """The sum over the whole group, the current and later rows included."""
-    return Fold(value, F.sum, lambda carried, _: carried, frame_end=Window.unboundedFollowing)
+def row_after(*columns: Column | str) -> Fold:
+    """A struct of ``columns`` from the following row, null for the last."""
+    return Fold(F.struct(*columns), _shifted(F.lead), lambda v: F.min_by(v, _PLACE), _prefer_own)
+
+
+def _framed(aggregate: Callable, end: int) -> Callable:
+    return lambda v, window: aggregate(v).over(window.rowsBetween(Window.unboundedPreceding, end))
+
+
+def _shifted(offset_function: Callable) -> Callable:
+    return lambda v, window: offset_function(v).over(window)
+
+
+def _prefer_own(carried: Column, own: Column) -> Column:
+    return F.coalesce(own, carried)
 
 
 def scan(groups: Groups, order: Order, rows: DataFrame | None = None, **folds: Fold) -> DataFrame:
@@ -86,7 +98,7 @@ def _scan_slices(
     slice_no = F.expr(f"{_PLACE} div {max_group_rows(rows.sparkSession)}")
     sliced = _placed(rows, [*keys, *order]).withColumn(_SLICE, slice_no)
     summaries = sliced.groupBy(*keys, _SLICE).agg(
-        *((f.summarise or f.aggregate)(f.value).alias(name) for name, f in folds.items())
+        *(fold.summarise(fold.value).alias(name) for name, fold in folds.items())
     )
     across = Window.partitionBy(*keys).orderBy(_SLICE)
     carried = F.struct(*(fold.over(name, across).alias(name) for name, fold in folds.items()))
@@ -118,6 +130,14 @@ def numbered(rows: DataFrame, order: Order, name: str) -> DataFrame:
     return placed.withColumn(name, F.col(_PLACE) + shift).drop(_PLACE, "_partition")
 
 
+def with_shared_rank(rows: DataFrame, score: Column, key: str, name: str) -> DataFrame:
+    """Add 1 plus the number of rows with a higher, non-null ``score``; ``key`` is unique."""
+    rows = reusable(rows.withColumn("_score", score))
+    places = numbered(rows.select("_score", key), [F.desc("_score"), key], name)
+    ranks = places.groupBy("_score").agg(F.min(name).alias(name))
+    return attach(rows, ranks, ["_score"]).drop("_score")
+
+
 def _placed(rows: DataFrame, order: Order, **extra: Column) -> DataFrame:
     """Rows with a number that rises in ``order``; stored, so that a retry cannot renumber them."""
     places = {_PLACE: F.monotonically_increasing_id(), **extra}

@@ -34,13 +34,12 @@ def rank_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each group's distinct non-null values, with ``n_copies``, ``n_below`` and ``n_values``."""
     present = rows.filter(F.col(value).isNotNull())
     counts = present.groupBy(*keys, value).agg(F.count("*").alias("n_copies"))
-    ranked = scan(
+    return scan(
         Groups(counts, keys),
         [value],
         n_below=sum_before("n_copies"),
         n_values=group_sum("n_copies"),
     )
-    return ranked.fillna(0, ["n_below"])
 
 
 def read_percentiles(
@@ -74,8 +73,8 @@ class _Span(NamedTuple):
 
 def table_percentiles(
     rows: DataFrame, columns: Sequence[str], points: Sequence[Decimal]
-) -> dict[str, list[float]]:
-    """Percentiles of score columns over the whole table; a column without values is left out.
+) -> dict[str, list[float | None]]:
+    """Percentiles of score columns over the whole table; None for a column without values.
 
     Nothing is sorted. Each pass builds a histogram of fixed size over the spans known to hold the
     wanted ranks and narrows each span to one cell, until it holds a single value. The first pass
@@ -105,10 +104,10 @@ def table_percentiles(
         upper = spans[column, math.ceil(position)].low
         return lower + (upper - lower) * float(position % 1)
 
-    return {
-        span.column: [value_at(span.column, position) for position in wanted]
-        for span, wanted in positions.items()
-    }
+    percentiles = {column: [None] * len(points) for column in columns}
+    for span, wanted in positions.items():
+        percentiles[span.column] = [value_at(span.column, position) for position in wanted]
+    return percentiles
 
 
 def _histograms(rows: DataFrame, spans: Iterable[_Span]) -> dict[_Span, list[tuple]]:

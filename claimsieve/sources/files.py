@@ -19,6 +19,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def parent(self) -> Location:
+        return Location(self.spark, self._fs.makeQualified(self._path).getParent().toString())
+
     @property
     def depth(self) -> int:
         """The number of names in the absolute path."""

@@ -52,13 +52,23 @@ class Table:
         version = self.current()
         return version is not None and version.tag == tag
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The rows of ``version``, by default the published one."""
-        version = version or self.current()
+    def published(self) -> Version:
+        """The published version; fails if there is none."""
+        version = self.current()
         if version is None:
             raise MissingInputError(f"No table has been published at {self.location.path}")
-        reader = self.location.spark.read.schema(StructType.fromJson(version.schema))
-        return reader.parquet(*(f"{self.location.path}/{name}" for name in version.folders))
+        return version
+
+    def paths(self, version: Version | None = None) -> list[str]:
+        """The Parquet folders of ``version``, by default the published one."""
+        return [f"{self.location.path}/{name}" for name in (version or self.published()).folders]
+
+    def read(self, version: Version | None = None) -> DataFrame:
+        """The rows of ``version``, by default the published one."""
+        version = version or self.published()
+        schema = StructType.fromJson(version.schema)
+        rows = self.location.spark.read.schema(schema).parquet(*self.paths(version))
+        return rows.select(*schema.names)
 
     def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Version:
         """Write rows that stay invisible to readers until they are published."""
