@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.errors import DataQualityError
@@ -34,13 +34,6 @@ DATE_COLUMNS = {
 BASELINE_POINTS = {"provider_median": Decimal("0.5"), "provider_p95": Decimal("0.95")}
 FEATURES = tuple(n for n in CLAIMS_CLEAN.names if n not in (*BASELINE_POINTS, "amt_to_p95_ratio"))
 
-_RENAMED = {
-    "desynpuf_id": PATIENT,
-    "bene_sex_ident_cd": "sex",
-    "bene_race_cd": "race",
-    "sp_chrnkidn": "chronic_ckd",
-}
-
 
 def with_claim_id(rows: DataFrame) -> DataFrame:
     """The rows that name a claim."""
@@ -55,16 +48,21 @@ def repeated_ids(raw: DataFrame) -> DataFrame:
 def derive_features(raw: DataFrame) -> DataFrame:
     """Parse the service dates and add the features that need only the row itself."""
     start, end = F.col(FROM_DATE), F.col(THRU_DATE)
-    dated = raw.withColumnsRenamed(_RENAMED).withColumns(
+    dated = raw.withColumns(
         {
             FROM_DATE: parse_date(start),
             THRU_DATE: parse_date(end),
             "birth_date": parse_date(F.col("bene_birth_dt")),
+            "death_date": parse_date(F.col("bene_death_dt")),
         }
     )
     liability = or_zero("line_bene_ptb_ddctbl_amt_1") + or_zero("line_coinsrnc_amt_1")
     return dated.withColumns(
         {
+            PATIENT: F.col("desynpuf_id"),
+            "sex": F.col("bene_sex_ident_cd"),
+            "race": F.col("bene_race_cd"),
+            "chronic_ckd": F.col("sp_chrnkidn"),
             "age": whole_years(F.col("birth_date"), start),
             "los_days": F.greatest(F.datediff(end, start), F.lit(0)),
             "coverage_mos": F.coalesce("plan_cvrg_mos_num", "bene_hi_cvrage_tot_mons"),
@@ -102,11 +100,15 @@ def provider_baselines(claims: DataFrame, scope: Sequence[str] = ()) -> DataFram
     return exact.select(*keys, *(F.col(name).cast("double") for name in BASELINE_POINTS))
 
 
+def payment_to_p95() -> Column:
+    """The payment as a multiple of the provider's 95th percentile, if that is positive."""
+    p95 = F.col("provider_p95")
+    return F.when(p95 > 0, F.col(PAYMENT) / p95)
+
+
 def clean_claims(raw: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
     """The ``claims_clean`` table. Pass ``repeated`` if the repeated ids are already at hand."""
     repeated = repeated_ids(raw) if repeated is None else repeated
     claims = reusable(unique_claims(derive_features(raw).select(*FEATURES), repeated))
-    p95 = F.col("provider_p95")
-    ratio = F.when(p95 > 0, F.col(PAYMENT) / p95)
     with_baselines = attach(claims, provider_baselines(claims), [PROVIDER])
-    return conform(with_baselines.withColumn("amt_to_p95_ratio", ratio), CLAIMS_CLEAN)
+    return conform(with_baselines.withColumn("amt_to_p95_ratio", payment_to_p95()), CLAIMS_CLEAN)

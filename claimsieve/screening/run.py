@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from claimsieve.operators.scratch import measured_snapshot, snapshot
 from claimsieve.operators.skew import attach
@@ -12,6 +12,7 @@ from claimsieve.screening import features, scores
 from claimsieve.screening.providers import score_providers
 from claimsieve.screening.rules import RULE_INPUTS, flag_claims
 from claimsieve.settings import DEFAULTS, Settings
+from claimsieve.sources.tables import read_raw
 
 
 class Screening:
@@ -73,5 +74,15 @@ class Screening:
         return scores.with_priority(self.scored, self.cutoff)
 
 
+def read_claims(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The claims of a data folder's history, unscreened, with the named feature columns."""
+    return features.claims_of(read_raw(spark, data_dir), *columns)
+
+
+def screen_history(spark: SparkSession, data_dir: str, *carry: str) -> Screening:
+    """The screening of a data folder's claim history, carrying only the named columns."""
+    return Screening(read_raw(spark, data_dir), carry=carry)
+
+
 def _distinct(columns: Sequence[str]) -> list[str]:
     return [column for column in dict.fromkeys(columns) if column != CLAIM]

@@ -68,8 +68,7 @@ def score_claims(
 
 def priority_cutoff(scored: DataFrame, settings: Settings = DEFAULTS) -> float | None:
     """The exact priority percentile of all scores; None without claims."""
-    found = table_percentiles(scored, [SCORE], [settings.priority_percentile])
-    return found[SCORE][0] if found else None
+    return table_percentiles(scored, [SCORE], [settings.priority_percentile])[SCORE][0]
 
 
 def with_priority(scored: DataFrame, cutoff: float | None) -> DataFrame:
