@@ -15,8 +15,7 @@ from claimsieve.plans.stages import stage_table
 from claimsieve.quality.reconciliation import reconcile
 from claimsieve.schemas import CLAIM, PROVIDER, RULES, SCORE
 from claimsieve.screening.run import Screening, screen_history
-from claimsieve.sources.queries import waiting_deliveries
-from claimsieve.sources.tables import read_feed, read_raw, table_path
+from claimsieve.sources.tables import read_deliveries, read_feed, read_raw, table_path
 from claimsieve.sources.warehouse import Warehouse
 
 
@@ -32,7 +31,7 @@ def _screened(
 def raw_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The raw table, replaced by the deliveries that the data folder keeps as lines."""
     warehouse = output_warehouse(spark, output_dir)
-    load_deliveries(waiting_deliveries(spark, data_dir), warehouse)
+    load_deliveries(read_deliveries(spark, data_dir), warehouse)
     return warehouse["claims_raw"].read()
 
 

@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimsieve.quality.delivery_audits import audit_conversions
 from claimsieve.quality.keys import describe_key_violations
 from claimsieve.quality.raw_checks import find_date_issues, find_identity_conflicts, profile_columns
-from claimsieve.sources.queries import waiting_deliveries
-from claimsieve.sources.tables import read_raw
+from claimsieve.sources.tables import read_deliveries, read_raw
 
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,4 +30,4 @@ def beneficiary_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coercion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many delivered values of each numeric column the load turns into null, and why."""
-    return audit_conversions(waiting_deliveries(spark, data_dir))
+    return audit_conversions(read_deliveries(spark, data_dir))

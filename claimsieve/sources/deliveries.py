@@ -15,6 +15,7 @@ from pyspark.sql.types import DecimalType, IntegralType
 from claimsieve.errors import MissingInputError
 from claimsieve.functions.csv_text import null_if_missing, split_fields
 from claimsieve.functions.numbers import to_amount, to_integer
+from claimsieve.operators.ordered import top_per_group
 from claimsieve.operators.scratch import measured_snapshot
 from claimsieve.operators.skew import attach
 from claimsieve.schemas import CLAIMS_RAW
@@ -71,6 +72,11 @@ class Deliveries:
         """The accepted records: ``file_name``, ``line_no`` and the 43 typed raw columns."""
         return with_raw_columns(self.accepted(), "file_name", "line_no")
 
+    def preview(self, n_records: int = 5) -> DataFrame:
+        """The first ``records`` of every file; only those are converted."""
+        first = top_per_group(self.accepted(), ["file_name"], ["line_no"], n_records, "place")
+        return with_raw_columns(first, "file_name", "line_no")
+
     def rejected(self) -> DataFrame:
         """The records that cannot be loaded, with their place, text and ``reason``."""
         rejected = self.classified().filter(is_rejected())

@@ -4,41 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsieve.functions.csv_text import null_if_missing
-from claimsieve.operators.ordered import top_per_group
 from claimsieve.schemas import CLAIMS_RAW
 from claimsieve.sources.deliveries import (
     AMOUNT_COLUMNS,
     INTEGER_COLUMNS,
     KINDS,
-    Deliveries,
-    deliveries_from_table,
     fields_of,
     header_names,
-    with_raw_columns,
 )
 from claimsieve.sources.mixed import conform_to_raw
-from claimsieve.sources.tables import read_file_lines, table_path
-
-
-def waiting_deliveries(spark: SparkSession, data_dir: str) -> Deliveries:
-    """The deliveries that a data folder keeps as a table of lines."""
-    return deliveries_from_table(read_file_lines(spark, data_dir))
-
-
-def preview(deliveries: Deliveries, n_records: int = 5) -> DataFrame:
-    """The first records of every file as they would be loaded; only those are converted."""
-    first = top_per_group(deliveries.accepted(), ["file_name"], ["line_no"], n_records, "place")
-    return with_raw_columns(first, "file_name", "line_no")
+from claimsieve.sources.tables import read_deliveries, table_path
 
 
 def source_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five records of every delivered file."""
-    return preview(waiting_deliveries(spark, data_dir))
+    return read_deliveries(spark, data_dir).preview()
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field of every accepted record as text, with missing-value spellings as null."""
-    accepted = waiting_deliveries(spark, data_dir).accepted()
+    accepted = read_deliveries(spark, data_dir).accepted()
     return accepted.select("file_name", "line_no", F.posexplode("fields")).select(
         "file_name",
         "line_no",
@@ -49,7 +34,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names in each file's header as the load matches them."""
-    headers = waiting_deliveries(spark, data_dir).lines.filter("is_header")
+    headers = read_deliveries(spark, data_dir).lines.filter("is_header")
     return headers.select("file_name", F.posexplode(header_names(F.col("line_text")))).select(
         "file_name", (F.col("pos") + 1).alias("header_position"), F.col("col").alias("column_name")
     )
@@ -57,7 +42,7 @@ def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted records in the raw table's column order, still as delivered text."""
-    accepted = waiting_deliveries(spark, data_dir).accepted()
+    accepted = read_deliveries(spark, data_dir).accepted()
     arranged = accepted.withColumns({kind: fields_of(kind) for kind in KINDS})
     fields = {n: F.col(kind)[i] for kind, (names, _) in KINDS.items() for i, n in enumerate(names)}
     return arranged.withColumns(fields).select("file_name", "line_no", *CLAIMS_RAW.names)
@@ -75,7 +60,7 @@ def coerce_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loaded_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted records as rows of the raw table, each with its file and line."""
-    return waiting_deliveries(spark, data_dir).records()
+    return read_deliveries(spark, data_dir).records()
 
 
 def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:

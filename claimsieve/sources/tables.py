@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsieve.schemas import CLAIM_FEED, CLAIM_FILE_LINES, CLAIM_REVIEWS, CLAIMS_RAW
+from claimsieve.sources.deliveries import Deliveries, deliveries_from_table
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -19,6 +20,11 @@ def read_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(CLAIM_FILE_LINES).parquet(table_path(data_dir, "claim_file_lines"))
 
 
+def read_deliveries(spark: SparkSession, data_dir: str) -> Deliveries:
+    """The deliveries that those lines make up."""
+    return deliveries_from_table(read_file_lines(spark, data_dir))
+
+
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages that submit, replace or void a claim."""
     return spark.read.schema(CLAIM_FEED).parquet(table_path(data_dir, "claim_feed"))

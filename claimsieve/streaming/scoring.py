@@ -15,7 +15,13 @@ from claimsieve.schemas import CLAIM, PROCEDURE, PROVIDER, SCORE
 from claimsieve.screening.features import derive_features, with_claim_id
 from claimsieve.screening.rules import procedure_fences, single_claim_rules, with_rules
 from claimsieve.screening.run import Screening
-from claimsieve.screening.scores import ResidualBounds, score_claims, with_priority
+from claimsieve.screening.scores import (
+    ResidualBounds,
+    priority_cutoff,
+    residual_bounds,
+    score_claims,
+    with_priority,
+)
 from claimsieve.settings import DEFAULTS, Settings
 from claimsieve.sources.warehouse import Warehouse
 from claimsieve.streaming.feeds import submissions, without_redeliveries
@@ -36,11 +42,25 @@ class Baselines:
 
     @classmethod
     def of(cls, screening: Screening) -> Baselines:
+        """The baselines of an unpublished screening."""
         fences = procedure_fences(screening.flagged, screening.settings).select(PROCEDURE, "fence")
         providers = screening.providers.select(PROVIDER, "provider_p95", "risk_score")
         return cls(fences, providers, screening.residual_bounds, screening.cutoff)
 
+    @classmethod
+    def of_published(cls, warehouse: Warehouse, settings: Settings = DEFAULTS) -> Baselines:
+        """The baselines of the screening whose stage tables a warehouse holds."""
+        clean = warehouse["claims_clean"].read()
+        p95 = clean.groupBy(PROVIDER).agg(F.max("provider_p95").alias("provider_p95"))
+        return cls(
+            procedure_fences(clean, settings).select(PROCEDURE, "fence"),
+            p95.join(warehouse["provider_risk"].read().select(PROVIDER, "risk_score"), PROVIDER),
+            residual_bounds(clean),
+            priority_cutoff(warehouse["claims_scored"].read(), settings),
+        )
+
     def save(self, warehouse: Warehouse) -> None:
+        """Publish the baselines as three tables that share a tag."""
         limits = literal_frame(
             warehouse.spark,
             [(*self.residual_bounds, self.cutoff)],
@@ -52,6 +72,7 @@ class Baselines:
 
     @classmethod
     def load(cls, warehouse: Warehouse) -> Baselines:
+        """The saved baselines; a later ``save`` does not disturb a stream that uses them."""
         versions = {name: warehouse[name].published() for name in _FROZEN_TABLES}
         if len({version.tag for version in versions.values()}) > 1:
             raise DataQualityError("The frozen baselines stem from different runs; save them again")

@@ -1,5 +1,8 @@
 """Building small inputs, and comparing results."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -7,7 +10,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -46,6 +49,36 @@ def claim(clm_id: int | None, **values) -> dict:
     return {"clm_id": clm_id} | {_SHORT_NAMES.get(name, name): v for name, v in values.items()}
 
 
+def message(msg_id: int, hour: float, clm_id: int | None, void=False, delay=0.0, **values) -> dict:
+    """A made-up feed row, sent ``hour`` hours into 2025 and received ``delay`` hours later."""
+    envelope = {"msg_id": msg_id, "sent_at": at(hour), "received_at": at(hour + delay)}
+    return envelope | {"is_void": void} | claim(clm_id, **values)
+
+
+def review(review_id: int, hour: float, clm_id: int, is_fraud: bool | None) -> dict:
+    """A made-up verdict, given ``hour`` hours into 2025."""
+    return {"review_id": review_id, "clm_id": clm_id, "reviewed_at": at(hour), "is_fraud": is_fraud}
+
+
+def at(hour: float) -> datetime:
+    return datetime(2025, 1, 1) + timedelta(hours=hour)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def write_table(path: Path, rows: list[dict], schema: StructType) -> None:
     """Store rows as one Parquet file; money may be given as any number or text."""
     money = {field.name for field in schema if field.dataType == schemas.MONEY}
@@ -69,8 +102,8 @@ def run_sql(sql: str, data_dir: str, **replaced: pa.Table) -> pa.Table:
     """Run a statement in DuckDB over a data folder, some tables optionally ``replaced``."""
     with duckdb.connect() as connection:
         for name in TABLES:
-            table = replaced[name] if name in replaced else pq.read_table(f"{data_dir}/{name}.parquet")
-            connection.register(name, table)
+            stored = pq.read_table(f"{data_dir}/{name}.parquet")
+            connection.register(name, replaced.get(name, stored))
         return connection.sql(sql).to_arrow_table()
 
 
