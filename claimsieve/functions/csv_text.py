@@ -31,25 +31,21 @@ MISSING_VALUES = (
     "null",
 )
 
-# A field as RFC 4180 has it. Possessive quantifiers keep long fields off the regex stack.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+# A comma and the field after it, as RFC 4180 has it; the groups are its quoted or bare content.
+# Possessive quantifiers keep long fields off the regex stack.
+_FIELD = r',(?:"((?:[^"]++|"")*+)"|([^",]*+))'
 
 
 def split_fields(line: Column) -> Column:
     """The unquoted fields of a line; null if its quoting is broken."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    fields = F.concat(F.lit(","), line)
+    # No field of a line holds a line break, so one can stand in for the separating commas.
+    unquoted = F.replace(F.regexp_replace(fields, _FIELD, "\n$1$2"), F.lit('""'), F.lit('"'))
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        well_formed, F.transform(quoted, _unquote)
+        fields.rlike(rf"\A(?:{_FIELD})++\z"), F.split(F.substr(unquoted, F.lit(2)), "\n")
     )
 
 
 def null_if_missing(field: Column) -> Column:
     """The field unchanged, or null if it spells a missing value."""
     return F.when(~field.isin(*MISSING_VALUES), field)
-
-
-def _unquote(field: Column) -> Column:
-    inside = field.substr(F.lit(2), F.length(field) - 2)
-    unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), unescaped).otherwise(field)

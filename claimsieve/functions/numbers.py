@@ -8,7 +8,7 @@ from claimsieve.schemas import MONEY
 # ASCII digits with optional sign, point, exponent and surrounding spaces. The groups are the
 # digits before the point, the digits after it and the exponent.
 _NUMBER = r"\A *+[+-]?(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]++))? *+\z"
-_PLAIN_INTEGER = r"\A[0-9]{1,18}\z"
+_PLAIN_INTEGER = r"\A[0-9]{1,18}(?:\.0)?\z"
 _PLAIN_AMOUNT = r"\A-?[0-9]{1,16}(?:\.[0-9]{1,2})?\z"
 # Decimal casts refuse or stall on extreme exponents, so these two forms are settled beforehand.
 _ZERO = r"\A *+[+-]?[0.]++(?:[eE ]|\z)"
@@ -29,7 +29,7 @@ def to_amount(text: Column) -> Column:
 def to_integer(text: Column) -> Column:
     """A 64-bit integer, also from ``12.0`` or ``4.001E+14``; null for junk, fractions, overflow."""
     return (
-        F.when(text.rlike(_PLAIN_INTEGER), text.try_cast("long"))
+        F.when(text.rlike(_PLAIN_INTEGER), F.substring_index(text, ".", 1).try_cast("long"))
         .when(~text.rlike(_NUMBER), None)
         .when(text.rlike(_ZERO), 0)
         .when(_is_whole(text), text.try_cast("decimal(19,0)").try_cast("long"))

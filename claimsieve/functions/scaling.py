@@ -19,6 +19,12 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def rounded(score: Column, decimals: int) -> Column:
+    """A score rounded half up. Unlike ``round``, it takes no detour through decimal text."""
+    scale = 10.0**decimals
+    return F.floor(score * scale + 0.5) / scale
+
+
 def weighted_sum(parts: Sequence[Column | str], weights: Sequence[float]) -> Column:
     """The sum of the weighted parts, a null part counting as 0."""
     return reduce(add, (or_zero(p) * w for p, w in zip(parts, weights, strict=True)))

@@ -2,12 +2,13 @@
 
 import math
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsieve.operators.scratch import measured_snapshot
+from claimsieve.operators.scratch import measured_snapshot, reusable
+from claimsieve.operators.skew import attach
 from claimsieve.schemas import FROM_DATE, PATIENT, PROCEDURE, PROVIDER
 
 VISIT = (PATIENT, PROVIDER, FROM_DATE)
@@ -18,20 +19,40 @@ def frequent_bundles(
 ) -> DataFrame:
     """Every set of two or more procedures that reaches both thresholds.
 
-    A visit's set is bounded by the code list, however many claims it has. Visits with a single
-    procedure count toward the support but are not mined.
+    A visit's set is bounded by the code list, however many claims it has, and visits with the same
+    set are mined as one.
     """
     billed = claims.dropna(subset=[*VISIT, PROCEDURE])
-    visits = billed.groupBy(*VISIT).agg(F.collect_set(PROCEDURE).alias("items")).select("items")
-    is_set = F.size("items") > 1
-    visits, n = measured_snapshot(visits, visits=F.count("*"), mined=F.count_if(is_set))
-    needed = max(min_visits, math.ceil(min_support * n["visits"]))
-    # Half a visit below the threshold, so that rounding cannot move it.
-    share = min(1.0, (needed - 0.5) / max(n["mined"], 1))
-    found = FPGrowth(minSupport=share).fit(visits.filter(is_set)).freqItemsets
-    return found.filter(is_set & (F.col("freq") >= needed)).select(
-        F.array_join(F.sort_array("items"), "|").alias("bundle"),
-        F.size("items").alias("bundle_size"),
-        F.col("freq").alias("visits"),
-        F.try_divide("freq", F.lit(n["visits"])).alias("support"),
+    visits = billed.groupBy(*VISIT).agg(F.sort_array(F.collect_set(PROCEDURE)).alias("codes"))
+    baskets = visits.groupBy("codes").agg(F.count("*").alias("visits"))
+    baskets, overall = measured_snapshot(baskets, visits=F.sum("visits"))
+    n_visits = overall["visits"] or 0
+    found = _frequent_sets(baskets, max(min_visits, math.ceil(min_support * n_visits)))
+    return found.filter(F.size("bundle") > 1).select(
+        F.array_join("bundle", "|").alias("bundle"),
+        F.size("bundle").alias("bundle_size"),
+        "visits",
+        F.try_divide("visits", F.lit(n_visits)).alias("support"),
     )
+
+
+def _frequent_sets(baskets: DataFrame, min_visits: int) -> DataFrame:
+    """Grow each frequent set by one later code of the baskets that contain it, until none is left.
+
+    Only frequent sets grow, so a visit with a thousand codes adds no exponential work. MLlib's
+    FP-growth overflows the stack on such a visit.
+    """
+    growing = baskets.filter(F.size("codes") > 1).withColumn("bundle", F.array().cast("array<string>"))
+    levels = []
+    while True:
+        grown = growing.select("*", F.posexplode("codes"))
+        grown = grown.withColumn("bundle", F.array_append("bundle", F.col("col")))
+        counts = grown.groupBy("bundle").agg(F.sum("visits").alias("visits"))
+        level, found = measured_snapshot(counts.filter(F.col("visits") >= min_visits))
+        levels.append(level)
+        if found["n_rows"] <= len(levels):
+            # A larger frequent set would need more frequent subsets than there are.
+            return reduce(DataFrame.union, levels)
+        later_codes = F.slice("codes", F.col("pos") + 2, F.size("codes")).alias("codes")
+        frequent = attach(grown, level.select("bundle"), ["bundle"], "left_semi")
+        growing = reusable(frequent.select("bundle", later_codes, "visits"))

@@ -5,8 +5,14 @@ from pyspark.sql import functions as F
 
 from claimsieve.functions.money import total_paid
 from claimsieve.functions.rows import one_row_each
-from claimsieve.operators.ordered import max_before, min_before, row_before, scan, sum_before
-from claimsieve.operators.skew import Groups
+from claimsieve.operators.ordered import (
+    Walk,
+    max_before,
+    min_before,
+    row_before,
+    sum_before,
+    with_scans,
+)
 from claimsieve.schemas import CLAIM, FROM_DATE, PROCEDURE, PROVIDER, THRU_DATE
 from claimsieve.screening.rules import CASE, overlaps_previous, with_previous_claim
 
@@ -31,23 +37,35 @@ def explain_overlap_flags(claims: DataFrame) -> DataFrame:
 
 
 def find_all_overlaps(claims: DataFrame) -> DataFrame:
-    """Claims that any earlier claim of their case overlaps, and whether the rule misses them.
+    """Claims that any earlier claim of their case overlaps, and whether the rule misses them."""
+    return with_scans(_dated(claims).select(CLAIM, *PERIOD_COLUMNS), CASE, _sweep_overlaps)
 
-    The second sweep runs backward in time. When it reaches a claim's first day it has passed the
-    last day of every claim still open then, and the first day of every later claim; the difference
-    is the claim itself and the earlier claims that overlap it.
+
+def merge_episodes(claims: DataFrame) -> DataFrame:
+    """One row per episode: a case's claims that share a day, directly or through other claims."""
+    return with_scans(_dated(claims), CASE, _sweep_episodes)
+
+
+def _dated(claims: DataFrame) -> DataFrame:
+    return claims.dropna(subset=CASE).filter(F.col(FROM_DATE) <= F.col(THRU_DATE))
+
+
+def _sweep_overlaps(claims: DataFrame, walk: Walk) -> DataFrame:
+    """Walk forward in time, then backward.
+
+    When the backward walk reaches a claim's first day it has passed the last day of every claim
+    that ends no sooner, and the first day of every later claim. The difference is the claim itself
+    and the earlier claims that overlap it.
     """
-    cases = _dated_cases(claims.select(CLAIM, *PERIOD_COLUMNS))
-    forward = scan(
-        cases, _IN_TIME, latest_thru=max_before(THRU_DATE), previous=row_before(THRU_DATE)
+    forward = walk(
+        claims, _IN_TIME, latest_thru=max_before(THRU_DATE), previous=row_before(THRU_DATE)
     )
     ends_and_starts = one_row_each(
         [{"day": F.col(THRU_DATE), "step": 1}, {"day": F.col(FROM_DATE), "step": -1}]
     )
-    backward = scan(
-        cases,
-        [F.desc(column) for column in ("day", "step", *_IN_TIME)],
+    backward = walk(
         forward.select("*", ends_and_starts),
+        [F.desc(column) for column in ("day", "step", *_IN_TIME)],
         n_open=sum_before("step"),
         first_open=min_before(F.struct(*_IN_TIME)),
     )
@@ -60,21 +78,15 @@ def find_all_overlaps(claims: DataFrame) -> DataFrame:
     )
 
 
-def merge_episodes(claims: DataFrame) -> DataFrame:
-    """One row per episode: a case's claims that share a day, directly or through other claims."""
-    cases = _dated_cases(claims)
-    reached = scan(cases, _IN_TIME, latest_thru=max_before(THRU_DATE))
+def _sweep_episodes(claims: DataFrame, walk: Walk) -> DataFrame:
+    reached = walk(claims, _IN_TIME, latest_thru=max_before(THRU_DATE))
     continues = F.col(FROM_DATE) <= F.col("latest_thru")
     marked = reached.withColumn("opens_on", F.when(continues, None).otherwise(F.col(FROM_DATE)))
-    assigned = scan(cases, _IN_TIME, marked, last_opened=max_before("opens_on"))
-    return assigned.groupBy(*CASE, F.coalesce("opens_on", "last_opened").alias("episode_start")).agg(
+    assigned = walk(marked, _IN_TIME, last_opened=max_before("opens_on"))
+    episode_start = F.coalesce("opens_on", "last_opened").alias("episode_start")
+    return assigned.groupBy(*CASE, episode_start).agg(
         F.max(THRU_DATE).alias("episode_end"),
         F.count("*").alias("claims"),
         F.count_distinct(PROVIDER).alias("providers"),
         total_paid().alias("total_paid"),
     )
-
-
-def _dated_cases(claims: DataFrame) -> Groups:
-    usable = claims.dropna(subset=CASE).filter(F.col(FROM_DATE) <= F.col(THRU_DATE))
-    return Groups(usable, CASE)

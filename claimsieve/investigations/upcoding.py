@@ -59,11 +59,11 @@ def peel_outliers(claims: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     removals = []
     for pass_no in count(1):
         breached = _fences_with_excess(remaining, settings).filter(F.col("n_above") > 0)
-        breached, found = measured_snapshot(breached, n=F.count("*"))
+        breached, found = measured_snapshot(breached)
         judged = attach(amounts.drop("n_values"), breached, [PROCEDURE], "inner")
         judged = judged.filter(F.col("n_below") < F.col("n_values"))
         removals.append(judged.filter(is_upcoded()).withColumn("round_no", F.lit(pass_no)))
-        if not found["n"]:
+        if not found["n_rows"]:
             break
         kept = judged.filter(~is_upcoded())
         remaining = kept.withColumn("n_values", F.col("n_values") - F.col("n_above"))

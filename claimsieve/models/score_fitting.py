@@ -51,8 +51,8 @@ def score_to_probability(scored: DataFrame, reviews: DataFrame) -> DataFrame:
     scores = scored.select(CLAIM, SCORE)
     by_score = _labelled(scores, reviews).groupBy(SCORE)
     rates = by_score.agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
-    rates, found = measured_snapshot(rates, n=F.count("*"))
-    if not found["n"]:
+    rates, found = measured_snapshot(rates)
+    if not found["n_rows"]:
         return scores.withColumn("fraud_probability", F.lit(None).cast("double"))
 
     model = IsotonicRegression(featuresCol=SCORE, weightCol="weight").fit(rates)

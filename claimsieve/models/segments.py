@@ -22,11 +22,11 @@ def segment_providers(providers: DataFrame, n_segments: int = 6, seed: int = 1)
     """Each provider's ``segment_id``, the least provider in it, and ``distance`` from its mean."""
     points = _standardised(providers)
     distinct = points.groupBy(*_AXES).agg(F.count("*").alias("weight"))
-    distinct, found = measured_snapshot(distinct, n=F.count("*"))
-    if found["n"] <= n_segments:
+    distinct, found = measured_snapshot(distinct)
+    if found["n_rows"] <= n_segments:
         assigned = numbered(distinct, _AXES, "segment")
     else:
-        assigned = _cluster(distinct, found["n"], n_segments, seed)
+        assigned = _cluster(distinct, found["n_rows"], n_segments, seed)
 
     members = snapshot(attach(points, assigned.select(*_AXES, "segment"), _AXES, "inner"))
     segments = members.groupBy("segment").agg(

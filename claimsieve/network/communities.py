@@ -25,8 +25,8 @@ def detect_communities(claims: DataFrame, min_gain: float = 0.01) -> DataFrame:
     """
     relations = care_relations(claims)
     shared = relations.groupBy(PATIENT).count().filter("count > 1").select(PATIENT)
-    links, size = measured_snapshot(attach(relations, shared, [PATIENT], "left_semi"), n=F.count("*"))
-    n_links = max(size["n"], 1)
+    links, size = measured_snapshot(attach(relations, shared, [PATIENT], "left_semi"))
+    n_links = max(size["n_rows"], 1)
     by_provider, by_patient = Groups(links, [PROVIDER]), Groups(links, [PATIENT])
 
     degrees = links.groupBy(PROVIDER).agg(F.count("*").alias("degree"))

@@ -25,13 +25,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     Links are redirected toward smaller nodes until every component is a star, by the large-star
     and small-star steps of Kiveris et al. (SoCC 2014). A chain takes a logarithmic number of passes.
     """
-    checksum = {"n": F.count("*"), "digest": F.bit_xor(F.xxhash64("a", "b"))}
+    checksum = F.bit_xor(F.xxhash64("a", "b"))
     downward = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    links, state = measured_snapshot(downward, **checksum)
+    links, state = measured_snapshot(downward, checksum=checksum)
     previous = None
     while state != previous:
         previous = state
-        links, state = measured_snapshot(_small_star(_large_star(links)), **checksum)
+        links, state = measured_snapshot(_small_star(_large_star(links)), checksum=checksum)
     ends = both_directions(links)
     return ends.select("node", F.least("node", "other").alias("component")).distinct()
 
@@ -64,8 +64,8 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
         reached = offers.groupBy(F.col("other").alias("node")).agg(F.min("source").alias("source"))
         # A neighbour that was seen before lies in one of the last two levels.
         seen = reduce(DataFrame.union, levels[-2:])
-        level, found = measured_snapshot(reached.join(seen, "node", "left_anti"), n=F.count("*"))
-        if not found["n"]:
+        level, found = measured_snapshot(reached.join(seen, "node", "left_anti"))
+        if not found["n_rows"]:
             break
         levels.append(level)
     return reduce(DataFrame.union, (f.withColumn("hops", F.lit(n)) for n, f in enumerate(levels)))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from operator import add
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -11,6 +12,7 @@ from claimsieve.operators.scratch import reusable, snapshot
 from claimsieve.operators.skew import Groups, attach, join_null_safe, max_group_rows
 
 Order = Sequence[Column | str]
+Walk = Callable[..., DataFrame]
 
 _PLACE = "_place"
 _SLICE = "_slice"
@@ -73,28 +75,39 @@ def _prefer_own(carried: Column, own: Column) -> Column:
     return F.coalesce(own, carried)
 
 
-def scan(groups: Groups, order: Order, rows: DataFrame | None = None, **folds: Fold) -> DataFrame:
+def scan(rows: DataFrame, keys: Sequence[str], order: Order, **folds: Fold) -> DataFrame:
     """Add one column per fold, walking each group in ``order``. Null keys form a group.
 
     Ordinary groups take a single window. Hot groups are sorted across the cluster and cut into
     slices of bounded size; each slice is folded on its own and merged with a one-row summary of
-    the slices before it.
+    the other slices.
+    """
+    return with_scans(rows, keys, lambda part, walk: walk(part, order, **folds))
+
+
+def with_scans(
+    rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFrame, Walk], DataFrame]
+) -> DataFrame:
+    """Apply ``steps``, which walk the same groups several times and never mix groups.
 
-    ``rows`` defaults to the rows of ``groups``. Pass a frame derived from them to walk the same
-    groups again without another search for hot keys.
+    ``steps`` is called for the ordinary and for the hot groups, each time with the
+    ``walk(rows, order, **folds)`` that suits them. Ordinary groups are shuffled once in all.
     """
-    rows = groups.rows if rows is None else rows
-    window = Window.partitionBy(*groups.keys).orderBy(*order)
-    windowed = {name: fold.over(fold.value, window) for name, fold in folds.items()}
+    groups = Groups(rows, keys)
     if groups.hot_keys is None:
-        return rows.withColumns(windowed)
-    ordinary, hot = groups.split(rows)
-    return ordinary.withColumns(windowed).unionByName(_scan_slices(hot, groups.keys, order, folds))
+        return steps(groups.rows, partial(_walk_windows, keys))
+    ordinary, hot = groups.split(groups.rows)
+    return steps(ordinary, partial(_walk_windows, keys)).unionByName(
+        steps(hot, partial(_walk_slices, keys))
+    )
 
 
-def _scan_slices(
-    rows: DataFrame, keys: list[str], order: Order, folds: dict[str, Fold]
-) -> DataFrame:
+def _walk_windows(keys: Sequence[str], rows: DataFrame, order: Order, **folds: Fold) -> DataFrame:
+    window = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumns({name: fold.over(fold.value, window) for name, fold in folds.items()})
+
+
+def _walk_slices(keys: Sequence[str], rows: DataFrame, order: Order, **folds: Fold) -> DataFrame:
     slice_no = F.expr(f"{_PLACE} div {max_group_rows(rows.sparkSession)}")
     sliced = _placed(rows, [*keys, *order]).withColumn(_SLICE, slice_no)
     summaries = sliced.groupBy(*keys, _SLICE).agg(
@@ -119,7 +132,7 @@ def numbered(rows: DataFrame, order: Order, name: str) -> DataFrame:
     The table is range-sorted, and only one count per partition is collected to close the gaps
     between the partitions' own numberings.
     """
-    placed = _placed(reusable(rows), order, _partition=F.spark_partition_id())
+    placed = _placed(rows, order, _partition=F.spark_partition_id())
     partitions = placed.groupBy("_partition").agg(F.min(_PLACE), F.count("*")).collect()
     shifts = [0] * (1 + max((row[0] for row in partitions), default=0))
     next_number = 1
@@ -141,7 +154,7 @@ def with_shared_rank(rows: DataFrame, score: Column, key: str, name: str) -> Dat
 def _placed(rows: DataFrame, order: Order, **extra: Column) -> DataFrame:
     """Rows with a number that rises in ``order``; stored, so that a retry cannot renumber them."""
     places = {_PLACE: F.monotonically_increasing_id(), **extra}
-    return snapshot(rows.orderBy(*order).withColumns(places))
+    return snapshot(reusable(rows).orderBy(*order).withColumns(places))
 
 
 def top_per_group(

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from claimsieve.operators.ordered import group_sum, scan, sum_before
 from claimsieve.operators.scratch import reusable
-from claimsieve.operators.skew import Groups
 
 _HISTOGRAM_CELLS = 8192
 
@@ -35,10 +34,7 @@ def rank_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     present = rows.filter(F.col(value).isNotNull())
     counts = present.groupBy(*keys, value).agg(F.count("*").alias("n_copies"))
     return scan(
-        Groups(counts, keys),
-        [value],
-        n_below=sum_before("n_copies"),
-        n_values=group_sum("n_copies"),
+        counts, keys, [value], n_below=sum_before("n_copies"), n_values=group_sum("n_copies")
     )
 
 

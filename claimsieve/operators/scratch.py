@@ -12,7 +12,9 @@ from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from claimsieve.operators.sizes import ROW_COUNT, is_shuffle_free, is_small
 from claimsieve.sources.files import Location, TemporaryFolder
 
 _application_folders: dict[tuple[str, str], TemporaryFolder] = {}
@@ -39,39 +41,27 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def snapshot(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return a frame that reads the stored result."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "snapshot")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return measured_snapshot(rows)[0]
 
 
 def measured_snapshot(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """A snapshot, and whole-table aggregates taken in the same pass that writes it."""
-    observation = Observation()
+    """A snapshot, with ``n_rows`` and other aggregates taken in the same pass that writes it."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, "snapshot")
+    written = Observation()
     named = (measure.alias(name) for name, measure in measures.items())
-    return snapshot(rows.observe(observation, *named)), observation.get
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether each table that ``rows`` reads is within the session's broadcast threshold.
-
-    A source of unknown size counts as large.
-    """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return all(sources.apply(i).stats().sizeInBytes() <= limit for i in range(sources.size()))
+    rows.observe(written, F.count("*").alias("n_rows"), *named).write.parquet(path)
+    measured = written.get
+    reader = spark.read.schema(rows.schema).option(ROW_COUNT, measured["n_rows"])
+    return reader.parquet(path), measured
 
 
 def reusable(rows: DataFrame) -> DataFrame:
-    """A frame that is cheap to read more than once: a snapshot, unless it is cheap already."""
-    return rows if is_small(rows) or _is_plain_scan(rows) else snapshot(rows)
+    """A frame that is cheap to read more than once.
 
-
-def _is_plain_scan(rows: DataFrame) -> bool:
-    plan = rows._jdf.queryExecution().analyzed()
-    while plan.nodeName() in ("Project", "Filter"):
-        plan = plan.child()
-    return plan.nodeName() == "LogicalRelation"
+    That is ``rows`` itself if it is small or takes no shuffle to compute, and else a snapshot.
+    """
+    return rows if is_small(rows) or is_shuffle_free(rows) else snapshot(rows)
 
 
 def _application_folder(spark: SparkSession) -> TemporaryFolder:

@@ -6,7 +6,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsieve.operators.scratch import is_small, measured_snapshot, reusable
+from claimsieve.operators.scratch import measured_snapshot, reusable
+from claimsieve.operators.sizes import fits_broadcast, is_small
 
 MAX_GROUP_ROWS_SETTING = "spark.claimsieve.maxGroupRows"
 _DEFAULT_MAX_GROUP_ROWS = 100_000
@@ -41,8 +42,8 @@ class Groups:
         rate = min(1.0, _SIGHTINGS / limit)
         sightings = self.rows.select(*self.keys).sample(rate, seed=0).groupBy(*self.keys).count()
         largest = sightings.filter(F.col("count") > limit * rate).orderBy(F.desc("count"))
-        keys, found = measured_snapshot(largest.limit(_MAX_HOT_KEYS).drop("count"), n=F.count("*"))
-        return keys if found["n"] else None
+        keys, found = measured_snapshot(largest.limit(_MAX_HOT_KEYS).drop("count"))
+        return keys if found["n_rows"] else None
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Any frame with these keys, as its rows of ordinary groups and its rows of hot groups."""
@@ -61,7 +62,7 @@ class Groups:
         """
         join = join_null_safe if null_safe else DataFrame.join
         lookup = reusable(lookup)
-        if is_small(lookup):
+        if fits_broadcast(lookup):
             return join(self.rows, F.broadcast(lookup), self.keys, how)
         if self.hot_keys is None:
             return join(self.rows, lookup, self.keys, how)
@@ -84,7 +85,7 @@ def attach(
     As ``Groups.attach``, but ``rows`` is left untouched when the lookup can be broadcast.
     """
     lookup = reusable(lookup)
-    if is_small(lookup):
+    if fits_broadcast(lookup):
         join = join_null_safe if null_safe else DataFrame.join
         return join(rows, F.broadcast(lookup), list(keys), how)
     return Groups(rows, keys).attach(lookup, how, null_safe)

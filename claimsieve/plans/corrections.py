@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.operators.ordered import last_per_key, row_after, row_before, scan, sum_before
 from claimsieve.operators.scratch import reusable, scratch_scope
-from claimsieve.operators.skew import Groups, attach
+from claimsieve.operators.skew import attach
 from claimsieve.schemas import CLAIM, CLAIMS_RAW, PAYMENT, SCORE
 from claimsieve.screening.features import with_claim_id
 from claimsieve.sources.warehouse import Warehouse
@@ -56,7 +56,8 @@ def version_history(feed: DataFrame) -> DataFrame:
     payment = F.when(~is_void, F.col(PAYMENT)).alias("payment")
     messages = with_claim_id(feed).select(CLAIM, *VERSION_ORDER, is_void, payment).distinct()
     versions = scan(
-        Groups(messages, [CLAIM]),
+        messages,
+        [CLAIM],
         VERSION_ORDER,
         n_earlier=sum_before(F.lit(1)),
         previous=row_before("payment"),

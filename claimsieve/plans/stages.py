@@ -31,7 +31,7 @@ STAGE_TABLES = {
 def stage_table(warehouse: Warehouse, name: str, rows: DataFrame) -> Version:
     """Write a stage table under its declared types and verify its key, without publishing it."""
     table, schema = warehouse[name], STAGE_TABLES[name]
-    staged = table.stage(schemas.conform(rows, schema))
+    staged = table.stage(schemas.conform(rows, schema), key=schema.names[0])
     require_key(table.read(staged), schema.names[0], name)
     return staged
 
@@ -85,8 +85,15 @@ class Stages:
         return with_rule_count(claims, self._read("rule_flags"))
 
     def _stage_per_claim(self, name: str, rows: DataFrame) -> Version:
-        staged = stage_table(self.warehouse, name, rows)
-        n_claims = self.warehouse["claims_clean"].published().n_rows
-        if staged.n_rows != n_claims:
-            raise DataQualityError(f"{name} has {staged.n_rows} rows for {n_claims} claims")
+        """Write a table that must have exactly one row per cleaned claim.
+
+        The key of ``claims_clean`` is verified already, so the same count and checksum of ids
+        verify this one too, without another shuffle.
+        """
+        staged = self.warehouse[name].stage(schemas.conform(rows, STAGE_TABLES[name]), key=CLAIM)
+        clean = self.warehouse["claims_clean"].published()
+        if (staged.n_rows, staged.key_digest) != (clean.n_rows, clean.key_digest):
+            raise DataQualityError(
+                f"The {staged.n_rows} ids of {name} are not the {clean.n_rows} of claims_clean"
+            )
         return staged

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.functions.money import total_paid
+from claimsieve.functions.scaling import rounded
 from claimsieve.operators.ordered import top_per_group, with_shared_rank
 from claimsieve.reports.headline import RISK_DECIMALS
 from claimsieve.schemas import CLAIM, PAYMENT, PROVIDER, RULES, SCORE
@@ -29,7 +30,7 @@ def explain_risk(providers: DataFrame, settings: Settings = DEFAULTS) -> DataFra
         risk_score(replace(settings, fractional_variety=True)).alias("risk_score_fractional"),
     )
     for kind in ("", "_fractional"):
-        score = F.round(f"risk_score{kind}", RISK_DECIMALS)
+        score = rounded(F.col(f"risk_score{kind}"), RISK_DECIMALS)
         explained = with_shared_rank(explained, score, PROVIDER, f"risk_rank{kind}")
     return explained
 
@@ -37,7 +38,7 @@ def explain_risk(providers: DataFrame, settings: Settings = DEFAULTS) -> DataFra
 def explain_scores(scored: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each claim's score components, and the name of the one that weighs most."""
     weighted = zip(COMPONENTS, settings.claim_weights, strict=True)
-    terms = F.array(*(F.round(F.col(part) * weight, SCORE_DECIMALS) for part, weight in weighted))
+    terms = F.array(*(rounded(F.col(part) * weight, SCORE_DECIMALS) for part, weight in weighted))
     largest = F.array_max("terms")
     name = F.lit(list(COMPONENT_NAMES))[F.array_position("terms", largest) - 1]
     main = F.when(largest > 0, name).otherwise("none").alias("main_driver")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.functions.dates import month_of
 from claimsieve.functions.money import total_paid
+from claimsieve.functions.scaling import rounded
 from claimsieve.operators.ordered import numbered
 from claimsieve.schemas import (
     CLAIM,
@@ -50,7 +51,7 @@ def state_trends(claims: DataFrame) -> DataFrame:
 
 def top_providers(providers: DataFrame, limit: int = 20) -> DataFrame:
     """The riskiest providers with their profiles and ``risk_rank``."""
-    sort_key = (-F.round("risk_score", RISK_DECIMALS)).alias("sort_key")
+    sort_key = (-rounded(F.col("risk_score"), RISK_DECIMALS)).alias("sort_key")
     top = providers.select(sort_key, *PROVIDER_RISK.names).orderBy("sort_key", PROVIDER).limit(limit)
     listed = top.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("top"))
     return listed.select(F.posexplode("top")).select(

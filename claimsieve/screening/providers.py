@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimsieve.functions.scaling import min_max, weighted_sum
 from claimsieve.operators.scratch import measured_snapshot, snapshot
 from claimsieve.operators.skew import attach
-from claimsieve.schemas import PROCEDURE, PROVIDER
+from claimsieve.schemas import PAYMENT, PROCEDURE, PROVIDER
 from claimsieve.screening.features import provider_baselines
 from claimsieve.screening.rules import is_flagged
 from claimsieve.settings import DEFAULTS, Settings
@@ -22,7 +22,7 @@ _SCALED = {
 
 
 def profile_providers(flagged: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Per provider: claims, flag rate, procedure variety, median and 95th percentile payment.
+    """Per provider: claims, flag rate, procedure variety, and payment range and percentiles.
 
     Claims of ``claims_clean`` carry their provider's percentiles; for others they are computed.
     ``claims_cnt`` is null for a provider with more claims than its 32 bits can count.
@@ -33,6 +33,7 @@ def profile_providers(flagged: DataFrame, scope: Sequence[str] = ()) -> DataFram
         F.count("*").try_cast("int").alias("claims_cnt"),
         (F.count_if(is_flagged()) / F.count("*")).alias("flag_rate"),
         F.count_distinct(PROCEDURE).cast("int").alias("unique_hcpcs_cnt"),
+        F.array(F.min(PAYMENT), F.max(PAYMENT)).alias("payment_range"),
     ]
     if "provider_median" in flagged.columns:
         carried = (F.max(name).alias(name) for name in ("provider_median", "provider_p95"))

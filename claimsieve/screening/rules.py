@@ -15,7 +15,7 @@ from claimsieve.functions.scaling import or_zero
 from claimsieve.operators.ordered import row_before, scan
 from claimsieve.operators.percentiles import grouped_percentiles
 from claimsieve.operators.scratch import reusable
-from claimsieve.operators.skew import Groups, attach
+from claimsieve.operators.skew import attach
 from claimsieve.schemas import CLAIM, DIAGNOSIS, FROM_DATE, PATIENT, PAYMENT, PROCEDURE, THRU_DATE
 from claimsieve.settings import DEFAULTS, Settings
 
@@ -39,7 +39,7 @@ def with_previous_claim(
 ) -> DataFrame:
     """Add ``previous``: the through date and ``columns`` of the case's preceding claim."""
     order = [F.asc_nulls_last(FROM_DATE), F.asc_nulls_last(THRU_DATE), CLAIM]
-    return scan(Groups(claims, [*scope, *CASE]), order, previous=row_before(THRU_DATE, *columns))
+    return scan(claims, [*scope, *CASE], order, previous=row_before(THRU_DATE, *columns))
 
 
 def overlaps_previous() -> Column:

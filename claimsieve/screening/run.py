@@ -4,8 +4,9 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from claimsieve.operators.scratch import measured_snapshot, snapshot
+from claimsieve.operators.scratch import reusable, snapshot
 from claimsieve.operators.skew import attach
 from claimsieve.schemas import CLAIM, PAYMENT, PROCEDURE, PROVIDER, RULES
 from claimsieve.screening import features, scores
@@ -48,20 +49,17 @@ class Screening:
         return score_providers(self.flagged, self.settings)
 
     @cached_property
-    def _scoring_inputs(self) -> tuple[DataFrame, scores.ResidualBounds]:
-        providers = self.providers.select(PROVIDER, "provider_p95", "risk_score")
-        inputs = attach(self.flagged, providers, [PROVIDER])
-        inputs, extremes = measured_snapshot(inputs, **scores.residual_extremes())
-        return inputs, scores.ResidualBounds(**extremes)
-
-    @property
     def residual_bounds(self) -> scores.ResidualBounds:
-        return self._scoring_inputs[1]
+        """The range of the residuals. Each provider's extreme payments decide it."""
+        extremes = self.providers.withColumn(PAYMENT, F.explode("payment_range"))
+        return scores.residual_bounds(extremes)
 
     @cached_property
     def scored(self) -> DataFrame:
         """The flagged claims with their components, score and fixed-threshold priority."""
-        return scores.score_claims(*self._scoring_inputs, self.settings)
+        providers = self.providers.select(PROVIDER, "provider_p95", "risk_score")
+        inputs = reusable(attach(self.flagged, providers, [PROVIDER]))
+        return scores.score_claims(inputs, self.residual_bounds, self.settings)
 
     @cached_property
     def cutoff(self) -> float | None:

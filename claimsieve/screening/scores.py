@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsieve.functions.scaling import min_max, or_zero, weighted_sum
+from claimsieve.functions.scaling import min_max, or_zero, rounded, weighted_sum
 from claimsieve.operators.percentiles import table_percentiles
 from claimsieve.schemas import PAYMENT, SCORE
 from claimsieve.settings import DEFAULTS, Settings
@@ -29,19 +29,15 @@ def payment_residual() -> Column:
     return F.try_divide(F.greatest(F.col(PAYMENT) - p95, F.lit(0.0)), p95)
 
 
-def residual_extremes() -> dict[str, Column]:
-    """The aggregates that make up ``ResidualBounds``."""
-    residual = payment_residual()
-    return {"min_residual": F.min(residual), "max_residual": F.max(residual)}
-
-
 def residual_bounds(claims: DataFrame) -> ResidualBounds:
-    return ResidualBounds(*claims.agg(*residual_extremes().values()).first())
+    """The bounds over claims that carry their payment and ``provider_p95``."""
+    residuals = claims.select(payment_residual().alias("residual"))
+    return ResidualBounds(*residuals.agg(F.min("residual"), F.max("residual")).first())
 
 
 def anomaly_score(weights: Sequence[float]) -> Column:
     """The weighted sum of the ``COMPONENTS``."""
-    return F.round(weighted_sum(COMPONENTS, weights), SCORE_DECIMALS)
+    return rounded(weighted_sum(COMPONENTS, weights), SCORE_DECIMALS)
 
 
 def score_claims(

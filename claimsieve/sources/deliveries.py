@@ -156,8 +156,8 @@ def open_text(text: DataFrame, folder: Location) -> Iterator[Deliveries]:
     text = text.withColumn("row_id", F.monotonically_increasing_id())
     text.persist(StorageLevel.MEMORY_ONLY)
     try:
-        splits, found = measured_snapshot(_describe_splits(text, folder), n=F.count("*"))
-        if found["n"] <= _MAX_BROADCAST_SPLITS:
+        splits, found = measured_snapshot(_describe_splits(text, folder))
+        if found["n_rows"] <= _MAX_BROADCAST_SPLITS:
             splits = F.broadcast(splits)
         offset = F.col("row_id") - F.col("first_row_id")
         lines = text.join(splits, ["file_path", "file_block_start"]).select(

@@ -23,16 +23,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimsieve.errors import MissingInputError
+from claimsieve.operators.sizes import ROW_COUNT
 from claimsieve.sources.files import Location
 
 
 @dataclass(frozen=True)
 class Version:
-    """A state of a table. ``tag`` says what it was built from, so that a restart can skip it."""
+    """A state of a table.
+
+    ``tag`` says what it was built from, so that a restart can skip it. ``key_digest`` is a checksum
+    of its keys that does not depend on their order.
+    """
 
     folders: list[str]
     schema: dict
     n_rows: int
+    key_digest: int | None = None
     tag: str | None = None
 
 
@@ -67,16 +73,21 @@ class Table:
         """The rows of ``version``, by default the published one."""
         version = version or self.published()
         schema = StructType.fromJson(version.schema)
-        rows = self.location.spark.read.schema(schema).parquet(*self.paths(version))
-        return rows.select(*schema.names)
+        reader = self.location.spark.read.schema(schema).option(ROW_COUNT, version.n_rows)
+        return reader.parquet(*self.paths(version)).select(*schema.names)
 
-    def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Version:
+    def stage(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), key: str | None = None
+    ) -> Version:
         """Write rows that stay invisible to readers until they are published."""
         folder = f"data-{uuid.uuid4().hex}"
+        measures = [F.count("*").alias("n_rows")]
+        if key:
+            measures.append(F.bit_xor(F.xxhash64(key)).alias("key_digest"))
         written = Observation()
-        writer = rows.observe(written, F.count("*").alias("n_rows")).write
-        writer.partitionBy(*partition_by).parquet(f"{self.location.path}/{folder}")
-        return Version([folder], rows.schema.jsonValue(), written.get["n_rows"])
+        writer = rows.observe(written, *measures).write.partitionBy(*partition_by)
+        writer.parquet(f"{self.location.path}/{folder}")
+        return Version([folder], rows.schema.jsonValue(), **written.get)
 
     def publish(self, version: Version, tag: str | None = None) -> Version:
         """Make a staged version the table's content."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimsieve.functions.dates import hours_between
-from claimsieve.operators.scratch import is_small
+from claimsieve.operators.sizes import fits_broadcast
 from claimsieve.schemas import CLAIM, PROVIDER
 from claimsieve.streaming.feeds import submissions, without_redeliveries
 from claimsieve.streaming.sinks import AppendingJob
@@ -20,7 +20,7 @@ def salted_join(messages: DataFrame, other: DataFrame, key: str, how: str, salts
 
 def look_up(messages: DataFrame, table: DataFrame, key: str, salts: int = 16) -> DataFrame:
     """Add the columns of a stored table, which is broadcast if it is within the threshold."""
-    if is_small(table):
+    if fits_broadcast(table):
         return messages.join(F.broadcast(table), key, "left")
     return salted_join(messages, table, key, "left", salts)
 
