@@ -172,7 +172,8 @@ def _parser() -> argparse.ArgumentParser:
     shown.add_argument("--rows", type=int, default=20, help="rows to show")
 
     def command(name: str, run: Callable, *paths: str, parents=()) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
+        about = run.__doc__
+        added = commands.add_parser(name, help=about, description=about, parents=parents)
         added.set_defaults(run=run)
         for path in paths:
             added.add_argument(path)

@@ -42,7 +42,8 @@ def _frequent_sets(baskets: DataFrame, min_visits: int) -> DataFrame:
     Only frequent sets grow, so a visit with a thousand codes adds no exponential work. MLlib's
     FP-growth overflows the stack on such a visit.
     """
-    growing = baskets.filter(F.size("codes") > 1).withColumn("bundle", F.array().cast("array<string>"))
+    nothing_yet = F.array().cast("array<string>")
+    growing = baskets.filter(F.size("codes") > 1).withColumn("bundle", nothing_yet)
     levels = []
     while True:
         grown = growing.select("*", F.posexplode("codes"))

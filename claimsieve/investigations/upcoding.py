@@ -34,7 +34,7 @@ def procedure_baselines(claims: DataFrame, settings: Settings = DEFAULTS) -> Dat
 
 
 def excess_payments(claims: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Per provider and procedure with upcoded claims: what was paid, and how much over the fence."""
+    """Per provider and procedure with upcoded claims: the money paid, and that over the fence."""
     priced = reusable(claims.dropna(subset=[PROCEDURE, PAYMENT]))
     fenced = with_fence(priced.dropna(subset=PROVIDER), procedure_fences(priced, settings))
     excess = F.when(is_upcoded(), F.col(PAYMENT) - F.col("fence"))

@@ -23,7 +23,8 @@ def with_features(scored: DataFrame, providers: DataFrame) -> DataFrame:
     """Add the ``features`` vector: the flags, how high the payment is, and who billed it."""
     profile = providers.select(PROVIDER, "flag_rate", "claims_cnt")
     usual = scored.groupBy(PROCEDURE).agg(F.avg(_log_size(PAYMENT).cast("decimal(9,6)")))
-    claims = attach(attach(scored, profile, [PROVIDER]), usual.toDF(PROCEDURE, "usual"), [PROCEDURE])
+    claims = attach(scored, usual.toDF(PROCEDURE, "usual"), [PROCEDURE])
+    claims = attach(claims, profile, [PROVIDER])
     return claims.withColumn("features", array_to_vector(F.array(*map(or_zero, _features()))))
 
 

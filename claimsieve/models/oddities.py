@@ -54,11 +54,12 @@ def _aspects() -> dict[str, tuple[Column, Column]]:
 def describe_claims(claims: DataFrame) -> DataFrame:
     """Each claim's id and provider, and a struct of ``context`` and ``value`` per aspect."""
 
-    def text(column: Column, name: str) -> Column:
-        return F.coalesce(column.cast("string"), F.lit("(none)")).alias(name)
+    def as_text(context: Column, value: Column) -> Column:
+        parts = {"context": context.cast("string"), "value": value.cast("string")}
+        return F.struct(*(F.coalesce(part, F.lit("(none)")).alias(n) for n, part in parts.items()))
 
-    pairs = (F.struct(text(c, "context"), text(v, "value")).alias(n) for n, (c, v) in _aspects().items())
-    return claims.select(CLAIM, PROVIDER, *pairs)
+    aspects = (as_text(*aspect).alias(name) for name, aspect in _aspects().items())
+    return claims.select(CLAIM, PROVIDER, *aspects)
 
 
 def learn_surprises(described: DataFrame) -> DataFrame:

@@ -2,9 +2,8 @@
 
 import math
 
-from pyspark.ml.classification import LogisticRegression
+import numpy as np
 from pyspark.ml.feature import Bucketizer
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +16,11 @@ from claimsieve.schemas import CLAIM, SCORE
 from claimsieve.screening.scores import COMPONENTS
 from claimsieve.settings import DEFAULTS, Settings
 
-_WEIGHTS = "term string, learned_weight double, hand_weight double, n_labelled long, log_loss double"
+_WEIGHT_COLUMNS = (
+    "term string, learned_weight double, hand_weight double, n_labelled long, log_loss double"
+)
+# Newton's method doubles the correct digits with each step, so one this short is the last needed.
+_LAST_STEP = 1e-6
 
 
 def learn_weights(
@@ -29,18 +32,50 @@ def learn_weights(
     excepted. There are no rows unless both verdicts occur.
     """
     labelled = _labelled(scored.select(CLAIM, *COMPONENTS), reviews)
-    labelled, n = measured_snapshot(labelled, claims=F.count("*"), frauds=F.sum("label"))
-    if n["frauds"] in (None, 0, n["claims"]):
-        return literal_frame(scored.sparkSession, [], _WEIGHTS)
-
-    regression = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-15)
-    model = regression.fit(labelled.withColumn("features", array_to_vector(F.array(*COMPONENTS))))
-    weights = model.coefficients.toArray().tolist()
-    log_odds = model.intercept + weighted_sum(COMPONENTS, weights)
-    against_label = log_odds * (1 - 2 * F.col("label"))
-    loss = labelled.agg(F.avg(F.log1p(F.exp(against_label)))).first()[0]
-    terms = [("intercept", model.intercept, None), *zip(COMPONENTS, weights, settings.claim_weights)]
-    return literal_frame(scored.sparkSession, [(*t, n["claims"], loss) for t in terms], _WEIGHTS)
+    labelled, found = measured_snapshot(labelled, frauds=F.sum("label"))
+    rows = []
+    if 0 < (found["frauds"] or 0) < found["n_rows"]:
+        base_odds = found["frauds"] / (found["n_rows"] - found["frauds"])
+        weights, loss = _minimise_loss(labelled, math.log(base_odds), penalty)
+        terms = zip(["intercept", *COMPONENTS], weights, [None, *settings.claim_weights])
+        rows = [(*term, found["n_rows"], loss) for term in terms]
+    return literal_frame(scored.sparkSession, rows, _WEIGHT_COLUMNS)
+
+
+def _minimise_loss(labelled: DataFrame, intercept: float, penalty: float) -> tuple[list, float]:
+    """The best weights and their unpenalised loss, by Newton steps of one aggregation each.
+
+    That takes a handful of passes. MLlib's L-BFGS takes dozens, and on a component as rare as the
+    residual it stops with only six digits right.
+    """
+    ridge = np.diag([0.0] + [2 * penalty] * len(COMPONENTS))
+    weights = np.array([intercept] + [0.0] * len(COMPONENTS))
+    step, lowest = np.zeros_like(weights), math.inf
+    while True:
+        trial = weights + step
+        loss, slope, curvature = _loss_and_derivatives(labelled, trial)
+        objective = loss + trial @ ridge @ trial / 2
+        newton = -np.linalg.solve(curvature + ridge, slope + ridge @ trial)
+        if np.abs(newton).max() <= _LAST_STEP:
+            return (trial + newton).tolist(), float(loss + slope @ newton)
+        if objective <= lowest or math.isclose(objective, lowest):
+            weights, step, lowest = trial, newton, objective
+        else:
+            step = step / 2
+
+
+def _loss_and_derivatives(
+    labelled: DataFrame, weights: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
+    terms = [F.lit(1.0), *map(F.col, COMPONENTS)]
+    log_odds, label = F.col("log_odds"), F.col("label")
+    chance = 1 / (1 + F.exp(-log_odds))
+    loss = F.greatest(log_odds, F.lit(0.0)) - log_odds * label + F.log1p(F.exp(-F.abs(log_odds)))
+    slope = F.array(*(F.avg((chance - label) * a) for a in terms))
+    curvature = F.array(*(F.avg(chance * (1 - chance) * a * b) for a in terms for b in terms))
+    judged = labelled.withColumn("log_odds", weighted_sum(terms, weights.tolist()))
+    means = judged.agg(F.avg(loss), slope, curvature).first()
+    return means[0], np.array(means[1]), np.reshape(means[2], (len(terms), len(terms)))
 
 
 def score_to_probability(scored: DataFrame, reviews: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Segments of providers with a similar billing profile, and each provider's distance from its own."""
+"""Segments of providers with a similar billing profile, and how far each lies from its own."""
 
 import math
 
@@ -55,7 +55,9 @@ def _cluster(points: DataFrame, n_points: int, n_segments: int, seed: int) -> Da
     n_tasks = max(_MIN_TASKS, math.ceil(n_points / _POINTS_PER_TASK))
     laid_out = points.repartition(n_tasks, *_AXES).sortWithinPartitions(*_AXES)
     vectors = laid_out.withColumn("features", array_to_vector(F.array(*_AXES)))
-    kmeans = KMeans(k=n_segments, weightCol="weight", predictionCol="segment", maxIter=100, tol=0.002)
+    kmeans = KMeans(
+        k=n_segments, weightCol="weight", predictionCol="segment", maxIter=100, tol=0.002
+    )
     while True:
         model = kmeans.setSeed(seed).fit(vectors)
         if sum(size > 0 for size in model.summary.clusterSizes) == n_segments:

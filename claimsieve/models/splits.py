@@ -1,4 +1,4 @@
-"""Splitting claims in time, so that a model is tested on claims later than those it learned from."""
+"""Splitting claims in time, so that a model is tested on later claims than it learned from."""
 
 from datetime import date
 

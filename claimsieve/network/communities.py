@@ -37,9 +37,11 @@ def detect_communities(claims: DataFrame, min_gain: float = 0.01) -> DataFrame:
         moved = _best_moves(by_patient, patients, PROVIDER, n_links)
         providers, total = measured_snapshot(moved, gain=F.sum("gain"))
         modularity = (total["gain"] or 0.0) / n_links
+        if modularity >= best_modularity:
+            best = providers
         if modularity < best_modularity + min_gain:
-            return (providers if modularity >= best_modularity else best).select(PROVIDER, "community")
-        best, best_modularity = providers, modularity
+            return best.select(PROVIDER, "community")
+        best_modularity = modularity
         providers = _merged(by_patient, providers, patients, n_links)
 
 
@@ -58,15 +60,17 @@ def _best_moves(links: Groups, settled: DataFrame, mover: str, n_links: int) ->
     )
 
 
-def _merged(by_patient: Groups, providers: DataFrame, patients: DataFrame, n_links: int) -> DataFrame:
+def _merged(
+    by_patient: Groups, providers: DataFrame, patients: DataFrame, n_links: int
+) -> DataFrame:
     """Move each community that none wants to join into its best larger neighbour."""
     ends = by_patient.attach(patients.select(PATIENT, F.col("community").alias("b")), "inner")
     ends = attach(ends, providers.select(PROVIDER, F.col("community").alias("a")), [PROVIDER])
     ties = both_directions(ends.filter(F.col("a") != F.col("b"))).groupBy("node", "other").count()
 
     sides = [
-        providers.select("community", F.col("degree").alias("providers"), F.lit(0).alias("patients")),
-        patients.select("community", F.lit(0), "degree"),
+        providers.selectExpr("community", "degree AS providers", "0 AS patients"),
+        patients.selectExpr("community", "0 AS providers", "degree AS patients"),
     ]
     sums = (F.sum(side).cast("double").alias(side) for side in ("providers", "patients"))
     volumes = DataFrame.union(*sides).groupBy("community").agg(F.struct(*sums, "community"))
@@ -79,8 +83,8 @@ def _merged(by_patient: Groups, providers: DataFrame, patients: DataFrame, n_lin
     gain = F.col("count") - expected
     wishes = ties.filter((gain > 0) & (their > own)).groupBy(F.col("node").alias("community"))
     wishes = snapshot(wishes.agg(F.min_by("other", F.struct(-gain, "other")).alias("target")))
-    merges = wishes.join(wishes.select(F.col("target").alias("community")), "community", "left_anti")
-    moved = attach(providers, merges, ["community"])
+    wanted = wishes.select(F.col("target").alias("community")).distinct()
+    moved = attach(providers, wishes.join(wanted, "community", "left_anti"), ["community"])
     return moved.select(PROVIDER, "degree", F.coalesce("target", "community").alias("community"))
 
 

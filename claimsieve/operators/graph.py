@@ -23,7 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with the least node of its ``component``.
 
     Links are redirected toward smaller nodes until every component is a star, by the large-star
-    and small-star steps of Kiveris et al. (SoCC 2014). A chain takes a logarithmic number of passes.
+    and small-star steps of Kiveris et al. (SoCC 2014). Passes grow with the log of a chain.
     """
     checksum = F.bit_xor(F.xxhash64("a", "b"))
     downward = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))

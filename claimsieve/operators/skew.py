@@ -11,7 +11,7 @@ from claimsieve.operators.sizes import fits_broadcast, is_small
 
 MAX_GROUP_ROWS_SETTING = "spark.claimsieve.maxGroupRows"
 _DEFAULT_MAX_GROUP_ROWS = 100_000
-# Expected sightings of a group at the size limit; one of twice that size is practically never missed.
+# Expected sightings of a group at the size limit; one twice that size is all but never missed.
 _SIGHTINGS = 100
 # Bounds the broadcast list of hot keys. A group that is left off it is processed whole like any
 # ordinary group, and holds at most a hundred-thousandth of the table.

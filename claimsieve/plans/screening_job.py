@@ -154,7 +154,7 @@ def _tag(run_id: str, stage: Stage) -> str:
 
 
 def _count_finished(warehouse: Warehouse, run_id: str) -> int:
-    """A stage is finished if it, or a later stage that rewrites its table, published for the run."""
+    """A stage is finished if it, or a later one that rewrites its table, published for the run."""
     for place, stage in enumerate(STAGES):
         accepted = {_tag(run_id, later) for later in STAGES[place:]}
         if warehouse[stage.table].published().tag not in accepted:

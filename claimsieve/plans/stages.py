@@ -49,7 +49,8 @@ class Stages:
         repeated = reusable(features.repeated_ids(self.raw))
         if self.settings.strict:
             features.require_pristine(self.raw, repeated)
-        cleaned = stage_table(self.warehouse, "claims_clean", features.clean_claims(self.raw, repeated))
+        claims = features.clean_claims(self.raw, repeated)
+        cleaned = stage_table(self.warehouse, "claims_clean", claims)
         quarantined = attach(self.raw, repeated, [CLAIM], "left_semi").select(*self.raw.columns)
         self.warehouse["quarantined_claims"].replace(quarantined)
         return cleaned
@@ -61,7 +62,7 @@ class Stages:
 
     def rate_providers(self) -> Version:
         """``provider_risk``."""
-        claims = self._flagged(PROVIDER, PROCEDURE, *features.BASELINE_POINTS)
+        claims = self._flagged(PROVIDER, PROCEDURE, PAYMENT, *features.BASELINE_POINTS)
         return stage_table(self.warehouse, "provider_risk", score_providers(claims, self.settings))
 
     def score(self) -> Version:

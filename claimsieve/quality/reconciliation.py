@@ -17,7 +17,7 @@ _CLAIM_TABLES = ("claims_clean", "rule_flags", "claims_scored")
 
 
 def reconcile(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Rows and money per outcome, from the stored tables; fails if they do not add up to ``raw``."""
+    """Rows and money per outcome, from the stored tables; fails unless they add up to ``raw``."""
     require_same_claims(warehouse)
     clean = warehouse["claims_clean"].read()
     verdict = F.when(F.col("is_priority"), "priority").when(is_flagged(), "flagged")

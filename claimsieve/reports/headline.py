@@ -52,7 +52,8 @@ def state_trends(claims: DataFrame) -> DataFrame:
 def top_providers(providers: DataFrame, limit: int = 20) -> DataFrame:
     """The riskiest providers with their profiles and ``risk_rank``."""
     sort_key = (-rounded(F.col("risk_score"), RISK_DECIMALS)).alias("sort_key")
-    top = providers.select(sort_key, *PROVIDER_RISK.names).orderBy("sort_key", PROVIDER).limit(limit)
+    keyed = providers.select(sort_key, *PROVIDER_RISK.names)
+    top = keyed.orderBy("sort_key", PROVIDER).limit(limit)
     listed = top.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("top"))
     return listed.select(F.posexplode("top")).select(
         *(f"col.{name}" for name in PROVIDER_RISK.names), (F.col("pos") + 1).alias("risk_rank")

@@ -26,7 +26,8 @@ def sweep_cutoffs(
         {"permille": permille, "p_cut": F.lit(cutoff).cast("double")}
         for permille, cutoff in zip(permilles, cutoffs, strict=True)
     )
-    selected = scored.select(SCORE, PROVIDER, PAYMENT, levels).filter(F.col(SCORE) >= F.col("p_cut"))
+    candidates = scored.select(SCORE, PROVIDER, PAYMENT, levels)
+    selected = candidates.filter(F.col(SCORE) >= F.col("p_cut"))
     return selected.groupBy("permille", "p_cut").agg(
         F.count("*").alias("claims"),
         F.count_distinct(PROVIDER).alias("providers"),

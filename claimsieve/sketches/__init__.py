@@ -1 +1 @@
-"""Approximate percentiles and distinct counts from small summaries that can be stored and merged."""
+"""Approximate percentiles and distinct counts from small, mergeable summaries."""

@@ -79,8 +79,8 @@ class Deliveries:
 
     def rejected(self) -> DataFrame:
         """The records that cannot be loaded, with their place, text and ``reason``."""
-        rejected = self.classified().filter(is_rejected())
-        return rejected.select("file_name", "line_no", F.col("outcome").alias("reason"), "line_text")
+        rejected = self.classified().filter(is_rejected()).withColumnRenamed("outcome", "reason")
+        return rejected.select("file_name", "line_no", "reason", "line_text")
 
 
 def is_rejected() -> Column:

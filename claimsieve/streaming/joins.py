@@ -12,7 +12,7 @@ from claimsieve.streaming.sinks import AppendingJob
 
 
 def salted_join(messages: DataFrame, other: DataFrame, key: str, how: str, salts: int) -> DataFrame:
-    """Join on ``key``, spreading one key's messages over ``salts`` tasks that each see ``other``."""
+    """Join on ``key``, spreading a key's messages over ``salts`` tasks that each see ``other``."""
     spread = messages.withColumn("_salt", F.pmod(F.hash("msg_id"), F.lit(salts)))
     copies = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return spread.join(copies, [key, "_salt"], how).drop("_salt")

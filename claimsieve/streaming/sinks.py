@@ -52,7 +52,8 @@ class AppendingJob(StreamJob):
         return self.warehouse.spark.read.parquet(self.table.location.path)
 
     def _start_appending(self, rows: DataFrame) -> StreamingQuery:
-        return self._start(rows.writeStream.format("parquet").option("path", self.table.location.path))
+        writer = rows.writeStream.format("parquet")
+        return self._start(writer.option("path", self.table.location.path))
 
 
 class KeyedTable:
@@ -68,7 +69,7 @@ class KeyedTable:
         self.max_changes = max_changes
 
     def upsert(self, rows: DataFrame) -> None:
-        """Insert, replace or delete rows, at most one per key. Repeating the last call is harmless."""
+        """Insert, replace or delete rows, one per key. Repeating the last call is harmless."""
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
         if len(self.table.append(rows).folders) > self.max_changes:

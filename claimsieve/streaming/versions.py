@@ -27,7 +27,7 @@ class CurrentClaims(StreamJob):
     def start(self, feed: DataFrame) -> StreamingQuery:
         messages = feed.withColumn("stray_id", F.when(F.col(CLAIM).isNull(), F.col("msg_id")))
         winners = last_per_key(messages, [CLAIM, "stray_id"], VERSION_ORDER).drop("stray_id")
-        return self._start_batches(winners, "update", lambda batch, _: self._store(snapshot(batch)))
+        return self._start_batches(winners, "update", self._store)
 
     def read(self) -> DataFrame:
         return KeyedTable(self.table, [CLAIM]).read()
@@ -38,7 +38,8 @@ class CurrentClaims(StreamJob):
     def _quarantine(self) -> KeyedTable:
         return KeyedTable(self.warehouse["quarantined_stream_messages"], ["msg_id"])
 
-    def _store(self, winners: DataFrame) -> None:
+    def _store(self, batch: DataFrame, _batch_id: int) -> None:
+        winners = snapshot(batch)
         self._quarantine().upsert(winners.filter(F.col(CLAIM).isNull()))
         columns = ["msg_id", "sent_at", *CLAIMS_RAW.names, F.col("is_void").alias(DELETED)]
         KeyedTable(self.table, [CLAIM]).upsert(with_claim_id(winners).select(*columns))
@@ -58,13 +59,13 @@ class OverlapFlags(StreamJob):
             CLAIM, *CASE, FROM_DATE, THRU_DATE, *VERSION_ORDER, F.col("is_void").alias(DELETED)
         )
         winners = winning_messages(messages).drop(*VERSION_ORDER)
-        return self._start_batches(winners, "update", lambda batch, _: self._revise(snapshot(batch)))
+        return self._start_batches(winners, "update", self._revise)
 
     def read(self) -> DataFrame:
         return KeyedTable(self.table, [CLAIM]).read().select(CLAIM, "prev_clm_id", "rule_dup")
 
-    def _revise(self, changed: DataFrame) -> None:
-        flags = KeyedTable(self.table, [CLAIM])
+    def _revise(self, batch: DataFrame, _batch_id: int) -> None:
+        changed, flags = snapshot(batch), KeyedTable(self.table, [CLAIM])
         members = changed.filter(~F.col(DELETED)).withColumn("stored", F.lit(None))
         if self.table.current() is not None:
             members = _neighbours(flags.read(), changed).unionByName(members)
