@@ -44,9 +44,10 @@ def _values(rng: random.Random) -> dict:
     pay = Decimal(round(rng.lognormvariate(8, 1.2))) / 100
     pay = rng.choices([pay, None, 0, -pay, 50], [80, 3, 3, 3, 11])[0]
     pay = {57: None, 58: 0, 59: -abs(pay or 1)}.get(provider, 75 if procedure == "G0" else pay)
+    born = f"19{rng.randrange(20, 70)}0615"
     return {
         "patient": _skewed(rng, "HOT", f"P{near}", [None, "", "hot"]),
-        "born": _skewed(rng, "19400229", f"19{rng.randrange(20, 70)}0615", [*BAD_DATES, "20280702"]),
+        "born": _skewed(rng, "19400229", born, [*BAD_DATES, "20280702"]),
         "died": _skewed(rng, "0", "0", [*BAD_DATES, "20230301"]),
         "bene_sex_ident_cd": rng.choice(["1", "2", None]),
         "bene_race_cd": rng.choice(["1", "2", "3", "", None]),
@@ -93,12 +94,12 @@ def _file_lines(rng: random.Random) -> list[dict]:
     layouts = {
         "big file+1%.csv": ([name.upper() for name in names], 150),
         "shuffled.CSV": (rng.sample(names, 40) + ["note", "CLM_ID"], 60),
-        "pädded[2].csv": ([" clm_id", *names[:20], PAYMENT], 3),
+        "padded[2].csv": ([" clm_id", *names[:20], PAYMENT], 3),
         "header_only.csv": (names, 0),
     }
     # Deliberately corrupted fields and lines.
-    junk = ["NA", "na", "#N/A", "$5", "1,250.00", "inf", " 12 ", "+12", "12.0", "1.005", "4.001E+14"]
-    junk += ['say "hi"', "back\\", "жé", "1e30", "-.5", "2147483648", " "]
+    junk = ["NA", "na", "#N/A", "$5", "1,250.00", "inf", " 12 ", "+12", "12.0", "1.005"]
+    junk += ["4.001E+14", 'say "hi"', "back\\", "жé", "1e30", "-.5", "2147483648", " "]
     rows = []
     for file_name, (header, n_records) in layouts.items():
         lines = [_csv_line(header)]

@@ -49,6 +49,26 @@ def claim(clm_id: int | None, **values) -> dict:
     return {"clm_id": clm_id} | {_SHORT_NAMES.get(name, name): v for name, v in values.items()}
 
 
+def nine_claims() -> list[dict]:
+    """A history small enough to screen by hand."""
+    names = ("patient", "diagnosis", "provider", "procedure", "start", "end", "plan", "kidney")
+    rows = [
+        ("A", "401", 1, "99213", "20090101", "20090110", 12, 2, 10, 2),
+        ("A", "401", 1, "99213", "20090110", "20090110", 12, 2, 20, 4),
+        ("B", "250", 1, "99213", "20090201", "20090201", 12, 1, 30, 6),
+        ("B", "585", 2, "99213", "20090301", "20090301", 12, 1, 40, 8),
+        ("C", "250", 1, "99213", "20090401", "20090401", 0, 2, 1000, 0),
+        ("D", "585", 2, "90935", "20090501", "20090501", 12, 2, 100, 20),
+        ("E", "401", 3, "G0001", "20090601", "20090601", 12, 2, 50, 10),
+        ("E", "250", 3, "G0002", "20090601", "20090601", 12, 2, 50, 10),
+        ("E", "272", 3, "G0003", "20090601", "20090601", 12, 2, 50, 10),
+    ]
+    return [
+        claim(number, pay=pay, coinsurance=coinsurance, **dict(zip(names, values)))
+        for number, (*values, pay, coinsurance) in enumerate(rows, 1)
+    ]
+
+
 def message(msg_id: int, hour: float, clm_id: int | None, void=False, delay=0.0, **values) -> dict:
     """A made-up feed row, sent ``hour`` hours into 2025 and received ``delay`` hours later."""
     envelope = {"msg_id": msg_id, "sent_at": at(hour), "received_at": at(hour + delay)}
@@ -98,6 +118,14 @@ def write_data_folder(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def write_deliveries(data_dir: str, folder: Path) -> None:
+    """Write the lines that a data folder keeps as the CSV files that they stand for."""
+    folder.mkdir(exist_ok=True)
+    lines = pq.read_table(f"{data_dir}/claim_file_lines.parquet").sort_by("line_no").to_pandas()
+    for name, texts in lines.groupby("file_name")["line_text"]:
+        (folder / name).write_text("".join(f"{text}\n" for text in texts), encoding="utf-8")
+
+
 def run_sql(sql: str, data_dir: str, **replaced: pa.Table) -> pa.Table:
     """Run a statement in DuckDB over a data folder, some tables optionally ``replaced``."""
     with duckdb.connect() as connection:
@@ -118,7 +146,8 @@ def assert_same_rows(found: DataFrame | pa.Table, expected: DataFrame | pa.Table
     assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in expected.schema]
     assert found.num_rows == expected.num_rows
     names = sorted(found.column_names, key=lambda name: pa.types.is_floating(found[name].type))
-    found, expected = (t.sort_by([(name, "ascending") for name in names]) for t in (found, expected))
+    order = [(name, "ascending") for name in names]
+    found, expected = found.sort_by(order), expected.sort_by(order)
     for name in names:
         if pa.types.is_floating(found[name].type):
             assert found[name].is_null().equals(expected[name].is_null()), name
