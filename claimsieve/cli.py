@@ -12,6 +12,7 @@ from claimsieve.catalog import all_queries
 from claimsieve.errors import DataQualityError, MissingInputError
 from claimsieve.plans import corrections, ingest
 from claimsieve.plans.dashboard import refresh_dashboard
+from claimsieve.plans.export import export_tables
 from claimsieve.plans.screening_job import (
     STAGE_NAMES,
     StageReport,
@@ -19,6 +20,7 @@ from claimsieve.plans.screening_job import (
     run_screening,
     screen_folder,
 )
+from claimsieve.plans.stages import STAGE_TABLES
 from claimsieve.quality.delivery_audits import profile_headers, summarise_sources
 from claimsieve.schemas import CLAIM_FEED, require_schema
 from claimsieve.session import build_session
@@ -115,6 +117,14 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse["report_kpis"].read().show()
 
 
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy published tables into a SQL database, for instance the one that a dashboard reads."""
+    database = Database.from_environment(args.url, args.user)
+    exported = export_tables(Warehouse(spark, args.warehouse), database, args.tables)
+    for name, n_rows in exported.items():
+        print(f"{name}: {n_rows} rows")
+
+
 def _freeze(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the baselines of the warehouse's last screening for the alert and scoring streams."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -124,7 +134,7 @@ def _freeze(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current from the files that land in a folder."""
     warehouse = Warehouse(spark, args.warehouse)
-    job = _STREAMS[args.table](warehouse, args.every)
+    job = _STREAMS[args.table](warehouse, args.every, args.remember)
     inputs = [args.folder if isinstance(job, FileIngest) else watch_feed(spark, args.folder)]
     if isinstance(job, RuleAlerts):
         inputs.append(Baselines.load(warehouse).fences)
@@ -170,6 +180,9 @@ def _parser() -> argparse.ArgumentParser:
     settings.set_defaults(priority_percentile=DEFAULTS.priority_percentile)
     shown = argparse.ArgumentParser(add_help=False)
     shown.add_argument("--rows", type=int, default=20, help="rows to show")
+    login = argparse.ArgumentParser(add_help=False)
+    login.add_argument("--url", help="JDBC URL; default: CLAIMS_DB_URL")
+    login.add_argument("--user", help="default: CLAIMS_DB_USER")
 
     def command(name: str, run: Callable, *paths: str, parents=()) -> argparse.ArgumentParser:
         about = run.__doc__
@@ -182,9 +195,7 @@ def _parser() -> argparse.ArgumentParser:
     command("inspect", _inspect, "folder", parents=[shown])
     load = command("ingest", _ingest, "folder", "warehouse")
     load.add_argument("--audit", action="store_true", help="account for every line")
-    database = command("load-database", _load_database, "folder")
-    database.add_argument("--url", help="JDBC URL; default: CLAIMS_DB_URL")
-    database.add_argument("--user", help="default: CLAIMS_DB_USER")
+    database = command("load-database", _load_database, "folder", parents=[login])
     database.add_argument("--table", default="claims_raw")
     screen = command("screen", _screen, "warehouse", parents=[settings])
     screen.add_argument("--raw", help="a Parquet table; default: the warehouse's claims_raw")
@@ -192,11 +203,14 @@ def _parser() -> argparse.ArgumentParser:
     command("screen-files", _screen_files, "folder", "warehouse", parents=[settings])
     command("merge-feed", _merge_feed, "feed", "warehouse")
     command("dashboard", _dashboard, "warehouse")
+    export = command("export", _export, "warehouse", parents=[login])
+    export.add_argument("tables", nargs="*", default=list(STAGE_TABLES), help="default: all stages")
     command("freeze", _freeze, "warehouse", parents=[settings])
     stream = command("stream", _stream, "folder", "warehouse")
     stream.add_argument("table", choices=_STREAMS)
     stream.add_argument("--reviews", help="the folder where verdicts land")
     stream.add_argument("--every", help="such as '1 minute'; default: stop when up to date")
+    stream.add_argument("--remember", help="how long to keep message ids; default: for good")
     query = command("query", _query, "data_dir", parents=[shown])
     query.add_argument("name", choices=all_queries(), metavar="name", help="%(choices)s")
     query.add_argument("--save", help="a new Parquet folder for the result")

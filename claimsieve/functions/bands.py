@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from claimsieve.schemas import PAYMENT
+
 
 def age_band() -> Column:
     """The patient's age group."""
@@ -25,3 +27,16 @@ def stay_band() -> Column:
         .when(days <= 366, "year")
         .when(days > 366, "longer")
     )
+
+
+def payment_band() -> Column:
+    """The size of the payment."""
+    paid = F.col(PAYMENT)
+    return (
+        F.when(paid <= 0, "unpaid")
+        .when(paid < 25, "under_25")
+        .when(paid < 100, "under_100")
+        .when(paid < 250, "under_250")
+        .when(paid < 1000, "under_1000")
+        .when(paid >= 1000, "1000_plus")
+    )

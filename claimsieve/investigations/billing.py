@@ -1,5 +1,6 @@
 """Billing patterns: repeated services, odd code pairs, high prices and sudden volume."""
 
+from decimal import Decimal
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from claimsieve.functions.dates import month_of
 from claimsieve.functions.money import money_sum, total_paid
 from claimsieve.functions.scaling import or_zero
-from claimsieve.operators.scratch import measured_snapshot, reusable
+from claimsieve.operators.percentiles import grouped_percentiles
+from claimsieve.operators.scratch import measured_snapshot, reusable, snapshot
 from claimsieve.operators.skew import attach
 from claimsieve.schemas import (
     CLAIM,
@@ -100,3 +102,19 @@ def monthly_volume(claims: DataFrame, months_back: int = 6) -> DataFrame:
     ratio = F.try_divide("claims", F.col("prior_claims") / months_back)
     with_prior = months.withColumn("prior_claims", or_zero(F.sum("claims").over(preceding)))
     return with_prior.withColumn("volume_ratio", ratio)
+
+
+def busy_days(claims: DataFrame, min_patients: int = 5, min_multiple: int = 3) -> DataFrame:
+    """The days on which a provider billed for far more patients than on its median working day."""
+    visits = claims.dropna(subset=[PATIENT, PROVIDER, FROM_DATE])
+    days = snapshot(
+        visits.groupBy(PROVIDER, FROM_DATE).agg(
+            F.count_distinct(PATIENT).alias("patients"),
+            F.count("*").alias("claims"),
+            total_paid().alias("total_paid"),
+        )
+    )
+    medians = grouped_percentiles(days, [PROVIDER], "patients", {"usual": Decimal("0.5")})
+    usual = medians.select(PROVIDER, F.col("usual").cast("double").alias("usual_patients"))
+    crowded = attach(days.filter(F.col("patients") >= min_patients), usual, [PROVIDER], "inner")
+    return crowded.filter(F.col("patients") >= min_multiple * F.col("usual_patients"))

@@ -4,68 +4,138 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimsieve.investigations import billing, bundles, overlaps, upcoding
 from claimsieve.investigations.overlaps import PERIOD_COLUMNS
+from claimsieve.investigations.rebilling import summarise_revisions
 from claimsieve.investigations.yearly import risk_by_year
-from claimsieve.schemas import DIAGNOSIS, FROM_DATE, PAYMENT, PROCEDURE, PROVIDER
+from claimsieve.schemas import DIAGNOSIS, FROM_DATE, PATIENT, PAYMENT, PROCEDURE, PROVIDER
 from claimsieve.screening.rules import RULE_INPUTS
 from claimsieve.screening.run import read_claims
+from claimsieve.sources.tables import read_feed
 
 
 def overlap_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each claim flagged as overlapping, the preceding claim that caused the flag."""
+    """The evidence behind each overlap flag, so that it can be judged without a search.
+
+    One row per flagged claim with the preceding claim of the same patient and diagnosis, the days
+    by which they overlap, and whether provider and procedure are the same.
+    """
     claims = read_claims(spark, data_dir, *PERIOD_COLUMNS, PROVIDER, PROCEDURE)
     return overlaps.explain_overlap_flags(claims)
 
 
 def hidden_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Claims that overlap any earlier claim, not only the immediately preceding one."""
+    """Claims that overlap any earlier claim of the same patient and diagnosis.
+
+    The overlap rule looks back one claim, so a short claim in between hides a long one before it;
+    ``is_hidden`` marks those. Each row has the number of overlapping earlier claims, the first of
+    them and their latest day.
+    """
     return overlaps.find_all_overlaps(read_claims(spark, data_dir, *PERIOD_COLUMNS))
 
 
 def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each beneficiary's overlapping claims for one diagnosis, merged into episodes."""
+    """Whole cases instead of single claims.
+
+    A patient's claims for one diagnosis form an episode if their dates share a day, directly or
+    through other claims. One row per episode with its dates, claims, providers and money.
+    """
     return overlaps.merge_episodes(read_claims(spark, data_dir, *PERIOD_COLUMNS, PROVIDER, PAYMENT))
 
 
 def procedure_payment_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every procedure's payment quartiles, upcoding fence and claims above it."""
+    """What each procedure usually pays, and from where the upcoding rule fires.
+
+    One row per procedure with its exact quartiles, its fence and the payments above it. A flat-fee
+    procedure, whose quartiles are equal, has no fence.
+    """
     return upcoding.procedure_baselines(read_claims(spark, data_dir, PROCEDURE, PAYMENT))
 
 
 def upcoding_excess(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The money at stake from upcoding, per provider and procedure."""
+    """The money at stake from upcoding, to rank recovery cases.
+
+    One row per provider and procedure with an upcoded claim: how many there are, what they were
+    paid, and how much of that lies above the procedure's fence.
+    """
     return upcoding.excess_payments(read_claims(spark, data_dir, PROVIDER, PROCEDURE, PAYMENT))
 
 
 def upcoding_peeling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upcoded claims, including those that more extreme bills mask."""
+    """Upcoded claims, including those that more extreme bills mask.
+
+    Payments above their procedure's fence are removed and the fence is computed again, until none
+    is above it. One row per removed claim, with the pass and the fence that removed it.
+    """
     return upcoding.peel_outliers(read_claims(spark, data_dir, PROCEDURE, PAYMENT))
 
 
 def duplicate_billing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same service billed more than once under different claim ids."""
+    """The same service billed more than once under different claim ids.
+
+    One row per patient, provider, procedure and day with several claims. ``repeat_paid`` is what
+    was paid beyond the claim with the lowest id.
+    """
     return billing.repeated_services(read_claims(spark, data_dir, *billing.SERVICE, PAYMENT))
 
 
 def diagnosis_procedure_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Diagnosis and procedure pairs, marking those billed together far less than expected."""
+    """Procedures that do not fit their diagnosis, found from the data instead of a code list.
+
+    One row per pair of codes that occurs. ``lift`` is its claims over those expected if the two
+    were unrelated; below 0.2 the pair counts as a mismatch.
+    """
     return billing.code_pair_lift(read_claims(spark, data_dir, DIAGNOSIS, PROCEDURE, PAYMENT))
 
 
 def provider_peer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each provider's payments against what others get for the same procedures."""
+    """Providers that are paid more than others for the same work.
+
+    One row per provider with what it was paid and what the same procedures would have cost at the
+    mean prices of all other providers. Procedures that nobody else bills are left out.
+    """
     return billing.compare_with_peers(read_claims(spark, data_dir, PROVIDER, PROCEDURE, PAYMENT))
 
 
 def provider_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each provider's monthly volume against its own preceding six months."""
+    """Sudden rises in a provider's billing.
+
+    One row per provider and month of service with its claims, money and busiest day.
+    ``volume_ratio`` compares it with the average of the six calendar months before, empty ones
+    included.
+    """
     return billing.monthly_volume(read_claims(spark, data_dir, PROVIDER, FROM_DATE, PAYMENT))
 
 
 def provider_risk_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every provider's risk per service year, beside that of the year before."""
+    """How each provider's risk moves from year to year.
+
+    Every service year is screened as if it were the whole history. One row per provider and year,
+    with the risk score of the year before if it had claims then.
+    """
     return risk_by_year(read_claims(spark, data_dir, PROVIDER, *RULE_INPUTS))
 
 
 def procedure_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sets of procedures often billed separately for one visit."""
+    """Procedures that are often billed separately for one visit: leads on unbundling.
+
+    A visit is a patient at a provider on one day. One row per set of two or more procedures that
+    occurs in at least three visits and one ten-thousandth of all visits.
+    """
     return bundles.frequent_bundles(read_claims(spark, data_dir, *bundles.VISIT, PROCEDURE))
+
+
+def provider_busy_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a provider billed for implausibly many patients.
+
+    One row per provider and day with at least five patients and at least three times as many as on
+    its median working day. Such days are leads on services that never took place.
+    """
+    return billing.busy_days(read_claims(spark, data_dir, PROVIDER, PATIENT, FROM_DATE, PAYMENT))
+
+
+def provider_rebilling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Providers that keep revising their claims, as when trying codes until one pays more.
+
+    One row per provider in the feed: how many of its submissions were later voided, replaced,
+    recoded or raised, and the net change in payment.
+    """
+    return summarise_revisions(read_feed(spark, data_dir))

@@ -24,8 +24,8 @@ from claimsieve.settings import DEFAULTS, Settings
 
 def procedure_baselines(claims: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per procedure: its payments, exact quartiles, fence and the payments above the fence."""
-    amounts = _ranked_amounts(claims)
-    return _fences_with_excess(amounts, settings).select(
+    claims = reusable(claims)
+    return count_above_fences(claims, procedure_fences(claims, settings)).select(
         PROCEDURE,
         F.col("n_values").alias("n_payments"),
         *(F.col(name).cast("double") for name in (*QUARTILES, "fence")),
@@ -33,6 +33,12 @@ def procedure_baselines(claims: DataFrame, settings: Settings = DEFAULTS) -> Dat
     )
 
 
+def count_above_fences(claims: DataFrame, fences: DataFrame) -> DataFrame:
+    """The fences of the billed procedures, each with the ``n_above`` payments that exceed it."""
+    judged = attach(claims, fences, [PROCEDURE], "inner")
+    return judged.groupBy(*fences.columns).agg(F.count_if(is_upcoded()).alias("n_above"))
+
+
 def excess_payments(claims: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per provider and procedure with upcoded claims: the money paid, and that over the fence."""
     priced = reusable(claims.dropna(subset=[PROCEDURE, PAYMENT]))
@@ -55,7 +61,8 @@ def peel_outliers(claims: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     amounts of the procedures that are still changing, never on the claims.
     """
     claims = reusable(claims.select(CLAIM, PROCEDURE, PAYMENT))
-    remaining = amounts = _ranked_amounts(claims)
+    amounts = snapshot(rank_values(claims.dropna(subset=PROCEDURE), [PROCEDURE], PAYMENT))
+    remaining = amounts
     removals = []
     for pass_no in count(1):
         breached = _fences_with_excess(remaining, settings).filter(F.col("n_above") > 0)
@@ -74,10 +81,6 @@ def peel_outliers(claims: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     return peeled.select(CLAIM, PROCEDURE, PAYMENT, "round_no", "fence")
 
 
-def _ranked_amounts(claims: DataFrame) -> DataFrame:
-    return snapshot(rank_values(claims.dropna(subset=PROCEDURE), [PROCEDURE], PAYMENT))
-
-
 def _fences_with_excess(amounts: DataFrame, settings: Settings) -> DataFrame:
     """Quartiles, fence and ``n_above`` per procedure, from its ranked distinct amounts."""
     quartiles = read_percentiles(amounts, [PROCEDURE], PAYMENT, QUARTILES)

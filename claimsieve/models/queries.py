@@ -20,7 +20,12 @@ from claimsieve.sources.tables import read_reviews
 def fraud_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Every claim's chance of fraud, from a model stored under ``fraud_classifier``."""
+    """Every claim's chance of being confirmed as fraud.
+
+    The model learns from the verdicts on services before 2024, is stored under ``fraud_classifier``
+    and is read back to score all claims. ``split`` marks the later verdicts as ``test``, so that it
+    can be judged on claims that it has not seen.
+    """
     screening = screen_history(spark, data_dir, *classifier.CLASSIFIER_COLUMNS)
     claims = classifier.with_features(screening.scored, screening.providers)
     claims = classifier.with_label_split(claims, read_reviews(spark, data_dir))
@@ -31,13 +36,21 @@ def fraud_classifier(
 
 
 def learned_score_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weights of the score components that fit the verdicts, beside the hand-set ones."""
+    """Whether the hand-set weights of the score agree with the verdicts.
+
+    One row for the intercept and one per component, with its weight in a logistic model of all
+    verdicts beside the hand-set one. There are no rows unless both verdicts occur.
+    """
     scored = screen_history(spark, data_dir).scored
     return score_fitting.learn_weights(scored, read_reviews(spark, data_dir))
 
 
 def score_probability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Anomaly scores as fraud probabilities that agree with the verdicts and keep their order."""
+    """Anomaly scores as chances of fraud, for weighing a review against its cost.
+
+    One row per claim. The chance is the step function of the score that fits the verdicts best and
+    never falls, so the order of the queue is kept.
+    """
     scored = screen_history(spark, data_dir).scored
     return score_fitting.score_to_probability(scored, read_reviews(spark, data_dir))
 
@@ -45,7 +58,11 @@ def score_probability(spark: SparkSession, data_dir: str) -> DataFrame:
 def expected_payment_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Each paid claim's expected and excess payment, from the stored ``price_effects``."""
+    """What each paid service should have cost, and how far its payment lies above that.
+
+    Prices are learned from services before 2024 by procedure, diagnosis, stay, state and patient,
+    never by provider. They are stored as ``price_effects`` and read back to price all claims.
+    """
     claims = read_claims(spark, data_dir, FROM_DATE, PAYMENT, *PRICE_COLUMNS)
     claims = reusable(claims.filter(F.col(PAYMENT) > 0).withColumn("split", time_split()))
     effects = output_warehouse(spark, output_dir)["price_effects"]
@@ -55,14 +72,23 @@ def expected_payment_model(
 
 
 def provider_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Providers in six segments by billing profile, each with its distance from its own."""
+    """Kinds of provider, and the providers that fit none.
+
+    Providers are clustered into six segments by volume, median payment, flag rate and variety. One
+    row per provider, with its distance from the middle of its segment. A rerun gives the same
+    segments.
+    """
     return segment_providers(screen_history(spark, data_dir).providers)
 
 
 def unsupervised_outliers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """How unusual each claim is and in what respect, from the stored ``claim_surprises``."""
+    """Claims that are odd in ways that no rule describes; it needs no verdicts.
+
+    One row per claim with its ``outlier_score`` and ``main_oddity``: its price, stay, patient's
+    age, pairing of codes, weekday or timeline. The model is stored as ``claim_surprises``.
+    """
     claims = read_claims(spark, data_dir, *oddities.ODDITY_COLUMNS)
     described = snapshot(oddities.describe_claims(claims))
     model = output_warehouse(spark, output_dir)["claim_surprises"]

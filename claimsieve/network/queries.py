@@ -4,40 +4,75 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimsieve.network import links
 from claimsieve.network.communities import rank_communities
+from claimsieve.network.handoffs import trace_handoffs
 from claimsieve.network.peers import closest_peers
 from claimsieve.network.propagation import propagate_risk
-from claimsieve.schemas import PATIENT, PAYMENT, PROCEDURE, PROVIDER
+from claimsieve.schemas import FROM_DATE, PATIENT, PAYMENT, PROCEDURE, PROVIDER
 from claimsieve.screening.run import read_claims, screen_history
 from claimsieve.sources.tables import read_reviews
 
 
 def provider_shared_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of providers that bill for at least five of the same beneficiaries."""
+    """The provider network: who bills for the same patients as whom.
+
+    One row per pair of providers with at least five patients in common, with the patients of each
+    and the common share of their union. The result is exact, however large a provider is.
+    """
     return links.shared_patients(read_claims(spark, data_dir, PROVIDER, PATIENT))
 
 
 def provider_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Possible fraud rings: providers chained together by largely shared patient lists."""
+    """Possible fraud rings: providers who seem to work from the same list of patients.
+
+    Two providers are linked if they share at least five patients and 30% of their union. One row
+    per linked provider, with the size, patients and money of the ring that its links chain it to.
+    """
     return links.find_rings(read_claims(spark, data_dir, PROVIDER, PATIENT, PAYMENT))
 
 
 def fraud_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many shared-patient links separate each provider from one with confirmed fraud."""
+    """Leads for investigators: how close each provider is to confirmed fraud.
+
+    A provider is confirmed by three claims that reviews found fraudulent. Links need two shared
+    patients and 5% of the union. One row per provider with the fewest links to a confirmed one and
+    who that is; both are null if there is no path.
+    """
     claims = read_claims(spark, data_dir, PROVIDER, PATIENT)
     return links.distance_to_fraud(claims, read_reviews(spark, data_dir))
 
 
 def risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Provider risk spread through shared patients, so that risky surroundings stand out."""
+    """Providers whose surroundings are riskier than they are themselves.
+
+    One row per provider. Its ``network_risk`` is half its own risk score and half the network risk
+    of the providers that its patients see.
+    """
     screening = screen_history(spark, data_dir, PATIENT)
     return propagate_risk(screening.flagged, screening.providers)
 
 
 def provider_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every provider's densely connected community, with communities ranked by flag rate."""
+    """The whole network cut into communities, to direct audits at groups of providers.
+
+    One row per provider with its community's size, claims and flag rate. ``community_rank`` is 1
+    for the community with the highest flag rate.
+    """
     return rank_communities(screen_history(spark, data_dir, PATIENT).flagged)
 
 
 def similar_providers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each provider's five closest peers by procedure mix."""
+    """Whom to compare a provider with when no specialty is recorded.
+
+    Up to five ranked peers for each provider with at least 20 claims, by the cosine of their claim
+    counts per procedure. The cosines are exact; the search may miss a slightly closer peer.
+    """
     return closest_peers(read_claims(spark, data_dir, PROVIDER, PROCEDURE))
+
+
+def patient_handoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Providers that steer their patients to one another: leads on paid referrals.
+
+    One row per ordered pair of providers where at least three patients went straight from the first
+    to the second within a week, with the share of the first's handoffs that this makes up.
+    """
+    return trace_handoffs(read_claims(spark, data_dir, PATIENT, PROVIDER, FROM_DATE, PAYMENT))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from claimsieve.operators.scratch import reusable, snapshot
-from claimsieve.operators.skew import Groups, attach, join_null_safe, max_group_rows
+from claimsieve.operators.skew import Groups, attach
 
 Order = Sequence[Column | str]
 Walk = Callable[..., DataFrame]
@@ -94,11 +94,11 @@ def with_scans(
     ``walk(rows, order, **folds)`` that suits them. Ordinary groups are shuffled once in all.
     """
     groups = Groups(rows, keys)
-    if groups.hot_keys is None:
+    if groups.hot is None:
         return steps(groups.rows, partial(_walk_windows, keys))
-    ordinary, hot = groups.split(groups.rows)
+    ordinary, hot = groups.hot.split(groups.rows)
     return steps(ordinary, partial(_walk_windows, keys)).unionByName(
-        steps(hot, partial(_walk_slices, keys))
+        steps(hot, partial(_walk_slices, keys, groups.hot.slice_rows))
     )
 
 
@@ -107,23 +107,25 @@ def _walk_windows(keys: Sequence[str], rows: DataFrame, order: Order, **folds: F
     return rows.withColumns({name: fold.over(fold.value, window) for name, fold in folds.items()})
 
 
-def _walk_slices(keys: Sequence[str], rows: DataFrame, order: Order, **folds: Fold) -> DataFrame:
-    slice_no = F.expr(f"{_PLACE} div {max_group_rows(rows.sparkSession)}")
-    sliced = _placed(rows, [*keys, *order]).withColumn(_SLICE, slice_no)
-    summaries = sliced.groupBy(*keys, _SLICE).agg(
+def _walk_slices(
+    keys: Sequence[str], slice_rows: int, rows: DataFrame, order: Order, **folds: Fold
+) -> DataFrame:
+    # As one struct the keys are never null, so the join and the window share a single shuffle.
+    slice_id = F.struct(F.struct(*keys).alias("keys"), F.expr(f"{_PLACE} div {slice_rows} AS no"))
+    sliced = _placed(rows, [*keys, *order]).withColumn(_SLICE, slice_id)
+    summaries = sliced.groupBy(_SLICE).agg(
         *(fold.summarise(fold.value).alias(name) for name, fold in folds.items())
     )
-    across = Window.partitionBy(*keys).orderBy(_SLICE)
+    across = Window.partitionBy(f"{_SLICE}.keys").orderBy(f"{_SLICE}.no")
     carried = F.struct(*(fold.over(name, across).alias(name) for name, fold in folds.items()))
-    carries = summaries.select(*keys, _SLICE, carried.alias("_carried"))
+    carries = summaries.select(_SLICE, carried.alias("_carried"))
 
-    within = Window.partitionBy(*keys, _SLICE).orderBy(_PLACE)
+    within = Window.partitionBy(_SLICE).orderBy(_PLACE)
     merged = {
         name: fold.merge(F.col("_carried")[name], fold.over(fold.value, within))
         for name, fold in folds.items()
     }
-    joined = join_null_safe(sliced, carries, [*keys, _SLICE], "inner")
-    return joined.withColumns(merged).drop(_PLACE, _SLICE, "_carried")
+    return sliced.join(carries, _SLICE).withColumns(merged).drop(_PLACE, _SLICE, "_carried")
 
 
 def numbered(rows: DataFrame, order: Order, name: str) -> DataFrame:
@@ -171,6 +173,4 @@ def top_per_group(
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The greatest row of each key by the ``order`` columns, reduced before the shuffle."""
-    others = [column for column in rows.columns if column not in keys]
-    last = F.max_by(F.struct(*others), F.struct(*order)).alias("_last")
-    return rows.groupBy(*keys).agg(last).select(*keys, "_last.*").select(*rows.columns)
+    return top_per_group(rows, keys, [F.desc(column) for column in order], 1, _PLACE).drop(_PLACE)

@@ -1,36 +1,51 @@
-"""Exact percentiles, interpolated linearly at sorted position ``p * (n - 1)``.
+"""Exact percentiles per group, interpolated linearly at sorted position ``p * (n - 1)``.
 
 Spark's own ``percentile`` holds every distinct value of a group in one task's memory and computes
-in doubles. These do neither.
+in doubles. These do neither: percentiles of a decimal column are exact decimals.
+
+A *ranked* frame gives each value ``n_below``, how many values of its group sort before it, and
+``n_values``, how many the group has.
 """
 
-import math
-from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
-from typing import NamedTuple
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsieve.operators.ordered import group_sum, scan, sum_before
-from claimsieve.operators.scratch import reusable
+from claimsieve.operators.skew import Groups, attach, join_null_safe
+
+Points = Mapping[str, Decimal]
 
-_HISTOGRAM_CELLS = 8192
+# Histogram cells per factor of e. Each is 1.6% wide, and all amounts of money fit in 5,000.
+_CELLS_PER_E = 64
 
 
 def grouped_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, points: Mapping[str, Decimal]
+    rows: DataFrame, keys: Sequence[str], value: str, points: Points, *measures: Column
 ) -> DataFrame:
-    """Per group with a non-null value: ``n_values`` and one column per named percentile.
+    """Per group: the named percentiles of its non-null values, ``n_values`` and ``measures``.
 
-    Percentiles of a decimal column are exact decimals.
+    ``measures`` are further aggregates, which share the one shuffle that ordinary groups take. A
+    hot group is never sorted: a histogram shows where its percentiles lie, and only the values
+    there are ranked. Null keys form a group.
     """
-    return read_percentiles(rank_values(rows, keys, value), keys, value, points)
+    groups = Groups(rows, keys)
+    totals = [F.count(value).alias("n_values"), *measures]
+    if groups.hot is None:
+        return _by_sorting(groups.rows, keys, value, points, totals)
+    ordinary, hot = groups.hot.split(groups.rows)
+    found = read_percentiles(_rank_near_points(hot, keys, value, points), keys, value, points)
+    return _by_sorting(ordinary, keys, value, points, totals).unionByName(
+        join_null_safe(hot.groupBy(*keys).agg(*totals), found.drop("n_values"), keys, "left")
+    )
 
 
 def rank_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Each group's distinct non-null values, with ``n_copies``, ``n_below`` and ``n_values``."""
+    """Each group's distinct non-null values, ranked and with their ``n_copies``."""
     present = rows.filter(F.col(value).isNotNull())
     counts = present.groupBy(*keys, value).agg(F.count("*").alias("n_copies"))
     return scan(
@@ -39,106 +54,54 @@ def rank_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 
 def read_percentiles(
-    ranked: DataFrame, keys: Sequence[str], value: str, points: Mapping[str, Decimal]
+    ranked: DataFrame, keys: Sequence[str], value: str, points: Points
 ) -> DataFrame:
-    """Percentiles of the lowest ``n_values`` values of each group of ``rank_values``."""
+    """Percentiles of the lowest ``n_values`` values of each group of a ranked frame."""
     percentiles = (_interpolated(value, point).alias(name) for name, point in points.items())
     return ranked.groupBy(*keys).agg(*percentiles, F.max("n_values").alias("n_values"))
 
 
-def _interpolated(value: str, point: Decimal) -> Column:
-    numerator, denominator = point.as_integer_ratio()
-    last = F.col("n_values") - 1
-
-    def neighbour(step: int) -> Column:
-        reached = (F.col("n_below") - step) * denominator <= last * numerator
-        return F.max(F.when(reached, F.col(value)))
-
-    lower, upper = neighbour(0), neighbour(1)
-    return lower + (upper - lower) * (F.max(last) * F.lit(point) % 1)
-
-
-class _Span(NamedTuple):
-    """The values of a column from ``low`` to ``high``, and how many values lie below them."""
-
-    column: str
-    low: float
-    high: float
-    n_below: int
-
+def _by_sorting(
+    rows: DataFrame, keys: Sequence[str], value: str, points: Points, totals: Sequence[Column]
+) -> DataFrame:
+    ascending = Window.partitionBy(*keys).orderBy(F.asc_nulls_last(value))
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = rows.withColumns(
+        {"n_below": F.row_number().over(ascending) - 1, "n_values": F.count(value).over(whole)}
+    )
+    percentiles = (_interpolated(value, point).alias(name) for name, point in points.items())
+    return ranked.groupBy(*keys).agg(*percentiles, *totals)
 
-def table_percentiles(
-    rows: DataFrame, columns: Sequence[str], points: Sequence[Decimal]
-) -> dict[str, list[float | None]]:
-    """Percentiles of score columns over the whole table; None for a column without values.
 
-    Nothing is sorted. Each pass builds a histogram of fixed size over the spans known to hold the
-    wanted ranks and narrows each span to one cell, until it holds a single value. The first pass
-    is laid out for values from 0 to 1, where 12 decimals take at most four passes; other finite
-    values only cost more passes.
-    """
-    rows = reusable(rows.select(*columns))
-    cells = _histograms(rows, [_Span(column, -math.inf, math.inf, 0) for column in columns])
-    positions = {
-        span: [point * (sum(size for _, _, size in histogram) - 1) for point in points]
-        for span, histogram in cells.items()
-    }
-    spans = {
-        (span.column, rank): span
-        for span, wanted in positions.items()
-        for position in wanted
-        for rank in (math.floor(position), math.ceil(position))
-    }
-    while cells:
-        for (column, rank), span in spans.items():
-            if span in cells:
-                spans[column, rank] = _cell_holding(rank, span, cells[span])
-        cells = _histograms(rows, {span for span in spans.values() if span.low < span.high})
-
-    def value_at(column: str, position: Decimal) -> float:
-        lower = spans[column, math.floor(position)].low
-        upper = spans[column, math.ceil(position)].low
-        return lower + (upper - lower) * float(position % 1)
-
-    percentiles = {column: [None] * len(points) for column in columns}
-    for span, wanted in positions.items():
-        percentiles[span.column] = [value_at(span.column, position) for position in wanted]
-    return percentiles
-
-
-def _histograms(rows: DataFrame, spans: Iterable[_Span]) -> dict[_Span, list[tuple]]:
-    """For each span with values, the ascending (least, greatest, size) of its occupied cells."""
-    spans = sorted(spans)
-    if not spans:
-        return {}
-    entries = F.inline(F.array(*(_cell_entry(span, number) for number, span in enumerate(spans))))
-    cells = (
-        rows.select(entries)
-        .filter(F.col("cell").isNotNull())
-        .groupBy("span_no", "cell")
-        .agg(F.min("value"), F.max("value"), F.count("*"))
-    )
-    histograms = defaultdict(list)
-    for span_no, _, *cell in sorted(cells.collect()):
-        histograms[spans[span_no]].append(tuple(cell))
-    return histograms
-
-
-def _cell_entry(span: _Span, span_no: int) -> Column:
-    value = F.col(span.column)
-    start, end = (span.low, span.high) if math.isfinite(span.low) else (0.0, 1.0)
-    cell = F.width_bucket(value, F.lit(start), F.lit(end), _HISTOGRAM_CELLS)
-    return F.struct(
-        F.lit(span_no).alias("span_no"),
-        F.when(value.between(span.low, span.high), cell).alias("cell"),
-        value.alias("value"),
-    )
+def _rank_near_points(
+    rows: DataFrame, keys: Sequence[str], value: str, points: Points
+) -> DataFrame:
+    """The ranked distinct values of the histogram cells on either side of each percentile."""
+    cell = F.signum(value) * F.floor(F.log1p(F.abs(value)) * _CELLS_PER_E)
+    celled = rows.filter(F.col(value).isNotNull()).withColumn("_cell", cell.cast("int"))
+    cell_keys = [*keys, "_cell"]
+
+    group = Window.partitionBy(*keys)
+    size, through = F.col("count"), F.sum("count").over(group.orderBy("_cell"))
+    cells = celled.groupBy(*cell_keys).count()
+    cells = cells.withColumns({"_start": through - size, "n_values": F.sum(size).over(group)})
+    first, last = F.col("_start"), F.col("_start") + size - 1
+    beside = (_reaches(point, first - 1) & ~_reaches(point, last + 1) for point in points.values())
+    wanted = cells.filter(reduce(or_, beside)).drop("count")
+
+    near = attach(celled, wanted, cell_keys, "inner", null_safe=True)
+    counts = near.groupBy(*wanted.columns, value).count()
+    ranked = scan(counts, cell_keys, [value], n_below=sum_before("count"))
+    return ranked.withColumn("n_below", F.col("n_below") + first)
+
+
+def _reaches(point: Decimal, rank: Column) -> Column:
+    """Whether the percentile's position is ``rank`` or beyond, compared in whole numbers."""
+    numerator, denominator = point.as_integer_ratio()
+    return rank.cast("long") * denominator <= (F.col("n_values") - 1) * numerator
 
 
-def _cell_holding(rank: int, span: _Span, histogram: list[tuple]) -> _Span:
-    n_below = span.n_below
-    for low, high, size in histogram:
-        if rank < n_below + size:
-            return _Span(span.column, low, high, n_below)
-        n_below += size
-    raise ValueError(f"No value of {span.column} has rank {rank}; percentiles lie from 0 to 1")
+def _interpolated(value: str, point: Decimal) -> Column:
+    rank = F.col("n_below")
+    lower, upper = (F.max(F.when(_reaches(point, r), F.col(value))) for r in (rank, rank - 1))
+    return lower + (upper - lower) * ((F.max("n_values") - 1) * F.lit(point) % 1)

@@ -1,57 +1,65 @@
-"""Finding oversized groups, and joins that are not held up by them."""
+"""Finding the groups that are too large for one task, and joins that are not held up by them.
+
+A group is *hot* if it has more rows than an average shuffle partition, and more than the setting
+``spark.claimsieve.minHotRows``. So a table has fewer hot keys than there are shuffle partitions,
+however large it is. Being hot only decides which route a row takes; both give the same result.
+"""
 
 from collections.abc import Sequence
 from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsieve.operators.scratch import measured_snapshot, reusable
+from claimsieve.operators.scratch import reusable
 from claimsieve.operators.sizes import fits_broadcast, is_small
 
-MAX_GROUP_ROWS_SETTING = "spark.claimsieve.maxGroupRows"
-_DEFAULT_MAX_GROUP_ROWS = 100_000
-# Expected sightings of a group at the size limit; one twice that size is all but never missed.
+MIN_HOT_ROWS_SETTING = "spark.claimsieve.minHotRows"
+_DEFAULT_MIN_HOT_ROWS = "50000"
+# How often the sample is expected to meet the smallest hot group.
 _SIGHTINGS = 100
-# Bounds the broadcast list of hot keys. A group that is left off it is processed whole like any
-# ordinary group, and holds at most a hundred-thousandth of the table.
-_MAX_HOT_KEYS = 100_000
+# Slices are smaller than a partition, so that they still spread evenly when hashed to partitions.
+_SLICES_PER_PARTITION = 8
 
 
-def max_group_rows(spark: SparkSession) -> int:
-    """The number of rows above which a group is spread over several tasks."""
-    return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS)))
+class HotGroups(NamedTuple):
+    """Which rows belong to a hot group, and how many of them one task should take at a time."""
 
+    is_member: Column
+    slice_rows: int
 
-class Groups:
-    """The rows of a table grouped by ``keys``, with the hot groups found once and on demand.
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Any frame with the same keys, as its rows of ordinary groups and its rows of hot ones."""
+        return rows.filter(~self.is_member), rows.filter(self.is_member)
 
-    Being hot only decides which route a row takes. Both routes give the same, whole result.
-    """
+
+class Groups:
+    """The rows of a table grouped by ``keys``, with the hot groups found once and on demand."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self.rows = reusable(rows)
         self.keys = list(keys)
 
     @cached_property
-    def hot_keys(self) -> DataFrame | None:
-        """Keys of the groups that are too large for one task, or None if there are none."""
+    def hot(self) -> HotGroups | None:
+        """The hot groups according to a sample of the keys, or None if there are none."""
         if is_small(self.rows):
             return None
-        limit = max_group_rows(self.rows.sparkSession)
-        rate = min(1.0, _SIGHTINGS / limit)
-        sightings = self.rows.select(*self.keys).sample(rate, seed=0).groupBy(*self.keys).count()
-        largest = sightings.filter(F.col("count") > limit * rate).orderBy(F.desc("count"))
-        keys, found = measured_snapshot(largest.limit(_MAX_HOT_KEYS).drop("count"))
-        return keys if found["n_rows"] else None
+        spark = self.rows.sparkSession
+        min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, _DEFAULT_MIN_HOT_ROWS))
+        rate, n_partitions = min(1.0, _SIGHTINGS / min_rows), _shuffle_partitions(spark)
 
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Any frame with these keys, as its rows of ordinary groups and its rows of hot groups."""
-        hot_keys = F.broadcast(self.hot_keys)
-        return (
-            join_null_safe(rows, hot_keys, self.keys, "left_anti"),
-            join_null_safe(rows, hot_keys, self.keys, "left_semi"),
-        )
+        keys = self.rows.select(*self.keys)
+        # A hash depends on the type, and a lookup may hold the same keys in a wider one.
+        digest = F.xxhash64(*(F.col(key.name).try_cast(key.dataType) for key in keys.schema))
+        sightings = keys.sample(rate, seed=0).rollup(digest.alias("digest")).count()
+        counts = dict(sightings.orderBy(F.desc("count")).take(n_partitions + 1))
+        partition_rows = counts.pop(None, 0) / rate / n_partitions
+
+        hot = [key for key, count in counts.items() if count / rate > max(min_rows, partition_rows)]
+        slice_rows = max(min_rows, int(partition_rows / _SLICES_PER_PARTITION))
+        return HotGroups(digest.isin(hot), slice_rows) if hot else None
 
     def attach(self, lookup: DataFrame, how: str = "left", null_safe: bool = False) -> DataFrame:
         """Join the rows to ``lookup``, which has at most one row per key.
@@ -64,12 +72,12 @@ class Groups:
         lookup = reusable(lookup)
         if fits_broadcast(lookup):
             return join(self.rows, F.broadcast(lookup), self.keys, how)
-        if self.hot_keys is None:
+        if self.hot is None:
             return join(self.rows, lookup, self.keys, how)
-        ordinary, hot = self.split(self.rows)
-        _, hot_lookup = self.split(lookup)
+        ordinary, hot = self.hot.split(self.rows)
+        hot_lookup = F.broadcast(lookup.filter(self.hot.is_member))
         return join(ordinary, lookup, self.keys, how).unionByName(
-            join(hot, F.broadcast(hot_lookup), self.keys, how)
+            join(hot, hot_lookup, self.keys, how)
         )
 
 
@@ -96,3 +104,8 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.operators.ordered import last_per_key, row_after, row_before, scan, sum_before
+from claimsieve.operators.parallel import side_by_side
 from claimsieve.operators.scratch import reusable, scratch_scope
 from claimsieve.operators.skew import attach
-from claimsieve.schemas import CLAIM, CLAIMS_RAW, PAYMENT, SCORE
+from claimsieve.schemas import CLAIM, CLAIMS_RAW, PAYMENT, SCORE, VERSION_ORDER
 from claimsieve.screening.features import with_claim_id
-from claimsieve.sources.warehouse import Warehouse
-
-# What orders the messages about one claim; the last one states the claim's current version.
-VERSION_ORDER = ("sent_at", "msg_id")
+from claimsieve.sources.keyed import KeyedTable
+from claimsieve.sources.warehouse import Table, Warehouse
 
 
 def winning_messages(feed: DataFrame) -> DataFrame:
@@ -19,9 +18,16 @@ def winning_messages(feed: DataFrame) -> DataFrame:
     return last_per_key(with_claim_id(feed), [CLAIM], VERSION_ORDER)
 
 
-def messages_without_claim(feed: DataFrame) -> DataFrame:
-    """The distinct messages that name no claim."""
-    return feed.filter(F.col(CLAIM).isNull()).distinct()
+def record_messages(feed: DataFrame, winners: KeyedTable, quarantine: Table) -> None:
+    """Store the last message about each claim, and once each the messages that name no claim."""
+    strays = feed.filter(F.col(CLAIM).isNull()).distinct()
+    if quarantine.current():
+        strays = strays.join(quarantine.read(), "msg_id", "left_anti")
+    side_by_side(
+        feed.sparkSession,
+        lambda: winners.upsert(winning_messages(feed)),
+        lambda: quarantine.append(strays),
+    )
 
 
 def apply_winners(raw: DataFrame, winners: DataFrame) -> DataFrame:
@@ -35,19 +41,38 @@ def apply_winners(raw: DataFrame, winners: DataFrame) -> DataFrame:
 def merge_feed(feed: DataFrame, warehouse: Warehouse) -> int:
     """Insert, replace and delete claims in the stored ``claims_raw``; returns its new row count.
 
-    ``winning_messages`` keeps the last message of every claim ever merged, voids included, so
-    feeds may be merged in any order and more than once. Messages without a claim id collect in
-    ``quarantined_messages``.
+    Only the files that hold a claim named in the feed are rewritten. ``winning_messages`` keeps
+    the last message of every claim ever merged, voids included, so feeds may be merged in any
+    order and more than once. Messages without a claim id collect in ``quarantined_messages``.
     """
-    raw, winners = warehouse["claims_raw"], warehouse["winning_messages"]
-    stored = raw.read()
-    for table, keep in [
-        (warehouse["quarantined_messages"], messages_without_claim),
-        (winners, winning_messages),
-    ]:
-        table.replace(keep(feed.unionByName(table.read()) if table.current() else feed))
+    raw = warehouse["claims_raw"]
+    version = raw.published()
+    ledger = KeyedTable(warehouse["winning_messages"], [CLAIM], VERSION_ORDER)
+    has_earlier_feeds = ledger.table.current() is not None
+    record_messages(feed, ledger, warehouse["quarantined_messages"])
     with scratch_scope(warehouse.spark):
-        return raw.replace(apply_winners(stored, winners.read())).n_rows
+        winners = ledger.read()
+        if has_earlier_feeds:
+            winners = reusable(winners.join(feed.select(CLAIM).distinct(), CLAIM, "left_semi"))
+        touched, untouched = _files_holding(raw.read(version), winners)
+        merged = apply_winners(raw.read(version.with_parts(touched)), winners)
+        return raw.replace(merged, keep=untouched).n_rows
+
+
+def _files_holding(stored: DataFrame, claims: DataFrame) -> tuple[dict[str, int], dict[str, int]]:
+    """A stored table's files that hold one of ``claims``, and the others, with their row counts."""
+    file = F.substring_index("_metadata.file_path", "/", -2).alias("file")
+    named = claims.select(CLAIM, F.lit(True).alias("named"))
+    files = (
+        attach(stored.select(CLAIM, file), named, [CLAIM])
+        .groupBy("file")
+        .agg(F.count("*").alias("n_rows"), F.count("named").alias("n_named"))
+        .collect()
+    )
+    return (
+        {row.file: row.n_rows for row in files if row.n_named},
+        {row.file: row.n_rows for row in files if not row.n_named},
+    )
 
 
 def version_history(feed: DataFrame) -> DataFrame:

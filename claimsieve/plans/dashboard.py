@@ -1,7 +1,5 @@
 """Publishing the tables that the dashboard reads."""
 
-import uuid
-
 from pyspark.sql import DataFrame
 
 from claimsieve.functions.dates import month_of
@@ -41,16 +39,12 @@ def refresh_dashboard(claims: DataFrame, providers: DataFrame, warehouse: Wareho
     All five are written before any is published, and they share a tag.
     """
     claims = reusable(claims)
-    # Rebalancing gives each month a few full-sized files and splits a month that is too large.
-    by_month = claim_details(claims).hint("rebalance", "claim_month")
-    staged = {"dashboard_claims": warehouse["dashboard_claims"].stage(by_month, ["claim_month"])}
-    reports = {
+    tables = {
+        # Rebalancing gives each month a few full-sized files and splits a month that is too large.
+        "dashboard_claims": claim_details(claims).hint("rebalance", "claim_month"),
         "report_kpis": headline.kpis(claims),
         "report_top_providers": headline.top_providers(providers),
         "report_state_trends": headline.state_trends(claims),
         "report_priority_queue": headline.priority_queue(claims),
     }
-    staged |= {name: warehouse[name].stage(rows) for name, rows in reports.items()}
-    refresh_id = uuid.uuid4().hex
-    for name, version in staged.items():
-        warehouse[name].publish(version, refresh_id)
+    warehouse.replace_together(tables, partition_by={"dashboard_claims": ["claim_month"]})

@@ -29,7 +29,10 @@ def _screened(
 
 
 def raw_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The raw table, replaced by the deliveries that the data folder keeps as lines."""
+    """The raw table, replaced by the deliveries that the data folder keeps as lines.
+
+    One row per accepted record, repeats included. Rejected ones go to ``rejected_records``.
+    """
     warehouse = output_warehouse(spark, output_dir)
     load_deliveries(read_deliveries(spark, data_dir), warehouse)
     return warehouse["claims_raw"].read()
@@ -44,34 +47,60 @@ def stage_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def claims_clean(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The cleaned claims with their features and provider baselines."""
+    """The first stage: the claims that can be screened, typed and with their features.
+
+    One row per claim id that occurs exactly once, with parsed dates, age, length of stay, coverage,
+    liability and its provider's median and 95th percentile payment. All rows of a repeated id go to
+    ``quarantined_claims``.
+    """
     return _screened(spark, data_dir, output_dir, "claims_clean")["claims_clean"].read()
 
 
 def rule_flags(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The five fraud flags of every claim."""
+    """The second stage: which of the five fraud rules each claim breaks, and how many.
+
+    The rules are overlapping dates, no coverage, dialysis without kidney disease, upcoding and an
+    odd patient liability. A rule that cannot be decided does not fire.
+    """
     return _screened(spark, data_dir, output_dir, "rule_flags")["rule_flags"].read()
 
 
 def provider_risk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every provider's profile and risk score."""
+    """The third stage: every provider's profile and risk score from 0 to 100.
+
+    The score weighs its median payment, flag rate and procedure variety against those of all other
+    providers. The number of claims is shown but not scored.
+    """
     return _screened(spark, data_dir, output_dir, "provider_risk")["provider_risk"].read()
 
 
 def claims_scored(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every claim's anomaly score, with the fixed-threshold priority."""
+    """The fourth stage: every claim's anomaly score from 0 to 1.
+
+    It blends how far the payment exceeds the provider's 95th percentile, the rules broken and the
+    provider's risk. Until calibration, a claim has priority from the fixed score 0.85 on.
+    """
     return _screened(spark, data_dir, output_dir, "claims_scored")["claims_scored"].read()
 
 
 def priority_calibrated(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Every claim's anomaly score, with the top 1% marked for review."""
+    """The last stage: the stored scores with the top 1% marked for review.
+
+    A fixed threshold gives the review team no work or too much, so the exact 99th percentile of the
+    scores replaces it. All ties at that cutoff have priority.
+    """
     return _screened(spark, data_dir, output_dir)["claims_scored"].read()
 
 
 def fraud_screening(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every claim's flags, provider risk, score and calibrated priority."""
+    """The whole screening, with every stage checked and stored.
+
+    One row per claim with its five flags, its provider's risk, its score and its calibrated
+    priority, read back from the stage tables. A second run into the same ``output_dir`` reuses the
+    stages that are finished.
+    """
     claims = published_claims(_screened(spark, data_dir, output_dir), PROVIDER)
     return claims.select(CLAIM, PROVIDER, *RULES, "rule_count", "risk_score", SCORE, "is_priority")
 
@@ -79,14 +108,22 @@ def fraud_screening(spark: SparkSession, data_dir: str, output_dir: str | None =
 def stage_reconciliation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Where every raw row and every cent went in a screening run."""
+    """Proof that a screening run has lost no row and no cent.
+
+    One row each for rows without an id, rows of repeated ids, and priority, flagged and clear
+    claims. It fails unless they add up to the raw table and the stage tables agree with each other.
+    """
     return reconcile(read_raw(spark, data_dir), _screened(spark, data_dir, output_dir))
 
 
 def dashboard_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The dashboard's claim-level table, published together with its four reports."""
+    """The dashboard's claim-level table, stored in folders by month of service.
+
+    The KPIs, top providers, state trends and priority queue are published with it from the same
+    screening, so that they add up from exactly these rows.
+    """
     warehouse = output_warehouse(spark, output_dir)
     screening = Screening(read_raw(spark, data_dir), carry=DASHBOARD_COLUMNS)
     refresh_dashboard(screening.claims, screening.providers, warehouse)
@@ -94,7 +131,11 @@ def dashboard_refresh(
 
 
 def claims_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The stored raw table after merging the feed; a new warehouse starts from the history."""
+    """The stored raw table after merging the feed's new, corrected and voided claims.
+
+    A claim's last message by time of sending decides; ``msg_id`` names it, and is null on untouched
+    rows. A warehouse without a raw table starts from a copy of the history.
+    """
     warehouse = output_warehouse(spark, output_dir)
     if warehouse["claims_raw"].current() is None:
         warehouse["claims_raw"].replace(read_raw(spark, data_dir))
@@ -103,7 +144,12 @@ def claims_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def rescreen_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the priority queue changes when the history is screened again with the feed merged."""
+    """What the feed's corrections do to the review queue.
+
+    One row per claim that ``entered``, ``left`` or ``stayed``, with its score before and after.
+    Corrections move the baselines and the cutoff, so a claim that is not ``in_feed`` can change
+    too.
+    """
     raw, feed = read_raw(spark, data_dir), read_feed(spark, data_dir)
     corrected = corrections.apply_winners(raw, snapshot(corrections.winning_messages(feed)))
     before, after = (Screening(rows, carry=()).claims for rows in (raw, corrected))
@@ -111,5 +157,9 @@ def rescreen_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def claim_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An audit trail of every submitted version of a claim."""
+    """An audit trail of what was claimed, and when it was changed.
+
+    One row per message about a claim, voids included, with its version number, the period in which
+    it was valid and the change in payment from the version before.
+    """
     return corrections.version_history(read_feed(spark, data_dir))

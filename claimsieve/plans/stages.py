@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from claimsieve import schemas
 from claimsieve.errors import DataQualityError
+from claimsieve.operators.parallel import side_by_side
 from claimsieve.operators.scratch import reusable
 from claimsieve.operators.skew import attach
 from claimsieve.quality.keys import require_key
@@ -49,10 +50,13 @@ class Stages:
         repeated = reusable(features.repeated_ids(self.raw))
         if self.settings.strict:
             features.require_pristine(self.raw, repeated)
-        claims = features.clean_claims(self.raw, repeated)
-        cleaned = stage_table(self.warehouse, "claims_clean", claims)
-        quarantined = attach(self.raw, repeated, [CLAIM], "left_semi").select(*self.raw.columns)
-        self.warehouse["quarantined_claims"].replace(quarantined)
+        quarantine = self.warehouse["quarantined_claims"]
+        cleaned, quarantined = side_by_side(
+            self.warehouse.spark,
+            lambda: self._stage("claims_clean", features.clean_claims(self.raw, repeated)),
+            lambda: quarantine.stage(features.rows_of(self.raw, repeated)),
+        )
+        quarantine.publish(quarantined)
         return cleaned
 
     def flag(self) -> Version:
@@ -63,7 +67,7 @@ class Stages:
     def rate_providers(self) -> Version:
         """``provider_risk``."""
         claims = self._flagged(PROVIDER, PROCEDURE, PAYMENT, *features.BASELINE_POINTS)
-        return stage_table(self.warehouse, "provider_risk", score_providers(claims, self.settings))
+        return self._stage("provider_risk", score_providers(claims, self.settings))
 
     def score(self) -> Version:
         """``claims_scored``, with the fixed-threshold priority."""
@@ -85,6 +89,9 @@ class Stages:
         claims = self._read("claims_clean").select(CLAIM, *columns)
         return with_rule_count(claims, self._read("rule_flags"))
 
+    def _stage(self, name: str, rows: DataFrame) -> Version:
+        return stage_table(self.warehouse, name, rows)
+
     def _stage_per_claim(self, name: str, rows: DataFrame) -> Version:
         """Write a table that must have exactly one row per cleaned claim.
 

@@ -7,7 +7,7 @@ from claimsieve.functions.csv_text import null_if_missing
 from claimsieve.functions.money import total_paid
 from claimsieve.functions.rows import literal_frame
 from claimsieve.operators.scratch import snapshot
-from claimsieve.schemas import CLAIM, CLAIMS_RAW
+from claimsieve.schemas import CLAIM, CLAIMS_RAW, PAYMENT
 from claimsieve.sources.deliveries import (
     ACCEPTED,
     AMOUNT_COLUMNS,
@@ -19,6 +19,7 @@ from claimsieve.sources.deliveries import (
     header_names,
     is_rejected,
     open_deliveries,
+    value_of,
     with_raw_columns,
 )
 from claimsieve.sources.folders import find_sources, source_format
@@ -63,14 +64,14 @@ def audit_lines(deliveries: Deliveries) -> DataFrame:
     """Per file: its lines after the header as empty, rejected or loaded, and the money loaded."""
     outcome = F.col("outcome")
     loaded = outcome == ACCEPTED
-    is_short = (F.size("fields") < F.col("layout.n_columns")).alias("is_short")
-    lines = with_raw_columns(deliveries.classified(), "file_name", outcome, is_short)
+    is_short = F.size("fields") < F.col("layout.n_columns")
+    lines = deliveries.classified().withColumns({name: value_of(name) for name in (CLAIM, PAYMENT)})
     return lines.groupBy("file_name").agg(
         F.count_if(outcome != HEADER).alias("n_lines"),
         F.count_if(outcome == EMPTY).alias("n_empty"),
         F.count_if(is_rejected()).alias("n_rejected"),
         F.count_if(loaded).alias("n_loaded"),
-        F.count_if(loaded & F.col("is_short")).alias("n_short"),
+        F.count_if(loaded & is_short).alias("n_short"),
         F.count_if(loaded & F.col(CLAIM).isNull()).alias("n_without_id"),
         total_paid(loaded).alias("total_paid"),
     )
@@ -79,8 +80,9 @@ def audit_lines(deliveries: Deliveries) -> DataFrame:
 def audit_conversions(deliveries: Deliveries) -> DataFrame:
     """Per numeric column: the records in which it is absent, missing, converted or junk."""
     columns = INTEGER_COLUMNS + AMOUNT_COLUMNS
-    delivered = F.concat(fields_of("integers"), fields_of("amounts")).alias("delivered")
-    records = with_raw_columns(deliveries.accepted(), delivered)
+    delivered = F.concat(fields_of("integers"), fields_of("amounts"))
+    accepted = deliveries.accepted().withColumn("delivered", delivered)
+    records = with_raw_columns(accepted, "delivered")
     loaded = F.array(*(F.col(name).isNotNull() for name in columns)).alias("loaded")
     fields = records.select("delivered", loaded).select("loaded", F.posexplode("delivered"))
     text, place = F.col("col"), F.col("pos")

@@ -16,8 +16,9 @@ def offending_keys(rows: DataFrame, key: str) -> DataFrame:
 
 def require_key(rows: DataFrame, key: str, label: str) -> None:
     """Fail unless ``key`` is unique and never null."""
-    n_offending, example = offending_keys(rows, key).agg(F.count("*"), F.min(key)).first()
-    if n_offending:
+    offending = offending_keys(rows, key)
+    if not offending.isEmpty():
+        n_offending, example = offending.agg(F.count("*"), F.min(key)).first()
         raise DataQualityError(
             f"{label}: {n_offending} values of {key} are null or repeated, such as {example}"
         )

@@ -2,32 +2,66 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimsieve.plans.corrections import winning_messages
 from claimsieve.quality.delivery_audits import audit_conversions
+from claimsieve.quality.drift import DRIFT_COLUMNS, measure_drift
 from claimsieve.quality.keys import describe_key_violations
 from claimsieve.quality.raw_checks import find_date_issues, find_identity_conflicts, profile_columns
-from claimsieve.sources.tables import read_deliveries, read_raw
+from claimsieve.screening.features import derive_features
+from claimsieve.screening.run import read_claims
+from claimsieve.sources.tables import read_deliveries, read_feed, read_raw
 
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The claim ids that break the key, telling plain copies from conflicting versions."""
+    """The claim ids that keep rows out of the screening, for the sender to put right.
+
+    One row per repeated id, which has mere ``copies`` or a ``conflict`` between versions, and one
+    ``null_key`` row for all rows without an id.
+    """
     return describe_key_violations(read_raw(spark, data_dir))
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, distinct values, ranges and text lengths of the raw columns."""
+    """A check that a load looks as it should.
+
+    One row per raw column with its nulls, exact distinct values, and its range if it is numeric or
+    its greatest length if it is text. All rows count, also those that cleaning drops.
+    """
     return profile_columns(read_raw(spark, data_dir))
 
 
 def claim_date_issues(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Claims with unreadable or impossible dates, such as a service after death."""
+    """Date faults that cleaning passes over silently.
+
+    One row per claim and issue: date text that names no day, a service that ends before it starts,
+    or one that starts before the patient's birth or after their death.
+    """
     return find_date_issues(read_raw(spark, data_dir))
 
 
 def beneficiary_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Beneficiaries whose claims disagree on birth, death, sex or race."""
+    """Beneficiaries whose claims disagree about them: bad data, or a borrowed identity.
+
+    One row per beneficiary and each of birth, death, sex and race that has several values, with the
+    usual value and the number of claims that depart from it.
+    """
     return find_identity_conflicts(read_raw(spark, data_dir))
 
 
 def coercion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many delivered values of each numeric column the load turns into null, and why."""
+    """How many delivered numbers the load turns into null, and why.
+
+    One row per numeric column. Every accepted record counts once: its file lacks the column, or the
+    value is marked as missing, is converted or is junk.
+    """
     return audit_conversions(read_deliveries(spark, data_dir))
+
+
+def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the feed's claims still resemble the history, or the baselines are going stale.
+
+    One row each for payment, procedure, state, age, length of stay and coverage, with the
+    population stability index between the history and the current version of the feed's claims.
+    """
+    current = winning_messages(read_feed(spark, data_dir)).filter("NOT is_void")
+    return measure_drift(read_claims(spark, data_dir, *DRIFT_COLUMNS), derive_features(current))

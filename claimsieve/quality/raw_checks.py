@@ -57,11 +57,13 @@ def find_identity_conflicts(raw: DataFrame) -> DataFrame:
     """Per beneficiary and identity column with several values: the usual one, and the dissent."""
     columns = raw.select(CLAIM, F.col("desynpuf_id").alias(PATIENT), *IDENTITY_COLUMNS)
     claims = unique_claims(columns, repeated_ids(raw))
-    stated = claims.unpivot(PATIENT, list(IDENTITY_COLUMNS), "column_name", "value").dropna()
+    identities = claims.dropna(subset=PATIENT).groupBy(PATIENT, *IDENTITY_COLUMNS).count()
     uses = F.col("count")
     return (
-        stated.groupBy(PATIENT, "column_name", "value")
-        .count()
+        identities.unpivot([PATIENT, "count"], list(IDENTITY_COLUMNS), "column_name", "value")
+        .dropna(subset="value")
+        .groupBy(PATIENT, "column_name", "value")
+        .agg(F.sum(uses).alias("count"))
         .groupBy(PATIENT, "column_name")
         .agg(
             F.count("*").alias("n_values"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from claimsieve.functions.money import total_paid
 from claimsieve.functions.scaling import rounded
 from claimsieve.operators.ordered import top_per_group, with_shared_rank
+from claimsieve.operators.scratch import measured_snapshot
 from claimsieve.reports.headline import RISK_DECIMALS
 from claimsieve.schemas import CLAIM, PAYMENT, PROVIDER, RULES, SCORE
 from claimsieve.screening.providers import risk_score
@@ -47,7 +48,6 @@ def explain_scores(scored: DataFrame, settings: Settings = DEFAULTS) -> DataFram
 
 def combine_rules(claims: DataFrame) -> DataFrame:
     """Claims, money, providers and priorities for each combination of flags that occurs."""
-    all_claims = claims.agg(F.count("*")).scalar()
     combinations = claims.groupBy(*RULES).agg(
         F.count("*").alias("claims"),
         total_paid().alias("total_paid"),
@@ -55,7 +55,8 @@ def combine_rules(claims: DataFrame) -> DataFrame:
         F.avg(SCORE).alias("mean_score"),
         F.count_if("is_priority").alias("priority"),
     )
-    share = (F.col("claims") / all_claims).alias("claim_share")
+    combinations, overall = measured_snapshot(combinations, claims=F.sum("claims"))
+    share = (F.col("claims") / overall["claims"]).alias("claim_share")
     return combinations.select(
         *RULES, "claims", share, "total_paid", "providers", "mean_score", "priority"
     )

@@ -1,11 +1,12 @@
 """Screening results by beneficiary, place and patient group."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsieve.functions.bands import age_band
-from claimsieve.functions.money import total_paid
+from claimsieve.functions.money import money_sum, total_paid
 from claimsieve.functions.rows import one_row_each
+from claimsieve.operators.skew import join_null_safe
 from claimsieve.schemas import (
     CHRONIC_CONDITIONS,
     COUNTY,
@@ -19,16 +20,14 @@ from claimsieve.screening.rules import is_flagged
 
 # The claim columns by which ``rates_by_patient_group`` groups patients.
 PATIENT_ATTRIBUTES = ("sex", "race", "age", *CHRONIC_CONDITIONS)
+_COUNTS = ("claims", "flagged", "priority")
 
 
 def profile_beneficiaries(claims: DataFrame) -> DataFrame:
     """Per beneficiary: claims, flags, money, and how many providers billed for them."""
     claims = claims.dropna(subset=PATIENT)
     profiles = claims.groupBy(PATIENT).agg(
-        F.count("*").alias("claims"),
-        F.count_if(is_flagged()).alias("flagged"),
-        F.count_if("is_priority").alias("priority"),
-        total_paid().alias("total_paid"),
+        *_claim_totals(),
         F.max(SCORE).alias("max_score"),
         F.count_distinct(PROVIDER).alias("providers"),
     )
@@ -54,18 +53,24 @@ def peak_providers(claims: DataFrame, days: int) -> DataFrame:
 
 
 def roll_up_geography(claims: DataFrame) -> DataFrame:
-    """Claims, distinct patients and providers, money and flags per county, state and overall."""
+    """Claims, distinct patients and providers, money and flags per county, state and overall.
+
+    Claims are reduced to a county's patients and providers before they are repeated per level.
+    """
     level = F.lit(["county", "state", "all"])[F.grouping(STATE) + F.grouping(COUNTY)]
-    totals = claims.rollup(STATE, COUNTY).agg(
+    patients = claims.groupBy(STATE, COUNTY, PATIENT).agg(*_claim_totals())
+    totals = patients.rollup(STATE, COUNTY).agg(
         level.alias("geo_level"),
-        F.count("*").alias("claims"),
         F.count_distinct(PATIENT).alias("beneficiaries"),
-        F.count_distinct(PROVIDER).alias("providers"),
-        total_paid().alias("total_paid"),
-        F.count_if(is_flagged()).alias("flagged"),
-        F.count_if("is_priority").alias("priority"),
+        money_sum("total_paid").alias("total_paid"),
+        *(F.sum(name).alias(name) for name in _COUNTS),
+    )
+    billers = claims.select(STATE, COUNTY, PROVIDER).distinct().rollup(STATE, COUNTY)
+    providers = billers.agg(level.alias("geo_level"), F.count_distinct(PROVIDER).alias("providers"))
+    place = ["geo_level", STATE, COUNTY]
+    return join_null_safe(totals, providers, place, "inner").select(
+        *place, "claims", "beneficiaries", "providers", "total_paid", "flagged", "priority"
     )
-    return totals.select("geo_level", *totals.drop("geo_level").columns)
 
 
 def rates_by_patient_group(claims: DataFrame) -> DataFrame:
@@ -73,19 +78,16 @@ def rates_by_patient_group(claims: DataFrame) -> DataFrame:
     groups = {"sex": F.col("sex"), "race": F.col("race"), "age": age_band()}
     for condition in CHRONIC_CONDITIONS:
         groups[condition] = F.when(F.col(condition) == 1, "present").otherwise("absent")
-    counts = {
-        "claims": F.count("*"),
-        "flagged": F.count_if(is_flagged()),
-        "priority": F.count_if("is_priority"),
-    }
     totals = (
         claims.groupBy(*(group.alias(name) for name, group in groups.items()))
-        .agg(*(count.alias(name) for name, count in counts.items()))
-        .unpivot(list(counts), list(groups), "attribute", "group_value")
+        .agg(*_claim_totals())
+        .unpivot(list(_COUNTS), list(groups), "attribute", "group_value")
         .groupBy("attribute", "group_value")
-        .agg(*(F.sum(name).alias(name) for name in counts))
+        .agg(*(F.sum(name).alias(name) for name in _COUNTS))
     )
-    overall_rate = claims.agg(F.avg(F.col("is_priority").cast("int"))).scalar()
+    # Each attribute's few groups add up to all claims.
+    everyone = Window.partitionBy("attribute")
+    overall_rate = F.sum("priority").over(everyone) / F.sum("claims").over(everyone)
     priority_rate = F.col("priority") / F.col("claims")
     return totals.select(
         "attribute",
@@ -95,3 +97,12 @@ def rates_by_patient_group(claims: DataFrame) -> DataFrame:
         priority_rate.alias("priority_rate"),
         F.try_divide(priority_rate, overall_rate).alias("priority_ratio"),
     )
+
+
+def _claim_totals() -> list[Column]:
+    return [
+        F.count("*").alias("claims"),
+        F.count_if(is_flagged()).alias("flagged"),
+        F.count_if("is_priority").alias("priority"),
+        total_paid().alias("total_paid"),
+    ]

@@ -9,90 +9,180 @@ from claimsieve.sources.tables import read_reviews
 
 
 def report_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Claims, money paid, and the shares flagged and prioritised."""
+    """The dashboard's headline figures.
+
+    One row with the number of claims, the money paid, and how many claims and what share of them
+    break a rule or have priority. A priority claim need not break a rule.
+    """
     return headline.kpis(screen_history(spark, data_dir).claims)
 
 
 def report_top_providers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty riskiest providers with their profiles."""
+    """The twenty riskiest providers, where an investigation should start.
+
+    Each comes with its profile and ``risk_rank``; equal scores go by provider id. There is no
+    minimum number of claims, so read ``claims_cnt`` beside the score.
+    """
     return headline.top_providers(screen_history(spark, data_dir).providers)
 
 
 def report_state_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Claims, payments, flags and priorities by state and month."""
+    """Where and when suspicious claims gather.
+
+    The headline figures per state and month of service. An unknown state or date forms a group of
+    its own, so the rows add up to ``report_kpis``. Priority is by the nationwide cutoff.
+    """
     return headline.state_trends(screen_history(spark, data_dir, STATE, FROM_DATE).claims)
 
 
 def report_priority_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The review team's work list: every priority claim, numbered from the highest score."""
+    """The review team's work list.
+
+    Every priority claim with its patient, provider, payment and flags. ``queue_position`` runs from
+    1 for the highest score; equal scores go by claim id, and none is cut off.
+    """
     return headline.priority_queue(screen_history(spark, data_dir, PATIENT, FROM_DATE).claims)
 
 
 def report_high_flag_providers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Providers with more than 90% of their claims flagged, and the rules behind that."""
+    """Providers of whose claims more than 90% break a rule.
+
+    The counts per rule tell a billing practice from a data fault, such as coverage that is never
+    filled in. A claim counts under every rule that it breaks.
+    """
     screening = screen_history(spark, data_dir)
     return headline.high_flag_providers(screening.flagged, screening.providers)
 
 
 def provider_risk_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each provider's scaled measures, and its rank with whole and with fractional variety."""
+    """Why each provider has its risk score.
+
+    One row per provider with its three scaled measures. Its score and rank are given twice: with
+    variety points for the most varied providers only, as the screening awards them, and pro rata.
+    Equal scores share a rank.
+    """
     return explanations.explain_risk(screen_history(spark, data_dir).providers)
 
 
 def score_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each claim's three score components, and the one that weighs most."""
+    """Why each claim has its anomaly score.
+
+    One row per claim with its payment residual, rules and provider risk, each scaled from 0 to 1,
+    and the name of the one that adds most to the score; ``none`` if the score is 0.
+    """
     return explanations.explain_scores(screen_history(spark, data_dir).scored)
 
 
 def rule_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which rules fire together, with the claims, money and priorities of each combination."""
+    """Which rules fire together, to show which are redundant and which point to money.
+
+    One row per combination of the five flags that occurs, with its claims, payments, providers,
+    mean score and priority claims. The unflagged claims are a combination too.
+    """
     return explanations.combine_rules(screen_history(spark, data_dir).claims)
 
 
 def provider_top_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three highest-scoring claims of every provider."""
+    """The start of a case file for every provider: its three highest-scoring claims.
+
+    ``claim_rank`` runs from 1; equal scores go by claim id. Providers without a flagged claim are
+    included.
+    """
     return explanations.top_claims_per_provider(screen_history(spark, data_dir).claims)
 
 
 def priority_cutoff_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The review workload at several score percentiles."""
+    """How much work the review team would have under other cutoffs.
+
+    One row for each of the top 10%, 5%, 1%, 0.5% and 0.1% of scores, with the exact cutoff and the
+    claims, providers and money at or above it.
+    """
     return workload.sweep_cutoffs(screen_history(spark, data_dir).scored)
 
 
 def weight_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the queue would change if each score component were switched off."""
+    """How much the review queue depends on each score component.
+
+    One row for the usual weights and one for each component switched off, with that scenario's
+    cutoff and the claims that the queue keeps, gains and loses.
+    """
     return workload.compare_weights(screen_history(spark, data_dir).scored)
 
 
 def priority_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each state's own top 1% of claims, beside the global queue."""
+    """A review queue for each state's own team, beside the nationwide one.
+
+    One row per claim that is in the top 1% of its state, of all claims or of both. The scores are
+    the nationwide ones; only the cutoff is the state's.
+    """
     return workload.state_queues(screen_history(spark, data_dir, STATE).claims)
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A reproducible, weighted sample of priority and other claims per state."""
+    """A sample that an outside auditor can draw again from the claim ids alone.
+
+    Up to 25 priority and 25 other claims per state. ``sample_weight`` is the number of claims that
+    each stands for, so the weights add up to all claims.
+    """
     return workload.draw_audit_sample(screen_history(spark, data_dir, STATE).claims)
 
 
 def beneficiary_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each beneficiary's claims, flags and provider hopping."""
+    """One row per beneficiary, to spot identities that are being misused.
+
+    It has the claims, flags, money and highest score, and the most providers that billed for the
+    person within any 30 days.
+    """
     screening = screen_history(spark, data_dir, PATIENT, FROM_DATE)
     return populations.profile_beneficiaries(screening.claims)
 
 
 def geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screening results by county, by state and overall."""
+    """A drill-down from all claims to states and counties.
+
+    ``geo_level`` tells a total from an unknown state or county. Beneficiaries and providers are
+    counted exactly at each level, so unlike the other figures they do not add up.
+    """
     screening = screen_history(spark, data_dir, STATE, COUNTY, PATIENT)
     return populations.roll_up_geography(screening.claims)
 
 
 def patient_group_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether screening falls unevenly on patients by age, sex, race or chronic condition."""
+    """Whether the screening falls unevenly on patients.
+
+    One row per sex, race, age band and presence of each chronic condition, with its flag and
+    priority rates. A ``priority_ratio`` of 2 means twice the overall chance of a review.
+    """
     screening = screen_history(spark, data_dir, *populations.PATIENT_ATTRIBUTES)
     return populations.rates_by_patient_group(screening.claims)
 
 
 def review_yield(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hit rate, recall and confirmed money of each rule and of the priority flag."""
+    """Which rules earn their keep, judged by the verdicts of manual reviews.
+
+    One row for each rule, for any rule and for the priority flag: the claims that it selects, the
+    share of its reviewed ones that were confirmed, the share of all confirmed fraud that it
+    catches, and the money in that.
+    """
     claims = screen_history(spark, data_dir).claims
     return verdicts.measure_yield(claims, read_reviews(spark, data_dir))
+
+
+def score_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the score ranks fraud above honest claims, and which component does the work.
+
+    One row for the anomaly score and for each of its components, with the area under the ROC curve
+    over the reviewed claims: 0.5 is chance and 1 is perfect.
+    """
+    scored = screen_history(spark, data_dir).scored
+    return verdicts.measure_separation(scored, read_reviews(spark, data_dir))
+
+
+def fraud_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much money fraud is likely to cost, the unreviewed claims included.
+
+    One row per rule count and priority flag, with the frauds and losses that its reviewed claims
+    imply for all of its claims, and the standard error of the loss.
+    """
+    claims = screen_history(spark, data_dir).claims
+    return verdicts.estimate_exposure(claims, read_reviews(spark, data_dir))

@@ -1,12 +1,18 @@
-"""Review verdicts as labels, and how well the rules and the priority flag predict them."""
+"""Review verdicts as labels: how well the screening predicts them, and what they imply."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.functions.money import total_paid
 from claimsieve.functions.rows import one_row_each
-from claimsieve.schemas import CLAIM, RULES
+from claimsieve.functions.scaling import or_zero, rounded
+from claimsieve.operators.ordered import scan, sum_before
+from claimsieve.schemas import CLAIM, PAYMENT, RULES, SCORE
 from claimsieve.screening.rules import is_flagged
+from claimsieve.screening.scores import COMPONENTS
+
+# Signals are compared at this precision, so that floating-point noise does not break ties.
+_SIGNAL_DECIMALS = 9
 
 
 def claim_labels(reviews: DataFrame) -> DataFrame:
@@ -36,3 +42,48 @@ def measure_yield(claims: DataFrame, reviews: DataFrame) -> DataFrame:
 
     judged = claims.join(claim_labels(reviews), CLAIM, "left")
     return judged.select(one_row_each(map(measures, selectors)))
+
+
+def measure_separation(scored: DataFrame, reviews: DataFrame) -> DataFrame:
+    """For the score and each component, how well it tells confirmed from cleared claims.
+
+    ``area_under_curve`` is the exact chance that a confirmed claim has a higher value than a
+    cleared one, ties counting half. It is null unless both verdicts occur.
+    """
+    labelled = scored.join(claim_labels(reviews), CLAIM)
+    levels = (
+        labelled.unpivot("label", [SCORE, *COMPONENTS], "signal", "value")
+        .groupBy("signal", rounded(F.col("value"), _SIGNAL_DECIMALS).alias("value"))
+        .agg(F.count_if("label").alias("confirmed"), F.count_if(~F.col("label")).alias("cleared"))
+    )
+    ranked = scan(levels, ["signal"], ["value"], cleared_below=sum_before("cleared"))
+    wins = F.sum(F.col("confirmed") * (F.col("cleared_below") + F.col("cleared") / 2))
+    confirmed, cleared = F.sum("confirmed"), F.sum("cleared")
+    return ranked.groupBy("signal").agg(
+        confirmed.alias("confirmed"),
+        cleared.alias("cleared"),
+        F.try_divide(wins, confirmed.cast("double") * cleared).alias("area_under_curve"),
+    )
+
+
+def estimate_exposure(claims: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per rule count and priority flag: the frauds and losses that the verdicts imply overall.
+
+    Suspicious claims are reviewed more often, so verdicts are only carried over to claims that are
+    equally suspicious. Within such a stratum they are taken for a random sample. The estimates are
+    null without a verdict, and the standard error is null without two.
+    """
+    is_fraud = F.col("label").cast("double")
+    loss = is_fraud * or_zero(PAYMENT)
+    n_claims, n_labelled = F.count("*"), F.count("label")
+    variance = F.try_divide(F.var_samp(loss), n_labelled) * n_claims * (n_claims - n_labelled)
+    judged = claims.join(claim_labels(reviews), CLAIM, "left")
+    return judged.groupBy("rule_count", "is_priority").agg(
+        n_claims.alias("claims"),
+        total_paid().alias("total_paid"),
+        n_labelled.alias("labelled"),
+        F.count_if("label").alias("confirmed"),
+        (n_claims * F.avg(is_fraud)).alias("estimated_frauds"),
+        (n_claims * F.avg(loss)).alias("estimated_loss"),
+        F.sqrt(variance).alias("loss_standard_error"),
+    )

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from claimsieve.functions.money import total_paid
 from claimsieve.functions.rows import one_row_each
+from claimsieve.operators.cutoffs import table_percentiles
 from claimsieve.operators.ordered import top_per_group
-from claimsieve.operators.percentiles import grouped_percentiles, table_percentiles
+from claimsieve.operators.percentiles import grouped_percentiles
 from claimsieve.operators.skew import attach
 from claimsieve.reports.explanations import COMPONENT_NAMES
 from claimsieve.schemas import CLAIM, PAYMENT, PROVIDER, SCORE, STATE
@@ -26,7 +27,8 @@ def sweep_cutoffs(
         {"permille": permille, "p_cut": F.lit(cutoff).cast("double")}
         for permille, cutoff in zip(permilles, cutoffs, strict=True)
     )
-    candidates = scored.select(SCORE, PROVIDER, PAYMENT, levels)
+    lowest = min(cutoff or 0.0 for cutoff in cutoffs)
+    candidates = scored.filter(F.col(SCORE) >= lowest).select(SCORE, PROVIDER, PAYMENT, levels)
     selected = candidates.filter(F.col(SCORE) >= F.col("p_cut"))
     return selected.groupBy("permille", "p_cut").agg(
         F.count("*").alias("claims"),

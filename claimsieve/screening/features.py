@@ -45,6 +45,11 @@ def repeated_ids(raw: DataFrame) -> DataFrame:
     return with_claim_id(raw).groupBy(CLAIM).count().filter("count > 1").select(CLAIM)
 
 
+def rows_of(raw: DataFrame, ids: DataFrame) -> DataFrame:
+    """The raw rows that have one of the distinct ``ids``, unchanged."""
+    return attach(raw, ids, [CLAIM], "left_semi").select(*raw.columns)
+
+
 def derive_features(raw: DataFrame) -> DataFrame:
     """Parse the service dates and add the features that need only the row itself."""
     start, end = F.col(FROM_DATE), F.col(THRU_DATE)
@@ -93,11 +98,19 @@ def require_pristine(raw: DataFrame, repeated: DataFrame) -> None:
         raise DataQualityError("Strict mode found " + ", ".join(problems))
 
 
-def provider_baselines(claims: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Median and 95th percentile payment of each provider that has a payment."""
-    keys = [*scope, PROVIDER]
-    exact = grouped_percentiles(claims.dropna(subset=PROVIDER), keys, PAYMENT, BASELINE_POINTS)
-    return exact.select(*keys, *(F.col(name).cast("double") for name in BASELINE_POINTS))
+def provider_baselines(
+    claims: DataFrame, *measures: Column, scope: Sequence[str] = ()
+) -> DataFrame:
+    """Per provider: its median and 95th percentile payment, if it has one, and ``measures``."""
+    billed = claims.dropna(subset=PROVIDER)
+    exact = grouped_percentiles(billed, [*scope, PROVIDER], PAYMENT, BASELINE_POINTS, *measures)
+    return exact.drop("n_values").withColumns({n: F.col(n).cast("double") for n in BASELINE_POINTS})
+
+
+def with_provider_baselines(claims: DataFrame) -> DataFrame:
+    """Add the payment percentiles of each claim's provider; a claim is part of its own baseline."""
+    claims = reusable(claims)
+    return attach(claims, provider_baselines(claims), [PROVIDER])
 
 
 def payment_to_p95() -> Column:
@@ -106,9 +119,8 @@ def payment_to_p95() -> Column:
     return F.when(p95 > 0, F.col(PAYMENT) / p95)
 
 
-def clean_claims(raw: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
-    """The ``claims_clean`` table. Pass ``repeated`` if the repeated ids are already at hand."""
-    repeated = repeated_ids(raw) if repeated is None else repeated
-    claims = reusable(unique_claims(derive_features(raw).select(*FEATURES), repeated))
-    with_baselines = attach(claims, provider_baselines(claims), [PROVIDER])
-    return conform(with_baselines.withColumn("amt_to_p95_ratio", payment_to_p95()), CLAIMS_CLEAN)
+def clean_claims(raw: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The ``claims_clean`` table, given the raw table and its ``repeated_ids``."""
+    claims = unique_claims(derive_features(raw).select(*FEATURES), repeated)
+    claims = with_provider_baselines(claims)
+    return conform(claims.withColumn("amt_to_p95_ratio", payment_to_p95()), CLAIMS_CLEAN)

@@ -9,7 +9,7 @@ from claimsieve.functions.scaling import min_max, weighted_sum
 from claimsieve.operators.scratch import measured_snapshot, snapshot
 from claimsieve.operators.skew import attach
 from claimsieve.schemas import PAYMENT, PROCEDURE, PROVIDER
-from claimsieve.screening.features import provider_baselines
+from claimsieve.screening.features import BASELINE_POINTS, provider_baselines
 from claimsieve.screening.rules import is_flagged
 from claimsieve.settings import DEFAULTS, Settings
 
@@ -21,35 +21,50 @@ _SCALED = {
 }
 
 
+def claim_count() -> Column:
+    """Aggregate ``claims_cnt``; null for a provider with more claims than 32 bits can count."""
+    return F.count("*").try_cast("int").alias("claims_cnt")
+
+
+def flag_rate() -> Column:
+    """Aggregate ``flag_rate``: the share of the claims that break a rule."""
+    return (F.count_if(is_flagged()) / F.count("*")).alias("flag_rate")
+
+
+def procedure_variety() -> Column:
+    """Aggregate ``unique_hcpcs_cnt``: the exact number of different procedures."""
+    return F.count_distinct(PROCEDURE).cast("int").alias("unique_hcpcs_cnt")
+
+
+def per_provider(claims: DataFrame, *measures: Column, scope: Sequence[str] = ()) -> DataFrame:
+    """``measures`` over each provider's claims; claims without a provider form no row."""
+    return claims.dropna(subset=PROVIDER).groupBy(*scope, PROVIDER).agg(*measures)
+
+
 def profile_providers(flagged: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Per provider: claims, flag rate, procedure variety, and payment range and percentiles.
 
     Claims of ``claims_clean`` carry their provider's percentiles; for others they are computed.
-    ``claims_cnt`` is null for a provider with more claims than its 32 bits can count.
     """
-    keys = [*scope, PROVIDER]
-    by_provider = flagged.dropna(subset=PROVIDER).groupBy(*keys)
-    measures = [
-        F.count("*").try_cast("int").alias("claims_cnt"),
-        (F.count_if(is_flagged()) / F.count("*")).alias("flag_rate"),
-        F.count_distinct(PROCEDURE).cast("int").alias("unique_hcpcs_cnt"),
-        F.array(F.min(PAYMENT), F.max(PAYMENT)).alias("payment_range"),
-    ]
+    payment_range = F.array(F.min(PAYMENT), F.max(PAYMENT)).alias("payment_range")
+    measures = [claim_count(), flag_rate(), procedure_variety(), payment_range]
     if "provider_median" in flagged.columns:
-        carried = (F.max(name).alias(name) for name in ("provider_median", "provider_p95"))
-        profiles = by_provider.agg(*measures, *carried)
+        carried = (F.max(name).alias(name) for name in BASELINE_POINTS)
+        profiles = per_provider(flagged, *measures, *carried, scope=scope)
     else:
-        profiles = by_provider.agg(*measures).join(provider_baselines(flagged, scope), keys, "left")
+        profiles = provider_baselines(flagged, *measures, scope=scope)
     return profiles.withColumnRenamed("provider_median", "median_payment")
 
 
 def scale_profiles(profiles: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Add the measures scaled from 0 to 1 across providers; null where all are equal.
+    """Add the measures that are present, scaled from 0 to 1 across providers.
 
-    ``s_unique`` is the variety rounded down: 1 for the most varied providers, 0 for the rest.
+    A measure on which all providers are equal scales to null. ``s_unique`` is the variety rounded
+    down: 1 for the most varied providers, 0 for the rest.
     """
-    extremes = {f"min_{name}": F.min(name) for name in _SCALED}
-    extremes |= {f"max_{name}": F.max(name) for name in _SCALED}
+    names = [name for name in _SCALED if name in profiles.columns]
+    extremes = {f"min_{name}": F.min(name) for name in names}
+    extremes |= {f"max_{name}": F.max(name) for name in names}
     if scope:
         profiles = snapshot(profiles)
         per_scope = profiles.groupBy(*scope).agg(*(e.alias(n) for n, e in extremes.items()))
@@ -57,10 +72,7 @@ def scale_profiles(profiles: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         bounds = {name: F.col(name) for name in extremes}
     else:
         profiles, bounds = measured_snapshot(profiles, **extremes)
-    scaled = {
-        scaled_name: min_max(F.col(name), bounds[f"min_{name}"], bounds[f"max_{name}"])
-        for name, scaled_name in _SCALED.items()
-    }
+    scaled = {_SCALED[n]: min_max(F.col(n), bounds[f"min_{n}"], bounds[f"max_{n}"]) for n in names}
     whole_variety = F.floor("s_unique_fractional").cast("int")
     return profiles.withColumns(scaled).withColumn("s_unique", whole_variety).drop(*extremes)
 

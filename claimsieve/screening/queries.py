@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsieve.functions.rows import literal_frame
+from claimsieve.operators.scratch import reusable
 from claimsieve.schemas import (
     CLAIM,
     CLAIMS_SCORED,
@@ -22,7 +23,7 @@ from claimsieve.schemas import (
     STATE,
     THRU_DATE,
 )
-from claimsieve.screening import features, rules
+from claimsieve.screening import features, providers, rules
 from claimsieve.screening.run import read_claims, screen_history
 from claimsieve.screening.scores import payment_residual as residual
 from claimsieve.sources.tables import read_raw
@@ -70,25 +71,25 @@ def patient_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def provider_payment_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact median and 95th percentile payment of each provider."""
-    return features.provider_baselines(read_claims(spark, data_dir, PROVIDER, PAYMENT))
+    """The exact median and 95th percentile payment of each provider that has a payment."""
+    paid = read_claims(spark, data_dir, PROVIDER, PAYMENT).dropna(subset=PAYMENT)
+    return features.provider_baselines(paid)
 
 
 def join_provider_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each claim with its provider's payment percentiles."""
-    clean = features.clean_claims(read_raw(spark, data_dir))
-    return clean.select(CLAIM, PROVIDER, *features.BASELINE_POINTS)
+    return _with_baselines(spark, data_dir).select(CLAIM, PROVIDER, *features.BASELINE_POINTS)
 
 
 def payment_to_p95_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment as a multiple of its provider's 95th percentile."""
-    return features.clean_claims(read_raw(spark, data_dir)).select(CLAIM, "amt_to_p95_ratio")
+    ratio = features.payment_to_p95().alias("amt_to_p95_ratio")
+    return _with_baselines(spark, data_dir).select(CLAIM, ratio)
 
 
 def payment_residual(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each payment exceeds its provider's 95th percentile, as a share of it."""
-    clean = features.clean_claims(read_raw(spark, data_dir))
-    return clean.select(CLAIM, residual().alias("resid_ratio"))
+    return _with_baselines(spark, data_dir).select(CLAIM, residual().alias("resid_ratio"))
 
 
 def previous_claim_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,22 +149,23 @@ def join_claim_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def provider_claim_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's claims, paid or not."""
-    return screen_history(spark, data_dir).providers.select(PROVIDER, "claims_cnt")
+    return providers.per_provider(read_claims(spark, data_dir, PROVIDER), providers.claim_count())
 
 
 def provider_median_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's median payment; null if it has no payment."""
-    return screen_history(spark, data_dir).providers.select(PROVIDER, "median_payment")
+    baselines = features.provider_baselines(read_claims(spark, data_dir, PROVIDER, PAYMENT))
+    return baselines.select(PROVIDER, F.col("provider_median").alias("median_payment"))
 
 
 def provider_flag_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each provider's claims that break a rule."""
-    return screen_history(spark, data_dir).providers.select(PROVIDER, "flag_rate")
+    return providers.per_provider(screen_history(spark, data_dir).flagged, providers.flag_rate())
 
 
 def provider_procedure_variety(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact number of different procedures that each provider bills."""
-    return screen_history(spark, data_dir).providers.select(PROVIDER, "unique_hcpcs_cnt")
+    return _varieties(spark, data_dir)
 
 
 def scale_provider_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,7 +175,7 @@ def scale_provider_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scale_procedure_variety(spark: SparkSession, data_dir: str) -> DataFrame:
     """1 for the providers with the most different procedures, 0 for the others."""
-    return screen_history(spark, data_dir).providers.select(PROVIDER, "s_unique")
+    return providers.scale_profiles(_varieties(spark, data_dir)).select(PROVIDER, "s_unique")
 
 
 def provider_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,5 +222,14 @@ def _in_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fenced(spark: SparkSession, data_dir: str) -> DataFrame:
-    claims = read_claims(spark, data_dir, PROCEDURE, PAYMENT)
+    claims = reusable(read_claims(spark, data_dir, PROCEDURE, PAYMENT))
     return rules.with_fence(claims, rules.procedure_fences(claims))
+
+
+def _with_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.with_provider_baselines(read_claims(spark, data_dir, PROVIDER, PAYMENT))
+
+
+def _varieties(spark: SparkSession, data_dir: str) -> DataFrame:
+    claims = read_claims(spark, data_dir, PROVIDER, PROCEDURE)
+    return providers.per_provider(claims, providers.procedure_variety())

@@ -34,9 +34,7 @@ RULE_INPUTS = (
 )
 
 
-def with_previous_claim(
-    claims: DataFrame, *columns: str, scope: Sequence[str] = ()
-) -> DataFrame:
+def with_previous_claim(claims: DataFrame, *columns: str, scope: Sequence[str] = ()) -> DataFrame:
     """Add ``previous``: the through date and ``columns`` of the case's preceding claim."""
     order = [F.asc_nulls_last(FROM_DATE), F.asc_nulls_last(THRU_DATE), CLAIM]
     return scan(claims, [*scope, *CASE], order, previous=row_before(THRU_DATE, *columns))
@@ -83,8 +81,8 @@ def procedure_fences(
     claims: DataFrame, settings: Settings = DEFAULTS, scope: Sequence[str] = ()
 ) -> DataFrame:
     """Per procedure with a payment: ``n_values`` and the exact ``q1``, ``q3`` and ``fence``."""
-    coded = claims.dropna(subset=PROCEDURE)
-    quartiles = grouped_percentiles(coded, [*scope, PROCEDURE], PAYMENT, QUARTILES)
+    priced = claims.select(*scope, PROCEDURE, PAYMENT).dropna(subset=[PROCEDURE, PAYMENT])
+    quartiles = grouped_percentiles(priced, [*scope, PROCEDURE], PAYMENT, QUARTILES)
     return quartiles.withColumn("fence", upcoding_fence(settings))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.functions.scaling import min_max, or_zero, rounded, weighted_sum
-from claimsieve.operators.percentiles import table_percentiles
+from claimsieve.operators.cutoffs import table_percentiles
 from claimsieve.schemas import PAYMENT, SCORE
 from claimsieve.settings import DEFAULTS, Settings
 

@@ -4,6 +4,6 @@ FROM (
     SELECT unnest([bene_birth_dt, bene_death_dt, clm_from_dt, clm_thru_dt]) AS date_text
     FROM claims_raw
     UNION
-    SELECT unnest([clm_from_dt, clm_thru_dt]) FROM claim_feed
+    SELECT unnest([bene_birth_dt, clm_from_dt, clm_thru_dt]) FROM claim_feed
 )
 WHERE regexp_full_match(date_text, '[0-9]{8}') AND date_text >= '0001'

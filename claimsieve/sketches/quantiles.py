@@ -11,7 +11,7 @@ from claimsieve.functions.money import from_cents, to_cents
 from claimsieve.operators.scratch import snapshot
 from claimsieve.schemas import CLAIM, FROM_DATE, MONEY_TOTAL, PAYMENT, PROCEDURE, PROVIDER, SCORE
 from claimsieve.screening.features import BASELINE_POINTS
-from claimsieve.screening.rules import QUARTILES, is_upcoded, upcoding_fence, with_fence
+from claimsieve.screening.rules import QUARTILES, upcoding_fence
 from claimsieve.screening.scores import with_priority
 from claimsieve.settings import DEFAULTS, Settings
 from claimsieve.sketches.months import MONTH
@@ -56,13 +56,6 @@ def fences_from_summaries(summaries: DataFrame, settings: Settings = DEFAULTS) -
     return snapshot(quartiles).withColumn("fence", upcoding_fence(settings).cast(MONEY_TOTAL))
 
 
-def count_above_fences(claims: DataFrame, fences: DataFrame) -> DataFrame:
-    """The fences, each with the exact number ``n_above`` of payments that exceed it."""
-    upcoded = with_fence(claims, fences).filter(is_upcoded())
-    counts = upcoded.groupBy(PROCEDURE).agg(F.count("*").alias("n_above"))
-    return fences.join(counts, PROCEDURE, "left").fillna(0, ["n_above"])
-
-
 def _payment_summary() -> list[Column]:
     sketch = F.kll_sketch_agg_bigint(to_cents(F.col(PAYMENT)), _KLL_SIZE)
     return [F.count("*").alias("n_payments"), sketch.alias("sketch")]

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimsieve.investigations.upcoding import count_above_fences
+from claimsieve.operators.scratch import reusable
 from claimsieve.plans.output import output_warehouse
 from claimsieve.schemas import DIAGNOSIS, FROM_DATE, PATIENT, PAYMENT, PROCEDURE, PROVIDER, STATE
 from claimsieve.screening.run import read_claims, screen_history
@@ -10,25 +12,41 @@ from claimsieve.sketches.months import replace_months
 
 
 def approx_priority(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every claim's exact score, with its priority under an approximate 99th percentile."""
+    """The review queue from a cutoff that takes a single pass to find.
+
+    One row per claim with its exact score. The cutoff ``p_cut`` is a real score within 0.01% in
+    rank of the 99th percentile, and equal scores get equal priority.
+    """
     return quantiles.calibrate_approximately(screen_history(spark, data_dir).scored)
 
 
 def approx_provider_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each provider's approximate median and 95th percentile payment."""
+    """Provider baselines in bounded memory per provider, and without sorting.
+
+    One row per provider with a payment. The median and 95th percentile are real payments within
+    about 0.3% in rank of the exact ones; the number of payments is exact.
+    """
     return quantiles.estimate_provider_baselines(read_claims(spark, data_dir, PROVIDER, PAYMENT))
 
 
 def approx_upcoding(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upcoding fences from the stored ``payment_summaries``, and the claims above them."""
-    claims = read_claims(spark, data_dir, PROCEDURE, PAYMENT, FROM_DATE)
+    """Upcoding fences that a new month can update without a pass over the history.
+
+    A payment sketch per procedure and month is stored as ``payment_summaries``, and the quartiles
+    come from these alone. One row per procedure, with the exact number of payments above its fence.
+    """
+    claims = reusable(read_claims(spark, data_dir, PROCEDURE, PAYMENT, FROM_DATE))
     summaries = output_warehouse(spark, output_dir)["payment_summaries"]
     replace_months(summaries, quantiles.summarise_payments(claims))
-    return quantiles.count_above_fences(claims, quantiles.fences_from_summaries(summaries.read()))
+    return count_above_fences(claims, quantiles.fences_from_summaries(summaries.read()))
 
 
 def approx_provider_variety(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different procedures, diagnoses and patients each provider bills."""
+    """About how many different procedures, diagnoses and patients each provider bills.
+
+    One row per provider. The claim count is exact; the others are exact for small providers and
+    within about 1% for large ones.
+    """
     claims = read_claims(spark, data_dir, PROVIDER, PROCEDURE, DIAGNOSIS, PATIENT)
     return distinct.estimate_variety(claims)
 
@@ -36,7 +54,11 @@ def approx_provider_variety(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_patient_rollup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Distinct patients by state and year, from the stored ``patient_summaries``."""
+    """The dashboard's distinct-patient counts, answered without reading a claim.
+
+    A patient sketch per state and month is stored as ``patient_summaries``. From these come the
+    rows per state and year, per state, per year and overall, each counting a patient once.
+    """
     claims = read_claims(spark, data_dir, STATE, PATIENT, FROM_DATE)
     summaries = output_warehouse(spark, output_dir)["patient_summaries"]
     replace_months(summaries, distinct.summarise_patients(claims))

@@ -79,11 +79,16 @@ class Deliveries:
 
     def rejected(self) -> DataFrame:
         """The records that cannot be loaded, with their place, text and ``reason``."""
-        rejected = self.classified().filter(is_rejected()).withColumnRenamed("outcome", "reason")
-        return rejected.select("file_name", "line_no", "reason", "line_text")
+        text = F.col("line_text")
+        n_commas = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
+        # Any other line is certain to be accepted, and need not be split.
+        suspects = self.lines.filter(text.contains('"') | (n_commas >= F.col("layout.n_columns")))
+        rejected = Deliveries(suspects).classified().filter(is_rejected())
+        return rejected.select("file_name", "line_no", F.col("outcome").alias("reason"), text)
 
 
 def is_rejected() -> Column:
+    """Whether a classified line holds a record that cannot be loaded."""
     return F.col("outcome").isin(BROKEN_QUOTING, SURPLUS_FIELDS)
 
 
@@ -98,17 +103,24 @@ def fields_of(kind: str) -> Column:
     return F.transform(F.col("layout")[kind], lambda position: F.get("fields", position))
 
 
-def with_raw_columns(classified: DataFrame, *keep: Column | str) -> DataFrame:
+def value_of(column: str) -> Column:
+    """A classified line's converted value for one raw column, without converting the others."""
+    kind = next(kind for kind, (names, _) in KINDS.items() if column in names)
+    names, convert = KINDS[kind]
+    return convert(F.get("fields", F.col("layout")[kind][names.index(column)]))
+
+
+def with_raw_columns(classified: DataFrame, *keep: str) -> DataFrame:
     """``keep`` and the 43 typed raw columns of each classified line."""
     converted = classified.withColumns(
         {kind: F.transform(fields_of(kind), convert) for kind, (_, convert) in KINDS.items()}
     )
     places = {n: f"{kind}[{i}]" for kind, (names, _) in KINDS.items() for i, n in enumerate(names)}
     typed = (
-        F.expr(f"TRY_CAST({places[f.name]} AS {f.dataType.simpleString()}) AS {f.name}")
-        for f in CLAIMS_RAW
+        f"TRY_CAST({places[field.name]} AS {field.dataType.simpleString()}) AS {field.name}"
+        for field in CLAIMS_RAW
     )
-    return converted.select(*keep, *typed)
+    return converted.selectExpr(*keep, *typed)
 
 
 def deliveries_from_table(file_lines: DataFrame) -> Deliveries:

@@ -17,7 +17,11 @@ from claimsieve.sources.tables import read_deliveries, table_path
 
 
 def source_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first five records of every delivered file."""
+    """A preview of every delivered file before it is loaded.
+
+    Its first five accepted records, each with its line number and the values that the load would
+    store.
+    """
     return read_deliveries(spark, data_dir).preview()
 
 

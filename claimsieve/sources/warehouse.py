@@ -1,13 +1,13 @@
 """Stored Parquet tables that change all at once: write, check, then publish.
 
 Overwriting a Parquet folder deletes the old rows before the new ones exist. Here every write goes
-to a new folder, and a small numbered record that names the table's folders makes it current::
+to a new folder, and a small numbered record that names the table's parts makes it current::
 
     <root>/<table>/data-<id>/part-....parquet
     <root>/<table>/_versions/000000007.json
 
 A job that stops midway leaves the previous version readable. Nothing is ever deleted;
-``Table.superseded_folders`` lists what a retention policy may clear. One job writes a table at a
+``Table.superseded_paths`` lists what a retention policy may clear. One job writes a table at a
 time.
 """
 
@@ -15,14 +15,16 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimsieve.errors import MissingInputError
+from claimsieve.operators.parallel import side_by_side
 from claimsieve.operators.sizes import ROW_COUNT
 from claimsieve.sources.files import Location
 
@@ -31,16 +33,24 @@ from claimsieve.sources.files import Location
 class Version:
     """A state of a table.
 
-    ``tag`` says what it was built from, so that a restart can skip it. ``key_digest`` is a checksum
-    of its keys that does not depend on their order.
+    ``parts`` are its folders or files, relative to the table, each with its number of rows.
+    ``key_digest`` is a checksum of its keys that does not depend on their order. ``tag`` says what
+    it was built from, so that a restart can skip it.
     """
 
-    folders: list[str]
+    parts: dict[str, int]
     schema: dict
-    n_rows: int
     key_digest: int | None = None
     tag: str | None = None
 
+    @property
+    def n_rows(self) -> int:
+        return sum(self.parts.values())
+
+    def with_parts(self, parts: Mapping[str, int]) -> Version:
+        """A version with the same columns that consists of ``parts``."""
+        return Version(dict(parts), self.schema)
+
 
 class Table:
     """One stored table."""
@@ -54,10 +64,6 @@ class Table:
         number = self._versions.count("*.json")
         return Version(**json.loads(self._record(number).read_text())) if number else None
 
-    def has_tag(self, tag: str) -> bool:
-        version = self.current()
-        return version is not None and version.tag == tag
-
     def published(self) -> Version:
         """The published version; fails if there is none."""
         version = self.current()
@@ -65,16 +71,21 @@ class Table:
             raise MissingInputError(f"No table has been published at {self.location.path}")
         return version
 
+    def has_tag(self, tag: str) -> bool:
+        """Whether the published version was built from what ``tag`` stands for."""
+        version = self.current()
+        return version is not None and version.tag == tag
+
     def paths(self, version: Version | None = None) -> list[str]:
-        """The Parquet folders of ``version``, by default the published one."""
-        return [f"{self.location.path}/{name}" for name in (version or self.published()).folders]
+        """The Parquet folders and files of ``version``, by default the published one."""
+        return [f"{self.location.path}/{part}" for part in (version or self.published()).parts]
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of ``version``, by default the published one."""
         version = version or self.published()
         schema = StructType.fromJson(version.schema)
         reader = self.location.spark.read.schema(schema).option(ROW_COUNT, version.n_rows)
-        return reader.parquet(*self.paths(version)).select(*schema.names)
+        return reader.parquet(*self.paths(version)).selectExpr(*schema.names)
 
     def stage(
         self, rows: DataFrame, partition_by: Sequence[str] = (), key: str | None = None
@@ -87,7 +98,8 @@ class Table:
         written = Observation()
         writer = rows.observe(written, *measures).write.partitionBy(*partition_by)
         writer.parquet(f"{self.location.path}/{folder}")
-        return Version([folder], rows.schema.jsonValue(), **written.get)
+        found = written.get
+        return Version({folder: found["n_rows"]}, rows.schema.jsonValue(), found.get("key_digest"))
 
     def publish(self, version: Version, tag: str | None = None) -> Version:
         """Make a staged version the table's content."""
@@ -95,28 +107,33 @@ class Table:
         self._record(self._versions.count("*.json") + 1).write_text(json.dumps(asdict(version)))
         return version
 
-    def replace(self, rows: DataFrame, tag: str | None = None) -> Version:
-        """Swap the content for ``rows``, which may be derived from the table itself."""
-        return self.publish(self.stage(rows), tag)
+    def replace(
+        self, rows: DataFrame, tag: str | None = None, keep: Mapping[str, int] | None = None
+    ) -> Version:
+        """Swap all but the parts in ``keep`` for ``rows``, which may be derived from the table."""
+        staged = self.stage(rows)
+        kept = {part: n_rows for part, n_rows in (keep or {}).items() if n_rows}
+        return self.publish(staged.with_parts(kept | staged.parts), tag)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> Version:
         """Add rows without rewriting the earlier ones."""
-        earlier, added = self.current(), self.stage(rows)
-        if earlier is not None:
-            folders = earlier.folders + added.folders
-            added = Version(folders, earlier.schema, earlier.n_rows + added.n_rows)
-        return self.publish(added, tag)
+        earlier = self.current()
+        return self.replace(rows, tag, keep=earlier.parts if earlier else None)
 
     def create_if_missing(self, schema: StructType) -> None:
         """Publish an empty table with the declared columns unless one exists."""
         if self.current() is None:
-            self.publish(Version([], schema.jsonValue(), 0))
+            self.publish(Version({}, schema.jsonValue()))
 
-    def superseded_folders(self) -> list[str]:
-        """Paths of earlier versions and of writes that were never published."""
+    def superseded_paths(self) -> list[str]:
+        """The folders and files of earlier versions, and of writes that were never published."""
         version = self.current()
-        live = set(version.folders if version else [])
-        return [f"{self.location.path}/{n}" for n in self.location.names() if n not in live]
+        live = set(version.parts if version else ())
+        partly_live = {part.partition("/")[0] for part in live} - live
+        entries = [name for name in self.location.names() if name not in partly_live]
+        for folder in sorted(partly_live):
+            entries += [f"{folder}/{name}" for name in (self.location / folder).names()]
+        return [f"{self.location.path}/{entry}" for entry in entries if entry not in live]
 
     def _record(self, number: int) -> Location:
         return self._versions / f"{number:09d}.json"
@@ -131,3 +148,17 @@ class Warehouse:
 
     def __getitem__(self, name: str) -> Table:
         return Table(self.location / name)
+
+    def replace_together(
+        self,
+        tables: Mapping[str, DataFrame],
+        partition_by: Mapping[str, Sequence[str]] | None = None,
+    ) -> dict[str, Version]:
+        """Replace several tables under one tag. None is published until all are written."""
+        writes = [
+            partial(self[name].stage, rows, (partition_by or {}).get(name, ()))
+            for name, rows in tables.items()
+        ]
+        staged = dict(zip(tables, side_by_side(self.spark, *writes), strict=True))
+        tag = uuid.uuid4().hex
+        return {name: self[name].publish(version, tag) for name, version in staged.items()}

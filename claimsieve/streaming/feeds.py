@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamReader
 
 from claimsieve.schemas import CLAIM_FEED, CLAIM_REVIEWS
 
@@ -12,12 +12,12 @@ BATCH_BYTES = 64 * 2**30
 
 def watch_feed(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The messages that submit, replace or void claims."""
-    return _watch(spark, folder, CLAIM_FEED, batch_bytes)
+    return file_stream(spark, batch_bytes).schema(CLAIM_FEED).parquet(folder)
 
 
 def watch_reviews(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The verdicts of manual reviews."""
-    return _watch(spark, folder, CLAIM_REVIEWS, batch_bytes)
+    return file_stream(spark, batch_bytes).schema(CLAIM_REVIEWS).parquet(folder)
 
 
 def submissions(feed: DataFrame) -> DataFrame:
@@ -25,11 +25,22 @@ def submissions(feed: DataFrame) -> DataFrame:
     return feed.filter(~F.col("is_void"))
 
 
-def without_redeliveries(messages: DataFrame) -> DataFrame:
-    """Each message once. A copy may come at any time, so the ids stay in the state store."""
-    return messages.dropDuplicates(["msg_id"])
+def without_redeliveries(messages: DataFrame, remember: str | None = None) -> DataFrame:
+    """Each message once. Its id stays in the state store for ``remember``, by default for good.
 
+    That period runs from when the message is read, not sent, so none is ever dropped as late.
+    """
+    if remember is None:
+        return messages.dropDuplicates(["msg_id"])
+    timed = messages.withColumn("_read_at", F.now()).withWatermark("_read_at", remember)
+    return timed.dropDuplicatesWithinWatermark(["msg_id"]).drop("_read_at")
 
-def _watch(spark: SparkSession, folder: str, schema: StructType, batch_bytes: int) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(folder, recursiveFileLookup=True)
+
+def file_stream(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
+    """A reader of all files that land in a folder or its subfolders, however old they look.
+
+    A moved file keeps its time of change, and Spark would pass over one that is a week old.
+    """
+    return spark.readStream.options(
+        maxBytesPerTrigger=batch_bytes, maxFileAge="36500d", recursiveFileLookup=True
+    )

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimsieve.sources.deliveries import open_text, with_split
 from claimsieve.sources.files import Location
-from claimsieve.streaming.feeds import BATCH_BYTES
+from claimsieve.streaming.feeds import BATCH_BYTES, file_stream
 from claimsieve.streaming.sinks import StreamJob
 
 
@@ -18,13 +18,11 @@ class FileIngest(StreamJob):
     name = "claims_raw"
 
     def start(self, folder: str, batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
+        """Watch a folder. The loaded records keep the ``file_name`` that they came in."""
         spark = self.warehouse.spark
         landing = Location(spark, folder)
-        # A moved file keeps its old time of change, and must not be passed over for that.
-        reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
-        text = reader.text(
-            folder, lineSep="\n", pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True
-        )
+        reader = file_stream(spark, batch_bytes)
+        text = reader.text(folder, lineSep="\n", pathGlobFilter="*.[cC][sS][vV]")
 
         def store(batch: DataFrame, batch_id: int) -> None:
             tag = f"batch:{batch_id}"
@@ -37,7 +35,3 @@ class FileIngest(StreamJob):
                         table.append(rows, tag)
 
         return self._start_batches(with_split(text), "append", store)
-
-    def read(self) -> DataFrame:
-        """The loaded records, each with its ``file_name``."""
-        return self.table.read()

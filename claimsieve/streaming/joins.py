@@ -37,7 +37,9 @@ class ReviewMatches(AppendingJob):
     def start(
         self, feed: DataFrame, reviews: DataFrame, within_days: int = 30, salts: int = 8
     ) -> StreamingQuery:
-        sent = without_redeliveries(submissions(feed).select("msg_id", CLAIM, PROVIDER, "sent_at"))
+        """Follow a stream of claim messages and one of verdicts."""
+        sent = submissions(feed).select("msg_id", CLAIM, PROVIDER, "sent_at")
+        sent = without_redeliveries(sent, self.remember)
         verdicts = reviews.select("review_id", CLAIM, "reviewed_at", "is_fraud")
         matches = salted_join(sent, verdicts, CLAIM, "inner", salts).select(
             "msg_id",

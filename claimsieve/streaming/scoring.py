@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -66,9 +65,8 @@ class Baselines:
             [(*self.residual_bounds, self.cutoff)],
             "min_residual double, max_residual double, cutoff double",
         )
-        freeze_id = uuid.uuid4().hex
-        for name, rows in zip(_FROZEN_TABLES, (self.fences, self.providers, limits), strict=True):
-            warehouse[name].replace(rows, freeze_id)
+        frames = (self.fences, self.providers, limits)
+        warehouse.replace_together(dict(zip(_FROZEN_TABLES, frames, strict=True)))
 
     @classmethod
     def load(cls, warehouse: Warehouse) -> Baselines:
@@ -96,9 +94,10 @@ class RuleAlerts(AppendingJob):
     def start(
         self, feed: DataFrame, fences: DataFrame, settings: Settings = DEFAULTS
     ) -> StreamingQuery:
+        """Follow a stream of claim messages, judging upcoding by the stored ``fences``."""
         alerts = flag_messages(feed, fences, settings).filter(F.col("rule_count") > 0)
         columns = ["msg_id", CLAIM, PROVIDER, "sent_at", *single_claim_rules(), "rule_count"]
-        return self._start_appending(without_redeliveries(alerts.select(*columns)))
+        return self._start_appending(without_redeliveries(alerts.select(*columns), self.remember))
 
 
 class ClaimScoring(AppendingJob):
@@ -109,6 +108,7 @@ class ClaimScoring(AppendingJob):
     def start(
         self, feed: DataFrame, baselines: Baselines, settings: Settings = DEFAULTS
     ) -> StreamingQuery:
+        """Follow a stream of claim messages."""
         flagged = flag_messages(feed, baselines.fences, settings)
         inputs = look_up(flagged, baselines.providers, PROVIDER)
         scored = score_claims(inputs, baselines.residual_bounds, settings)
@@ -116,4 +116,4 @@ class ClaimScoring(AppendingJob):
         rows = with_priority(scored, baselines.cutoff).select(
             "msg_id", CLAIM, known, "rule_count", SCORE, "is_priority"
         )
-        return self._start_appending(without_redeliveries(rows))
+        return self._start_appending(without_redeliveries(rows, self.remember))

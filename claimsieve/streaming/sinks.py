@@ -1,34 +1,34 @@
 """Where streams put their results, and how they are started."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import replace
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from claimsieve.operators.ordered import last_per_key
 from claimsieve.operators.scratch import scratch_scope
-from claimsieve.sources.warehouse import Table, Warehouse
-
-DELETED = "is_deleted"
+from claimsieve.sources.warehouse import Warehouse
 
 
 class StreamJob:
     """A stream's place in a warehouse: a result table and a checkpoint under the same ``name``.
 
     With ``every``, such as ``"1 minute"``, the stream keeps running. Without it, it works off what
-    has arrived and stops.
+    has arrived and stops. ``remember``, such as ``"30 days"``, bounds how long a job that counts
+    messages keeps their ids to recognise redeliveries; by default it keeps them for good.
     """
 
     name: str
 
-    def __init__(self, warehouse: Warehouse, every: str | None = None):
+    def __init__(self, warehouse: Warehouse, every: str | None = None, remember: str | None = None):
         self.warehouse = warehouse
         self.table = warehouse[self.name]
+        self.remember = remember
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
 
+    def read(self) -> DataFrame:
+        """The result of the batches that are finished."""
+        return self.table.read()
+
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         checkpoint = self.warehouse.location / "_checkpoints" / self.name
         return writer.trigger(**self._trigger).start(checkpointLocation=checkpoint.path)
@@ -54,36 +54,3 @@ class AppendingJob(StreamJob):
     def _start_appending(self, rows: DataFrame) -> StreamingQuery:
         writer = rows.writeStream.format("parquet")
         return self._start(writer.option("path", self.table.location.path))
-
-
-class KeyedTable:
-    """A stored table with one row per key, changed without rewriting it for every batch.
-
-    Changes are appended, and readers let the latest row of a key win. After ``max_changes``
-    appends the table is rewritten. A row whose ``is_deleted`` is true removes its key.
-    """
-
-    def __init__(self, table: Table, keys: Sequence[str], max_changes: int = 16):
-        self.table = table
-        self.keys = list(keys)
-        self.max_changes = max_changes
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert, replace or delete rows, one per key. Repeating the last call is harmless."""
-        if DELETED not in rows.columns:
-            rows = rows.withColumn(DELETED, F.lit(False))
-        if len(self.table.append(rows).folders) > self.max_changes:
-            self.table.replace(self._live_rows())
-
-    def read(self) -> DataFrame:
-        return self._live_rows().drop(DELETED)
-
-    def _live_rows(self) -> DataFrame:
-        version = self.table.published()
-        rows, *later = (self.table.read(replace(version, folders=[f])) for f in version.folders)
-        if later:
-            numbered = (part.withColumn("_change", F.lit(n)) for n, part in enumerate(later))
-            changes = reduce(DataFrame.union, numbered)
-            latest = last_per_key(changes, self.keys, ["_change"]).drop("_change")
-            rows = latest.unionByName(rows.join(changes, self.keys, "left_anti"))
-        return rows.filter(~F.col(DELETED))

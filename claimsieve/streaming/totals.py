@@ -7,10 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from claimsieve.functions.dates import hours_between
 from claimsieve.functions.money import total_paid
 from claimsieve.schemas import PAYMENT, PROVIDER, STATE
+from claimsieve.sources.keyed import KeyedTable
 from claimsieve.streaming.feeds import submissions, without_redeliveries
-from claimsieve.streaming.sinks import KeyedTable, StreamJob
-
-_PERIOD = (PROVIDER, "period_start")
+from claimsieve.streaming.sinks import StreamJob
 
 
 class StateTotals(StreamJob):
@@ -22,6 +21,7 @@ class StateTotals(StreamJob):
     name = "state_totals"
 
     def start(self, feed: DataFrame, late_after_hours: int = 24) -> StreamingQuery:
+        """Follow a stream of claim messages; one is late if it took longer to be received."""
         messages = submissions(feed).select(
             "msg_id",
             F.to_date("sent_at").alias("sent_day"),
@@ -31,7 +31,7 @@ class StateTotals(StreamJob):
         )
         is_late = F.col("is_late")
         totals = (
-            without_redeliveries(messages)
+            without_redeliveries(messages, self.remember)
             .groupBy("sent_day", STATE)
             .agg(
                 F.count_if(~is_late).alias("on_time"),
@@ -42,9 +42,6 @@ class StateTotals(StreamJob):
         )
         return self._start_batches(totals, "complete", lambda batch, _: self.table.replace(batch))
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
 
 class ProviderVelocity(StreamJob):
     """Keeps ``provider_velocity``: each provider's busy sliding periods, one starting every day."""
@@ -52,11 +49,12 @@ class ProviderVelocity(StreamJob):
     name = "provider_velocity"
 
     def start(self, feed: DataFrame, days: int = 7, min_messages: int = 5) -> StreamingQuery:
+        """Follow a stream of claim messages; a period is busy from ``min_messages`` on."""
         billed = submissions(feed).dropna(subset=PROVIDER)
         messages = billed.select("msg_id", PROVIDER, F.to_date("sent_at").alias("day"), PAYMENT)
         days_into_period = F.explode(F.sequence(F.lit(0), F.lit(days - 1)))
         periods = (
-            without_redeliveries(messages)
+            without_redeliveries(messages, self.remember)
             .withColumn("offset", days_into_period)
             .groupBy(PROVIDER, F.date_sub("day", "offset").alias("period_start"))
             .agg(
@@ -66,8 +64,11 @@ class ProviderVelocity(StreamJob):
             )
         )
         busy = periods.filter(F.col("messages") >= min_messages)
-        stored = KeyedTable(self.table, _PERIOD)
-        return self._start_batches(busy, "update", lambda batch, _: stored.upsert(batch))
+        return self._start_batches(busy, "update", lambda batch, _: self._periods().upsert(batch))
 
     def read(self) -> DataFrame:
-        return KeyedTable(self.table, _PERIOD).read()
+        return self._periods().read()
+
+    def _periods(self) -> KeyedTable:
+        # A period's count only rises, so its row with the most messages is its latest.
+        return KeyedTable(self.table, [PROVIDER, "period_start"], ["messages"])

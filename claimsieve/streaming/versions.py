@@ -1,48 +1,57 @@
-"""Tables that follow the current version of every claim through corrections and voids."""
+"""Tables that follow the current version of every claim through corrections and voids.
+
+The stored tables remember each claim's last message, voids included. A late older version or a
+redelivery therefore changes nothing, and these streams need no state store.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimsieve.operators.ordered import last_per_key
 from claimsieve.operators.scratch import snapshot
 from claimsieve.operators.skew import attach
-from claimsieve.plans.corrections import VERSION_ORDER, winning_messages
-from claimsieve.schemas import CLAIM, CLAIMS_RAW, FROM_DATE, THRU_DATE
-from claimsieve.screening.features import derive_features, with_claim_id
+from claimsieve.plans.corrections import record_messages, winning_messages
+from claimsieve.schemas import CLAIM, CLAIMS_RAW, FROM_DATE, THRU_DATE, VERSION_ORDER
+from claimsieve.screening.features import derive_features
 from claimsieve.screening.rules import CASE, overlaps_previous, with_previous_claim
-from claimsieve.streaming.sinks import DELETED, KeyedTable, StreamJob
+from claimsieve.sources.keyed import KeyedTable
+from claimsieve.sources.warehouse import Table
+from claimsieve.streaming.feeds import submissions
+from claimsieve.streaming.sinks import StreamJob
+
+# What the overlap rule needs to know of a message.
+_PERIOD_MESSAGE = (CLAIM, *VERSION_ORDER, "is_void", *CASE, FROM_DATE, THRU_DATE)
 
 
 class CurrentClaims(StreamJob):
     """Keeps ``current_claims``: the winning version of each claim that has not been voided.
 
-    The state store remembers each claim's last message, voids included, so a late older version
-    or a redelivery changes nothing, and a batch touches only the claims that it names. Messages
-    without a claim id go to ``quarantined_stream_messages``, once each.
+    A batch writes only the claims that it names. Messages without a claim id go to
+    ``quarantined_stream_messages``, once each.
     """
 
     name = "current_claims"
 
     def start(self, feed: DataFrame) -> StreamingQuery:
-        messages = feed.withColumn("stray_id", F.when(F.col(CLAIM).isNull(), F.col("msg_id")))
-        winners = last_per_key(messages, [CLAIM, "stray_id"], VERSION_ORDER).drop("stray_id")
-        return self._start_batches(winners, "update", self._store)
+        """Follow a stream of claim messages."""
+
+        def store(batch: DataFrame, _batch_id: int) -> None:
+            record_messages(batch, self._winners(), self._quarantine())
+
+        return self._start_batches(feed, "append", store)
 
     def read(self) -> DataFrame:
-        return KeyedTable(self.table, [CLAIM]).read()
+        return submissions(self._winners().read()).select("msg_id", "sent_at", *CLAIMS_RAW.names)
 
     def read_quarantine(self) -> DataFrame:
+        """The messages that name no claim."""
         return self._quarantine().read()
 
-    def _quarantine(self) -> KeyedTable:
-        return KeyedTable(self.warehouse["quarantined_stream_messages"], ["msg_id"])
+    def _winners(self) -> KeyedTable:
+        return KeyedTable(self.table, [CLAIM], VERSION_ORDER)
 
-    def _store(self, batch: DataFrame, _batch_id: int) -> None:
-        winners = snapshot(batch)
-        self._quarantine().upsert(winners.filter(F.col(CLAIM).isNull()))
-        columns = ["msg_id", "sent_at", *CLAIMS_RAW.names, F.col("is_void").alias(DELETED)]
-        KeyedTable(self.table, [CLAIM]).upsert(with_claim_id(winners).select(*columns))
+    def _quarantine(self) -> Table:
+        return self.warehouse["quarantined_stream_messages"]
 
 
 class OverlapFlags(StreamJob):
@@ -55,35 +64,49 @@ class OverlapFlags(StreamJob):
     name = "overlap_flags"
 
     def start(self, feed: DataFrame) -> StreamingQuery:
-        messages = derive_features(feed).select(
-            CLAIM, *CASE, FROM_DATE, THRU_DATE, *VERSION_ORDER, F.col("is_void").alias(DELETED)
-        )
-        winners = winning_messages(messages).drop(*VERSION_ORDER)
-        return self._start_batches(winners, "update", self._revise)
+        """Follow a stream of claim messages."""
+        messages = derive_features(feed).select(*_PERIOD_MESSAGE)
+        return self._start_batches(messages, "append", self._revise)
 
     def read(self) -> DataFrame:
-        return KeyedTable(self.table, [CLAIM]).read().select(CLAIM, "prev_clm_id", "rule_dup")
+        return submissions(self._flags().read()).select(CLAIM, "verdict.*")
+
+    def _flags(self) -> KeyedTable:
+        return KeyedTable(self.table, [CLAIM], ["revision"])
 
-    def _revise(self, batch: DataFrame, _batch_id: int) -> None:
-        changed, flags = snapshot(batch), KeyedTable(self.table, [CLAIM])
-        members = changed.filter(~F.col(DELETED)).withColumn("stored", F.lit(None))
-        if self.table.current() is not None:
-            members = _neighbours(flags.read(), changed).unionByName(members)
+    def _revise(self, batch: DataFrame, batch_id: int) -> None:
+        affected = snapshot(winning_messages(batch))
+        if self.table.current() is None:
+            affected = affected.withColumn("verdict", F.lit(None))
+        else:
+            affected = _affected_claims(self._flags().read(), affected)
         verdict = F.struct(
             F.col("previous")[CLAIM].alias("prev_clm_id"), overlaps_previous().alias("rule_dup")
         )
-        judged = with_previous_claim(members, CLAIM).withColumn("verdict", verdict)
-        revised = judged.filter(~F.col("verdict").eqNullSafe(F.col("stored")))
-        revised = revised.select(*changed.columns, "verdict.*")
-        flags.upsert(revised.unionByName(changed.filter(DELETED), allowMissingColumns=True))
-
-
-def _neighbours(stored: DataFrame, changed: DataFrame) -> DataFrame:
-    """The unchanged claims of the cases that a changed claim leaves or joins."""
-    ids = changed.select(CLAIM)
-    left = stored.join(ids, CLAIM, "left_semi")
-    cases = left.select(*CASE).union(changed.select(*CASE)).distinct()
-    members = attach(stored, cases, CASE, "left_semi", null_safe=True).join(ids, CLAIM, "left_anti")
-    return members.withColumn(DELETED, F.lit(False)).select(
-        *changed.columns, F.struct("prev_clm_id", "rule_dup").alias("stored")
+        revised = (
+            with_previous_claim(submissions(affected), CLAIM)
+            .filter(~verdict.eqNullSafe(F.col("verdict")))
+            .select(*_PERIOD_MESSAGE, verdict.alias("verdict"))
+            .unionByName(affected.filter("is_void"))
+        )
+        self._flags().upsert(revised.withColumn("revision", F.lit(batch_id).cast("long")))
+
+
+def _affected_claims(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The claims to judge again; those that have not changed keep their stored ``verdict``.
+
+    They are the arrivals that are newer than the stored version, and the other claims of the cases
+    that such a claim leaves or joins.
+    """
+    known = stored.join(arrived.select(CLAIM), CLAIM, "left_semi").select(
+        CLAIM, F.struct(*VERSION_ORDER).alias("old_version"), F.struct(*CASE).alias("old_case")
     )
+    is_new = F.col("old_version").isNull()
+    is_newer = F.struct(*VERSION_ORDER) > F.col("old_version")
+    changed = snapshot(arrived.join(known, CLAIM, "left").filter(is_new | is_newer))
+
+    left_cases = changed.filter(~is_new).select("old_case.*")
+    cases = submissions(changed).select(*CASE).union(left_cases).distinct()
+    neighbours = attach(submissions(stored), cases, CASE, "left_semi", null_safe=True)
+    unchanged = neighbours.join(changed.select(CLAIM), CLAIM, "left_anti").drop("revision")
+    return unchanged.unionByName(changed.select(*_PERIOD_MESSAGE), allowMissingColumns=True)

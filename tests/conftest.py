@@ -3,7 +3,7 @@ from itertools import count
 
 import pytest
 
-from claimsieve.operators.skew import MAX_GROUP_ROWS_SETTING
+from claimsieve.operators.skew import MIN_HOT_ROWS_SETTING
 from claimsieve.schemas import CLAIMS_RAW
 from claimsieve.session import build_session
 from claimsieve.sources.warehouse import Warehouse
@@ -29,7 +29,7 @@ def spark():
 @pytest.fixture
 def at_scale(spark):
     """Send small inputs down the routes for large ones: nothing is small, and groups get hot."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", MAX_GROUP_ROWS_SETTING: "25"}
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_HOT_ROWS_SETTING: "25"}
     with session_settings(spark, settings):
         yield
 

@@ -68,7 +68,7 @@ def test_a_run_that_dies_in_a_write_resumes_and_loses_nothing(run, warehouse, mo
     totals = by_key(control_totals(warehouse, reports), "control_total", "stage")
     assert list(totals.values()) == pytest.approx([1350, 5, 162.222222, 1.610817, 1])
     assert reused(run()) == [True] * 5
-    assert len(scored.superseded_folders()) == 2
+    assert len(scored.superseded_paths()) == 2
 
 
 def test_new_input_or_settings_rebuild_every_stage(run, raw_path):
@@ -162,6 +162,17 @@ def test_feeds_merge_in_any_order_and_more_than_once(table_of, warehouse):
     assert warehouse["quarantined_messages"].read().count() == 1
 
 
+def test_a_merge_rewrites_only_the_files_that_hold_a_named_claim(table_of, warehouse):
+    raw = warehouse["claims_raw"]
+    raw.replace(table_of([claim(n, pay=1) for n in range(30)]).repartitionByRange(3, "clm_id"))
+    before = set(raw.read().inputFiles())
+    merge_feed(table_of([message(1, 0, 0, pay=2), message(2, 0, 30)], CLAIM_FEED), warehouse)
+    (rewritten,) = before - set(raw.read().inputFiles())
+    assert raw.superseded_paths() == [rewritten.removeprefix("file://")]
+    assert by_key(raw.read(), PAYMENT) == dict.fromkeys(range(30), 1) | {0: 2, 30: None}
+    assert raw.published().n_rows == 31
+
+
 def test_queue_changes_equal_two_separate_screenings(spark, small_dir):
     corrected = defined("claims_upsert", small_dir)
     before, after = (

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from claimsieve.functions.rows import literal_frame
 from claimsieve.operators import ordered, set_overlap
+from claimsieve.operators.cutoffs import table_percentiles
 from claimsieve.operators.graph import connected_components, nearest_sources
-from claimsieve.operators.percentiles import grouped_percentiles, table_percentiles
+from claimsieve.operators.parallel import side_by_side
+from claimsieve.operators.percentiles import grouped_percentiles
 from claimsieve.operators.scratch import reusable, scratch_scope, snapshot
 from claimsieve.operators.sizes import fits_broadcast, is_small
 from claimsieve.operators.skew import Groups, attach, join_null_safe
@@ -35,8 +37,16 @@ def table(spark, rows):
 
 
 def test_hot_keys_are_the_groups_over_the_limit(table, at_scale):
-    assert {row.key for row in Groups(table, ["key"]).hot_keys.collect()} == {"hot", None}
-    assert Groups(table, ["id"]).hot_keys is None
+    _, hot = Groups(table, ["key"]).hot.split(table)
+    assert {row.key for row in hot.collect()} == {"hot", None}
+    assert Groups(table, ["id"]).hot is None
+
+
+def test_groups_that_fit_an_average_partition_are_not_hot(spark, at_scale):
+    even = snapshot(spark.range(10_000).selectExpr("id % 20 AS key"))
+    assert Groups(even, ["key"]).hot is None
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "40"}):
+        assert Groups(even, ["key"]).hot.split(even)[0].isEmpty()
 
 
 def test_scan_equals_walking_each_group(table, rows, either_route):
@@ -77,6 +87,12 @@ def test_attach_equals_a_plain_join(spark, table, at_scale, how):
     assert_same_rows(null_safe, join_null_safe(table, lookup, ["key"], how))
 
 
+def test_hot_rows_find_a_lookup_whose_keys_have_a_wider_type(spark, at_scale):
+    narrow = snapshot(spark.range(300).selectExpr("CAST(id div 200 AS INT) AS key"))
+    lookup = literal_frame(spark, [(0, "hot"), (2**40, "too wide")], "key long, x string")
+    assert_same_rows(attach(narrow, lookup, ["key"]), narrow.join(lookup, "key", "left"))
+
+
 def test_numbers_and_ranks_run_across_partitions(spark, table, rows):
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = ordered.numbered(table, [F.desc("id")], "place")
@@ -96,6 +112,19 @@ def test_grouped_percentiles_equal_numpy(table, rows, either_route):
         assert [float(row[name]) for name in points] == pytest.approx(expected)
 
 
+def test_hot_groups_of_close_equal_or_missing_values_keep_their_other_measures(spark, at_scale):
+    values = {"close": [1e6 + n * 1e-6 for n in range(300)], "equal": [-2.5] * 300}
+    pairs = [(key, v) for key in values for v in [*values[key], None]] + [("missing", None)] * 300
+    frame = literal_frame(spark, pairs, "key string, value double")
+    size = F.count("*").alias("size")
+    found = grouped_percentiles(frame, ["key"], "value", {"p": Decimal("0.9")}, size).collect()
+    assert sorted(found) == [
+        ("close", pytest.approx(np.quantile(values["close"], 0.9), rel=1e-15), 300, 301),
+        ("equal", -2.5, 300, 301),
+        ("missing", None, 0, 300),
+    ]
+
+
 def test_table_percentiles_separate_close_scores_and_handle_ties(spark):
     rng = random.Random(2)
     columns = {
@@ -184,6 +213,16 @@ def test_snapshots_go_to_the_shared_folder_and_leave_with_their_scope(spark):
     assert not Path(file).exists() and kept.count() == 3
 
 
+def test_jobs_side_by_side_share_the_scope_and_report_failure(spark):
+    with scratch_scope(spark):
+        stored, n = side_by_side(spark, lambda: snapshot(spark.range(3)), spark.range(5).count)
+        file = Path(stored.inputFiles()[0].removeprefix("file://"))
+        assert (stored.count(), n) == (3, 5)
+    assert not file.exists()
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, spark.range(5).count, lambda: 1 / 0)
+
+
 def test_size_checks_see_through_compression(spark):
     constant = snapshot(spark.range(6_000_000).select(F.lit(1).alias("x")))
     assert not fits_broadcast(constant) and not is_small(constant)

@@ -1,5 +1,7 @@
 """The streams, on late, repeated and out-of-order input, stopped after every arrival."""
 
+import os
+import time
 from datetime import date, timedelta
 from itertools import count
 from pathlib import Path
@@ -7,13 +9,11 @@ from pathlib import Path
 import pytest
 
 from claimsieve import Screening
-from claimsieve.functions.rows import literal_frame
 from claimsieve.schemas import CLAIM_FEED, CLAIM_REVIEWS, PAYMENT, SCORE
 from claimsieve.streaming.feeds import watch_feed, watch_reviews
 from claimsieve.streaming.ingest import FileIngest
 from claimsieve.streaming.joins import ReviewMatches
 from claimsieve.streaming.scoring import Baselines, ClaimScoring, RuleAlerts
-from claimsieve.streaming.sinks import KeyedTable
 from claimsieve.streaming.totals import ProviderVelocity, StateTotals
 from claimsieve.streaming.versions import CurrentClaims, OverlapFlags
 from tests.support import by_key, message, nine_claims, review, session_settings, write_table
@@ -160,12 +160,25 @@ def test_reviews_match_whichever_side_comes_first(spark, tmp_path, warehouse, de
     assert sorted(found.collect()) == [(1, 1, True, 720), (2, 3, None, 0)]
 
 
-def test_a_keyed_table_reads_the_same_before_and_after_it_is_rewritten(spark, warehouse):
-    table, expected = KeyedTable(warehouse["t"], ["key"], max_changes=3), {}
-    for step in range(6):
-        changes = [(step, step, False), (step - 1, step, step % 2 == 0)]
-        table.upsert(literal_frame(spark, changes, "key int, value int, is_deleted boolean"))
-        expected |= {key: None if deleted else value for key, value, deleted in changes}
-        live = {key: value for key, value in expected.items() if value is not None}
-        assert by_key(table.read(), "value", "key") == live
-        assert len(warehouse["t"].paths()) <= 3
+def test_a_file_that_looks_old_is_not_passed_over(feed, warehouse, deliver):
+    job = CurrentClaims(warehouse)
+    deliver(job, message(1, 0, 1))
+    feed.land(message(2, 0, 2))
+    last_year = time.time() - timedelta(days=365).total_seconds()
+    os.utime(feed.folder / "1.parquet", (last_year, last_year))
+    deliver(job)
+    assert by_key(job.read(), "msg_id") == {1: 1, 2: 2}
+
+
+def test_message_ids_can_be_forgotten_without_losing_late_messages(spark, feed, warehouse):
+    def ids_kept(job, *messages):
+        feed.land(*messages)
+        query = job.start(watch_feed(spark, str(feed.folder)))
+        query.awaitTermination()
+        operators = query.lastProgress.stateOperators
+        return next(o.numRowsTotal for o in operators if o.operatorName.startswith("dedupe"))
+
+    job, first = StateTotals(warehouse, remember="1 millisecond"), message(1, 2000, 1)
+    assert ids_kept(job, first, first, message(2, 2000, 2)) == 2
+    assert ids_kept(job, message(3, 0, 3)) == 1
+    assert [row.on_time for row in job.read().orderBy("sent_day").collect()] == [1, 2]
