@@ -7,8 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsieve.operators.scratch import measured_snapshot, reusable
-from claimsieve.operators.skew import attach
+from claimsieve.operators.scratch import measured_snapshot, snapshot
+from claimsieve.operators.skew import attach, spread
 from claimsieve.schemas import FROM_DATE, PATIENT, PROCEDURE, PROVIDER
 
 VISIT = (PATIENT, PROVIDER, FROM_DATE)
@@ -43,17 +43,32 @@ def _frequent_sets(baskets: DataFrame, min_visits: int) -> DataFrame:
     FP-growth overflows the stack on such a visit.
     """
     nothing_yet = F.array().cast("array<string>")
-    growing = baskets.filter(F.size("codes") > 1).withColumn("bundle", nothing_yet)
+    growing = baskets.filter(F.size("codes") > 1).withColumn("stem", nothing_yet)
     levels = []
     while True:
-        grown = growing.select("*", F.posexplode("codes"))
-        grown = grown.withColumn("bundle", F.array_append("bundle", F.col("col")))
-        counts = grown.groupBy("bundle").agg(F.sum("visits").alias("visits"))
+        candidates = growing.select("stem", F.explode("codes").alias("code"), "visits")
+        counts = candidates.groupBy("stem", "code").agg(F.sum("visits").alias("visits"))
         level, found = measured_snapshot(counts.filter(F.col("visits") >= min_visits))
-        levels.append(level)
+        levels.append(level.select(F.array_append("stem", F.col("code")).alias("bundle"), "visits"))
         if found["n_rows"] <= len(levels):
             # A larger frequent set would need more frequent subsets than there are.
             return reduce(DataFrame.union, levels)
-        later_codes = F.slice("codes", F.col("pos") + 2, F.size("codes")).alias("codes")
-        frequent = attach(grown, level.select("bundle"), ["bundle"], "left_semi")
-        growing = reusable(frequent.select("bundle", later_codes, "visits"))
+        growing = snapshot(spread(_next_stems(growing, level)))
+
+
+def _next_stems(growing: DataFrame, level: DataFrame) -> DataFrame:
+    """The frequent sets of ``level`` as stems, with the later ``codes`` that could extend them.
+
+    A code that is infrequent with a stem is so with every longer one, and is dropped for good.
+    """
+    extensions = level.groupBy("stem").agg(F.collect_set("code").alias("frequent"))
+    pruned = attach(growing, extensions, ["stem"], "inner").select(
+        "stem", F.array_intersect("codes", "frequent").alias("codes"), "visits"
+    )
+    grown = pruned.select("*", F.posexplode("codes")).select(
+        F.array_append("stem", F.col("col")).alias("stem"),
+        F.slice("codes", F.col("pos") + 2, F.size("codes")).alias("codes"),
+        "visits",
+    )
+    extensible = grown.filter(F.size("codes") > 0)
+    return extensible.groupBy("stem", "codes").agg(F.sum("visits").alias("visits"))

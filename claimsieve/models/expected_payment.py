@@ -40,19 +40,25 @@ def fit_prices(claims: DataFrame) -> DataFrame:
     levels = (level.alias(name) for name, (level, _) in factors.items())
     paid = claims.filter(F.col(PAYMENT) > 0)
     training = snapshot(paid.select(*levels, F.log(PAYMENT).alias("unexplained")))
-    # Rounded to a thousandth, a logarithm has few enough values for a median to stay small.
-    typical = F.median(F.rint(F.col("unexplained") * 1000)) / 1000
     tables = []
     for name, (_, prior_claims) in factors.items():
-        credibility = F.count("*") / (F.count("*") + prior_claims)
-        known = training.dropna(subset=name).groupBy(name)
-        effects = snapshot(known.agg((typical * credibility).alias("effect")))
+        effects = snapshot(_effects_of(name, training, prior_claims))
         tables.append(effects.select(F.lit(name), name, "effect").toDF("factor", "level", "effect"))
         rest = F.col("unexplained") - or_zero("effect")
         training = attach(training, effects, [name]).withColumn("unexplained", rest).drop("effect")
     return reduce(DataFrame.union, tables)
 
 
+def _effects_of(factor: str, training: DataFrame, prior_claims: float) -> DataFrame:
+    """Per level, the median of what is unexplained, shrunk toward 0 if it has few claims."""
+    # In thousandths, the logarithms of all amounts of money take fewer than 100,000 values.
+    thousandths = F.rint(F.col("unexplained") * 1000).alias("thousandths")
+    counts = training.dropna(subset=factor).groupBy(factor, thousandths).count()
+    median = F.percentile("thousandths", 0.5, F.col("count")) / 1000
+    credibility = F.sum("count") / (F.sum("count") + prior_claims)
+    return counts.groupBy(factor).agg((median * credibility).alias("effect"))
+
+
 def predict_prices(claims: DataFrame, effects: DataFrame) -> DataFrame:
     """Add ``expected_payment`` and ``excess_payment``.
 

@@ -13,7 +13,7 @@ from claimsieve.network.links import care_relations
 from claimsieve.operators.graph import both_directions
 from claimsieve.operators.ordered import numbered
 from claimsieve.operators.scratch import measured_snapshot, reusable, snapshot
-from claimsieve.operators.skew import Groups, attach
+from claimsieve.operators.skew import CachedGroups, Groups, attach
 from claimsieve.schemas import PATIENT, PROVIDER
 from claimsieve.screening.rules import is_flagged
 
@@ -24,12 +24,24 @@ def detect_communities(claims: DataFrame, min_gain: float = 0.01) -> DataFrame:
     The search ends when a pass adds less than ``min_gain`` to the modularity, which is at most 1.
     """
     relations = care_relations(claims)
-    shared = relations.groupBy(PATIENT).count().filter("count > 1").select(PATIENT)
-    links, size = measured_snapshot(attach(relations, shared, [PATIENT], "left_semi"))
-    n_links = max(size["n_rows"], 1)
-    by_provider, by_patient = Groups(links, [PROVIDER]), Groups(links, [PATIENT])
+    shared = reusable(_with_degree(relations, PATIENT).filter(F.col(f"{PATIENT}_degree") > 1))
+    links, size = measured_snapshot(_with_degree(shared, PROVIDER))
+    with (
+        CachedGroups(links, [PROVIDER]) as by_provider,
+        CachedGroups(links, [PATIENT]) as by_patient,
+    ):
+        return _raise_modularity(by_provider, by_patient, max(size["n_rows"], 1), min_gain)
 
-    degrees = links.groupBy(PROVIDER).agg(F.count("*").alias("degree"))
+
+def _with_degree(links: DataFrame, end: str) -> DataFrame:
+    degrees = links.groupBy(end).agg(F.count("*").alias(f"{end}_degree"))
+    return attach(links, degrees, [end], "inner")
+
+
+def _raise_modularity(
+    by_provider: Groups, by_patient: Groups, n_links: int, min_gain: float
+) -> DataFrame:
+    degrees = by_provider.rows.groupBy(PROVIDER).agg(F.count("*").alias("degree"))
     best = providers = degrees.withColumn("community", F.col(PROVIDER))
     best_modularity = 0.0
     while True:
@@ -49,9 +61,9 @@ def _best_moves(links: Groups, settled: DataFrame, mover: str, n_links: int) ->
     """For each ``mover``, the community where its links most exceed those expected by chance."""
     volumes = settled.groupBy("community").agg(F.sum("degree").alias("volume"))
     labelled = links.attach(settled.select(*links.keys, "community"), "inner")
-    choices = labelled.groupBy(mover, "community").agg(F.count("*").alias("links"))
-    degrees = links.rows.groupBy(mover).agg(F.count("*").alias("degree"))
-    choices = attach(attach(choices, volumes, ["community"], "inner"), degrees, [mover], "inner")
+    degree = F.col(f"{mover}_degree").alias("degree")
+    choices = labelled.groupBy(mover, degree, "community").agg(F.count("*").alias("links"))
+    choices = attach(choices, volumes, ["community"], "inner")
     gain = F.col("links") - F.col("degree") * (F.col("volume") / n_links)
     return choices.groupBy(mover).agg(
         F.max("degree").alias("degree"),

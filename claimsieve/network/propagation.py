@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.network.links import care_relations
 from claimsieve.operators.scratch import measured_snapshot
-from claimsieve.operators.skew import Groups
+from claimsieve.operators.skew import CachedGroups, Groups
 from claimsieve.schemas import PATIENT, PROVIDER
 
 
@@ -24,31 +24,39 @@ def propagate_risk(
     system's eigenvalues lie between ``own_share`` and 1, which fixes the best step and momentum
     (Polyak, 1964): by default each pass cuts the error six-fold where plain iteration halves it.
     """
-    relations = care_relations(claims)
-    by_provider, by_patient = Groups(relations, [PROVIDER]), Groups(relations, [PATIENT])
     root = math.sqrt(own_share)
     step, momentum = 4 / (1 + root) ** 2, ((1 - root) / (1 + root)) ** 2
-
     own, value = F.col("risk_score"), F.col("network_risk")
     gap = own_share * own + (1 - own_share) * F.coalesce("around", own) - value
     change = step * gap + momentum * F.col("change")
+    update = {"gap": gap, "change": change, "network_risk": value + change}
+
+    relations = care_relations(claims)
     start = providers.select(PROVIDER, own, own.alias("network_risk"), F.lit(0.0).alias("change"))
     state, risks = measured_snapshot(start, low=F.min(own), high=F.max(own))
     largest_gap = math.inf
-    while largest_gap > tolerance:
-        exposed = by_provider.attach(state.select(PROVIDER, value), "inner")
-        exposures = exposed.groupBy(PATIENT).agg(F.avg(value).alias("exposure"))
-        surroundings = (
-            by_patient.attach(exposures, "inner")
-            .groupBy(PROVIDER)
-            .agg(F.avg("exposure").alias("around"), F.count("*").alias("patients"))
-        )
-        joined = state.select(*start.columns).join(surroundings, PROVIDER, "left")
-        updated = joined.withColumns({"gap": gap, "change": change, "network_risk": value + change})
-        state, found = measured_snapshot(updated, gap=F.max(F.abs("gap")))
-        largest_gap = found["gap"] or 0.0
+    with (
+        CachedGroups(relations, [PROVIDER]) as by_provider,
+        CachedGroups(relations, [PATIENT]) as by_patient,
+    ):
+        while largest_gap > tolerance:
+            surroundings = _surroundings(state, by_provider, by_patient)
+            joined = state.select(*start.columns).join(surroundings, PROVIDER, "left")
+            state, found = measured_snapshot(joined.withColumns(update), gap=F.max(F.abs("gap")))
+            largest_gap = found["gap"] or 0.0
 
     bounded = F.least(F.greatest(value, F.lit(risks["low"])), F.lit(risks["high"]))
     return state.fillna(0, ["patients"]).select(
         PROVIDER, "patients", own, bounded.alias("network_risk")
     )
+
+
+def _surroundings(state: DataFrame, by_provider: Groups, by_patient: Groups) -> DataFrame:
+    """Each provider's ``patients``, and as ``around`` their mean exposure to the current risks."""
+    exposed = by_provider.attach(state.select(PROVIDER, "network_risk"), "inner")
+    exposures = exposed.groupBy(PATIENT).agg(F.avg("network_risk").alias("exposure"))
+    return (
+        by_patient.attach(exposures, "inner")
+        .groupBy(PROVIDER)
+        .agg(F.avg("exposure").alias("around"), F.count("*").alias("patients"))
+    )

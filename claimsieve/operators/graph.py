@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.functions.rows import one_row_each
 from claimsieve.operators.scratch import measured_snapshot, snapshot
-from claimsieve.operators.skew import Groups, attach
+from claimsieve.operators.skew import CachedGroups, attach
 
 
 def both_directions(links: DataFrame, *keep: str) -> DataFrame:
@@ -57,15 +57,14 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
 
     ``sources`` has one column, ``node``. The search goes breadth first until no node is new.
     """
-    ends = Groups(snapshot(both_directions(links)), ["node"])
-    levels = [snapshot(sources.select("node", F.col("node").alias("source")))]
-    while True:
-        offers = ends.attach(levels[-1], "inner")
-        reached = offers.groupBy(F.col("other").alias("node")).agg(F.min("source").alias("source"))
-        # A neighbour that was seen before lies in one of the last two levels.
-        seen = reduce(DataFrame.union, levels[-2:])
-        level, found = measured_snapshot(reached.join(seen, "node", "left_anti"))
-        if not found["n_rows"]:
-            break
-        levels.append(level)
+    level, found = measured_snapshot(sources.select("node", F.col("node").alias("source")))
+    levels = [level]
+    with CachedGroups(snapshot(both_directions(links)), ["node"]) as ends:
+        while found["n_rows"]:
+            offers = ends.attach(level, "inner").groupBy(F.col("other").alias("node"))
+            reached = offers.agg(F.min("source").alias("source"))
+            # A neighbour that was seen before lies in one of the last two levels.
+            seen = reduce(DataFrame.union, levels[-2:])
+            level, found = measured_snapshot(reached.join(seen, "node", "left_anti"))
+            levels.append(level)
     return reduce(DataFrame.union, (f.withColumn("hops", F.lit(n)) for n, f in enumerate(levels)))

@@ -6,6 +6,7 @@ however large it is. Being hot only decides which route a row takes; both give t
 """
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from functools import cached_property
 from typing import NamedTuple
 
@@ -72,13 +73,37 @@ class Groups:
         lookup = reusable(lookup)
         if fits_broadcast(lookup):
             return join(self.rows, F.broadcast(lookup), self.keys, how)
+        joined = join(self._ordinary_rows(), lookup, self.keys, how)
         if self.hot is None:
-            return join(self.rows, lookup, self.keys, how)
-        ordinary, hot = self.hot.split(self.rows)
-        hot_lookup = F.broadcast(lookup.filter(self.hot.is_member))
-        return join(ordinary, lookup, self.keys, how).unionByName(
-            join(hot, hot_lookup, self.keys, how)
-        )
+            return joined
+        hot, hot_lookup = (rows.filter(self.hot.is_member) for rows in (self.rows, lookup))
+        return joined.unionByName(join(hot, F.broadcast(hot_lookup), self.keys, how))
+
+    def _ordinary_rows(self) -> DataFrame:
+        return self.rows if self.hot is None else self.rows.filter(~self.hot.is_member)
+
+
+class CachedGroups(Groups, AbstractContextManager):
+    """Groups for a loop that attaches a new lookup in each pass; use it in a ``with`` block.
+
+    If the lookups cannot be broadcast, the rows are shuffled by key once and stay cached that way,
+    so that only the lookups move. What is lost with an executor is read from the table again.
+    """
+
+    _cached: DataFrame | None = None
+
+    def __exit__(self, *_) -> None:
+        if self._cached is not None:
+            self._cached.unpersist()
+
+    def _ordinary_rows(self) -> DataFrame:
+        if self._cached is None:
+            n_partitions = _shuffle_partitions(self.rows.sparkSession)
+            by_key = super()._ordinary_rows().repartition(n_partitions, *self.keys)
+            self._cached = by_key.sortWithinPartitions(*self.keys).cache()
+            # Spark knows how a cache is partitioned only once it is filled.
+            self._cached.count()
+        return self._cached
 
 
 def attach(
@@ -106,6 +131,11 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows evenly over all partitions, ahead of a step that makes many rows out of each."""
+    return rows.repartition(_shuffle_partitions(rows.sparkSession))
+
+
 def _shuffle_partitions(spark: SparkSession) -> int:
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -15,7 +15,8 @@ from claimsieve.operators.scratch import scratch_scope
 from claimsieve.operators.skew import attach
 from claimsieve.plans.ingest import load_deliveries, report_layouts
 from claimsieve.plans.stages import STAGE_TABLES, Stages
-from claimsieve.schemas import CLAIM, CLAIMS_RAW, PAYMENT, PROVIDER, SCORE, require_schema
+from claimsieve.schemas import CLAIM, CLAIMS_RAW, PAYMENT, PROVIDER, RULES, SCORE, require_schema
+from claimsieve.screening.rules import is_flagged
 from claimsieve.settings import DEFAULTS, Settings
 from claimsieve.sources.deliveries import open_deliveries
 from claimsieve.sources.files import Location
@@ -104,10 +105,13 @@ def published_claims(warehouse: Warehouse, *columns: str) -> DataFrame:
     if columns:
         claims = claims.select(*dict.fromkeys([CLAIM, PROVIDER, *columns]))
     risk = warehouse["provider_risk"].read().select(PROVIDER, "risk_score")
+    # Few claims break a rule, and only those need to be joined to their flags.
+    fired = warehouse["rule_flags"].read().filter(is_flagged()).drop("rule_count")
     return (
         attach(claims, risk, [PROVIDER])
-        .join(warehouse["rule_flags"].read(), CLAIM)
-        .join(warehouse["claims_scored"].read().drop("rule_count"), CLAIM)
+        .join(warehouse["claims_scored"].read(), CLAIM)
+        .join(fired, CLAIM, "left")
+        .fillna(False, RULES)
     )
 
 

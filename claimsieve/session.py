@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
+# Split skewed joins even if that costs a shuffle, and keep the streams' state off the heap.
 TUNING = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -15,9 +16,11 @@ TUNING = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# Settings that can only be given when the application starts.
+# These take effect only when the application starts. The jobs run many short, similar queries, so
+# they share generated code widely and skip recording where each column expression was made.
 STARTUP = {
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -13,8 +15,6 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
@@ -71,6 +71,14 @@ class Location:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"Could not move {self.path} to {target.path}")
 
+    @cached_property
+    def _path(self) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _fs(self) -> JavaObject:
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
 
 class TemporaryFolder(Location):
     """A new folder under a name of its own; it goes away on ``remove`` or when Spark exits."""

@@ -5,7 +5,10 @@ import re
 import pytest
 
 from claimsieve.investigations import queries as investigations
+from claimsieve.operators.scratch import snapshot
+from claimsieve.operators.skew import CachedGroups
 from claimsieve.reports import explanations, headline, populations, workload
+from claimsieve.screening.providers import profile_providers
 from claimsieve.screening.rules import RULE_INPUTS, flag_claims
 from claimsieve.screening.run import Screening, read_claims
 from claimsieve.sources.deliveries import open_deliveries
@@ -68,3 +71,17 @@ def test_top_rows_are_cut_before_the_shuffle(screened, report):
 def test_reports_send_nothing_through_one_task(screened, report):
     plan = plan_of(report(screened))
     assert "SinglePartition" not in plan and not UNSCALABLE.search(plan)
+
+
+def test_cached_groups_are_not_shuffled_again_for_each_lookup(spark, at_scale):
+    rows = snapshot(spark.range(1000).selectExpr("id", "id % 100 AS key"))
+    lookup = snapshot(spark.range(100).toDF("key"))
+    with CachedGroups(rows, ["key"]) as groups:
+        joined = groups.attach(lookup, "inner")
+        assert plan_of(joined).count("ENSURE_REQUIREMENTS") == 1
+        assert joined.count() == 1000
+    assert "InMemoryRelation" not in plan_of(joined.select("id"))
+
+
+def test_provider_profiles_and_percentiles_share_one_shuffle(screened):
+    assert plan_of(profile_providers(screened.drop("provider_p95"))).count("Exchange hash") == 1
