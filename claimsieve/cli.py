@@ -1,6 +1,7 @@
 """Screen medical claims for fraud."""
 
 import argparse
+import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -54,6 +55,9 @@ _STREAMS = {
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command; the exit status is 1 if its input is missing or fails a check."""
     args = _parser().parse_args(argv)
+    if args.run is _describe:
+        _describe(args)
+        return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("claimsieve").setLevel(logging.INFO)
     try:
@@ -149,13 +153,25 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named analysis on the tables of a data folder."""
-    result = all_queries()[args.name](spark, args.data_dir)
+    query = all_queries()[args.name]
+    publishes = "output_dir" in inspect.signature(query).parameters
+    result = query(spark, args.data_dir, **({"output_dir": args.warehouse} if publishes else {}))
     if args.save:
         result.write.parquet(args.save)
     else:
         result.show(args.rows, truncate=False)
 
 
+def _describe(args: argparse.Namespace) -> None:
+    """List the analyses and streams, or explain one of them."""
+    about = {name: inspect.getdoc(job) for name, job in (all_queries() | _STREAMS).items()}
+    if args.name:
+        print(about[args.name])
+        return
+    for name, text in about.items():
+        print(f"{name:30}{text.splitlines()[0]}")
+
+
 def _settings(args: argparse.Namespace) -> Settings:
     return Settings(
         strict=args.strict,
@@ -212,6 +228,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="such as '1 minute'; default: stop when up to date")
     stream.add_argument("--remember", help="how long to keep message ids; default: for good")
     query = command("query", _query, "data_dir", parents=[shown])
-    query.add_argument("name", choices=all_queries(), metavar="name", help="%(choices)s")
+    query.add_argument("name", choices=all_queries(), metavar="name", help="see 'describe'")
     query.add_argument("--save", help="a new Parquet folder for the result")
+    query.add_argument("--warehouse", help="where to keep the tables or models that it builds")
+    describe = command("describe", _describe)
+    describe.add_argument("name", nargs="?", choices=[*all_queries(), *_STREAMS], metavar="name")
     return parser

@@ -1,9 +1,9 @@
 """What a service should cost, given its codes and its patient.
 
-The logarithm of the price is a sum of effects: a base, one for the procedure, one for the
-diagnosis and so on. They are fitted one after another as medians of what is still unexplained, so
-inflated bills do not raise the expectation. The model is a table of ``factor``, ``level`` and
-``effect``, which can be stored, read and audited like any other.
+The logarithm of the price is a sum of effects: a base, one for the procedure, one for the diagnosis
+that it is billed for, and so on. They are fitted one after another as medians of what is still
+unexplained, so inflated bills do not raise the expectation. The model is a table of ``factor``,
+``level`` and ``effect``, which can be stored, read and audited like any other.
 """
 
 from functools import reduce
@@ -27,7 +27,7 @@ def _factors() -> dict[str, tuple[Column, float]]:
     return {
         "base": (F.lit("all"), 0),
         "procedure": (F.col(PROCEDURE), 0.2),
-        "diagnosis": (F.col(DIAGNOSIS), 100),
+        "diagnosis": (F.concat_ws("/", PROCEDURE, DIAGNOSIS), 3),
         "stay": (stay_band(), 100),
         "state": (F.col(STATE), 100),
         "patient": (patient, 100),

@@ -8,6 +8,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from claimsieve.functions.rows import literal_frame
 from claimsieve.operators.scratch import reusable, snapshot
 from claimsieve.operators.skew import Groups, attach
 
@@ -136,13 +137,13 @@ def numbered(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """
     placed = _placed(rows, order, _partition=F.spark_partition_id())
     partitions = placed.groupBy("_partition").agg(F.min(_PLACE), F.count("*")).collect()
-    shifts = [0] * (1 + max((row[0] for row in partitions), default=0))
-    next_number = 1
+    shifts, next_number = [], 1
     for partition, first_place, size in sorted(partitions):
-        shifts[partition] = next_number - first_place
+        shifts.append((partition, next_number - first_place))
         next_number += size
-    shift = F.from_json(F.lit(str(shifts)), "array<long>")[F.col("_partition")]
-    return placed.withColumn(name, F.col(_PLACE) + shift).drop(_PLACE, "_partition")
+    lookup = literal_frame(rows.sparkSession, shifts, "_partition int, _shift long")
+    number = F.col(_PLACE) + F.col("_shift")
+    return placed.join(F.broadcast(lookup), "_partition").select(*rows.columns, number.alias(name))
 
 
 def with_shared_rank(rows: DataFrame, score: Column, key: str, name: str) -> DataFrame:

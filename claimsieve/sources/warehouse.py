@@ -71,11 +71,6 @@ class Table:
             raise MissingInputError(f"No table has been published at {self.location.path}")
         return version
 
-    def has_tag(self, tag: str) -> bool:
-        """Whether the published version was built from what ``tag`` stands for."""
-        version = self.current()
-        return version is not None and version.tag == tag
-
     def paths(self, version: Version | None = None) -> list[str]:
         """The Parquet folders and files of ``version``, by default the published one."""
         return [f"{self.location.path}/{part}" for part in (version or self.published()).parts]
@@ -115,10 +110,10 @@ class Table:
         kept = {part: n_rows for part, n_rows in (keep or {}).items() if n_rows}
         return self.publish(staged.with_parts(kept | staged.parts), tag)
 
-    def append(self, rows: DataFrame, tag: str | None = None) -> Version:
+    def append(self, rows: DataFrame) -> Version:
         """Add rows without rewriting the earlier ones."""
         earlier = self.current()
-        return self.replace(rows, tag, keep=earlier.parts if earlier else None)
+        return self.replace(rows, keep=earlier.parts if earlier else None)
 
     def create_if_missing(self, schema: StructType) -> None:
         """Publish an empty table with the declared columns unless one exists."""

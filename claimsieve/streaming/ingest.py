@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from claimsieve.operators.parallel import side_by_side
 from claimsieve.sources.deliveries import open_text, with_split
 from claimsieve.sources.files import Location
 from claimsieve.streaming.feeds import BATCH_BYTES, file_stream
-from claimsieve.streaming.sinks import StreamJob
+from claimsieve.streaming.sinks import StreamJob, append_once
 
 
 class FileIngest(StreamJob):
@@ -25,13 +26,12 @@ class FileIngest(StreamJob):
         text = reader.text(folder, lineSep="\n", pathGlobFilter="*.[cC][sS][vV]")
 
         def store(batch: DataFrame, batch_id: int) -> None:
-            tag = f"batch:{batch_id}"
             with open_text(batch, landing) as deliveries:
-                for table, rows in [
-                    (self.warehouse["rejected_records"], deliveries.rejected()),
-                    (self.table, deliveries.records().drop("line_no")),
-                ]:
-                    if not table.has_tag(tag):
-                        table.append(rows, tag)
+                records, rejected = deliveries.records().drop("line_no"), deliveries.rejected()
+                side_by_side(
+                    spark,
+                    lambda: append_once(self.table, records, batch_id),
+                    lambda: append_once(self.warehouse["rejected_records"], rejected, batch_id),
+                )
 
         return self._start_batches(with_split(text), "append", store)

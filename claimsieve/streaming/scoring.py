@@ -10,7 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimsieve.errors import DataQualityError
 from claimsieve.functions.rows import literal_frame
-from claimsieve.schemas import CLAIM, PROCEDURE, PROVIDER, SCORE
+from claimsieve.operators.scratch import snapshot
+from claimsieve.operators.sizes import fits_broadcast
+from claimsieve.operators.skew import attach
+from claimsieve.schemas import CLAIM, PAYMENT, PROCEDURE, PROVIDER, SCORE
 from claimsieve.screening.features import derive_features, with_claim_id
 from claimsieve.screening.rules import procedure_fences, single_claim_rules, with_rules
 from claimsieve.screening.run import Screening
@@ -25,7 +28,7 @@ from claimsieve.settings import DEFAULTS, Settings
 from claimsieve.sources.warehouse import Warehouse
 from claimsieve.streaming.feeds import submissions, without_redeliveries
 from claimsieve.streaming.joins import look_up
-from claimsieve.streaming.sinks import AppendingJob
+from claimsieve.streaming.sinks import AppendingJob, StreamJob, append_once
 
 _FROZEN_TABLES = ("frozen_fences", "frozen_providers", "frozen_limits")
 
@@ -86,6 +89,25 @@ def flag_messages(feed: DataFrame, fences: DataFrame, settings: Settings = DEFAU
     return with_rules(fenced, single_claim_rules(settings))
 
 
+def score_messages(
+    flagged: DataFrame, baselines: Baselines, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The score and priority of one batch of ``flag_messages``.
+
+    A provider table that is too large to broadcast is first cut down to the batch's providers.
+    """
+    providers = baselines.providers
+    if not fits_broadcast(providers):
+        flagged = snapshot(flagged)
+        providers = attach(providers, flagged.select(PROVIDER).distinct(), [PROVIDER], "left_semi")
+    inputs = attach(flagged, providers, [PROVIDER])
+    scored = score_claims(inputs, baselines.residual_bounds, settings)
+    known = F.col("risk_score").isNotNull().alias("known_provider")
+    return with_priority(scored, baselines.cutoff).select(
+        "msg_id", CLAIM, known, "rule_count", SCORE, "is_priority"
+    )
+
+
 class RuleAlerts(AppendingJob):
     """Appends to ``rule_alerts`` every message that breaks a rule."""
 
@@ -100,7 +122,7 @@ class RuleAlerts(AppendingJob):
         return self._start_appending(without_redeliveries(alerts.select(*columns), self.remember))
 
 
-class ClaimScoring(AppendingJob):
+class ClaimScoring(StreamJob):
     """Appends to ``scored_messages`` the score and priority of every submitted version."""
 
     name = "scored_messages"
@@ -110,10 +132,9 @@ class ClaimScoring(AppendingJob):
     ) -> StreamingQuery:
         """Follow a stream of claim messages."""
         flagged = flag_messages(feed, baselines.fences, settings)
-        inputs = look_up(flagged, baselines.providers, PROVIDER)
-        scored = score_claims(inputs, baselines.residual_bounds, settings)
-        known = F.col("risk_score").isNotNull().alias("known_provider")
-        rows = with_priority(scored, baselines.cutoff).select(
-            "msg_id", CLAIM, known, "rule_count", SCORE, "is_priority"
-        )
-        return self._start_appending(without_redeliveries(rows, self.remember))
+        messages = flagged.select("msg_id", CLAIM, PROVIDER, PAYMENT, "rule_count")
+
+        def store(batch: DataFrame, batch_id: int) -> None:
+            append_once(self.table, score_messages(batch, baselines, settings), batch_id)
+
+        return self._start_batches(without_redeliveries(messages, self.remember), "append", store)

@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from claimsieve.operators.scratch import scratch_scope
-from claimsieve.sources.warehouse import Warehouse
+from claimsieve.sources.warehouse import Table, Warehouse
+
+# Once this many batches of fewer rows have been appended to a table, they are merged into one.
+_MAX_SMALL_BATCHES = 32
+_SMALL_BATCH_ROWS = 1_000_000
 
 
 class StreamJob:
@@ -54,3 +58,20 @@ class AppendingJob(StreamJob):
     def _start_appending(self, rows: DataFrame) -> StreamingQuery:
         writer = rows.writeStream.format("parquet")
         return self._start(writer.option("path", self.table.location.path))
+
+
+def append_once(
+    table: Table, rows: DataFrame, batch_id: int, max_small_batches: int = _MAX_SMALL_BATCHES
+) -> None:
+    """Append a batch to a stored table, unless the table already ends with that batch."""
+    tag, version = f"batch:{batch_id}", table.current()
+    if version is not None and version.tag == tag:
+        # The stream's state only moves on once every partition of the batch has been computed.
+        rows.write.format("noop").mode("append").save()
+        return
+    kept = version.parts if version else {}
+    small = {part: n_rows for part, n_rows in kept.items() if n_rows < _SMALL_BATCH_ROWS}
+    if len(small) >= max_small_batches:
+        rows = rows.unionByName(table.read(version.with_parts(small))).hint("rebalance")
+        kept = {part: n_rows for part, n_rows in kept.items() if part not in small}
+    table.replace(rows, tag, keep=kept)

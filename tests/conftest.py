@@ -1,4 +1,5 @@
 import os
+import uuid
 from itertools import count
 
 import pytest
@@ -6,6 +7,7 @@ import pytest
 from claimsieve.operators.skew import MIN_HOT_ROWS_SETTING
 from claimsieve.schemas import CLAIMS_RAW
 from claimsieve.session import build_session
+from claimsieve.sources.database import Database
 from claimsieve.sources.warehouse import Warehouse
 from tests.awkward_data import awkward_tables
 from tests.support import session_settings, write_data_folder, write_table
@@ -76,3 +78,10 @@ def table_of(spark, tmp_path):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def database(spark):
+    """An empty database in the memory of Spark's own process, which logs to no file."""
+    spark._jvm.System.setProperty("derby.stream.error.field", "java.lang.System.err")
+    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")

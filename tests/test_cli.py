@@ -6,7 +6,7 @@ from claimsieve.cli import main
 from tests.support import assert_same_rows, defined, write_deliveries
 
 
-def test_a_day_of_operations(spark, small_dir, tmp_path, warehouse, capsys):
+def test_a_day_of_operations(spark, small_dir, tmp_path, warehouse, database, capsys):
     def run(*arguments):
         assert main([str(argument) for argument in arguments]) == 0
         return capsys.readouterr().out
@@ -37,7 +37,11 @@ def test_a_day_of_operations(spark, small_dir, tmp_path, warehouse, capsys):
     cutoff = warehouse["frozen_limits"].read().selectExpr("cutoff AS p_cut")
     assert_same_rows(cutoff, defined("priority_cutoff", small_dir, claims_raw=merged))
     run("stream", feed, root, "scored_messages")
-    assert not spark.read.parquet(f"{root}/scored_messages").isEmpty()
+    assert not warehouse["scored_messages"].read().isEmpty()
+
+    assert run("export", root, "--url", database.url).count(" rows") == 4
+    exported = database.read(spark, "claims_scored", "clm_id")
+    assert_same_rows(exported, warehouse["claims_scored"].read())
 
 
 def test_a_query_can_be_saved(spark, small_dir, tmp_path):
@@ -46,6 +50,20 @@ def test_a_query_can_be_saved(spark, small_dir, tmp_path):
     assert_same_rows(spark.read.parquet(saved), defined("key_violations", small_dir))
 
 
+def test_a_query_keeps_what_it_builds_in_a_warehouse(spark, small_dir, warehouse):
+    keep = ["--warehouse", warehouse.location.path]
+    assert main(["query", small_dir, "approx_patient_rollup", *keep]) == 0
+    assert warehouse["patient_summaries"].published().n_rows > 0
+
+
+def test_queries_and_streams_are_described(capsys):
+    assert main(["describe"]) == 0
+    listed = {line.split()[0] for line in capsys.readouterr().out.splitlines()}
+    assert {"fraud_screening", "provider_rings", "rule_alerts"} <= listed
+    assert main(["describe", "provider_rings"]) == 0
+    assert "five patients" in capsys.readouterr().out
+
+
 def test_missing_input_is_an_error_message(spark, tmp_path, capsys):
     assert main(["screen", str(tmp_path)]) == 1
     assert "No table has been published" in capsys.readouterr().err

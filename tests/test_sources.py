@@ -4,7 +4,6 @@ import csv
 import gzip
 import io
 import random
-import uuid
 from datetime import date
 from decimal import Decimal
 
@@ -13,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from claimsieve.errors import MissingInputError
+from claimsieve.errors import DataQualityError, MissingInputError
 from claimsieve.functions.csv_text import MISSING_VALUES, split_fields
 from claimsieve.functions.numbers import to_amount, to_integer
 from claimsieve.functions.rows import literal_frame
@@ -150,9 +149,7 @@ def test_typed_sources_are_conformed_like_text(spark):
     assert found == [(4 * 10**14, "20230105", 2), (None, None, None)]
 
 
-def test_database_load_keeps_the_table_and_every_value(spark, awkward_dir, folder):
-    spark._jvm.System.setProperty("derby.stream.error.field", "java.lang.System.err")
-    database = Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+def test_database_load_keeps_the_table_and_every_value(spark, awkward_dir, folder, database):
     write_deliveries(awkward_dir, folder)
     expected = defined("raw_load", awkward_dir)
     assert load_database(spark, str(folder), database) == expected.num_rows
@@ -166,6 +163,21 @@ def test_database_load_keeps_the_table_and_every_value(spark, awkward_dir, folde
     assert_same_rows(database.read(spark, "claims_raw", CLAIM), expected)
 
 
+def test_a_load_that_a_repeated_task_has_doubled_is_done_again(spark, database, monkeypatch):
+    count = Database.count
+
+    def insert_again_then_count(*arguments):
+        monkeypatch.undo()
+        spark.range(2).write.jdbc(database.url, "ids", mode="append")
+        return count(*arguments)
+
+    monkeypatch.setattr(Database, "count", insert_again_then_count)
+    database.replace("ids", spark.range(5), 5)
+    assert_same_rows(database.read(spark, "ids", "id"), spark.range(5))
+    with pytest.raises(DataQualityError, match="holds 5 rows after loading, not 4"):
+        database.replace("ids", spark.range(5), 4)
+
+
 def test_database_settings_come_from_arguments_or_the_environment(monkeypatch):
     # The login is made up for this test.
     for name, value in {"URL": "jdbc:x", "USER": "loader", "PASSWORD": "made-up"}.items():

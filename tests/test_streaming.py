@@ -14,9 +14,18 @@ from claimsieve.streaming.feeds import watch_feed, watch_reviews
 from claimsieve.streaming.ingest import FileIngest
 from claimsieve.streaming.joins import ReviewMatches
 from claimsieve.streaming.scoring import Baselines, ClaimScoring, RuleAlerts
+from claimsieve.streaming.sinks import append_once
 from claimsieve.streaming.totals import ProviderVelocity, StateTotals
 from claimsieve.streaming.versions import CurrentClaims, OverlapFlags
-from tests.support import by_key, message, nine_claims, review, session_settings, write_table
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    message,
+    nine_claims,
+    review,
+    session_settings,
+    write_table,
+)
 
 
 class Inbox:
@@ -120,6 +129,7 @@ def test_alerts_and_scores_use_the_frozen_baselines(spark, table_of, warehouse,
             deliver(alerts, *arrival, inputs=[baselines.fences])
             deliver(scoring, inputs=[baselines])
         forget_last_commit(alerts)
+        forget_last_commit(scoring)
     assert by_key(alerts.read(), "rule_count", "msg_id") == {2: 2, 3: 1}
     assert by_key(scoring.read(), SCORE, "msg_id") == {1: 0.12, 2: 0.76, 3: 0.07}
     assert by_key(scoring.read(), "is_priority", "msg_id") == {1: False, 2: True, 3: False}
@@ -182,3 +192,11 @@ def test_message_ids_can_be_forgotten_without_losing_late_messages(spark, feed,
     assert ids_kept(job, first, first, message(2, 2000, 2)) == 2
     assert ids_kept(job, message(3, 0, 3)) == 1
     assert [row.on_time for row in job.read().orderBy("sent_day").collect()] == [1, 2]
+
+
+def test_batches_are_appended_once_and_small_ones_are_merged(spark, warehouse):
+    table = warehouse["t"]
+    for batch_id in (0, 1, 1, 2, 2, 3, 4):
+        append_once(table, spark.range(batch_id, batch_id + 1), batch_id, max_small_batches=2)
+        assert len(table.paths()) <= 2
+    assert_same_rows(table.read(), spark.range(5))
