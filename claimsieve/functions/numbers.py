@@ -39,6 +39,6 @@ def to_integer(text: Column) -> Column:
 def _is_whole(text: Column) -> Column:
     """Whether the exponent moves the point past the last non-zero digit."""
     before, after, exponent = (F.regexp_extract(text, _NUMBER, group) for group in (1, 2, 3))
-    significant = F.rtrim(F.concat(before, after), F.lit("0"))
+    significant = F.regexp_extract(F.concat(before, after), r"\A[0-9]*[1-9]", 0)
     shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("short"))
     return F.length(significant) - F.length(before) <= shift

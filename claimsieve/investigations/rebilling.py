@@ -1,4 +1,4 @@
-"""How providers revise claims that they have already sent: leads on fishing for a higher payment."""
+"""How providers revise claims that they have already sent: leads on fishing for more money."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.operators.ordered import numbered, top_per_group
 from claimsieve.operators.scratch import measured_snapshot, snapshot
+from claimsieve.operators.skew import spread
 from claimsieve.schemas import PROCEDURE, PROVIDER
 
 _ORDERINGS_PER_PASS = 3
@@ -35,7 +36,7 @@ def closest_peers(
     Every cosine is exact; which peers are found is approximate. The search ends when a pass raises
     the sum of all cosines by no more than the share ``min_gain``.
     """
-    mixes = snapshot(_procedure_mixes(claims, min_claims))
+    mixes = snapshot(spread(_procedure_mixes(claims, min_claims)))
     by_similarity = [F.round("cosine", _COSINE_DECIMALS).desc(), "peer_npi"]
     peers, reached = None, 0.0
     for pass_no in count():
@@ -64,7 +65,7 @@ def _search(mixes: DataFrame, pass_no: int, n_peers: int, block_size: int) -> Da
     orderings = F.explode(F.sequence(F.lit(first), F.lit(first + _ORDERINGS_PER_PASS - 1)))
     signature = F.transform(F.sequence(F.lit(1), F.lit(_SIGNATURE_LENGTH)), _drawn_procedure)
     signed = mixes.withColumn("ordering", orderings).withColumn("signature", signature)
-    lined_up = numbered(signed, ["ordering", "signature", PROVIDER], "place")
+    lined_up = numbered(snapshot(signed), ["ordering", "signature", PROVIDER], "place")
     blocks = lined_up.select(
         "ordering", F.expr(f"place div {block_size} AS block"), PROVIDER, "mix.code", "mix.n"
     )

@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +20,6 @@ from claimsieve.schemas import CLAIM, CLAIMS_RAW, PAYMENT, PROVIDER, RULES, SCOR
 from claimsieve.screening.rules import is_flagged
 from claimsieve.settings import DEFAULTS, Settings
 from claimsieve.sources.deliveries import open_deliveries
-from claimsieve.sources.files import Location
 from claimsieve.sources.warehouse import Version, Warehouse
 
 log = logging.getLogger(__name__)
@@ -45,6 +45,8 @@ STAGE_NAMES = tuple(stage.name for stage in STAGES)
 
 
 class StageReport(NamedTuple):
+    """The rows of a stage's table, and whether an earlier start had already built it."""
+
     stage: str
     was_reused: bool
     n_rows: int
@@ -139,10 +141,13 @@ def control_totals(warehouse: Warehouse, reports: Sequence[StageReport]) -> Data
 
 
 def _read_checked(spark: SparkSession, paths: list[str]) -> DataFrame:
-    absent = [path for path in paths if not Location(spark, path).exists()]
-    if absent or not paths:
-        raise MissingInputError(f"No raw claims table found at {absent}")
-    return require_schema(spark.read.parquet(*paths), CLAIMS_RAW, "The raw claims table")
+    try:
+        raw = spark.read.parquet(*paths)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        raise MissingInputError(f"No raw claims table found: {error.getMessage()}") from error
+    return require_schema(raw, CLAIMS_RAW, "The raw claims table")
 
 
 def _fingerprint(spark: SparkSession, paths: list[str], settings: Settings) -> str:

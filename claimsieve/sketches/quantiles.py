@@ -24,8 +24,9 @@ def calibrate_approximately(
     scored: DataFrame, settings: Settings = DEFAULTS, rank_error: float = 0.0001
 ) -> DataFrame:
     """Every claim's score and priority under a cutoff ``p_cut`` that one pass finds."""
-    point = float(settings.priority_percentile)
-    cutoff = scored.agg(F.percentile_approx(SCORE, point, round(1 / rank_error))).first()[0]
+    # Unlike ``percentile_approx``, this merges the tasks' summaries in a tree, not in one task.
+    found = scored.approxQuantile(SCORE, [float(settings.priority_percentile)], rank_error)
+    cutoff = found[0] if found else None
     p_cut = F.lit(cutoff).cast("double").alias("p_cut")
     return with_priority(scored.select(CLAIM, SCORE, p_cut), cutoff)
 

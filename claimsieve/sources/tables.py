@@ -7,6 +7,7 @@ from claimsieve.sources.deliveries import Deliveries, deliveries_from_table
 
 
 def table_path(data_dir: str, table: str) -> str:
+    """Where a data folder keeps a table."""
     return f"{data_dir}/{table}.parquet"
 
 

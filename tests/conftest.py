@@ -16,8 +16,12 @@ from tests.support import session_settings, write_data_folder, write_table
 @pytest.fixture(scope="session")
 def spark():
     options = {
-        "spark.master": "local[*]",
-        "spark.driver.memory": "6g",
+        # A failed task gets a second attempt, as it would on a cluster.
+        "spark.master": "local[*,2]",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.buffer.pageSize": "2m",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
@@ -57,6 +61,11 @@ def awkward_dir(tmp_path_factory):
     return write_data_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session", params=["medium_dir", "awkward_dir"])
+def either_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_data_folder(tmp_path_factory.mktemp("empty"))

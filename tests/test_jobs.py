@@ -173,18 +173,21 @@ def test_a_merge_rewrites_only_the_files_that_hold_a_named_claim(table_of, wareh
     assert raw.published().n_rows == 31
 
 
-def test_queue_changes_equal_two_separate_screenings(spark, small_dir):
-    corrected = defined("claims_upsert", small_dir)
+def test_queue_changes_equal_two_separate_screenings(spark, either_dir):
+    corrected = defined("claims_upsert", either_dir)
     before, after = (
-        {row["clm_id"]: row for row in defined("priority_calibrated", small_dir, **raw).to_pylist()}
-        for raw in ({}, {"claims_raw": corrected})
+        {row["clm_id"]: row for row in screened.to_pylist()}
+        for screened in (
+            defined("priority_calibrated", either_dir),
+            defined("priority_calibrated", either_dir, claims_raw=corrected),
+        )
     )
-    in_feed = set(defined("winning_messages", small_dir)["clm_id"].to_pylist())
+    in_feed = set(defined("winning_messages", either_dir)["clm_id"].to_pylist())
     names = {(True, True): "stayed", (False, True): "entered", (True, False): "left"}
     expected = []
     for clm_id in sorted(before.keys() | after.keys()):
         runs = [run.get(clm_id, {}) for run in (before, after)]
         if change := names.get(tuple(run.get("is_priority", False) for run in runs)):
             expected.append((clm_id, change, *(run.get(SCORE) for run in runs), clm_id in in_feed))
-    found = rescreen_changes(spark, small_dir)
+    found = rescreen_changes(spark, either_dir)
     assert_same_rows(found, literal_frame(spark, expected, found.schema.toDDL()))

@@ -27,9 +27,9 @@ def share_screenings(monkeypatch):
 
 
 @pytest.fixture(scope="module")
-def labelled(medium_dir):
-    components = defined("score_components", medium_dir).to_pandas()
-    return components.merge(defined("claim_labels", medium_dir).to_pandas())
+def labelled(either_dir):
+    components = defined("score_components", either_dir).to_pandas()
+    return components.merge(defined("claim_labels", either_dir).to_pandas())
 
 
 def area_under_curve(scores: pd.Series, labels: pd.Series) -> float:
@@ -51,7 +51,7 @@ def test_classifier_ranks_later_fraud_without_seeing_its_verdicts(spark, medium_
     np.testing.assert_allclose(again["fraud_probability"], found["fraud_probability"], rtol=1e-9)
 
 
-def test_learned_weights_equal_newtons_method(spark, medium_dir, labelled):
+def test_learned_weights_equal_newtons_method(spark, either_dir, labelled):
     x = np.column_stack([np.ones(len(labelled)), labelled[list(COMPONENTS)]])
     y = labelled["label"].to_numpy(float)
     ridge, weights = np.diag([0, 1e-4, 1e-4, 1e-4]), np.zeros(4)
@@ -59,21 +59,21 @@ def test_learned_weights_equal_newtons_method(spark, medium_dir, labelled):
         p = 1 / (1 + np.exp(-x @ weights))
         curvature = (x.T * p * (1 - p)) @ x / len(y) + ridge
         weights -= np.linalg.solve(curvature, x.T @ (p - y) / len(y) + ridge @ weights)
-    found = queries.learned_score_weights(spark, medium_dir).toPandas()
+    found = queries.learned_score_weights(spark, either_dir).toPandas()
     assert list(found["term"]) == ["intercept", *COMPONENTS]
     assert set(found["n_labelled"]) == {len(y)}
     np.testing.assert_allclose(found["learned_weight"], weights, rtol=1e-8)
     np.testing.assert_allclose(found["log_loss"], -np.log(np.where(y, p, 1 - p)).mean(), rtol=1e-9)
 
 
-def test_probabilities_equal_the_min_max_formula(spark, medium_dir, labelled):
+def test_probabilities_equal_the_min_max_formula(spark, either_dir, labelled):
     by_score = labelled.groupby(SCORE)["label"].agg(["sum", "size"])
     frauds, sizes = (np.concatenate([[0], by_score[name].cumsum()]) for name in ("sum", "size"))
     fitted = np.zeros(len(by_score))
     for start in range(len(by_score)):
         means = (frauds[start + 1 :] - frauds[start]) / (sizes[start + 1 :] - sizes[start])
         fitted[start:] = np.maximum(fitted[start:], np.minimum.accumulate(means[::-1])[::-1])
-    found = queries.score_probability(spark, medium_dir).toPandas()
+    found = queries.score_probability(spark, either_dir).toPandas()
     steps = (np.searchsorted(by_score.index, found[SCORE], side="right") - 1).clip(0)
     np.testing.assert_allclose(found["fraud_probability"], fitted[steps], atol=1e-12)
 
@@ -99,10 +99,10 @@ def test_expected_payments_ignore_test_payments_and_inflated_bills(spark, tmp_pa
     assert 10 <= expected[-2] <= 201
 
 
-def test_segments_are_compact_and_repeatable(spark, medium_dir):
-    providers = shared_screening(spark, medium_dir).providers
-    found = queries.provider_segments(spark, medium_dir).toPandas().sort_values(PROVIDER)
-    profile = defined("provider_risk", medium_dir).to_pandas().sort_values(PROVIDER).fillna(0)
+def test_segments_are_compact_and_repeatable(spark, either_dir):
+    providers = shared_screening(spark, either_dir).providers
+    found = queries.provider_segments(spark, either_dir).toPandas().sort_values(PROVIDER)
+    profile = defined("provider_risk", either_dir).to_pandas().sort_values(PROVIDER).fillna(0)
     points = np.column_stack([np.log(profile["claims_cnt"]), profile.iloc[:, 2:5]])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     segments, own = np.unique(found["segment_id"], return_inverse=True)

@@ -45,12 +45,14 @@ def test_planted_communities_are_found_despite_a_patient_seen_everywhere(spark):
     assert found.drop_duplicates("community_id")["community_claims"].sum() == len(rows)
 
 
-def test_peers_are_nearly_the_true_best_even_with_small_blocks(spark, medium_dir):
-    claims = read_claims(spark, medium_dir, PROVIDER, PROCEDURE)
-    found = closest_peers(claims, block_size=16).toPandas().sort_values([PROVIDER, "peer_rank"])
+@pytest.mark.parametrize("tables, min_claims", [("medium_dir", 20), ("awkward_dir", 5)])
+def test_peers_are_nearly_the_true_best_even_with_small_blocks(spark, request, tables, min_claims):
+    claims = read_claims(spark, request.getfixturevalue(tables), PROVIDER, PROCEDURE)
+    found = closest_peers(claims, min_claims=min_claims, block_size=16)
+    found = found.toPandas().sort_values([PROVIDER, "peer_rank"])
     coded = claims.dropna().toPandas()
     counts = pd.crosstab(coded[PROVIDER], coded[PROCEDURE])
-    counts = counts[counts.sum(axis=1) >= 20]
+    counts = counts[counts.sum(axis=1) >= min_claims]
     unit = counts.to_numpy() / np.linalg.norm(counts, axis=1, keepdims=True)
     cosines = unit @ unit.T
     np.fill_diagonal(cosines, 0)

@@ -4,16 +4,19 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
 from claimsieve import Screening, Settings
 from claimsieve.errors import DataQualityError
 from claimsieve.functions.rows import literal_frame
+from claimsieve.operators.scratch import snapshot
 from claimsieve.schemas import PAYMENT, PROVIDER, RULES, SCORE
 from claimsieve.screening import scores
 from claimsieve.screening.features import FEATURES, claims_of
 from claimsieve.screening.rules import flag_claims, with_rule_count
-from tests.support import by_key, claim, nine_claims
+from claimsieve.sources.tables import read_raw
+from tests.support import assert_same_rows, by_key, claim, nine_claims
 
 
 @pytest.fixture
@@ -167,3 +170,17 @@ def test_strict_mode_names_what_it_found(table_of):
     complaint = "1 repeated claim ids, 1 unreadable dates in bene_death_dt"
     with pytest.raises(DataQualityError, match=complaint):
         Screening(raw, Settings(strict=True)).flagged.collect()
+
+
+def test_the_order_and_layout_of_the_rows_change_no_result(spark, awkward_dir):
+    raw = read_raw(spark, awkward_dir)
+    rearranged = snapshot(raw.repartition(7).sortWithinPartitions(F.desc("clm_id")))
+    assert_same_rows(Screening(rearranged).claims, Screening(raw).claims)
+
+
+def test_calibrating_twice_equals_calibrating_once(spark):
+    rows = [(n, min(n, 195) / 200, n % 2 == 0) for n in range(200)]
+    scored = literal_frame(spark, rows, f"clm_id long, {SCORE} double, is_priority boolean")
+    once = scores.calibrate(scored)
+    assert sorted(by_key(once.filter("is_priority"), SCORE)) == [195, 196, 197, 198, 199]
+    assert_same_rows(scores.calibrate(once), once)

@@ -49,8 +49,8 @@ def assert_rank(values, estimate, point, error):
     assert (values <= estimate).mean() >= point - error
 
 
-def test_priority_cutoff(spark, medium_dir):
-    found = queries.approx_priority(spark, medium_dir).toPandas()
+def test_priority_cutoff(spark, either_dir):
+    found = queries.approx_priority(spark, either_dir).toPandas()
     (cutoff,) = found["p_cut"].unique()
     assert_rank(found[SCORE], cutoff, 0.99, 0.0005)
     assert (found["is_priority"] == (found[SCORE] >= cutoff)).all()

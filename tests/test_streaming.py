@@ -194,6 +194,16 @@ def test_message_ids_can_be_forgotten_without_losing_late_messages(spark, feed,
     assert [row.on_time for row in job.read().orderBy("sent_day").collect()] == [1, 2]
 
 
+def test_a_flood_of_copies_is_thinned_before_it_is_shuffled(spark, feed, warehouse):
+    feed.land(*[message(1, 0, 1)] * 5000, message(2, 0, 2))
+    job = StateTotals(warehouse)
+    query = job.start(watch_feed(spark, str(feed.folder)))
+    query.awaitTermination()
+    (state,) = (o for o in query.lastProgress.stateOperators if o.operatorName == "dedupe")
+    assert state.customMetrics["numDroppedDuplicateRows"] == 0
+    assert job.read().first().on_time == 2
+
+
 def test_batches_are_appended_once_and_small_ones_are_merged(spark, warehouse):
     table = warehouse["t"]
     for batch_id in (0, 1, 1, 2, 2, 3, 4):
