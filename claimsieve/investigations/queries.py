@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimsieve.history import read_claims
 from claimsieve.investigations import billing, bundles, overlaps, upcoding
 from claimsieve.investigations.overlaps import PERIOD_COLUMNS
 from claimsieve.investigations.rebilling import summarise_revisions
 from claimsieve.investigations.yearly import risk_by_year
 from claimsieve.schemas import DIAGNOSIS, FROM_DATE, PATIENT, PAYMENT, PROCEDURE, PROVIDER
 from claimsieve.screening.rules import RULE_INPUTS
-from claimsieve.screening.run import read_claims
 from claimsieve.sources.tables import read_feed
 
 

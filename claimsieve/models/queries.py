@@ -6,6 +6,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimsieve.history import read_claims, screen_history
 from claimsieve.models import classifier, oddities, score_fitting
 from claimsieve.models.expected_payment import PRICE_COLUMNS, fit_prices, predict_prices
 from claimsieve.models.segments import segment_providers
@@ -13,7 +14,6 @@ from claimsieve.models.splits import time_split
 from claimsieve.operators.scratch import reusable, snapshot
 from claimsieve.plans.output import output_warehouse
 from claimsieve.schemas import CLAIM, FROM_DATE, PAYMENT
-from claimsieve.screening.run import read_claims, screen_history
 from claimsieve.sources.tables import read_reviews
 
 

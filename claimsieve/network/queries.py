@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimsieve.history import read_claims, screen_history
 from claimsieve.network import links
 from claimsieve.network.communities import rank_communities
 from claimsieve.network.handoffs import trace_handoffs
 from claimsieve.network.peers import closest_peers
 from claimsieve.network.propagation import propagate_risk
 from claimsieve.schemas import FROM_DATE, PATIENT, PAYMENT, PROCEDURE, PROVIDER
-from claimsieve.screening.run import read_claims, screen_history
 from claimsieve.sources.tables import read_reviews
 
 

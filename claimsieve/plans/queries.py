@@ -5,6 +5,8 @@ Without ``output_dir`` the tables go to scratch space that lasts as long as the
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimsieve.history import screen_history
+from claimsieve.operators.parallel import side_by_side
 from claimsieve.operators.scratch import snapshot
 from claimsieve.plans import corrections
 from claimsieve.plans.dashboard import DASHBOARD_COLUMNS, refresh_dashboard
@@ -14,8 +16,8 @@ from claimsieve.plans.screening_job import STAGE_NAMES, published_claims, run_sc
 from claimsieve.plans.stages import stage_table
 from claimsieve.quality.reconciliation import reconcile
 from claimsieve.schemas import CLAIM, PROVIDER, RULES, SCORE
-from claimsieve.screening.run import Screening, screen_history
-from claimsieve.sources.tables import read_deliveries, read_feed, read_raw, table_path
+from claimsieve.screening.run import Screening
+from claimsieve.sources.tables import read_deliveries, read_feed, read_raw, table_paths
 from claimsieve.sources.warehouse import Warehouse
 
 
@@ -23,8 +25,8 @@ def _screened(
     spark: SparkSession, data_dir: str, output_dir: str | None, last_stage: str = STAGE_NAMES[-1]
 ) -> Warehouse:
     warehouse = output_warehouse(spark, output_dir)
-    raw_path = table_path(data_dir, "claims_raw")
-    run_screening(spark, raw_path, warehouse.location.path, last_stage=last_stage)
+    raw_paths = table_paths(spark, data_dir, "claims_raw")
+    run_screening(spark, raw_paths, warehouse.location.path, last_stage=last_stage)
     return warehouse
 
 
@@ -125,7 +127,7 @@ def dashboard_refresh(
     screening, so that they add up from exactly these rows.
     """
     warehouse = output_warehouse(spark, output_dir)
-    screening = Screening(read_raw(spark, data_dir), carry=DASHBOARD_COLUMNS)
+    screening = screen_history(spark, data_dir, *DASHBOARD_COLUMNS)
     refresh_dashboard(screening.claims, screening.providers, warehouse)
     return warehouse["dashboard_claims"].read()
 
@@ -152,7 +154,11 @@ def rescreen_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     raw, feed = read_raw(spark, data_dir), read_feed(spark, data_dir)
     corrected = corrections.apply_winners(raw, snapshot(corrections.winning_messages(feed)))
-    before, after = (Screening(rows, carry=()).claims for rows in (raw, corrected))
+    before, after = side_by_side(
+        spark,
+        lambda: screen_history(spark, data_dir).claims,
+        lambda: Screening(corrected, carry=()).claims,
+    )
     return corrections.queue_changes(before, after, feed)
 
 

@@ -16,8 +16,8 @@ from claimsieve.operators.scratch import scratch_scope
 from claimsieve.operators.skew import attach
 from claimsieve.plans.ingest import load_deliveries, report_layouts
 from claimsieve.plans.stages import STAGE_TABLES, Stages
-from claimsieve.schemas import CLAIM, CLAIMS_RAW, PAYMENT, PROVIDER, RULES, SCORE, require_schema
-from claimsieve.screening.rules import is_flagged
+from claimsieve.schemas import CLAIM, CLAIMS_RAW, PAYMENT, PROVIDER, SCORE, require_schema
+from claimsieve.screening.rules import with_flags
 from claimsieve.settings import DEFAULTS, Settings
 from claimsieve.sources.deliveries import open_deliveries
 from claimsieve.sources.warehouse import Version, Warehouse
@@ -85,6 +85,14 @@ def run_screening(
     return reports
 
 
+def finished_stages(
+    warehouse: Warehouse, raw_paths: Sequence[str], settings: Settings = DEFAULTS
+) -> tuple[str, ...]:
+    """The stages that a warehouse has published for exactly this input and these settings."""
+    run_id = _fingerprint(warehouse.spark, list(raw_paths), settings)
+    return STAGE_NAMES[: _count_finished(warehouse, run_id)]
+
+
 def screen_folder(
     spark: SparkSession, folder: str, output_dir: str, settings: Settings = DEFAULTS
 ) -> list[StageReport]:
@@ -107,14 +115,8 @@ def published_claims(warehouse: Warehouse, *columns: str) -> DataFrame:
     if columns:
         claims = claims.select(*dict.fromkeys([CLAIM, PROVIDER, *columns]))
     risk = warehouse["provider_risk"].read().select(PROVIDER, "risk_score")
-    # Few claims break a rule, and only those need to be joined to their flags.
-    fired = warehouse["rule_flags"].read().filter(is_flagged()).drop("rule_count")
-    return (
-        attach(claims, risk, [PROVIDER])
-        .join(warehouse["claims_scored"].read(), CLAIM)
-        .join(fired, CLAIM, "left")
-        .fillna(False, RULES)
-    )
+    flagged = with_flags(attach(claims, risk, [PROVIDER]), warehouse["rule_flags"].read())
+    return flagged.join(warehouse["claims_scored"].read().drop("rule_count"), CLAIM)
 
 
 def scores_by_file(warehouse: Warehouse) -> DataFrame:
@@ -166,6 +168,7 @@ def _count_finished(warehouse: Warehouse, run_id: str) -> int:
     """A stage is finished if it, or a later one that rewrites its table, published for the run."""
     for place, stage in enumerate(STAGES):
         accepted = {_tag(run_id, later) for later in STAGES[place:]}
-        if warehouse[stage.table].published().tag not in accepted:
+        version = warehouse[stage.table].current()
+        if version is None or version.tag not in accepted:
             return place
     return len(STAGES)

@@ -16,7 +16,7 @@ from claimsieve.quality.keys import require_key
 from claimsieve.schemas import CLAIM, PAYMENT, PROCEDURE, PROVIDER
 from claimsieve.screening import features, scores
 from claimsieve.screening.providers import score_providers
-from claimsieve.screening.rules import RULE_INPUTS, flag_claims, with_rule_count
+from claimsieve.screening.rules import RULE_INPUTS, flag_claims, with_flags
 from claimsieve.settings import DEFAULTS, Settings
 from claimsieve.sources.warehouse import Version, Warehouse
 
@@ -87,7 +87,7 @@ class Stages:
 
     def _flagged(self, *columns: str) -> DataFrame:
         claims = self._read("claims_clean").select(CLAIM, *columns)
-        return with_rule_count(claims, self._read("rule_flags"))
+        return with_flags(claims, self._read("rule_flags"))
 
     def _stage(self, name: str, rows: DataFrame) -> Version:
         return stage_table(self.warehouse, name, rows)

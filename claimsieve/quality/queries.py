@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimsieve.history import read_claims
 from claimsieve.plans.corrections import winning_messages
 from claimsieve.quality.delivery_audits import audit_conversions
 from claimsieve.quality.drift import DRIFT_COLUMNS, measure_drift
 from claimsieve.quality.keys import describe_key_violations
 from claimsieve.quality.raw_checks import find_date_issues, find_identity_conflicts, profile_columns
 from claimsieve.screening.features import derive_features
-from claimsieve.screening.run import read_claims
 from claimsieve.sources.tables import read_deliveries, read_feed, read_raw
 
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimsieve.history import screen_history
 from claimsieve.reports import explanations, headline, populations, verdicts, workload
 from claimsieve.schemas import COUNTY, FROM_DATE, PATIENT, STATE
-from claimsieve.screening.run import screen_history
 from claimsieve.sources.tables import read_reviews
 
 

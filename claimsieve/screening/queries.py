@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsieve.functions.rows import literal_frame
+from claimsieve.history import read_claims, screen_history
 from claimsieve.operators.scratch import reusable
 from claimsieve.schemas import (
     CLAIM,
@@ -24,7 +25,6 @@ from claimsieve.schemas import (
     THRU_DATE,
 )
 from claimsieve.screening import features, providers, rules
-from claimsieve.screening.run import read_claims, screen_history
 from claimsieve.screening.scores import payment_residual as residual
 from claimsieve.sources.tables import read_raw
 

@@ -16,7 +16,16 @@ from claimsieve.operators.ordered import row_before, scan
 from claimsieve.operators.percentiles import grouped_percentiles
 from claimsieve.operators.scratch import reusable
 from claimsieve.operators.skew import attach
-from claimsieve.schemas import CLAIM, DIAGNOSIS, FROM_DATE, PATIENT, PAYMENT, PROCEDURE, THRU_DATE
+from claimsieve.schemas import (
+    CLAIM,
+    DIAGNOSIS,
+    FROM_DATE,
+    PATIENT,
+    PAYMENT,
+    PROCEDURE,
+    RULES,
+    THRU_DATE,
+)
 from claimsieve.settings import DEFAULTS, Settings
 
 QUARTILES = {"q1": Decimal("0.25"), "q3": Decimal("0.75")}
@@ -119,13 +128,13 @@ def flag_claims(
     return with_rules(prepared, rules).drop("previous", "fence")
 
 
-def with_rule_count(claims: DataFrame, flags: DataFrame) -> DataFrame:
-    """Add ``rule_count`` from a stored flags table; a claim without a row there has 0.
+def with_flags(claims: DataFrame, flags: DataFrame) -> DataFrame:
+    """Add the columns of a stored flags table; a claim without a row there is unflagged.
 
-    Only the few flagged claims need to take part in the join.
+    So only the few flagged claims need to take part in the join.
     """
-    fired = flags.filter(is_flagged()).select(CLAIM, "rule_count")
-    return claims.join(fired, CLAIM, "left").withColumn("rule_count", or_zero("rule_count"))
+    unflagged = {name: False for name in RULES if name in flags.columns} | {"rule_count": 0}
+    return claims.join(flags.filter(is_flagged()), CLAIM, "left").fillna(unflagged)
 
 
 def is_flagged() -> Column:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.operators.scratch import reusable, snapshot
@@ -11,9 +11,8 @@ from claimsieve.operators.skew import attach
 from claimsieve.schemas import CLAIM, PAYMENT, PROCEDURE, PROVIDER, RULES
 from claimsieve.screening import features, scores
 from claimsieve.screening.providers import score_providers
-from claimsieve.screening.rules import RULE_INPUTS, flag_claims
+from claimsieve.screening.rules import RULE_INPUTS, flag_claims, with_flags
 from claimsieve.settings import DEFAULTS, Settings
-from claimsieve.sources.tables import read_raw
 
 
 class Screening:
@@ -30,7 +29,7 @@ class Screening:
         settings: Settings = DEFAULTS,
         carry: Sequence[str] = features.FEATURES,
     ):
-        self.raw = raw
+        self._rows = raw
         self.settings = settings
         self._columns = _distinct([PROVIDER, PROCEDURE, PAYMENT, *carry])
 
@@ -38,8 +37,8 @@ class Screening:
     def flagged(self) -> DataFrame:
         """One row per claim, with the five flags and ``rule_count``."""
         if self.settings.strict:
-            features.require_pristine(self.raw, features.repeated_ids(self.raw))
-        claims = features.claims_of(self.raw, *_distinct([*self._columns, *RULE_INPUTS]))
+            features.require_pristine(self._rows, features.repeated_ids(self._rows))
+        claims = features.claims_of(self._rows, *_distinct([*self._columns, *RULE_INPUTS]))
         flagged = flag_claims(claims, self.settings)
         return snapshot(flagged.select(CLAIM, *self._columns, *RULES, "rule_count"))
 
@@ -72,14 +71,22 @@ class Screening:
         return scores.with_priority(self.scored, self.cutoff)
 
 
-def read_claims(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The claims of a data folder's history, unscreened, with the named feature columns."""
-    return features.claims_of(read_raw(spark, data_dir), *columns)
+class ResumedScreening(Screening):
+    """A screening that starts from the stored ``claims_clean`` and ``rule_flags`` tables."""
 
+    def __init__(
+        self,
+        clean: DataFrame,
+        flags: DataFrame,
+        settings: Settings = DEFAULTS,
+        carry: Sequence[str] = features.FEATURES,
+    ):
+        super().__init__(clean, settings, carry)
+        self._flags = flags
 
-def screen_history(spark: SparkSession, data_dir: str, *carry: str) -> Screening:
-    """The screening of a data folder's claim history, carrying only the named columns."""
-    return Screening(read_raw(spark, data_dir), carry=carry)
+    @cached_property
+    def flagged(self) -> DataFrame:
+        return reusable(with_flags(self._rows.select(CLAIM, *self._columns), self._flags))
 
 
 def _distinct(columns: Sequence[str]) -> list[str]:

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimsieve.history import read_claims, screen_history
 from claimsieve.investigations.upcoding import count_above_fences
 from claimsieve.operators.scratch import reusable
 from claimsieve.plans.output import output_warehouse
 from claimsieve.schemas import DIAGNOSIS, FROM_DATE, PATIENT, PAYMENT, PROCEDURE, PROVIDER, STATE
-from claimsieve.screening.run import read_claims, screen_history
 from claimsieve.sketches import distinct, quantiles
 from claimsieve.sketches.months import replace_months
 

@@ -1,24 +1,37 @@
-"""The four input tables of a data folder, each a Parquet file or folder named after the table."""
+"""The four input tables of a data folder.
+
+Each is a Parquet file or folder named ``<table>.parquet``. A warehouse is a data folder too: a
+table that it has published under that name is taken instead.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from claimsieve.errors import MissingInputError
 from claimsieve.schemas import CLAIM_FEED, CLAIM_FILE_LINES, CLAIM_REVIEWS, CLAIMS_RAW
 from claimsieve.sources.deliveries import Deliveries, deliveries_from_table
+from claimsieve.sources.warehouse import Warehouse
 
 
-def table_path(data_dir: str, table: str) -> str:
-    """Where a data folder keeps a table."""
-    return f"{data_dir}/{table}.parquet"
+def table_paths(spark: SparkSession, data_dir: str, table: str) -> list[str]:
+    """Where a data folder keeps a table; fails if it has none of that name."""
+    warehouse = Warehouse(spark, data_dir)
+    if warehouse[table].current() is not None:
+        return warehouse[table].paths()
+    plain = warehouse.location / f"{table}.parquet"
+    if not plain.exists():
+        raise MissingInputError(f"{data_dir} has no table {table}")
+    return [plain.path]
 
 
 def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claim history: typed, but neither keyed nor cleaned."""
-    return spark.read.schema(CLAIMS_RAW).parquet(table_path(data_dir, "claims_raw"))
+    return _read(spark, data_dir, "claims_raw", CLAIMS_RAW)
 
 
 def read_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """CSV deliveries kept as a table, one row per line."""
-    return spark.read.schema(CLAIM_FILE_LINES).parquet(table_path(data_dir, "claim_file_lines"))
+    return _read(spark, data_dir, "claim_file_lines", CLAIM_FILE_LINES)
 
 
 def read_deliveries(spark: SparkSession, data_dir: str) -> Deliveries:
@@ -28,9 +41,13 @@ def read_deliveries(spark: SparkSession, data_dir: str) -> Deliveries:
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages that submit, replace or void a claim."""
-    return spark.read.schema(CLAIM_FEED).parquet(table_path(data_dir, "claim_feed"))
+    return _read(spark, data_dir, "claim_feed", CLAIM_FEED)
 
 
 def read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdicts of manual claim reviews."""
-    return spark.read.schema(CLAIM_REVIEWS).parquet(table_path(data_dir, "claim_reviews"))
+    return _read(spark, data_dir, "claim_reviews", CLAIM_REVIEWS)
+
+
+def _read(spark: SparkSession, data_dir: str, table: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(*table_paths(spark, data_dir, table))

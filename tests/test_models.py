@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimsieve.functions.rows import literal_frame
+from claimsieve.history import screen_history
 from claimsieve.models import oddities, queries
 from claimsieve.models.segments import segment_providers
 from claimsieve.schemas import CLAIM, PAYMENT, PROVIDER, PROVIDER_RISK, SCORE
 from claimsieve.screening.features import claims_of
-from claimsieve.screening.run import screen_history
 from claimsieve.screening.scores import COMPONENTS
 from claimsieve.sources.tables import read_reviews
 from tests.support import by_key, claim, defined, nine_claims, review, write_data_folder

@@ -7,12 +7,12 @@ import pandas as pd
 import pytest
 
 from claimsieve.functions.rows import literal_frame
+from claimsieve.history import read_claims
 from claimsieve.investigations.bundles import frequent_bundles
 from claimsieve.network.communities import rank_communities
 from claimsieve.network.peers import closest_peers
 from claimsieve.network.queries import provider_communities, risk_propagation, similar_providers
 from claimsieve.schemas import PATIENT, PROCEDURE, PROVIDER
-from claimsieve.screening.run import read_claims
 from tests.support import defined
 
 

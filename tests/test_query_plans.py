@@ -4,13 +4,14 @@ import re
 
 import pytest
 
+from claimsieve.history import read_claims
 from claimsieve.investigations import queries as investigations
 from claimsieve.operators.scratch import snapshot
 from claimsieve.operators.skew import CachedGroups
 from claimsieve.reports import explanations, headline, populations, workload
 from claimsieve.screening.providers import profile_providers
 from claimsieve.screening.rules import RULE_INPUTS, flag_claims
-from claimsieve.screening.run import Screening, read_claims
+from claimsieve.screening.run import Screening
 from claimsieve.sources.deliveries import open_deliveries
 from claimsieve.sources.tables import read_raw
 from tests.support import session_settings, write_deliveries

@@ -14,7 +14,7 @@ from claimsieve.operators.scratch import snapshot
 from claimsieve.schemas import PAYMENT, PROVIDER, RULES, SCORE
 from claimsieve.screening import scores
 from claimsieve.screening.features import FEATURES, claims_of
-from claimsieve.screening.rules import flag_claims, with_rule_count
+from claimsieve.screening.rules import flag_claims, with_flags
 from claimsieve.sources.tables import read_raw
 from tests.support import assert_same_rows, by_key, claim, nine_claims
 
@@ -161,7 +161,7 @@ def test_fixed_threshold_is_reached_despite_floating_point(spark):
 
 def test_a_claim_without_a_flags_row_counts_as_unflagged(spark):
     flags = literal_frame(spark, [(0, 2), (1, 0)], "clm_id long, rule_count int")
-    counted = with_rule_count(spark.range(3).toDF("clm_id"), flags)
+    counted = with_flags(spark.range(3).toDF("clm_id"), flags)
     assert by_key(counted, "rule_count") == {0: 2, 1: 0, 2: 0}
 
 
