@@ -180,6 +180,13 @@ def _settings(args: argparse.Namespace) -> Settings:
     )
 
 
+def _percentile(text: str) -> Decimal:
+    try:
+        return Settings(priority_percentile=Decimal(text)).priority_percentile
+    except (ArithmeticError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"{text} is not a number from 0 to 1") from error
+
+
 def _print_stages(reports: Sequence[StageReport]) -> None:
     for report in reports:
         print(f"{report.stage}: {report.n_rows} rows{' (reused)' if report.was_reused else ''}")
@@ -192,7 +199,7 @@ def _parser() -> argparse.ArgumentParser:
     settings = argparse.ArgumentParser(add_help=False)
     settings.add_argument("--strict", action="store_true", help="fail on bad ids or dates")
     settings.add_argument("--fractional-variety", action="store_true", help="pro rata points")
-    settings.add_argument("--priority-percentile", type=Decimal)
+    settings.add_argument("--priority-percentile", type=_percentile, help="from 0 to 1")
     settings.set_defaults(priority_percentile=DEFAULTS.priority_percentile)
     shown = argparse.ArgumentParser(add_help=False)
     shown.add_argument("--rows", type=int, default=20, help="rows to show")

@@ -1,7 +1,6 @@
 """Payments far above what is usual for their procedure, and the money at stake."""
 
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,27 +61,32 @@ def peel_outliers(claims: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     """
     claims = reusable(claims.select(CLAIM, PROCEDURE, PAYMENT))
     amounts = snapshot(rank_values(claims.dropna(subset=PROCEDURE), [PROCEDURE], PAYMENT))
-    remaining = amounts
-    removals = []
-    for pass_no in count(1):
-        breached = _fences_with_excess(remaining, settings).filter(F.col("n_above") > 0)
-        breached, found = measured_snapshot(breached)
-        judged = attach(amounts.drop("n_values"), breached, [PROCEDURE], "inner")
-        judged = judged.filter(F.col("n_below") < F.col("n_values"))
-        removals.append(judged.filter(is_upcoded()).withColumn("round_no", F.lit(pass_no)))
+    steps = F.sort_array(F.collect_list(F.struct("round_no", "fence"))).alias("steps")
+    breached = _breached_fences(amounts, settings).groupBy(PROCEDURE)
+    ladders = breached.agg(steps, F.min("fence").alias("fence"))
+    step = F.filter("steps", lambda step: F.col(PAYMENT) > step["fence"])[0]
+    peeled = attach(claims, ladders, [PROCEDURE], "inner").filter(is_upcoded())
+    removed = peeled.withColumn("step", step).select(CLAIM, PROCEDURE, PAYMENT, "step.*")
+    return removed.withColumn("fence", F.col("fence").cast("double"))
+
+
+def _breached_fences(amounts: DataFrame, settings: Settings) -> DataFrame:
+    """The ``fence`` of every procedure and ``round_no`` in which it removes a payment."""
+    remaining, passes = amounts, []
+    while True:
+        fences = _fences_with_excess(remaining, settings)
+        breached, found = measured_snapshot(fences.filter(F.col("n_above") > 0))
+        passes.append(breached.withColumn("round_no", F.lit(len(passes) + 1)))
         if not found["n_rows"]:
-            break
-        kept = judged.filter(~is_upcoded())
-        remaining = kept.withColumn("n_values", F.col("n_values") - F.col("n_above"))
-        remaining = remaining.select(*amounts.columns)
-    removed = reduce(DataFrame.union, removals)
-    removed = removed.select(PROCEDURE, PAYMENT, "round_no", F.col("fence").cast("double"))
-    peeled = attach(claims, removed, [PROCEDURE, PAYMENT], "inner")
-    return peeled.select(CLAIM, PROCEDURE, PAYMENT, "round_no", "fence")
+            return reduce(DataFrame.union, passes)
+        kept = breached.select(PROCEDURE, (F.col("n_values") - F.col("n_above")).alias("n_values"))
+        remaining = attach(amounts.drop("n_values"), kept, [PROCEDURE], "inner")
+        remaining = remaining.filter(F.col("n_below") < F.col("n_values"))
 
 
 def _fences_with_excess(amounts: DataFrame, settings: Settings) -> DataFrame:
     """Quartiles, fence and ``n_above`` per procedure, from its ranked distinct amounts."""
+    amounts = reusable(amounts)
     quartiles = read_percentiles(amounts, [PROCEDURE], PAYMENT, QUARTILES)
     fences = quartiles.withColumn("fence", upcoding_fence(settings))
     n_above = or_zero(F.sum(F.when(is_upcoded(), F.col("n_copies"))))

@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsieve.errors import MissingInputError
+from claimsieve.errors import DataQualityError, MissingInputError
 from claimsieve.functions.scaling import or_zero
 from claimsieve.operators.scratch import scratch_scope
 from claimsieve.operators.skew import attach
@@ -93,6 +93,14 @@ def finished_stages(
     return STAGE_NAMES[: _count_finished(warehouse, run_id)]
 
 
+def require_one_run(warehouse: Warehouse) -> None:
+    """Fail unless all stage tables stem from the same run, and that run has finished."""
+    run_id = (warehouse[STAGES[0].table].published().tag or "").partition(":")[2]
+    n_finished = _count_finished(warehouse, run_id)
+    if n_finished < len(STAGES):
+        raise DataQualityError(f"The last screening stopped before {STAGE_NAMES[n_finished]}")
+
+
 def screen_folder(
     spark: SparkSession, folder: str, output_dir: str, settings: Settings = DEFAULTS
 ) -> list[StageReport]:
@@ -111,6 +119,7 @@ def published_claims(warehouse: Warehouse, *columns: str) -> DataFrame:
     It has the named columns of ``claims_clean`` (all by default), the flags, the provider's
     ``risk_score``, the score and ``is_priority``.
     """
+    require_one_run(warehouse)
     claims = warehouse["claims_clean"].read()
     if columns:
         claims = claims.select(*dict.fromkeys([CLAIM, PROVIDER, *columns]))

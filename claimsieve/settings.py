@@ -29,5 +29,9 @@ class Settings:
     # Fail on repeated claim ids and unreadable dates instead of setting them aside.
     strict: bool = False
 
+    def __post_init__(self) -> None:
+        if not 0 <= self.priority_percentile <= 1:
+            raise ValueError(f"The priority percentile {self.priority_percentile} is not in 0 to 1")
+
 
 DEFAULTS = Settings()

@@ -39,6 +39,7 @@ KINDS = {
 
 # A split is described in about 400 bytes. This many cover 128 TB at Spark's default split size.
 _MAX_BROADCAST_SPLITS = 1_000_000
+_PREVIEW_LINES_PER_RECORD = 20
 
 
 class Deliveries:
@@ -73,8 +74,16 @@ class Deliveries:
         return with_raw_columns(self.accepted(), "file_name", "line_no")
 
     def preview(self, n_records: int = 5) -> DataFrame:
-        """The first ``records`` of every file; only those are converted."""
-        first = top_per_group(self.accepted(), ["file_name"], ["line_no"], n_records, "place")
+        """The first ``records`` of every file.
+
+        A file's later lines are split only if its early ones hold too few records.
+        """
+        is_early = F.col("line_no") <= _PREVIEW_LINES_PER_RECORD * n_records
+        early = Deliveries(self.lines.filter(is_early)).accepted()
+        served = early.groupBy("file_name").count().filter(F.col("count") >= n_records)
+        later = attach(self.lines.filter(~is_early), served, ["file_name"], "left_anti")
+        candidates = early.unionByName(Deliveries(later).accepted())
+        first = top_per_group(candidates, ["file_name"], ["line_no"], n_records, "place")
         return with_raw_columns(first, "file_name", "line_no")
 
     def rejected(self) -> DataFrame:

@@ -13,6 +13,7 @@ from claimsieve.functions.rows import literal_frame
 from claimsieve.operators.scratch import snapshot
 from claimsieve.operators.sizes import fits_broadcast
 from claimsieve.operators.skew import attach
+from claimsieve.plans.screening_job import require_one_run
 from claimsieve.schemas import CLAIM, PAYMENT, PROCEDURE, PROVIDER, SCORE
 from claimsieve.screening.features import derive_features, with_claim_id
 from claimsieve.screening.rules import procedure_fences, single_claim_rules, with_rules
@@ -52,6 +53,7 @@ class Baselines:
     @classmethod
     def of_published(cls, warehouse: Warehouse, settings: Settings = DEFAULTS) -> Baselines:
         """The baselines of the screening whose stage tables a warehouse holds."""
+        require_one_run(warehouse)
         clean = warehouse["claims_clean"].read()
         p95 = clean.groupBy(PROVIDER).agg(F.max("provider_p95").alias("provider_p95"))
         return cls(

@@ -2,6 +2,8 @@
 
 import shutil
 
+import pytest
+
 from claimsieve.cli import main
 from tests.support import assert_same_rows, defined, write_deliveries
 
@@ -67,3 +69,10 @@ def test_queries_and_streams_are_described(capsys):
 def test_missing_input_is_an_error_message(spark, tmp_path, capsys):
     assert main(["screen", str(tmp_path)]) == 1
     assert "No table has been published" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize("text", ["99", "high"])
+def test_a_wrong_percentile_is_refused_before_any_work(capsys, text):
+    with pytest.raises(SystemExit):
+        main(["screen", "unused", "--priority-percentile", text])
+    assert "not a number from 0 to 1" in capsys.readouterr().err

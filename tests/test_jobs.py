@@ -14,6 +14,7 @@ from claimsieve.plans.dashboard import refresh_dashboard
 from claimsieve.plans.queries import rescreen_changes
 from claimsieve.plans.screening_job import (
     control_totals,
+    published_claims,
     run_screening,
     scores_by_file,
     screen_folder,
@@ -59,6 +60,8 @@ def test_a_run_that_dies_in_a_write_resumes_and_loses_nothing(run, warehouse, mo
         run()
     scored = warehouse["claims_scored"]
     assert by_key(scored.read(), "is_priority") == dict.fromkeys(range(1, 10), False)
+    with pytest.raises(DataQualityError, match="stopped before priority_calibrated"):
+        published_claims(warehouse)
     untouched = warehouse["rule_flags"].current()
 
     reports = run()

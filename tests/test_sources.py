@@ -120,6 +120,14 @@ def test_missing_input_fails_before_the_target_is_touched(folder, warehouse):
     assert not warehouse.location.exists()
 
 
+def test_a_preview_looks_past_any_number_of_bad_lines(spark, folder):
+    (folder / "a.csv").write_text("\n".join(["clm_id", "1", *["", "0,0"] * 200, "2", "3", "4"]))
+    (folder / "b.csv").write_text("\n".join(["clm_id", *map(str, range(10, 500))]))
+    with open_deliveries(spark, str(folder)) as deliveries:
+        found = by_key(deliveries.preview(3), "line_no")
+    assert found == {1: 2, 2: 403, 3: 404, 10: 2, 11: 3, 12: 4}
+
+
 def test_header_profile(spark, folder):
     (folder / "a.csv").write_text('note,"CLM_ID", hcpcs_cd_1,clm_id\n\n1,2\n"cut\n')
     profile = {row.column_name: row[2:] for row in profile_folder(spark, str(folder)).collect()}
