@@ -12,15 +12,9 @@ from pyspark.sql import SparkSession
 from claimsieve.catalog import all_queries
 from claimsieve.errors import DataQualityError, MissingInputError
 from claimsieve.plans import corrections, ingest
-from claimsieve.plans.dashboard import refresh_dashboard
+from claimsieve.plans.dashboard import refresh_from_stages
 from claimsieve.plans.export import export_tables
-from claimsieve.plans.screening_job import (
-    STAGE_NAMES,
-    StageReport,
-    published_claims,
-    run_screening,
-    screen_folder,
-)
+from claimsieve.plans.screening_job import STAGE_NAMES, StageReport, run_screening, screen_folder
 from claimsieve.plans.stages import STAGE_TABLES
 from claimsieve.quality.delivery_audits import profile_headers, summarise_sources
 from claimsieve.schemas import CLAIM_FEED, require_schema
@@ -117,7 +111,7 @@ def _merge_feed(spark: SparkSession, args: argparse.Namespace) -> None:
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the dashboard's tables from the warehouse's last screening."""
     warehouse = Warehouse(spark, args.warehouse)
-    refresh_dashboard(published_claims(warehouse), warehouse["provider_risk"].read(), warehouse)
+    refresh_from_stages(warehouse)
     warehouse["report_kpis"].read().show()
 
 
@@ -165,11 +159,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 def _describe(args: argparse.Namespace) -> None:
     """List the analyses and streams, or explain one of them."""
     about = {name: inspect.getdoc(job) for name, job in (all_queries() | _STREAMS).items()}
-    if args.name:
-        print(about[args.name])
-        return
-    for name, text in about.items():
-        print(f"{name:30}{text.splitlines()[0]}")
+    summaries = (f"{name:30}{text.splitlines()[0]}" for name, text in about.items())
+    sys.stdout.write((about[args.name] if args.name else "\n".join(summaries)) + "\n")
 
 
 def _settings(args: argparse.Namespace) -> Settings:

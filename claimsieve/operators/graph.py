@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.functions.rows import one_row_each
-from claimsieve.operators.scratch import measured_snapshot, snapshot
+from claimsieve.operators.scratch import measured_snapshot, reusable, snapshot
 from claimsieve.operators.skew import CachedGroups, attach
 
 
@@ -31,7 +31,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     previous = None
     while state != previous:
         previous = state
-        links, state = measured_snapshot(_small_star(_large_star(links)), checksum=checksum)
+        stars = _small_star(reusable(_large_star(links)))
+        links, state = measured_snapshot(stars, checksum=checksum)
     ends = both_directions(links)
     return ends.select("node", F.least("node", "other").alias("component")).distinct()
 

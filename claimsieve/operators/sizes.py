@@ -9,7 +9,7 @@ ROW_COUNT = "claimsieveRowCount"
 _MAX_BROADCAST_ROWS = 5_000_000
 _SMALL_BYTES = 8 * 2**20
 _SMALL_ROWS = 250_000
-_SHUFFLE_FREE = {"LogicalRelation", "Project", "Filter", "Generate", "Union", "ResolvedHint"}
+_SHUFFLE_FREE = {"LogicalRelation", "Project", "Filter", "Generate", "Union"}
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -49,7 +49,7 @@ def _noted_rows(source: JavaObject) -> int:
 
 def _has_no_shuffle(plan: JavaObject) -> bool:
     kind, children = plan.nodeName(), plan.children()
-    is_lookup = kind == "Join" and plan.right().nodeName() == "ResolvedHint"
-    return (is_lookup or kind in _SHUFFLE_FREE) and all(
-        _has_no_shuffle(children.apply(i)) for i in range(children.size())
-    )
+    if kind == "Join" and plan.right().nodeName() == "ResolvedHint":
+        return _has_no_shuffle(plan.left())
+    inputs = (children.apply(i) for i in range(children.size()))
+    return kind in _SHUFFLE_FREE and all(map(_has_no_shuffle, inputs))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from claimsieve.functions.dates import month_of
 from claimsieve.operators.scratch import reusable
+from claimsieve.plans.screening_job import published_claims
 from claimsieve.reports import headline
 from claimsieve.schemas import CLAIM, FROM_DATE, PATIENT, PAYMENT, PROCEDURE, PROVIDER, SCORE, STATE
 from claimsieve.screening.features import payment_to_p95
@@ -48,3 +49,9 @@ def refresh_dashboard(claims: DataFrame, providers: DataFrame, warehouse: Wareho
         "report_priority_queue": headline.priority_queue(claims),
     }
     warehouse.replace_together(tables, partition_by={"dashboard_claims": ["claim_month"]})
+
+
+def refresh_from_stages(warehouse: Warehouse) -> None:
+    """``refresh_dashboard`` for the screening that the warehouse itself has published."""
+    claims = published_claims(warehouse, *DASHBOARD_COLUMNS, PROCEDURE, PAYMENT, "provider_p95")
+    refresh_dashboard(claims, warehouse["provider_risk"].read(), warehouse)
