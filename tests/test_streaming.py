@@ -10,6 +10,7 @@ import pytest
 
 from claimsieve import Screening
 from claimsieve.schemas import CLAIM_FEED, CLAIM_REVIEWS, PAYMENT, SCORE
+from claimsieve.sources.warehouse import Warehouse
 from claimsieve.streaming.feeds import watch_feed, watch_reviews
 from claimsieve.streaming.ingest import FileIngest
 from claimsieve.streaming.joins import ReviewMatches
@@ -17,6 +18,7 @@ from claimsieve.streaming.scoring import Baselines, ClaimScoring, RuleAlerts
 from claimsieve.streaming.sinks import append_once
 from claimsieve.streaming.totals import ProviderVelocity, StateTotals
 from claimsieve.streaming.versions import CurrentClaims, OverlapFlags
+from tests.awkward_data import awkward_tables
 from tests.support import (
     assert_same_rows,
     by_key,
@@ -194,6 +196,41 @@ def test_message_ids_can_be_forgotten_without_losing_late_messages(spark, feed,
     assert [row.on_time for row in job.read().orderBy("sent_day").collect()] == [1, 2]
 
 
+def test_remembered_ids_stop_redeliveries_in_every_stream(
+    spark, tmp_path, table_of, warehouse, deliver
+):
+    baselines = Baselines.of(Screening(table_of(nine_claims())))
+    reviews = Inbox(tmp_path / "reviews", CLAIM_REVIEWS)
+    reviews.land(*(review(n, 1, n, True) for n in range(5)))
+    inputs = {
+        RuleAlerts: [baselines.fences],
+        ClaimScoring: [baselines],
+        ReviewMatches: [watch_reviews(spark, str(reviews.folder))],
+    }
+    velocity = ProviderVelocity(warehouse, remember="1 day")
+    for n_messages in (3, 5):
+        deliver(velocity, *(message(n, 0, n, provider=1) for n in range(n_messages)))
+        for job, given in inputs.items():
+            deliver(job(warehouse, remember="1 day"), inputs=given)
+    assert [row.messages for row in velocity.read().collect()] == [5] * 7
+    for job in inputs:
+        assert by_key(job(warehouse).read(), "msg_id") == {n: n for n in range(5)}
+
+
+@pytest.mark.parametrize("job", [CurrentClaims, OverlapFlags])
+def test_many_small_batches_equal_one_large_one(spark, tmp_path, feed, warehouse, job):
+    messages = awkward_tables()["claim_feed"]
+    feed.land(*messages[:480])
+    for start in range(480, len(messages), 10):
+        feed.land(*messages[start : start + 10])
+    at_once, stepwise = job(warehouse), job(Warehouse(spark, str(tmp_path / "other")))
+    at_once.start(watch_feed(spark, str(feed.folder))).awaitTermination()
+    query = stepwise.start(watch_feed(spark, str(feed.folder), batch_bytes=1))
+    query.awaitTermination()
+    assert query.lastProgress.batchId == 18
+    assert_same_rows(stepwise.read(), at_once.read())
+
+
 def test_a_flood_of_copies_is_thinned_before_it_is_shuffled(spark, feed, warehouse):
     feed.land(*[message(1, 0, 1)] * 5000, message(2, 0, 2))
     job = StateTotals(warehouse)
