@@ -34,14 +34,13 @@ def grouped_percentiles(
     there are ranked. Null keys form a group.
     """
     groups = Groups(rows, keys)
-    totals = [F.count(value).alias("n_values"), *measures]
     if groups.hot is None:
-        return _by_sorting(groups.rows, keys, value, points, totals)
+        return _by_sorting(groups.rows, keys, value, points, measures)
     ordinary, hot = groups.hot.split(groups.rows)
     found = read_percentiles(_rank_near_points(hot, keys, value, points), keys, value, points)
-    return _by_sorting(ordinary, keys, value, points, totals).unionByName(
-        join_null_safe(hot.groupBy(*keys).agg(*totals), found.drop("n_values"), keys, "left")
-    )
+    if measures:
+        found = join_null_safe(found, hot.groupBy(*keys).agg(*measures), keys, "inner")
+    return _by_sorting(ordinary, keys, value, points, measures).unionByName(found)
 
 
 def rank_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -62,7 +61,7 @@ def read_percentiles(
 
 
 def _by_sorting(
-    rows: DataFrame, keys: Sequence[str], value: str, points: Points, totals: Sequence[Column]
+    rows: DataFrame, keys: Sequence[str], value: str, points: Points, measures: Sequence[Column]
 ) -> DataFrame:
     ascending = Window.partitionBy(*keys).orderBy(F.asc_nulls_last(value))
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -70,24 +69,27 @@ def _by_sorting(
         {"n_below": F.row_number().over(ascending) - 1, "n_values": F.count(value).over(whole)}
     )
     percentiles = (_interpolated(value, point).alias(name) for name, point in points.items())
-    return ranked.groupBy(*keys).agg(*percentiles, *totals)
+    return ranked.groupBy(*keys).agg(*percentiles, F.count(value).alias("n_values"), *measures)
 
 
 def _rank_near_points(
     rows: DataFrame, keys: Sequence[str], value: str, points: Points
 ) -> DataFrame:
-    """The ranked distinct values of the histogram cells on either side of each percentile."""
+    """The ranked distinct values of the histogram cells on either side of each percentile.
+
+    A group without values has one row, with a null.
+    """
     cell = F.signum(value) * F.floor(F.log1p(F.abs(value)) * _CELLS_PER_E)
-    celled = rows.filter(F.col(value).isNotNull()).withColumn("_cell", cell.cast("int"))
+    celled = rows.withColumn("_cell", cell.cast("int"))
     cell_keys = [*keys, "_cell"]
 
     group = Window.partitionBy(*keys)
     size, through = F.col("count"), F.sum("count").over(group.orderBy("_cell"))
-    cells = celled.groupBy(*cell_keys).count()
+    cells = celled.groupBy(*cell_keys).agg(F.count(value).alias("count"))
     cells = cells.withColumns({"_start": through - size, "n_values": F.sum(size).over(group)})
     first, last = F.col("_start"), F.col("_start") + size - 1
     beside = (_reaches(point, first - 1) & ~_reaches(point, last + 1) for point in points.values())
-    wanted = cells.filter(reduce(or_, beside)).drop("count")
+    wanted = cells.filter(reduce(or_, beside, F.col("n_values") == 0)).drop("count")
 
     near = attach(celled, wanted, cell_keys, "inner", null_safe=True)
     counts = near.groupBy(*wanted.columns, value).count()
