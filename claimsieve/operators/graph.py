@@ -29,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     downward = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     links, state = measured_snapshot(downward, checksum=checksum)
     previous = None
-    while state != previous:
+    while state["n_rows"] and state != previous:
         previous = state
         stars = _small_star(reusable(_large_star(links)))
         links, state = measured_snapshot(stars, checksum=checksum)

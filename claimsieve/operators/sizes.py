@@ -1,7 +1,7 @@
 """What a frame costs, judged from its plan and the tables that it reads, without running a job."""
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # A read option that notes how many rows were written; Spark itself only knows the bytes.
 ROW_COUNT = "claimsieveRowCount"
@@ -30,6 +30,12 @@ def is_shuffle_free(rows: DataFrame) -> bool:
     return _has_no_shuffle(rows._jdf.queryExecution().analyzed())
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _broadcast_threshold(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 

@@ -10,11 +10,11 @@ from contextlib import AbstractContextManager
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.operators.scratch import reusable
-from claimsieve.operators.sizes import fits_broadcast, is_small
+from claimsieve.operators.sizes import fits_broadcast, is_small, shuffle_partitions
 
 MIN_HOT_ROWS_SETTING = "spark.claimsieve.minHotRows"
 _DEFAULT_MIN_HOT_ROWS = "50000"
@@ -49,7 +49,7 @@ class Groups:
             return None
         spark = self.rows.sparkSession
         min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, _DEFAULT_MIN_HOT_ROWS))
-        rate, n_partitions = min(1.0, _SIGHTINGS / min_rows), _shuffle_partitions(spark)
+        rate, n_partitions = min(1.0, _SIGHTINGS / min_rows), shuffle_partitions(spark)
 
         keys = self.rows.select(*self.keys)
         # A hash depends on the type, and a lookup may hold the same keys in a wider one.
@@ -98,7 +98,7 @@ class CachedGroups(Groups, AbstractContextManager):
 
     def _ordinary_rows(self) -> DataFrame:
         if self._cached is None:
-            n_partitions = _shuffle_partitions(self.rows.sparkSession)
+            n_partitions = shuffle_partitions(self.rows.sparkSession)
             by_key = super()._ordinary_rows().repartition(n_partitions, *self.keys)
             self._cached = by_key.sortWithinPartitions(*self.keys).cache()
             # Spark knows how a cache is partitioned only once it is filled.
@@ -133,9 +133,4 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows evenly over all partitions, ahead of a step that makes many rows out of each."""
-    return rows.repartition(_shuffle_partitions(rows.sparkSession))
-
-
-def _shuffle_partitions(spark: SparkSession) -> int:
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(shuffle_partitions(rows.sparkSession))

@@ -23,6 +23,11 @@ class Location:
     def parent(self) -> Location:
         return Location(self.spark, self._fs.makeQualified(self._path).getParent().toString())
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its scheme, escaped as in a URL."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
     @property
     def depth(self) -> int:
         """The number of names in the absolute path."""
