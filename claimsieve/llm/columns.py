@@ -7,16 +7,14 @@ from pyspark.sql import functions as F
 
 from claimsieve.operators.ordered import scan, sum_before
 
-# A word is a run of anything but ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
-
 
 def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
 def words(text: Column | str) -> Column:
-    return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)
+    """The runs of anything but ASCII white space."""
+    return F.array_remove(F.split(or_empty(text), r"\s"), "")
 
 
 def word_count(text: Column | str) -> Column:

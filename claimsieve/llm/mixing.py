@@ -15,14 +15,7 @@ from math import isqrt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimsieve.llm.columns import (
-    WORD,
-    quotient,
-    row_key,
-    unused_name,
-    with_copy_numbers,
-    word_count,
-)
+from claimsieve.llm.columns import quotient, row_key, unused_name, with_copy_numbers, word_count
 from claimsieve.operators.ordered import scan, sum_before
 from claimsieve.operators.scratch import measured_snapshot, snapshot
 from claimsieve.operators.skew import attach
@@ -78,7 +71,7 @@ class Mixture:
         drawn = texts.join(draws.select(F.col("key").alias(key), draw), key)
 
         n_words = F.col(draw)["cut_after"].cast("int")
-        chunks = F.split("text", rf"(?<={WORD.removesuffix('+')})(?=\s)", n_words + 1)
+        chunks = F.split("text", r"(?<=\S)(?=\s)", n_words + 1)
         cut = F.when(n_words.isNotNull(), F.concat_ws("", F.slice(chunks, 1, n_words)))
         drawn = drawn.withColumn("text", F.coalesce(cut, "text"))
         return drawn.orderBy(F.col(draw)["place"]).drop(key, draw)
@@ -112,7 +105,8 @@ def mix_sources(
     n_tokens, n_sources = totals["tokens"] or 0, totals["n_rows"]
     n_slots = -(-n_tokens // recipe.block_tokens)
     slots = _schedule(sources, n_sources, n_tokens, n_slots)
-    pieces = _blocks(documents, corpus["n_rows"], recipe).join(slots, ["source_no", "block"], "left")
+    blocks = _blocks(documents, corpus["n_rows"], recipe)
+    pieces = blocks.join(slots, ["source_no", "block"], "left")
     at_the_end = n_slots + F.col("block") * n_sources + F.col("source_no")
     return Mixture(documents, pieces.withColumn("slot", F.coalesce("slot", at_the_end)))
 

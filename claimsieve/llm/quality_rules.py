@@ -8,16 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsieve.llm.columns import (
-    WORD,
-    bind,
-    or_empty,
-    row_key,
-    unused_name,
-    with_fields,
-    word_count,
-    words,
-)
+from claimsieve.llm.columns import bind, or_empty, row_key, unused_name, with_fields, words
 from claimsieve.operators.scratch import snapshot
 from claimsieve.operators.skew import attach
 
@@ -71,9 +62,10 @@ def text_statistics(text: Column | str) -> Column:
 
     ``word_chars`` are the code points in words, ``n_dup_lines`` the lines with a word that equal
     an earlier line, and ``n_repeat_words`` the words in five-word windows that occur twice or more.
+    Windows are compared by 64-bit hashes.
     """
     text = or_empty(text)
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    lines = F.filter(F.split(text, "\n"), _has_word)
 
     def statistics(all_words: Column) -> Column:
         counts = {
@@ -96,8 +88,9 @@ def _boilerplate(docs: DataFrame, host: str, limits: QualityLimits) -> DataFrame
         F.xxhash64("text").alias("document"),
         F.split("text", "\n").alias("lines"),
     ).select("key", "host", "document", F.posexplode("lines").alias("line_no", "line"))
-    hashed = {"line": _line_hash(F.col("line")), "n_words": word_count("line")}
-    lines = snapshot(exploded.filter(F.col("line").rlike(WORD)).withColumns(hashed))
+    line = F.col("line")
+    normalised = exploded.filter(_has_word(line)).withColumn("line", _normalised(line))
+    lines = snapshot(normalised.withColumns({"line": F.xxhash64(line), "n_words": F.size(line)}))
 
     hosts = lines.groupBy("host").agg(F.count_distinct("document").alias("host_docs"))
     counts = lines.groupBy("host", "line").agg(F.count_distinct("document").alias("line_docs"))
@@ -111,10 +104,13 @@ def _boilerplate(docs: DataFrame, host: str, limits: QualityLimits) -> DataFrame
     return found.select("key", "line_no", "n_words").distinct().groupBy("key").agg(removal)
 
 
-def _line_hash(line: Column) -> Column:
-    """Lines are alike if their letters are, in any case. One without letters stands for itself."""
-    letters = F.regexp_replace(F.lower(line), r"[^\p{L}\p{M}]+", "")
-    return bind(letters, lambda kept: F.xxhash64(F.when(kept != "", kept).otherwise(F.trim(line))))
+def _has_word(line: Column) -> Column:
+    return line.rlike(r"\S")
+
+
+def _normalised(line: Column) -> Column:
+    """A line's words, without regard to case, spacing or the values of numbers."""
+    return words(F.regexp_replace(F.lower(line), r"\d+", "0"))
 
 
 def _without_lines(line_nos: Column) -> Column:
@@ -130,8 +126,13 @@ def _n_repeats(items: Column) -> Column:
 
 
 def _windows(all_words: Column) -> Column:
-    firsts = F.slice(all_words, 1, F.greatest(F.size(all_words) - _WINDOW + 1, F.lit(0)))
-    return F.transform(firsts, lambda _, i: F.concat_ws(" ", F.slice(all_words, i + 1, _WINDOW)))
+    def hashed(hashes: Column) -> Column:
+        firsts = F.slice(hashes, 1, F.greatest(F.size(hashes) - _WINDOW + 1, F.lit(0)))
+        return F.transform(
+            firsts, lambda first, i: F.xxhash64(first, *(hashes[i + n] for n in range(1, _WINDOW)))
+        )
+
+    return bind(F.transform(all_words, lambda word: F.xxhash64(word)), hashed)
 
 
 def _words_in_repeated(windows: Column) -> Column:
@@ -139,8 +140,8 @@ def _words_in_repeated(windows: Column) -> Column:
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, i: Column) -> Column:
-            before, after = F.get(ordered, i - 1)["words"], F.get(ordered, i + 1)["words"]
-            return (entry["words"] == before) | (entry["words"] == after)
+            before, after = F.get(ordered, i - 1)["hash"], F.get(ordered, i + 1)["hash"]
+            return (entry["hash"] == before) | (entry["hash"] == after)
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
@@ -148,6 +149,6 @@ def _words_in_repeated(windows: Column) -> Column:
         gaps = F.transform(starts, lambda start, i: F.get(starts, i + 1) - start)
         return F.aggregate(gaps, F.lit(0), lambda total, gap: total + F.least(gap, F.lit(_WINDOW)))
 
-    entries = F.transform(windows, lambda text, i: F.struct(text.alias("words"), i.alias("start")))
+    entries = F.transform(windows, lambda one, i: F.struct(one.alias("hash"), i.alias("start")))
     starts = bind(F.sort_array(entries), repeated_starts)
     return F.when(_n_repeats(windows) == 0, 0).otherwise(bind(starts, covered))

@@ -6,39 +6,51 @@ complete a word that is a single token.
 """
 
 import json
+import re
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from tokenizers import Regex
+from tokenizers.normalizers import Replace
 
-from claimsieve.llm.batches import small_batches
+from claimsieve.llm.batches import run_starts, small_batches
 from claimsieve.llm.byte_pairs import Merges
 from claimsieve.sources.files import Location
 
 PREFIX_COUNTS = "prefix_counts"
 
-# How byte-level tokenizers split a text into the pieces that they encode separately.
-_PIECE = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-)
-_LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
-_LONG_GAP = regex.compile(r"\s\s+")
+# The kinds of characters; all others are of kind 0.
+_SPACE, _LETTER, _NUMBER = 1, 2, 3
+_CONTRACTION = re.compile("'(?:s|t|re|ve|m|ll|d)")
 # The bytes that stand for themselves in a tokenizer file; the others follow from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 
 @dataclass(frozen=True)
 class Tokenizer:
-    """A merge list, and the special strings that are one token wherever they stand."""
+    """A merge list, the strings that are one token wherever they stand, and character kinds."""
 
     merges: Merges
-    specials: tuple[str, ...]
+    specials: re.Pattern
+    kinds: np.ndarray
+
+
+class _Split(NamedTuple):
+    """Texts laid end to end. Cut at an ``unstable_cuts`` place, a text's last pieces change."""
+
+    text: str
+    text_edges: np.ndarray
+    piece_edges: np.ndarray
+    specials: list[tuple[int, int]]
+    unstable_cuts: np.ndarray
 
 
 def load_tokenizer(spark: SparkSession, path: str) -> Tokenizer:
@@ -56,7 +68,8 @@ def load_tokenizer(spark: SparkSession, path: str) -> Tokenizer:
     pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
     merges = [tuple(half.translate(to_byte).encode("latin-1") for half in pair) for pair in pairs]
     specials = sorted((token["content"] for token in added), key=len, reverse=True)
-    return Tokenizer(Merges(merges), tuple(specials))
+    any_special = re.compile("|".join(map(re.escape, specials)) or "(?!)")
+    return Tokenizer(Merges(merges), any_special, _character_kinds())
 
 
 def with_prefix_counts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -97,62 +110,86 @@ def truncated(budget: Column | int) -> Column:
     return F.left("text", chars_within(budget).cast("int"))
 
 
+def _character_kinds() -> np.ndarray:
+    """The kind of every code point, by the tokenizer library's own version of Unicode."""
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    kinds = np.zeros(sys.maxunicode + 1, np.uint8)
+    for kind, others in ((_SPACE, r"\S+"), (_LETTER, r"\P{L}+"), (_NUMBER, r"\P{N}+")):
+        kinds[_code_points(Replace(Regex(others), "").normalize_str(every))] = kind
+    return kinds
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+
+
 def _prefix_tables(texts: list[str], tokenizer: Tokenizer) -> pa.Array:
-    pieces, tails = zip(*(_split(text, tokenizer.specials) for text in texts))
-    tails = [(row, start, end) for row, spans in enumerate(tails) for start, end in spans]
-    tail_texts = [texts[row][start:end] for row, start, end in tails]
-    all_pieces = list(chain(*pieces, *map(_PIECE.findall, tail_texts)))
-    ends = np.cumsum([len(text) for text in texts + tail_texts])
-    steps = np.split(_steps(all_pieces, tokenizer), ends)
-
-    tables = [np.cumsum(np.append(np.int16(0), own), dtype=np.int32) for own in steps[: len(texts)]]
-    tail_steps = zip(tails, steps[len(texts) :])
-    recounts = [tables[row][start] + own.sum() for (row, start, _), own in tail_steps]
-    for (row, _, end), count in zip(tails, recounts):
-        tables[row][end] = count
+    """The counts of the whole texts, recounted from two pieces back wherever a cut would matter."""
+    split = _split(texts, tokenizer)
+    counts, cuts = _running_counts(split, tokenizer), split.unstable_cuts
+    two_back = split.piece_edges[np.maximum(np.searchsorted(split.piece_edges, cuts) - 2, 0)]
+    begins = np.maximum(two_back, split.text_edges[np.searchsorted(split.text_edges, cuts) - 1])
+    tails = _split([split.text[begin:cut] for begin, cut in zip(begins, cuts)], tokenizer)
+    counts[cuts] = counts[begins] + np.diff(_running_counts(tails, tokenizer)[tails.text_edges])
+    tables = [counts[start : end + 1] - counts[start] for start, end in pairwise(split.text_edges)]
     return pa.array(tables, pa.list_(pa.int32()))
 
 
-def _split(text: str, specials: tuple[str, ...]) -> tuple[list[str], list[tuple[int, int]]]:
-    """A text's pieces, and the spans that split differently if the text is cut at their end.
+def _split(texts: list[str], tokenizer: Tokenizer) -> _Split:
+    """Cut texts into the pieces that a byte-level tokenizer encodes separately.
 
-    Those end inside a special string, or with a gap whose last character would go to the next word.
+    A piece is a special string, an English contraction, or a run of one kind of character. A gap
+    leaves its last character to what follows: a blank joins the next run, any other stands alone.
     """
-    present = "|".join(regex.escape(special) for special in specials if special in text)
-    parts = regex.split(f"({present})", text) if present else [text]
-    pieces, tails, offset = [], [], 0
-    for ordinary, special in zip(parts[::2], [*parts[1::2], ""]):
-        own = _PIECE.findall(ordinary)
-        tails += [(offset + gap.start(), offset + gap.end()) for gap in _LONG_GAP.finditer(ordinary)]
-        offset += len(ordinary)
-        last_start = offset - len(own[-1]) if own else offset
-        tails += [(last_start, offset + n) for n in range(1, len(special))]
-        pieces += [*own, special] if special else own
-        offset += len(special)
-    return pieces, tails
-
-
-def _steps(pieces: list[str], tokenizer: Tokenizer) -> np.ndarray:
-    """By how much each code point of the pieces changes the count. Equal pieces are solved once."""
-    if not pieces:
-        return np.empty(0, np.int16)
-    coded = pa.array(pieces, pa.large_string()).dictionary_encode()
-    distinct = coded.dictionary
-    edges = np.frombuffer(distinct.buffers()[1], np.int64, len(distinct) + 1)
-    data = np.frombuffer(distinct.buffers()[2], np.uint8, edges[-1])
-    counts = tokenizer.merges.prefix_counts(data, edges)
-
-    def places(wanted: tuple[str, ...]) -> np.ndarray:
-        found = np.array([distinct.index(piece).as_py() for piece in wanted], np.int64)
-        return found[found >= 0]
-
-    # Half a contraction is two pieces: the apostrophe and a letter.
-    counts[edges[places(_LONG_CONTRACTIONS)] + 1] = 2
-    counts[edges[places(tokenizer.specials) + 1] - 1] = 1
-
-    ends_char = np.append(data[1:] & 0xC0 != 0x80, True)
-    counts, edges = counts[ends_char], np.append(0, np.cumsum(ends_char))[edges]
-    steps = np.diff(counts, prepend=0)
+    joined, text_edges = "".join(texts), np.cumsum([0, *map(len, texts)])
+    codes = _code_points(joined)
+    kinds = tokenizer.kinds[codes]
+    specials = [
+        found.span()
+        for start, end in pairwise(text_edges)
+        for found in tokenizer.specials.finditer(joined, start, end)
+    ]
+    is_border = np.zeros(len(joined) + 1, bool)
+    is_border[[*text_edges, *chain(*specials)]] = True
+
+    is_edge = np.append(run_starts(kinds), True) | is_border
+    gap_ends = np.flatnonzero((kinds[:-1] == _SPACE) & (kinds[1:] != _SPACE) & ~is_border[1:-1])
+    is_edge[gap_ends] = True
+    is_edge[gap_ends[codes[gap_ends] == ord(" ")] + 1] = False
+    contractions = [
+        (start, end)
+        for start, end in map(re.Match.span, _CONTRACTION.finditer(joined))
+        if is_edge[start] and not is_border[start + 1 : end].any()
+    ]
+    inside = [at for start, end in contractions + specials for at in range(start + 1, end)]
+    is_edge[[end for _, end in contractions]] = True
+    is_edge[inside] = False
+    cuts = np.append(gap_ends[kinds[gap_ends - 1] == _SPACE] + 1, inside).astype(np.int64)
+    return _Split(joined, text_edges, np.flatnonzero(is_edge), specials, cuts)
+
+
+def _running_counts(split: _Split, tokenizer: Tokenizer) -> np.ndarray:
+    """The tokens up to each code point, given the pieces. Equal pieces are solved once."""
+    if not split.text:
+        return np.zeros(1, np.int32)
+    encoded = pa.py_buffer(split.text.encode())
+    offsets = pa.py_buffer(_char_edges(np.frombuffer(encoded, np.uint8))[split.piece_edges])
+    pieces = pa.LargeStringArray.from_buffers(len(split.piece_edges) - 1, offsets, encoded)
+    coded = pieces.dictionary_encode()
+    _, offsets, encoded = coded.dictionary.buffers()
+    byte_edges = np.frombuffer(offsets, np.int64, len(coded.dictionary) + 1)
+    data = np.frombuffer(encoded, np.uint8, byte_edges[-1])
+
+    char_edges = _char_edges(data)
+    counts = tokenizer.merges.prefix_counts(data, byte_edges)[char_edges[1:] - 1]
+    edges, steps = np.searchsorted(char_edges, byte_edges), np.diff(counts, prepend=0)
     steps[edges[:-1]] = counts[edges[:-1]]
     by_piece = pa.LargeListArray.from_arrays(edges, steps.astype(np.int16))
-    return by_piece.take(coded.indices).flatten().to_numpy()
+    steps = np.append(np.int16(0), by_piece.take(coded.indices).flatten())
+    for start, end in split.specials:
+        steps[start + 1 : end], steps[end] = 0, 1
+    return np.cumsum(steps, dtype=np.int32)
+
+
+def _char_edges(utf8: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.append(utf8 & 0xC0 != 0x80, True))
