@@ -3,13 +3,11 @@
 A node's neighbours are only ever aggregated, never gathered into a list, and every pass is stored.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.functions.rows import one_row_each
-from claimsieve.operators.scratch import measured_snapshot, reusable, snapshot
+from claimsieve.operators.scratch import measured_snapshot, reusable, scratch_path, snapshot, store
 from claimsieve.operators.skew import CachedGroups, attach
 
 
@@ -58,14 +56,16 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
 
     ``sources`` has one column, ``node``. The search goes breadth first until no node is new.
     """
-    level, found = measured_snapshot(sources.select("node", F.col("node").alias("source")))
-    levels = [level]
+    spark = links.sparkSession
+    folder, hops = scratch_path(spark, "levels"), 0
+    level, found = store(sources.select("node", F.col("node").alias("source")), f"{folder}/hops=0")
+    previous = level
     with CachedGroups(snapshot(both_directions(links)), ["node"]) as ends:
         while found["n_rows"]:
             offers = ends.attach(level, "inner").groupBy(F.col("other").alias("node"))
             reached = offers.agg(F.min("source").alias("source"))
             # A neighbour that was seen before lies in one of the last two levels.
-            seen = reduce(DataFrame.union, levels[-2:])
-            level, found = measured_snapshot(reached.join(seen, "node", "left_anti"))
-            levels.append(level)
-    return reduce(DataFrame.union, (f.withColumn("hops", F.lit(n)) for n, f in enumerate(levels)))
+            new = reached.join(previous.union(level), "node", "left_anti")
+            previous, hops = level, hops + 1
+            level, found = store(new, f"{folder}/hops={hops}")
+    return spark.read.schema(f"{level.schema.toDDL()}, hops int").parquet(folder)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsieve.operators.ordered import group_sum, scan, sum_before
-from claimsieve.operators.skew import Groups, attach, join_null_safe
+from claimsieve.operators.skew import Groups, join_null_safe
 
 Points = Mapping[str, Decimal]
 
@@ -91,7 +91,8 @@ def _rank_near_points(
     beside = (_reaches(point, first - 1) & ~_reaches(point, last + 1) for point in points.values())
     wanted = cells.filter(reduce(or_, beside, F.col("n_values") == 0)).drop("count")
 
-    near = attach(celled, wanted, cell_keys, "inner", null_safe=True)
+    # There are fewer hot groups than shuffle partitions, and at most three cells per point.
+    near = join_null_safe(celled, F.broadcast(wanted), cell_keys, "inner")
     counts = near.groupBy(*wanted.columns, value).count()
     ranked = scan(counts, cell_keys, [value], n_below=sum_before("count"))
     return ranked.withColumn("n_below", F.col("n_below") + first)

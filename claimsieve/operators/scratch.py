@@ -14,7 +14,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from claimsieve.operators.sizes import ROW_COUNT, is_shuffle_free, is_small
+from claimsieve.operators.sizes import ROW_COUNT, has_bounded_size, is_shuffle_free, is_small
 from claimsieve.sources.files import Location, TemporaryFolder
 
 _application_folders: dict[tuple[str, str], TemporaryFolder] = {}
@@ -46,9 +46,12 @@ def snapshot(rows: DataFrame) -> DataFrame:
 
 def measured_snapshot(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """A snapshot, with ``n_rows`` and other aggregates taken in the same pass that writes it."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "snapshot")
-    written = Observation()
+    return store(rows, scratch_path(rows.sparkSession, "snapshot"), **measures)
+
+
+def store(rows: DataFrame, path: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """A ``measured_snapshot`` in a new folder of the caller's choice."""
+    spark, written = rows.sparkSession, Observation()
     named = (measure.alias(name) for name, measure in measures.items())
     rows.observe(written, F.count("*").alias("n_rows"), *named).write.parquet(path)
     measured = written.get
@@ -64,6 +67,11 @@ def reusable(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) or is_shuffle_free(rows) else snapshot(rows)
 
 
+def sized(rows: DataFrame) -> DataFrame:
+    """A ``reusable`` frame whose size can be checked before it is broadcast."""
+    return reusable(rows) if has_bounded_size(rows) else snapshot(rows)
+
+
 def _application_folder(spark: SparkSession) -> TemporaryFolder:
     shared = _shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared)

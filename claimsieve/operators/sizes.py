@@ -10,24 +10,40 @@ _MAX_BROADCAST_ROWS = 5_000_000
 _SMALL_BYTES = 8 * 2**20
 _SMALL_ROWS = 250_000
 _SHUFFLE_FREE = {"LogicalRelation", "Project", "Filter", "Generate", "Union"}
+_NO_NEW_ROWS = {"Project", "Filter", "Aggregate", "Window", "Deduplicate", "Sort", "Union"}
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether every table that ``rows`` reads is within the session's broadcast threshold.
+    """Whether ``rows`` is certain to be within the session's broadcast threshold.
 
-    Sizes are those of the files, not estimates, and a source of unknown size does not fit.
+    Its size is bounded by the files that its rows come from, never estimated. A frame that joins or
+    explodes rows has no such bound until it is stored, and neither has a source of unknown size.
     """
-    return _sources_within(rows, _broadcast_threshold(rows), _MAX_BROADCAST_ROWS)
+    origins = _origins(_plan(rows))
+    limits = _broadcast_threshold(rows), _MAX_BROADCAST_ROWS
+    return origins is not None and _are_within(origins, *limits)
+
+
+def has_bounded_size(rows: DataFrame) -> bool:
+    """Whether ``rows`` cannot outnumber the tables that it reads."""
+    return _origins(_plan(rows)) is not None
+
+
+def has_at_most(rows: DataFrame, n_rows: int) -> bool:
+    """Whether the row counts of the snapshots that ``rows`` reads prove that it has no more."""
+    counts = [_noted_rows(source) for source in _origins(_plan(rows)) or ()]
+    return bool(counts) and None not in counts and sum(counts) <= n_rows
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the tables that ``rows`` reads are too small for any group to hold up a task."""
-    return _sources_within(rows, min(_broadcast_threshold(rows), _SMALL_BYTES), _SMALL_ROWS)
+    leaves, max_bytes = _plan(rows).collectLeaves(), min(_broadcast_threshold(rows), _SMALL_BYTES)
+    return all(_are_within([leaf], max_bytes, _SMALL_ROWS) for leaf in _members(leaves))
 
 
 def is_shuffle_free(rows: DataFrame) -> bool:
     """Whether ``rows`` takes only file scans, row-wise steps and broadcast lookups to compute."""
-    return _has_no_shuffle(rows._jdf.queryExecution().analyzed())
+    return _has_no_shuffle(_plan(rows))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -40,22 +56,39 @@ def _broadcast_threshold(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def _sources_within(rows: DataFrame, max_bytes: int, max_rows: int) -> bool:
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sources = (leaves.apply(i) for i in range(leaves.size()))
-    return all(s.stats().sizeInBytes() <= max_bytes and _noted_rows(s) <= max_rows for s in sources)
+def _plan(rows: DataFrame) -> JavaObject:
+    return rows._jdf.queryExecution().analyzed()
+
+
+def _members(sequence: JavaObject) -> list[JavaObject]:
+    return [sequence.apply(i) for i in range(sequence.size())]
+
+
+def _origins(plan: JavaObject) -> list[JavaObject] | None:
+    """The sources that a plan's rows come from; None if it can make several rows out of one."""
+    kind, inputs = plan.nodeName(), _members(plan.children())
+    if not inputs:
+        return [plan]
+    if kind == "Join" and plan.joinType().sql() in ("LEFT SEMI", "LEFT ANTI"):
+        return _origins(inputs[0])
+    origins = [_origins(child) for child in inputs] if kind in _NO_NEW_ROWS else [None]
+    return None if None in origins else [source for some in origins for source in some]
+
+
+def _are_within(sources: list[JavaObject], max_bytes: int, max_rows: int) -> bool:
+    n_bytes = sum(source.stats().sizeInBytes() for source in sources)
+    return n_bytes <= max_bytes and sum(_noted_rows(source) or 0 for source in sources) <= max_rows
 
 
-def _noted_rows(source: JavaObject) -> int:
+def _noted_rows(source: JavaObject) -> int | None:
     if source.nodeName() != "LogicalRelation" or source.relation().toString() != "parquet":
-        return 0
+        return None
     noted = source.relation().options().get(ROW_COUNT)
-    return int(noted.get()) if noted.isDefined() else 0
+    return int(noted.get()) if noted.isDefined() else None
 
 
 def _has_no_shuffle(plan: JavaObject) -> bool:
-    kind, children = plan.nodeName(), plan.children()
+    kind = plan.nodeName()
     if kind == "Join" and plan.right().nodeName() == "ResolvedHint":
         return _has_no_shuffle(plan.left())
-    inputs = (children.apply(i) for i in range(children.size()))
-    return kind in _SHUFFLE_FREE and all(map(_has_no_shuffle, inputs))
+    return kind in _SHUFFLE_FREE and all(map(_has_no_shuffle, _members(plan.children())))

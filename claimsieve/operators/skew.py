@@ -7,14 +7,14 @@ however large it is. Being hot only decides which route a row takes; both give t
 
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
-from functools import cached_property
 from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsieve.operators.scratch import reusable
-from claimsieve.operators.sizes import fits_broadcast, is_small, shuffle_partitions
+from claimsieve.operators.scratch import reusable, sized
+from claimsieve.operators.sizes import fits_broadcast, has_at_most, is_small, shuffle_partitions
 
 MIN_HOT_ROWS_SETTING = "spark.claimsieve.minHotRows"
 _DEFAULT_MIN_HOT_ROWS = "50000"
@@ -35,6 +35,10 @@ class HotGroups(NamedTuple):
         return rows.filter(~self.is_member), rows.filter(self.is_member)
 
 
+# The hot groups of each frame that is still in use, by their keys.
+_found: WeakKeyDictionary[DataFrame, dict[tuple, HotGroups | None]] = WeakKeyDictionary()
+
+
 class Groups:
     """The rows of a table grouped by ``keys``, with the hot groups found once and on demand."""
 
@@ -42,13 +46,19 @@ class Groups:
         self.rows = reusable(rows)
         self.keys = list(keys)
 
-    @cached_property
+    @property
     def hot(self) -> HotGroups | None:
         """The hot groups according to a sample of the keys, or None if there are none."""
-        if is_small(self.rows):
-            return None
+        found, keys = _found.setdefault(self.rows, {}), tuple(self.keys)
+        if keys not in found:
+            found[keys] = self._sample()
+        return found[keys]
+
+    def _sample(self) -> HotGroups | None:
         spark = self.rows.sparkSession
         min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, _DEFAULT_MIN_HOT_ROWS))
+        if is_small(self.rows) or has_at_most(self.rows, min_rows):
+            return None
         rate, n_partitions = min(1.0, _SIGHTINGS / min_rows), shuffle_partitions(spark)
 
         keys = self.rows.select(*self.keys)
@@ -70,7 +80,7 @@ class Groups:
         key is broadcast to them.
         """
         join = join_null_safe if null_safe else DataFrame.join
-        lookup = reusable(lookup)
+        lookup = sized(lookup)
         if fits_broadcast(lookup):
             return join(self.rows, F.broadcast(lookup), self.keys, how)
         joined = join(self._ordinary_rows(), lookup, self.keys, how)
@@ -117,7 +127,7 @@ def attach(
 
     As ``Groups.attach``, but ``rows`` is left untouched when the lookup can be broadcast.
     """
-    lookup = reusable(lookup)
+    lookup = sized(lookup)
     if fits_broadcast(lookup):
         join = join_null_safe if null_safe else DataFrame.join
         return join(rows, F.broadcast(lookup), list(keys), how)
