@@ -2,13 +2,14 @@
 
 A host's pages are dealt into cohorts of bounded size, so the largest host is no larger a task than
 any other. The trees of a cohort are aligned into one wrapper. Text that stays constant in a slot is
-template. Among the slots that vary, the article is where their prose gathers: menus and adverts
-vary too, but are short, made of links, or declare what they are.
+template. Among the slots that vary, the article is where their prose gathers. Menus, adverts and
+comments vary too, but are short, made of links, come as like records, or declare what they are.
 """
 
 from __future__ import annotations
 
 from statistics import fmean
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,6 +34,11 @@ _CHROME_NAMES = _COMMENT_NAMES | frozenset(
 _PROSE_TAGS = HEADINGS | {"#text", "blockquote", "dl", "figure", "ol", "p", "pre", "ul"}
 # Inside an article element, constancy overrules the markup only with this many pages to show it.
 _ARTICLE_WITNESSES = 4
+# A text is constant if it fills its slot on this share of the pages.
+_CONSTANT_SHARE = 0.8
+# How much a character of the template, or of a list of records, counts toward finding the article.
+_TEMPLATE_WEIGHT = 0.01
+_RECORD_WEIGHT = 0.15
 
 
 def extract_main_text(pages: DataFrame, cohort_pages: int = 32) -> DataFrame:
@@ -66,6 +72,12 @@ def _extract_cohort(cohort: pa.Table) -> pa.Table:
     return cohort.select(["page_id", "url"]).append_column("text", column)
 
 
+class Block(NamedTuple):
+    text: str
+    tag: str
+    is_constant: bool
+
+
 class Wrapper:
     """What a group of pages has in common, and where their articles lie."""
 
@@ -75,24 +87,25 @@ class Wrapper:
         self._prose: dict[Node, float] = {}
         root = Slot("#root")
         for tree in trees:
-            _drop_chrome(tree, _unlinked_chars(tree), in_article=False)
+            _drop_chrome(tree, _plain_chars(tree), in_article=False)
             align(tree, root, self._slot_of)
+        self._records = root.records()
         for tree in trees:
             self._weigh(tree)
 
     def articles(self) -> list[str]:
         """The main text of each page."""
         pages = [self._blocks(tree) for tree in self._trees]
-        sizes = [(len(text), is_template) for blocks in pages for text, is_template in blocks]
-        template_chars = sum(size for size, is_template in sizes if is_template)
-        are_copies = template_chars > 0.75 * sum(size for size, _ in sizes)
-        return [
-            "\n".join(text for text, is_template in blocks if are_copies or not is_template)
-            for blocks in pages
-        ]
-
-    def _blocks(self, tree: Node) -> list[tuple[str, bool]]:
-        """The blocks of a page's article, each with whether it belongs to the template."""
+        blocks = [block for page in pages for block in page]
+        varying = [block for block in blocks if not block.is_constant]
+        # If the headlines and most of the articles are constant, they are copies, not a template.
+        are_copies = not any(block.tag in HEADINGS for block in varying) and (
+            4 * sum(len(block.text) for block in varying) < sum(len(block.text) for block in blocks)
+        )
+        return ["\n".join(b.text for b in page if are_copies or not b.is_constant) for page in pages]
+
+    def _blocks(self, tree: Node) -> list[Block]:
+        """The blocks of a page's article, with a headline that stands just before it."""
         content, headline = tree, None
         while child := self._main_child(content):
             earlier = content.children[: content.children.index(child)]
@@ -102,16 +115,18 @@ class Wrapper:
         if headline and not _has(content, "h1"):
             nodes = headline.nodes() + nodes
         witnesses = _ARTICLE_WITNESSES if content.tag == "article" else 2
-        return [(t, self._is_constant(t, node, witnesses)) for node in nodes for t in node.texts]
+        return [Block(t, n.tag, self._is_constant(t, n, witnesses)) for n in nodes for t in n.texts]
 
     def _is_constant(self, text: str, node: Node, witnesses: int = 2) -> bool:
         n_pages = self._slot_of[node].text_counts[text]
-        return n_pages >= witnesses and n_pages >= 0.8 * len(self._trees)
+        return n_pages >= witnesses and n_pages >= _CONSTANT_SHARE * len(self._trees)
 
     def _weigh(self, node: Node) -> float:
-        """Note the characters under each node that are no links; template hardly counts."""
-        own = sum(len(t) * (0.01 if self._is_constant(t, node) else 1) for t in node.texts)
-        self._prose[node] = max(own - node.link_chars, 0) + sum(map(self._weigh, node.children))
+        """Note the weighted characters under each node that are no links."""
+        constant = sum(len(text) for text in node.texts if self._is_constant(text, node))
+        own = sum(map(len, node.texts)) - (1 - _TEMPLATE_WEIGHT) * constant - node.link_chars
+        total = max(own, 0) + sum(map(self._weigh, node.children))
+        self._prose[node] = total * (_RECORD_WEIGHT if self._slot_of[node] in self._records else 1)
         return self._prose[node]
 
     def _main_child(self, node: Node) -> Node | None:
@@ -141,37 +156,44 @@ class Wrapper:
         return best if usual[best] > 0.5 * total and loose < 0.1 * total and not is_part else None
 
 
-def _drop_chrome(node: Node, page_chars: int, in_article: bool) -> None:
-    """Remove what declares itself as surroundings, unless it wraps the article."""
+def _drop_chrome(node: Node, plain_chars: int, in_article: bool) -> None:
+    """Remove what declares itself as surroundings, unless it wraps the article.
+
+    It does if it has an article's marks and more text than the ``plain_chars`` outside all such.
+    """
     kept = []
     for child in node.children:
-        is_comment = not child.names.isdisjoint(_COMMENT_NAMES)
-        if child.tag in _CHROME_TAGS or not child.names.isdisjoint(_CHROME_NAMES):
-            marks = ("h1", "main") if is_comment else ("article", "h1", "main")
-            is_wrapper = _has(child, *marks) and 2 * _unlinked_chars(child) > page_chars
-            if not is_wrapper and child.tag not in ("body", "main"):
+        if _is_chrome(child):
+            marks = ("h1", "main") if child.names & _COMMENT_NAMES else ("article", "h1", "main")
+            if not (_has(child, *marks) and _plain_chars(child, marks) > plain_chars):
                 kept += [n for n in child.nodes() if n.tag == "h1" and in_article]
                 continue
-        _drop_chrome(child, page_chars, in_article or child.tag in ("article", "main"))
+        _drop_chrome(child, plain_chars, in_article or child.tag in ("article", "main"))
         kept.append(child)
     node.children = kept
 
 
+def _is_chrome(node: Node) -> bool:
+    is_named = not node.names.isdisjoint(_CHROME_NAMES) and node.tag not in ("body", "main")
+    return is_named or node.tag in _CHROME_TAGS
+
+
+def _plain_chars(node: Node, marks: tuple[str, ...] = ()) -> int:
+    """The characters outside links and outside surroundings that have none of the ``marks``."""
+    inner = (child for child in node.children if not _is_chrome(child) or _has(child, *marks))
+    return sum(map(len, node.texts)) - node.link_chars + sum(_plain_chars(c, marks) for c in inner)
+
+
 def _without_link_lists(node: Node) -> list[Node]:
     """The nodes of an article in page order, but for boxes and lists that are nearly all links."""
     nodes = [node]
     for child in node.children:
         is_box = child.tag in ("div", "section", "ul")
         link_chars = sum(n.link_chars for n in child.nodes()) if is_box else 0
-        if not link_chars or link_chars < 4 * _unlinked_chars(child) or _has(child, "h1"):
+        if not link_chars or link_chars < 4 * _plain_chars(child) or _has(child, "h1"):
             nodes += _without_link_lists(child)
     return nodes
 
 
 def _has(node: Node, *tags: str) -> bool:
     return node.tag in tags or any(_has(child, *tags) for child in node.children)
-
-
-def _unlinked_chars(node: Node) -> int:
-    own = sum(map(len, node.texts)) - node.link_chars
-    return own + sum(map(_unlinked_chars, node.children))

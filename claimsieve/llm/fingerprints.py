@@ -37,7 +37,15 @@ def fingerprint(text: Column | str) -> Column:
 
 def difference(a: Column, b: Column) -> Column:
     """How far two digests lie apart, from 0 (equal) to ``MAX_DIFFERENCE``; null if one is null."""
+    return bind(F.array(a, b), lambda digests: _difference(digests[0], digests[1]))
 
+
+def likeness(a: Column, b: Column) -> Column:
+    """The ``difference`` turned into a score from 0 (unrelated) to 1 (equal digests)."""
+    return 1 - difference(a, b) / MAX_DIFFERENCE
+
+
+def _difference(a: Column, b: Column) -> Column:
     def gap(position: int, digits: int) -> Column:
         return F.abs(_number(a, F.lit(position), digits) - _number(b, F.lit(position), digits))
 
@@ -46,16 +54,11 @@ def difference(a: Column, b: Column) -> Column:
         return total + bind(both, lambda codes: _bucket_difference(codes[0], codes[1]))
 
     header = F.least(gap(1, 8), F.lit(1)) + 4 * gap(9, 2) + 2 * (gap(11, 1) + gap(12, 1))
-    positions = F.lit(list(range(_HEADER_DIGITS + 1, _HEADER_DIGITS + _BUCKETS // 4, 8)))
+    positions = F.lit(list(range(_HEADER_DIGITS + 1, _HEADER_DIGITS + _BUCKETS // 2, 8)))
     total = F.aggregate(positions, header, add_sixteen_buckets)
     return F.when(a.isNotNull() & b.isNotNull(), F.least(total, F.lit(MAX_DIFFERENCE)))
 
 
-def likeness(a: Column, b: Column) -> Column:
-    """The ``difference`` turned into a score from 0 (unrelated) to 1 (equal digests)."""
-    return 1 - difference(a, b) / MAX_DIFFERENCE
-
-
 def _number(digest: Column, position: Column, digits: int) -> Column:
     return F.conv(F.substring(digest, position, digits), 16, 10).cast("long")
 

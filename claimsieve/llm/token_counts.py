@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from tokenizers import Regex
 from tokenizers.normalizers import Replace
 
-from claimsieve.llm.batches import run_starts, small_batches
+from claimsieve.llm.batches import run_starts, text_slices
 from claimsieve.llm.byte_pairs import Merges
 from claimsieve.sources.files import Location
 
@@ -78,15 +78,17 @@ def with_prefix_counts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     A null or empty text has the single element 0. Rows are independent of one another, and a task
     needs memory in proportion to its longest text.
     """
-    docs = docs.drop(PREFIX_COUNTS)
+    rows = docs.drop(PREFIX_COUNTS).select(F.struct("*").alias("row"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text"):
-            texts = batch["text"].fill_null("").to_pylist()
-            yield batch.append_column(PREFIX_COUNTS, _prefix_tables(texts, tokenizer))
-
-    added = StructField(PREFIX_COUNTS, ArrayType(IntegerType()))
-    return docs.mapInArrow(count, StructType([*docs.schema, added]))
+        for batch in batches:
+            texts = batch["row"].field("text").fill_null("")
+            for part in text_slices(texts):
+                tables = _prefix_tables(texts[part].to_pylist(), tokenizer)
+                yield batch[part].append_column(PREFIX_COUNTS, tables)
+
+    schema = StructType([*rows.schema, StructField(PREFIX_COUNTS, ArrayType(IntegerType()))])
+    return rows.mapInArrow(count, schema).select("row.*", PREFIX_COUNTS)
 
 
 def total_tokens() -> Column:
