@@ -7,19 +7,22 @@ import sys
 from collections.abc import Callable, Sequence
 from decimal import Decimal
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from claimsieve.catalog import all_queries
 from claimsieve.errors import DataQualityError, MissingInputError
+from claimsieve.operators.scratch import scratch_scope
 from claimsieve.plans import corrections, ingest
-from claimsieve.plans.dashboard import refresh_from_stages
+from claimsieve.plans.cycle import run_cycle
+from claimsieve.plans.dashboard import read_dashboard, refresh_from_stages
 from claimsieve.plans.export import export_tables
 from claimsieve.plans.screening_job import STAGE_NAMES, StageReport, run_screening, screen_folder
 from claimsieve.plans.stages import STAGE_TABLES
 from claimsieve.quality.delivery_audits import profile_headers, summarise_sources
-from claimsieve.schemas import CLAIM_FEED, require_schema
+from claimsieve.schemas import CLAIM_FEED, CLAIMS_RAW, require_schema
 from claimsieve.session import build_session
 from claimsieve.settings import DEFAULTS, Settings
+from claimsieve.sketches.refresh import add_months
 from claimsieve.sources.database import Database
 from claimsieve.sources.deliveries import open_deliveries
 from claimsieve.sources.folders import find_sources
@@ -54,8 +57,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("claimsieve").setLevel(logging.INFO)
+    spark = build_session(f"claimsieve {args.command}")
     try:
-        args.run(build_session(f"claimsieve {args.command}"), args)
+        with scratch_scope(spark):
+            args.run(spark, args)
     except (MissingInputError, DataQualityError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
@@ -93,7 +98,7 @@ def _load_database(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _screen(spark: SparkSession, args: argparse.Namespace) -> None:
     """Screen a raw table, resuming an interrupted run on the same input."""
-    raw = args.raw or Warehouse(spark, args.warehouse)["claims_raw"].paths()
+    raw = args.raw or Warehouse(spark, args.warehouse).raw
     _print_stages(run_screening(spark, raw, args.warehouse, _settings(args), args.last_stage))
 
 
@@ -104,15 +109,30 @@ def _screen_files(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _merge_feed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a Parquet table of claim messages into the warehouse's raw table."""
-    feed = require_schema(spark.read.parquet(args.feed), CLAIM_FEED, "The claim feed")
-    print(f"claims_raw has {corrections.merge_feed(feed, Warehouse(spark, args.warehouse))} rows")
+    warehouse = Warehouse(spark, args.warehouse)
+    corrections.merge_feed(_read_feed(spark, args.feed), warehouse)
+    if args.fold:
+        warehouse.raw.fold()
+    print(f"claims_raw has {warehouse.raw.read().count()} rows")
+
+
+def _cycle(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add a folder's new CSV files to the raw table, merge a feed and screen everything."""
+    warehouse, feed = Warehouse(spark, args.warehouse), _read_feed(spark, args.feed)
+    _print_stages(run_cycle(warehouse, args.folder, feed, _settings(args)))
+
+
+def _add_months(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the months of a Parquet table of raw claims to the warehouse's monthly summaries."""
+    raw = require_schema(spark.read.parquet(args.claims), CLAIMS_RAW, "The raw claims table")
+    add_months(raw, Warehouse(spark, args.warehouse))
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the dashboard's tables from the warehouse's last screening."""
     warehouse = Warehouse(spark, args.warehouse)
     refresh_from_stages(warehouse)
-    warehouse["report_kpis"].read().show()
+    read_dashboard(warehouse)["report_kpis"].show()
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -132,7 +152,7 @@ def _freeze(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current from the files that land in a folder."""
     warehouse = Warehouse(spark, args.warehouse)
-    job = _STREAMS[args.table](warehouse, args.every, args.remember)
+    job = _STREAMS[args.table](warehouse, args.every)
     inputs = [args.folder if isinstance(job, FileIngest) else watch_feed(spark, args.folder)]
     if isinstance(job, RuleAlerts):
         inputs.append(Baselines.load(warehouse).fences)
@@ -163,6 +183,10 @@ def _describe(args: argparse.Namespace) -> None:
     sys.stdout.write((about[args.name] if args.name else "\n".join(summaries)) + "\n")
 
 
+def _read_feed(spark: SparkSession, path: str) -> DataFrame:
+    return require_schema(spark.read.parquet(path), CLAIM_FEED, "The claim feed")
+
+
 def _settings(args: argparse.Namespace) -> Settings:
     return Settings(
         strict=args.strict,
@@ -215,7 +239,10 @@ def _parser() -> argparse.ArgumentParser:
     screen.add_argument("--raw", help="a Parquet table; default: the warehouse's claims_raw")
     screen.add_argument("--last-stage", choices=STAGE_NAMES, default=STAGE_NAMES[-1])
     command("screen-files", _screen_files, "folder", "warehouse", parents=[settings])
-    command("merge-feed", _merge_feed, "feed", "warehouse")
+    merge = command("merge-feed", _merge_feed, "feed", "warehouse")
+    merge.add_argument("--fold", action="store_true", help="rewrite the table with all corrections")
+    command("cycle", _cycle, "folder", "feed", "warehouse", parents=[settings])
+    command("add-months", _add_months, "claims", "warehouse")
     command("dashboard", _dashboard, "warehouse")
     export = command("export", _export, "warehouse", parents=[login])
     export.add_argument("tables", nargs="*", default=list(STAGE_TABLES), help="default: all stages")
@@ -224,7 +251,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("table", choices=_STREAMS)
     stream.add_argument("--reviews", help="the folder where verdicts land")
     stream.add_argument("--every", help="such as '1 minute'; default: stop when up to date")
-    stream.add_argument("--remember", help="how long to keep message ids; default: for good")
     query = command("query", _query, "data_dir", parents=[shown])
     query.add_argument("name", choices=all_queries(), metavar="name", help="see 'describe'")
     query.add_argument("--save", help="a new Parquet folder for the result")

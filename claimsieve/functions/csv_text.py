@@ -31,19 +31,19 @@ MISSING_VALUES = (
     "null",
 )
 
-# A comma and the field after it, as RFC 4180 has it; the groups are its quoted or bare content.
-# Possessive quantifiers keep long fields off the regex stack.
-_FIELD = r',(?:"((?:[^"]++|"")*+)"|([^",]*+))'
+# A comma and the field after it. Quoting opens only at the start of a field, and whatever follows
+# the closing quote is plain text. Possessive quantifiers keep long fields off the regex stack.
+_FIELD = r',(?:"((?:[^"]++|"")*+)"|(?!"))([^,]*+)'
 
 
 def split_fields(line: Column) -> Column:
-    """The unquoted fields of a line; null if its quoting is broken."""
+    """The unquoted fields of a line; null if a quoted one is never closed."""
     fields = F.concat(F.lit(","), line)
-    # No field of a line holds a line break, so one can stand in for the separating commas.
-    unquoted = F.replace(F.regexp_replace(fields, _FIELD, "\n$1$2"), F.lit('""'), F.lit('"'))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        fields.rlike(rf"\A(?:{_FIELD})++\z"), F.split(F.substr(unquoted, F.lit(2)), "\n")
-    )
+    quoted, plain = (F.regexp_extract_all(fields, F.lit(_FIELD), group) for group in (1, 2))
+    unquoted = F.transform(quoted, lambda text: F.replace(text, F.lit('""'), F.lit('"')))
+    joined = F.zip_with(unquoted, plain, lambda start, rest: F.concat(start, rest))
+    is_whole = fields.rlike(rf"\A(?:{_FIELD})++\z")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(is_whole, joined)
 
 
 def null_if_missing(field: Column) -> Column:

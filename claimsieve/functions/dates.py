@@ -39,3 +39,8 @@ def hours_between(start: str, end: str) -> Column:
 
 def _as_number(day: Column) -> Column:
     return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
+
+
+def day_number(time: Column | str) -> Column:
+    """The calendar day of a time, counted from 1970."""
+    return F.unix_date(F.to_date(time))

@@ -12,7 +12,7 @@ from claimsieve.plans.screening_job import finished_stages
 from claimsieve.schemas import CLAIM
 from claimsieve.screening.features import FEATURES, claims_of
 from claimsieve.screening.run import ResumedScreening, Screening
-from claimsieve.sources.tables import read_raw, table_paths
+from claimsieve.sources.tables import locate_table, read_raw
 from claimsieve.sources.warehouse import Warehouse
 
 
@@ -36,5 +36,5 @@ def screen_history(spark: SparkSession, data_dir: str, *carry: str) -> Screening
 def _can_use(warehouse: Warehouse, stage: str, columns: Sequence[str]) -> bool:
     if warehouse[stage].current() is None or not set(columns) <= set(FEATURES):
         return False
-    raw_paths = table_paths(warehouse.spark, warehouse.location.path, "claims_raw")
-    return stage in finished_stages(warehouse, raw_paths)
+    raw = locate_table(warehouse.spark, warehouse.location.path, "claims_raw")
+    return stage in finished_stages(warehouse, raw)

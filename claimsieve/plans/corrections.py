@@ -7,10 +7,13 @@ from claimsieve.operators.ordered import last_per_key, row_after, row_before, sc
 from claimsieve.operators.parallel import side_by_side
 from claimsieve.operators.scratch import reusable, scratch_scope
 from claimsieve.operators.skew import attach
-from claimsieve.schemas import CLAIM, CLAIMS_RAW, PAYMENT, SCORE, VERSION_ORDER
+from claimsieve.schemas import CLAIM, PAYMENT, SCORE, VERSION_ORDER
 from claimsieve.screening.features import with_claim_id
-from claimsieve.sources.keyed import KeyedTable
-from claimsieve.sources.warehouse import Table, Warehouse
+from claimsieve.sources.versioned import Table
+from claimsieve.sources.warehouse import Warehouse
+
+# The raw table is rewritten once its pending corrections exceed this share of its rows.
+_MAX_PENDING_SHARE = 0.25
 
 
 def winning_messages(feed: DataFrame) -> DataFrame:
@@ -18,61 +21,35 @@ def winning_messages(feed: DataFrame) -> DataFrame:
     return last_per_key(with_claim_id(feed), [CLAIM], VERSION_ORDER)
 
 
-def record_messages(feed: DataFrame, winners: KeyedTable, quarantine: Table) -> None:
-    """Store the last message about each claim, and once each the messages that name no claim."""
+def quarantine_strays(feed: DataFrame, quarantine: Table) -> None:
+    """Store, once each, the messages that name no claim."""
     strays = feed.filter(F.col(CLAIM).isNull()).distinct()
     if quarantine.current():
         strays = strays.join(quarantine.read(), "msg_id", "left_anti")
-    side_by_side(
-        feed.sparkSession,
-        lambda: winners.upsert(winning_messages(feed)),
-        lambda: quarantine.append(strays),
-    )
-
-
-def apply_winners(raw: DataFrame, winners: DataFrame) -> DataFrame:
-    """The raw table after the winning messages; ``msg_id`` is null on the rows that they leave."""
-    winners = reusable(winners)
-    untouched = attach(raw.select(*CLAIMS_RAW.names), winners.select(CLAIM), [CLAIM], "left_anti")
-    replacements = winners.filter(~F.col("is_void")).select(*CLAIMS_RAW.names, "msg_id")
-    return replacements.unionByName(untouched, allowMissingColumns=True)
+    quarantine.append(strays)
 
 
-def merge_feed(feed: DataFrame, warehouse: Warehouse) -> int:
-    """Insert, replace and delete claims in the stored ``claims_raw``; returns its new row count.
+def merge_feed(feed: DataFrame, warehouse: Warehouse) -> None:
+    """Insert, replace and delete claims in the stored ``claims_raw``.
 
-    Only the files that hold a claim named in the feed are rewritten. ``winning_messages`` keeps
-    the last message of every claim ever merged, voids included, so feeds may be merged in any
+    Only the messages that are newer than the stored ones are written, so feeds may be merged in any
     order and more than once. Messages without a claim id collect in ``quarantined_messages``.
     """
-    raw = warehouse["claims_raw"]
-    version = raw.published()
-    ledger = KeyedTable(warehouse["winning_messages"], [CLAIM], VERSION_ORDER)
-    has_earlier_feeds = ledger.table.current() is not None
-    record_messages(feed, ledger, warehouse["quarantined_messages"])
+    raw, winners = warehouse.raw, winning_messages(feed)
+    ledger = raw.messages()
+    if ledger.table.current() is not None:
+        version = F.struct(*VERSION_ORDER)
+        stored = ledger.table.read().select(F.col(CLAIM).alias("known"), version.alias("version"))
+        is_outdated = (F.col(CLAIM) == F.col("known")) & (version <= F.col("version"))
+        winners = winners.join(stored, is_outdated, "left_anti")
     with scratch_scope(warehouse.spark):
-        winners = ledger.read()
-        if has_earlier_feeds:
-            winners = reusable(winners.join(feed.select(CLAIM).distinct(), CLAIM, "left_semi"))
-        touched, untouched = _files_holding(raw.read(version), winners)
-        merged = apply_winners(raw.read(version.with_parts(touched)), winners)
-        return raw.replace(merged, keep=untouched).n_rows
-
-
-def _files_holding(stored: DataFrame, claims: DataFrame) -> tuple[dict[str, int], dict[str, int]]:
-    """A stored table's files that hold one of ``claims``, and the others, with their row counts."""
-    file = F.substring_index("_metadata.file_path", "/", -2).alias("file")
-    named = claims.select(CLAIM, F.lit(True).alias("named"))
-    files = (
-        attach(stored.select(CLAIM, file), named, [CLAIM])
-        .groupBy("file")
-        .agg(F.count("*").alias("n_rows"), F.count("named").alias("n_named"))
-        .collect()
-    )
-    return (
-        {row.file: row.n_rows for row in files if row.n_named},
-        {row.file: row.n_rows for row in files if not row.n_named},
-    )
+        side_by_side(
+            warehouse.spark,
+            lambda: ledger.upsert(winners),
+            lambda: quarantine_strays(feed, warehouse["quarantined_messages"]),
+        )
+        if sum(raw.pending().values()) > _MAX_PENDING_SHARE * raw.published().n_rows:
+            raw.fold()
 
 
 def version_history(feed: DataFrame) -> DataFrame:

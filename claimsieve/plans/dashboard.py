@@ -13,6 +13,13 @@ from claimsieve.sources.warehouse import Warehouse
 
 # The claim columns that the dashboard needs besides the screening's own.
 DASHBOARD_COLUMNS = (PATIENT, STATE, FROM_DATE)
+DASHBOARD_TABLES = (
+    "dashboard_claims",
+    "report_kpis",
+    "report_top_providers",
+    "report_state_trends",
+    "report_priority_queue",
+)
 
 
 def claim_details(claims: DataFrame) -> DataFrame:
@@ -55,3 +62,8 @@ def refresh_from_stages(warehouse: Warehouse) -> None:
     """``refresh_dashboard`` for the screening that the warehouse itself has published."""
     claims = published_claims(warehouse, *DASHBOARD_COLUMNS, PROCEDURE, PAYMENT, "provider_p95")
     refresh_dashboard(claims, warehouse["provider_risk"].read(), warehouse)
+
+
+def read_dashboard(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The ``DASHBOARD_TABLES``; fails if a stopped refresh has left them from different runs."""
+    return warehouse.read_together(DASHBOARD_TABLES)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from claimsieve.plans.dashboard import DASHBOARD_TABLES
 from claimsieve.sources.database import Database
 from claimsieve.sources.warehouse import Warehouse
 
@@ -9,9 +10,12 @@ from claimsieve.sources.warehouse import Warehouse
 def export_tables(warehouse: Warehouse, database: Database, names: Sequence[str]) -> dict[str, int]:
     """Replace the database's tables of the same names; returns the rows of each.
 
-    It fails before touching the database if one of them has not been published.
+    It fails before touching the database if one of them has not been published, or if dashboard
+    tables among them stem from different runs.
     """
-    versions = {name: warehouse[name].published() for name in names}
-    for name, version in versions.items():
-        database.replace(name, warehouse[name].read(version), version.n_rows)
-    return {name: version.n_rows for name, version in versions.items()}
+    tables = {name: warehouse[name].read() for name in names}
+    tables |= warehouse.read_together([name for name in names if name in DASHBOARD_TABLES])
+    n_rows = {name: rows.count() for name, rows in tables.items()}
+    for name, rows in tables.items():
+        database.replace(name, rows, n_rows[name])
+    return n_rows

@@ -9,7 +9,7 @@ from claimsieve.history import screen_history
 from claimsieve.operators.parallel import side_by_side
 from claimsieve.operators.scratch import snapshot
 from claimsieve.plans import corrections
-from claimsieve.plans.dashboard import DASHBOARD_COLUMNS, refresh_dashboard
+from claimsieve.plans.dashboard import DASHBOARD_COLUMNS, read_dashboard, refresh_dashboard
 from claimsieve.plans.ingest import load_deliveries
 from claimsieve.plans.output import output_warehouse
 from claimsieve.plans.screening_job import STAGE_NAMES, published_claims, run_screening
@@ -17,7 +17,8 @@ from claimsieve.plans.stages import stage_table
 from claimsieve.quality.reconciliation import reconcile
 from claimsieve.schemas import CLAIM, PROVIDER, RULES, SCORE
 from claimsieve.screening.run import Screening
-from claimsieve.sources.tables import read_deliveries, read_feed, read_raw, table_paths
+from claimsieve.sources.raw_table import apply_winners
+from claimsieve.sources.tables import locate_table, read_deliveries, read_feed, read_raw
 from claimsieve.sources.warehouse import Warehouse
 
 
@@ -25,8 +26,8 @@ def _screened(
     spark: SparkSession, data_dir: str, output_dir: str | None, last_stage: str = STAGE_NAMES[-1]
 ) -> Warehouse:
     warehouse = output_warehouse(spark, output_dir)
-    raw_paths = table_paths(spark, data_dir, "claims_raw")
-    run_screening(spark, raw_paths, warehouse.location.path, last_stage=last_stage)
+    raw = locate_table(spark, data_dir, "claims_raw")
+    run_screening(spark, raw, warehouse.location.path, last_stage=last_stage)
     return warehouse
 
 
@@ -37,7 +38,7 @@ def raw_load(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     """
     warehouse = output_warehouse(spark, output_dir)
     load_deliveries(read_deliveries(spark, data_dir), warehouse)
-    return warehouse["claims_raw"].read()
+    return warehouse.raw.read()
 
 
 def stage_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -129,7 +130,7 @@ def dashboard_refresh(
     warehouse = output_warehouse(spark, output_dir)
     screening = screen_history(spark, data_dir, *DASHBOARD_COLUMNS)
     refresh_dashboard(screening.claims, screening.providers, warehouse)
-    return warehouse["dashboard_claims"].read()
+    return read_dashboard(warehouse)["dashboard_claims"]
 
 
 def claims_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -139,10 +140,10 @@ def claims_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = N
     rows. A warehouse without a raw table starts from a copy of the history.
     """
     warehouse = output_warehouse(spark, output_dir)
-    if warehouse["claims_raw"].current() is None:
-        warehouse["claims_raw"].replace(read_raw(spark, data_dir))
+    if warehouse.raw.current() is None:
+        warehouse.raw.replace(read_raw(spark, data_dir))
     corrections.merge_feed(read_feed(spark, data_dir), warehouse)
-    return warehouse["claims_raw"].read()
+    return warehouse.raw.read()
 
 
 def rescreen_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +154,7 @@ def rescreen_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     too.
     """
     raw, feed = read_raw(spark, data_dir), read_feed(spark, data_dir)
-    corrected = corrections.apply_winners(raw, snapshot(corrections.winning_messages(feed)))
+    corrected = apply_winners(raw, snapshot(corrections.winning_messages(feed)))
     before, after = side_by_side(
         spark,
         lambda: screen_history(spark, data_dir).claims,

@@ -20,10 +20,15 @@ from claimsieve.schemas import CLAIM, CLAIMS_RAW, PAYMENT, PROVIDER, SCORE, requ
 from claimsieve.screening.rules import with_flags
 from claimsieve.settings import DEFAULTS, Settings
 from claimsieve.sources.deliveries import open_deliveries
-from claimsieve.sources.warehouse import Version, Warehouse
+from claimsieve.sources.raw_table import RawTable
+from claimsieve.sources.versioned import Version
+from claimsieve.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# A warehouse's raw table, or the path or paths of a plain Parquet one.
+RawInput = RawTable | str | Sequence[str]
+
 
 class Stage(NamedTuple):
     """A step of the run: the table it publishes and the SQL summand of its control total."""
@@ -54,24 +59,23 @@ class StageReport(NamedTuple):
 
 def run_screening(
     spark: SparkSession,
-    raw_path: str | Sequence[str],
+    source: RawInput,
     output_dir: str,
     settings: Settings = DEFAULTS,
     last_stage: str = STAGE_NAMES[-1],
 ) -> list[StageReport]:
-    """Screen the Parquet table at ``raw_path`` and publish the stages up to ``last_stage``.
+    """Screen the raw table ``source`` and publish the stages up to ``last_stage``.
 
     Each published table is tagged with the input files and settings that it came from. A restart
     skips the leading stages that carry the same tag and builds the rest, so any change of input or
     settings rebuilds all of them.
     """
-    paths = [raw_path] if isinstance(raw_path, str) else list(raw_path)
-    raw = _read_checked(spark, paths)
+    raw = _read_checked(spark, source)
     warehouse = Warehouse(spark, output_dir)
     for name, schema in STAGE_TABLES.items():
         warehouse[name].create_if_missing(schema)
 
-    run_id = _fingerprint(spark, paths, settings)
+    run_id = _fingerprint(spark, source, settings)
     n_finished = _count_finished(warehouse, run_id)
     reports = []
     for place, stage in enumerate(STAGES[: STAGE_NAMES.index(last_stage) + 1]):
@@ -86,10 +90,10 @@ def run_screening(
 
 
 def finished_stages(
-    warehouse: Warehouse, raw_paths: Sequence[str], settings: Settings = DEFAULTS
+    warehouse: Warehouse, source: RawInput, settings: Settings = DEFAULTS
 ) -> tuple[str, ...]:
     """The stages that a warehouse has published for exactly this input and these settings."""
-    run_id = _fingerprint(warehouse.spark, list(raw_paths), settings)
+    run_id = _fingerprint(warehouse.spark, source, settings)
     return STAGE_NAMES[: _count_finished(warehouse, run_id)]
 
 
@@ -109,7 +113,7 @@ def screen_folder(
     with scratch_scope(spark), open_deliveries(spark, folder) as deliveries:
         report_layouts(deliveries, warehouse)
         load = load_deliveries(deliveries, warehouse, keep_file_name=True)
-    stages = run_screening(spark, warehouse["claims_raw"].paths(), output_dir, settings)
+    stages = run_screening(spark, warehouse.raw, output_dir, settings)
     return [StageReport("claims_raw", False, load.n_loaded), *stages]
 
 
@@ -130,7 +134,7 @@ def published_claims(warehouse: Warehouse, *columns: str) -> DataFrame:
 
 def scores_by_file(warehouse: Warehouse) -> DataFrame:
     """The scores of ``screen_folder``, each with the file that delivered the claim."""
-    loaded = warehouse["claims_raw"].read().select(CLAIM, "file_name", PROVIDER, PAYMENT)
+    loaded = warehouse.raw.read().select(CLAIM, "file_name", PROVIDER, PAYMENT)
     scored = warehouse["claims_scored"].read().select(CLAIM, "rule_count", SCORE, "is_priority")
     return attach(loaded, scored, [CLAIM], "inner")
 
@@ -151,9 +155,15 @@ def control_totals(warehouse: Warehouse, reports: Sequence[StageReport]) -> Data
     return reduce(DataFrame.union, (summary(stage) for stage in STAGES if stage.name in reused))
 
 
-def _read_checked(spark: SparkSession, paths: list[str]) -> DataFrame:
+def _paths(source: RawInput) -> list[str]:
+    if isinstance(source, RawTable):
+        return source.input_paths()
+    return [source] if isinstance(source, str) else list(source)
+
+
+def _read_checked(spark: SparkSession, source: RawInput) -> DataFrame:
     try:
-        raw = spark.read.parquet(*paths)
+        raw = source.read() if isinstance(source, RawTable) else spark.read.parquet(*_paths(source))
     except AnalysisException as error:
         if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
@@ -161,9 +171,9 @@ def _read_checked(spark: SparkSession, paths: list[str]) -> DataFrame:
     return require_schema(raw, CLAIMS_RAW, "The raw claims table")
 
 
-def _fingerprint(spark: SparkSession, paths: list[str], settings: Settings) -> str:
+def _fingerprint(spark: SparkSession, source: RawInput, settings: Settings) -> str:
     """A digest of the settings and of each input file's name, size and time of change."""
-    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    files = spark.read.load(_paths(source), "binaryFile", recursiveFileLookup=True)
     digests = F.xxhash64("path", "length", "modificationTime")
     listing = files.agg(F.count("*"), F.bit_xor(digests)).first()
     return hashlib.sha256(f"{tuple(listing)} {settings}".encode()).hexdigest()

@@ -15,10 +15,11 @@ from claimsieve.operators.skew import attach
 from claimsieve.quality.keys import require_key
 from claimsieve.schemas import CLAIM, PAYMENT, PROCEDURE, PROVIDER
 from claimsieve.screening import features, scores
-from claimsieve.screening.providers import score_providers
+from claimsieve.screening.providers import score_providers, with_published_count
 from claimsieve.screening.rules import RULE_INPUTS, flag_claims, with_flags
 from claimsieve.settings import DEFAULTS, Settings
-from claimsieve.sources.warehouse import Version, Warehouse
+from claimsieve.sources.versioned import Version
+from claimsieve.sources.warehouse import Warehouse
 
 # The declared columns of each stage table; the first one is its key.
 STAGE_TABLES = {
@@ -67,7 +68,8 @@ class Stages:
     def rate_providers(self) -> Version:
         """``provider_risk``."""
         claims = self._flagged(PROVIDER, PROCEDURE, PAYMENT, *features.BASELINE_POINTS)
-        return self._stage("provider_risk", score_providers(claims, self.settings))
+        providers = with_published_count(score_providers(claims, self.settings))
+        return self._stage("provider_risk", providers)
 
     def score(self) -> Version:
         """``claims_scored``, with the fixed-threshold priority."""

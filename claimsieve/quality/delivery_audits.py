@@ -31,13 +31,13 @@ _FIELD_FATES = ("n_absent", "n_missing", "n_converted", "n_junk")
 def profile_headers(deliveries: Deliveries) -> DataFrame:
     """Per file and column name: expected, missing or extra, its position, the file's records."""
     is_header, text = F.col("is_header"), F.col("line_text")
-    lines = deliveries.lines
-    sizes = lines.groupBy("file_name").agg(F.count_if(~is_header & (text != "")).alias("row_count"))
-    headers = (
-        lines.filter(is_header)
-        .groupBy("file_name")
-        .agg(F.min_by(text, "line_no").alias("header"))
-        .select("file_name", header_names(F.col("header")).alias("names"))
+    # Header lines stay groups of their own, so that one scan yields both them and the counts.
+    header = F.when(is_header, F.struct("line_no", "line_text")).alias("header")
+    counts = deliveries.lines.groupBy("file_name", header).agg(
+        F.count_if(~is_header & (text != "")).alias("row_count")
+    )
+    files = counts.groupBy("file_name").agg(
+        F.sum("row_count").alias("row_count"), F.min("header").alias("header")
     )
     name = F.col("column_name")
     position = F.nullif(F.array_position("names", name), F.lit(0)).cast("int")
@@ -47,7 +47,7 @@ def profile_headers(deliveries: Deliveries) -> DataFrame:
         .otherwise("extra")
     )
     return (
-        headers.join(sizes, "file_name")
+        files.withColumn("names", header_names(F.col("header.line_text")))
         .withColumn("column_name", F.explode(F.array_union("names", F.lit(CLAIMS_RAW.names))))
         .withColumns({"status": status, "header_position": position})
         .select("file_name", "column_name", "status", "header_position", "row_count")
@@ -104,7 +104,7 @@ def audit_conversions(deliveries: Deliveries) -> DataFrame:
 
 def summarise_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Per CSV or Parquet source of a folder: its rows, distinct claim ids and payments."""
-    names = find_sources(spark, folder).names
+    names = find_sources(spark, folder).entries
     listed = literal_frame(
         spark, [(n, source_format(n)) for n in names], "source_name string, source_format string"
     )

@@ -1,18 +1,22 @@
 """Provider profiles and their risk score from 0 to 100."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.functions.scaling import min_max, weighted_sum
-from claimsieve.operators.scratch import measured_snapshot, snapshot
+from claimsieve.operators.scratch import measured_snapshot
 from claimsieve.operators.skew import attach
 from claimsieve.schemas import PAYMENT, PROCEDURE, PROVIDER
 from claimsieve.screening.features import BASELINE_POINTS, provider_baselines
 from claimsieve.screening.rules import is_flagged
 from claimsieve.settings import DEFAULTS, Settings
 
+log = logging.getLogger(__name__)
+
+_MAX_PUBLISHED_COUNT = 2**31 - 1
 # Each profile measure, and the name of its value scaled across providers.
 _SCALED = {
     "median_payment": "s_median",
@@ -22,8 +26,13 @@ _SCALED = {
 
 
 def claim_count() -> Column:
-    """Aggregate ``claims_cnt``; null for a provider with more claims than 32 bits can count."""
-    return F.count("*").try_cast("int").alias("claims_cnt")
+    """Aggregate ``claims_cnt``."""
+    return F.count("*").alias("claims_cnt")
+
+
+def with_published_count(providers: DataFrame) -> DataFrame:
+    """Narrow ``claims_cnt`` to the 32 bits that the published tables give it; null beyond them."""
+    return providers.withColumn("claims_cnt", F.col("claims_cnt").try_cast("int"))
 
 
 def flag_rate() -> Column:
@@ -65,13 +74,14 @@ def scale_profiles(profiles: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     names = [name for name in _SCALED if name in profiles.columns]
     extremes = {f"min_{name}": F.min(name) for name in names}
     extremes |= {f"max_{name}": F.max(name) for name in names}
+    largest = {"most_claims": F.max("claims_cnt")} if "claims_cnt" in profiles.columns else {}
+    profiles, bounds = measured_snapshot(profiles, **extremes, **largest)
+    if (most_claims := bounds.get("most_claims") or 0) > _MAX_PUBLISHED_COUNT:
+        log.warning("A provider has %d claims; its published claims_cnt is null", most_claims)
     if scope:
-        profiles = snapshot(profiles)
         per_scope = profiles.groupBy(*scope).agg(*(e.alias(n) for n, e in extremes.items()))
         profiles = attach(profiles, per_scope, scope, null_safe=True)
         bounds = {name: F.col(name) for name in extremes}
-    else:
-        profiles, bounds = measured_snapshot(profiles, **extremes)
     scaled = {_SCALED[n]: min_max(F.col(n), bounds[f"min_{n}"], bounds[f"max_{n}"]) for n in names}
     whole_variety = F.floor("s_unique_fractional").cast("int")
     return profiles.withColumns(scaled).withColumn("s_unique", whole_variety).drop(*extremes)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.functions.scaling import or_zero
 from claimsieve.operators.ordered import row_before, scan
-from claimsieve.operators.percentiles import grouped_percentiles
+from claimsieve.operators.percentiles import rank_values, read_percentiles
 from claimsieve.operators.scratch import reusable
 from claimsieve.operators.skew import attach
 from claimsieve.schemas import (
@@ -31,16 +31,8 @@ from claimsieve.settings import DEFAULTS, Settings
 QUARTILES = {"q1": Decimal("0.25"), "q3": Decimal("0.75")}
 # One patient's claims for one diagnosis: the group within which claims can overlap.
 CASE = (PATIENT, DIAGNOSIS)
-RULE_INPUTS = (
-    *CASE,
-    FROM_DATE,
-    THRU_DATE,
-    PROCEDURE,
-    PAYMENT,
-    "coverage_mos",
-    "chronic_ckd",
-    "pt_liability",
-)
+SINGLE_CLAIM_INPUTS = (PROCEDURE, PAYMENT, "coverage_mos", "chronic_ckd", "pt_liability")
+RULE_INPUTS = (*CASE, FROM_DATE, THRU_DATE, *SINGLE_CLAIM_INPUTS)
 
 
 def with_previous_claim(claims: DataFrame, *columns: str, scope: Sequence[str] = ()) -> DataFrame:
@@ -89,9 +81,13 @@ def upcoding_fence(settings: Settings = DEFAULTS) -> Column:
 def procedure_fences(
     claims: DataFrame, settings: Settings = DEFAULTS, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """Per procedure with a payment: ``n_values`` and the exact ``q1``, ``q3`` and ``fence``."""
-    priced = claims.select(*scope, PROCEDURE, PAYMENT).dropna(subset=[PROCEDURE, PAYMENT])
-    quartiles = grouped_percentiles(priced, [*scope, PROCEDURE], PAYMENT, QUARTILES)
+    """Per procedure with a payment: ``n_values`` and the exact ``q1``, ``q3`` and ``fence``.
+
+    A procedure's amounts repeat a great deal, so they are counted first and only then ranked.
+    """
+    keys = [*scope, PROCEDURE]
+    amounts = rank_values(claims.dropna(subset=PROCEDURE), keys, PAYMENT)
+    quartiles = read_percentiles(amounts, keys, PAYMENT, QUARTILES)
     return quartiles.withColumn("fence", upcoding_fence(settings))
 
 

@@ -1,6 +1,7 @@
 """A Spark session tuned for the jobs. They also run on any session that the caller brings."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
@@ -31,3 +32,19 @@ def build_session(app_name: str, options: Mapping[str, str] | None = None) -> Sp
     given = SparkContext.getOrCreate(conf).getConf()
     unset = {key: value for key, value in TUNING.items() if not given.contains(key)}
     return SparkSession.builder.config(map=unset).getOrCreate()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from claimsieve.operators.scratch import reusable, scratch_scope
 from claimsieve.operators.skew import attach
-from claimsieve.sources.warehouse import Table
+from claimsieve.sources.versioned import Table
 
 MONTH = "claim_month"
 

@@ -8,7 +8,6 @@ from claimsieve.operators.scratch import reusable
 from claimsieve.plans.output import output_warehouse
 from claimsieve.schemas import DIAGNOSIS, FROM_DATE, PATIENT, PAYMENT, PROCEDURE, PROVIDER, STATE
 from claimsieve.sketches import distinct, quantiles
-from claimsieve.sketches.months import replace_months
 
 
 def approx_priority(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,10 +33,11 @@ def approx_upcoding(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     A payment sketch per procedure and month is stored as ``payment_summaries``, and the quartiles
     come from these alone. One row per procedure, with the exact number of payments above its fence.
+    This rebuilds all months; the command ``add-months`` adds new ones to them.
     """
     claims = reusable(read_claims(spark, data_dir, PROCEDURE, PAYMENT, FROM_DATE))
     summaries = output_warehouse(spark, output_dir)["payment_summaries"]
-    replace_months(summaries, quantiles.summarise_payments(claims))
+    summaries.replace(quantiles.summarise_payments(claims))
     return count_above_fences(claims, quantiles.fences_from_summaries(summaries.read()))
 
 
@@ -61,5 +61,5 @@ def approx_patient_rollup(
     """
     claims = read_claims(spark, data_dir, STATE, PATIENT, FROM_DATE)
     summaries = output_warehouse(spark, output_dir)["patient_summaries"]
-    replace_months(summaries, distinct.summarise_patients(claims))
+    summaries.replace(distinct.summarise_patients(claims))
     return distinct.roll_up_patients(summaries.read())

@@ -4,10 +4,9 @@ Every line is paired with the layout of its own file's header, so large files ar
 across tasks and no line is shuffled.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType
@@ -16,11 +15,13 @@ from claimsieve.errors import MissingInputError
 from claimsieve.functions.csv_text import null_if_missing, split_fields
 from claimsieve.functions.numbers import to_amount, to_integer
 from claimsieve.operators.ordered import top_per_group
-from claimsieve.operators.scratch import measured_snapshot
+from claimsieve.operators.scratch import snapshot
+from claimsieve.operators.sizes import fits_broadcast
 from claimsieve.operators.skew import attach
 from claimsieve.schemas import CLAIMS_RAW
+from claimsieve.session import session_settings
 from claimsieve.sources.files import Location
-from claimsieve.sources.folders import find_sources, source_name
+from claimsieve.sources.folders import SourceFolder, find_sources, source_name
 
 # What becomes of a line. The last two are the reasons for rejecting a record.
 HEADER, EMPTY, ACCEPTED = "header", "empty", "accepted"
@@ -37,8 +38,7 @@ KINDS = {
     "amounts": (AMOUNT_COLUMNS, to_amount),
 }
 
-# A split is described in about 400 bytes. This many cover 128 TB at Spark's default split size.
-_MAX_BROADCAST_SPLITS = 1_000_000
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
 _PREVIEW_LINES_PER_RECORD = 20
 
 
@@ -86,14 +86,15 @@ class Deliveries:
         first = top_per_group(candidates, ["file_name"], ["line_no"], n_records, "place")
         return with_raw_columns(first, "file_name", "line_no")
 
-    def rejected(self) -> DataFrame:
-        """The records that cannot be loaded, with their place, text and ``reason``."""
-        text = F.col("line_text")
-        n_commas = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
-        # Any other line is certain to be accepted, and need not be split.
-        suspects = self.lines.filter(text.contains('"') | (n_commas >= F.col("layout.n_columns")))
-        rejected = Deliveries(suspects).classified().filter(is_rejected())
-        return rejected.select("file_name", "line_no", F.col("outcome").alias("reason"), text)
+    def judged(self) -> DataFrame:
+        """Every record, classified once: ``file_name``, the raw columns and ``is_rejected``.
+
+        ``rejection`` has the place, ``reason`` and text of a record that cannot be loaded.
+        """
+        why = F.struct("file_name", "line_no", F.col("outcome").alias("reason"), "line_text")
+        verdict = {"is_rejected": is_rejected(), "rejection": F.when(is_rejected(), why)}
+        records = self.classified().filter(~F.col("outcome").isin(HEADER, EMPTY))
+        return with_raw_columns(records.withColumns(verdict), "file_name", *verdict)
 
 
 def is_rejected() -> Column:
@@ -134,25 +135,35 @@ def with_raw_columns(classified: DataFrame, *keep: str) -> DataFrame:
 
 def deliveries_from_table(file_lines: DataFrame) -> Deliveries:
     """Deliveries kept as rows of ``file_name``, ``line_no`` and ``line_text``."""
-    headers = file_lines.groupBy("file_name").agg(
-        F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("header")
+    firsts = file_lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
+    layouts = attach(file_lines, firsts, ["file_name", "line_no"], "left_semi").select(
+        "file_name",
+        F.col("line_no").alias("header_no"),
+        _layout(F.col("line_text")).alias("layout"),
     )
-    layouts = headers.select("file_name", "header_no", _layout(F.col("header")).alias("layout"))
     lines = attach(file_lines, layouts, ["file_name"])
     is_header = F.col("line_no") == F.col("header_no")
     return Deliveries(lines.withColumn("is_header", is_header).drop("header_no"))
 
 
-@contextmanager
-def open_deliveries(spark: SparkSession, folder: str) -> Iterator[Deliveries]:
+def open_deliveries(spark: SparkSession, folder: str) -> AbstractContextManager[Deliveries]:
     """The CSV sources of a folder. Write or snapshot what is derived from them inside the block."""
     sources = find_sources(spark, folder)
-    paths = [sources.path(name) for name in sources.of_format("csv")]
-    if not paths:
+    if not sources.of_format("csv"):
         raise MissingInputError(f"No CSV claim files found in {folder}")
-    text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
-    with open_text(with_split(text), sources.location) as deliveries:
-        yield deliveries
+    return open_files(sources, sources.of_format("csv"))
+
+
+@contextmanager
+def open_files(sources: SourceFolder, names: Sequence[str]) -> Iterator[Deliveries]:
+    """Some sources of a folder. Inside the block, executors that come or go move no split."""
+    if gone := sorted(set(names) - set(sources.entries)):
+        raise MissingInputError(f"{sources.location.path} no longer holds {', '.join(gone)}")
+    spark = sources.location.spark
+    text = spark.read.text(list(map(sources.path, names)), lineSep="\n", recursiveFileLookup=True)
+    n_splits = spark.conf.get(_MIN_SPLITS, None) or spark.sparkContext.defaultParallelism
+    with session_settings(spark, {_MIN_SPLITS: str(n_splits)}):
+        yield number_lines(with_split(text), sources.location)
 
 
 def with_split(text: DataFrame) -> DataFrame:
@@ -166,31 +177,27 @@ def with_split(text: DataFrame) -> DataFrame:
     )
 
 
-@contextmanager
-def open_text(text: DataFrame, folder: Location) -> Iterator[Deliveries]:
+def number_lines(text: DataFrame, folder: Location) -> Deliveries:
     """Number the lines of ``with_split`` and give each the layout of its file.
 
-    A first pass describes each split; the second joins that description back. Caching fixes the
-    splits, so both passes number the lines alike. What does not fit in memory, or is lost with an
-    executor, is read from the files again.
+    One pass describes each split, and every later one joins that description back. Nothing is
+    cached; if the files change in between, the job fails. The parts of one source are numbered as
+    if they were a single file with one header.
     """
     text = text.withColumn("row_id", F.monotonically_increasing_id())
-    text.persist(StorageLevel.MEMORY_ONLY)
-    try:
-        splits, found = measured_snapshot(_describe_splits(text, folder))
-        if found["n_rows"] <= _MAX_BROADCAST_SPLITS:
-            splits = F.broadcast(splits)
-        offset = F.col("row_id") - F.col("first_row_id")
-        lines = text.join(splits, ["file_path", "file_block_start"]).select(
-            "file_name",
-            (F.col("lines_before") + offset + 1).alias("line_no"),
-            "line_text",
-            ((F.col("file_block_start") == 0) & (offset == 0)).alias("is_header"),
-            "layout",
-        )
-        yield Deliveries(lines)
-    finally:
-        text.unpersist()
+    splits = snapshot(_describe_splits(text, folder))
+    splits = F.broadcast(splits) if fits_broadcast(splits) else splits
+    offset = F.col("row_id") - F.col("first_row_id")
+    changed = F.raise_error(f"The files in {folder.path} changed while they were read")
+    offset = F.when(offset.between(0, F.col("n_lines") - 1), offset).otherwise(changed)
+    lines = text.join(splits, ["file_path", "file_block_start"], "left").select(
+        "file_name",
+        (F.col("lines_before") + offset + 1).alias("line_no"),
+        "line_text",
+        ((offset == 0) & (F.col("file_block_start") == 0)).alias("is_header"),
+        "layout",
+    )
+    return Deliveries(lines)
 
 
 def _describe_splits(text: DataFrame, folder: Location) -> DataFrame:
@@ -198,15 +205,15 @@ def _describe_splits(text: DataFrame, folder: Location) -> DataFrame:
         F.count("*").alias("n_lines"),
         F.min("row_id").alias("first_row_id"),
         F.min_by("line_text", "row_id").alias("first_line"),
+        # With a collecting aggregate Spark hashes these few groups; else it would sort all lines.
+        F.collect_set(F.col("file_block_start") == 0)[0].alias("has_header"),
     )
     so_far = Window.partitionBy("file_name").orderBy("file_path", "file_block_start")
-    own_layout = F.when(F.col("file_block_start") == 0, _layout(F.col("first_line")))
+    own_layout = F.when(F.col("has_header"), _layout(F.col("first_line")))
+    repeated_headers = F.count_if("has_header").over(so_far) - 1
     return splits.withColumn("file_name", source_name(F.col("file_path"), folder)).select(
-        "file_name",
-        "file_path",
-        "file_block_start",
-        "first_row_id",
-        (F.sum("n_lines").over(so_far) - F.col("n_lines")).alias("lines_before"),
+        *("file_name", "file_path", "file_block_start", "first_row_id", "n_lines"),
+        (F.sum("n_lines").over(so_far) - F.col("n_lines") - repeated_headers).alias("lines_before"),
         F.last(own_layout, ignorenulls=True).over(so_far).alias("layout"),
     )
 

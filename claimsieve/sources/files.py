@@ -42,15 +42,11 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def names(self) -> list[str]:
-        """The entries of this folder, without those that Spark's readers treat as hidden."""
+    def names(self, hidden: bool = False) -> list[str]:
+        """The entries of this folder; only with ``hidden``, those that Spark's readers skip too."""
         entries = self._fs.listStatus(self._path) if self.exists() else []
         names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
-
-    def count(self, pattern: str) -> int:
-        """How many entries of this folder match a glob pattern."""
-        return len(self._fs.globStatus((self / pattern)._path) or [])
+        return sorted(name for name in names if hidden or not name.startswith(("_", ".")))
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)

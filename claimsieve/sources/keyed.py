@@ -1,35 +1,39 @@
 """Stored tables that take small, frequent changes without being rewritten for each."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from claimsieve.operators.ordered import last_per_key
-from claimsieve.sources.warehouse import Table
+from claimsieve.sources.versioned import Table, Version
 
 
+@dataclass(frozen=True)
 class KeyedTable:
     """A table in which the greatest row of each key, by the ``order`` columns, is the valid one.
 
     Changes are appended, so they may come in any order and more than once. When there are more
-    than ``max_parts`` appends, the small ones are merged.
+    than ``max_parts`` appends, the small ones are merged. With ``bucket``, one of the keys, the
+    rows of a bucket are stored together, so that a filter on it reads little else.
     """
 
-    def __init__(
-        self, table: Table, keys: Sequence[str], order: Sequence[str], max_parts: int = 16
-    ):
-        self.table = table
-        self.keys = list(keys)
-        self.order = list(order)
-        self.max_parts = max_parts
+    table: Table
+    keys: list[str]
+    order: Sequence[str]
+    max_parts: int = 16
+    bucket: str | None = None
 
     def upsert(self, rows: DataFrame) -> None:
-        """Add ``rows``, which hold each key at most once."""
-        version = self.table.append(rows)
+        """Add ``rows``, which hold each key at most once. No rows leave the table as it is."""
+        staged = self._stage(rows)
+        if staged.n_rows or self.table.current() is None:
+            self.table.extend(staged)
+        version = self.table.published()
         if len(version.parts) > self.max_parts:
-            large, small = _by_size(version.parts)
+            small = _worth_merging(version.parts)
             merged = last_per_key(self.table.read(version.with_parts(small)), self.keys, self.order)
-            self.table.replace(merged, keep=large)
+            self.table.extend(self._stage(merged), without=small)
 
     def read(self) -> DataFrame:
         """The valid row of every key.
@@ -50,12 +54,17 @@ class KeyedTable:
             earlier.join(changes, self.keys, "left_anti")
         )
 
+    def _stage(self, rows: DataFrame) -> Version:
+        if self.bucket:
+            rows = rows.hint("rebalance", self.bucket).sortWithinPartitions(self.bucket)
+        return self.table.stage(rows)
+
 
-def _by_size(parts: Mapping[str, int]) -> tuple[dict[str, int], dict[str, int]]:
-    """The parts that outweigh all smaller ones together, and the rest, which are worth merging."""
-    large, small = {}, dict(parts)
+def _worth_merging(parts: Mapping[str, int]) -> dict[str, int]:
+    """All but the parts that outweigh the smaller ones together."""
+    small = dict(parts)
     for part in sorted(parts, key=parts.get, reverse=True)[:-2]:
         if 2 * parts[part] <= sum(small.values()):
             break
-        large[part] = small.pop(part)
-    return large, small
+        del small[part]
+    return small

@@ -1,5 +1,6 @@
 """Folders that mix CSV and Parquet claim sources, conformed to the raw schema."""
 
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from functools import reduce
@@ -11,14 +12,14 @@ from pyspark.sql.types import DataType, DateType, DecimalType, StringType
 from claimsieve.functions.numbers import to_amount, to_integer
 from claimsieve.schemas import CLAIMS_RAW
 from claimsieve.sources.deliveries import open_deliveries
-from claimsieve.sources.folders import find_sources
+from claimsieve.sources.folders import SourceFolder, find_sources, source_name
 
 
-def conform_to_raw(rows: DataFrame) -> DataFrame:
+def conform_to_raw(rows: DataFrame, *extra: Column) -> DataFrame:
     """The 43 raw columns of a typed table, by the rules that hold for CSV deliveries.
 
     Names match in any case and the first match wins; absent columns are null and unknown ones are
-    dropped. A value that does not fit its column becomes null.
+    dropped. A value that does not fit its column becomes null. ``extra`` columns follow the 43.
     """
     names = [name.lower() for name in rows.columns]
     types = [field.dataType for field in rows.schema]
@@ -29,7 +30,7 @@ def conform_to_raw(rows: DataFrame) -> DataFrame:
             place = names.index(field.name)
             value = _converted(F.col(f"_{place}"), types[place], field.dataType)
         columns.append(value.try_cast(field.dataType).alias(field.name))
-    return rows.toDF(*(f"_{place}" for place in range(len(names)))).select(*columns)
+    return rows.toDF(*(f"_{place}" for place in range(len(names)))).select(*columns, *extra)
 
 
 def _converted(value: Column, found: DataType, declared: DataType) -> Column:
@@ -48,13 +49,21 @@ def open_sources(spark: SparkSession, folder: str) -> Iterator[DataFrame]:
     Write or snapshot what is derived from the rows inside the block.
     """
     sources = find_sources(spark, folder)
-    parts = [
-        conform_to_raw(spark.read.parquet(sources.path(name))).withColumn("file_name", F.lit(name))
-        for name in sources.of_format("parquet")
-    ]
+    file_name = source_name(F.col("_metadata.file_path"), sources.location).alias("file_name")
+    parts = [conform_to_raw(spark.read.parquet(*paths), file_name) for paths in _alike(sources)]
     with ExitStack() as stack:
         if sources.of_format("csv"):
             deliveries = stack.enter_context(open_deliveries(spark, folder))
             parts.append(deliveries.records().drop("line_no"))
         rows = reduce(DataFrame.unionByName, parts)
         yield rows.select(F.col("file_name").alias("source_name"), *CLAIMS_RAW.names)
+
+
+def _alike(sources: SourceFolder) -> list[list[str]]:
+    """The Parquet paths that one scan can take: files of one schema, or a single folder."""
+    groups = defaultdict(list)
+    for name in sources.of_format("parquet"):
+        path, is_folder = sources.path(name), (sources.location / sources.entries[name]).is_folder()
+        layout = path if is_folder else sources.location.spark.read.parquet(path).schema.json()
+        groups[layout].append(path)
+    return list(groups.values())

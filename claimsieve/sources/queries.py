@@ -13,7 +13,7 @@ from claimsieve.sources.deliveries import (
     header_names,
 )
 from claimsieve.sources.mixed import conform_to_raw
-from claimsieve.sources.tables import read_deliveries, table_paths
+from claimsieve.sources.tables import locate_table, read_deliveries
 
 
 def source_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,4 +69,5 @@ def loaded_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claim history read as a Parquet source of unknown layout and conformed."""
-    return conform_to_raw(spark.read.parquet(*table_paths(spark, data_dir, "claims_raw")))
+    found = locate_table(spark, data_dir, "claims_raw")
+    return conform_to_raw(spark.read.parquet(found) if isinstance(found, str) else found.read())

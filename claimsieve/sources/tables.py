@@ -10,18 +10,19 @@ from pyspark.sql.types import StructType
 from claimsieve.errors import MissingInputError
 from claimsieve.schemas import CLAIM_FEED, CLAIM_FILE_LINES, CLAIM_REVIEWS, CLAIMS_RAW
 from claimsieve.sources.deliveries import Deliveries, deliveries_from_table
+from claimsieve.sources.versioned import Table
 from claimsieve.sources.warehouse import Warehouse
 
 
-def table_paths(spark: SparkSession, data_dir: str, table: str) -> list[str]:
-    """Where a data folder keeps a table; fails if it has none of that name."""
+def locate_table(spark: SparkSession, data_dir: str, table: str) -> Table | str:
+    """A data folder's published table, or else the path of its plain one; fails without either."""
     warehouse = Warehouse(spark, data_dir)
     if warehouse[table].current() is not None:
-        return warehouse[table].paths()
+        return warehouse[table]
     plain = warehouse.location / f"{table}.parquet"
     if not plain.exists():
         raise MissingInputError(f"{data_dir} has no table {table}")
-    return [plain.path]
+    return plain.path
 
 
 def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,4 +51,7 @@ def read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _read(spark: SparkSession, data_dir: str, table: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(*table_paths(spark, data_dir, table))
+    found = locate_table(spark, data_dir, table)
+    if isinstance(found, Table):
+        return found.read().select(*schema.names)
+    return spark.read.schema(schema).parquet(found)

@@ -1,148 +1,32 @@
-"""Stored Parquet tables that change all at once: write, check, then publish.
+"""A folder of stored tables."""
 
-Overwriting a Parquet folder deletes the old rows before the new ones exist. Here every write goes
-to a new folder, and a small numbered record that names the table's parts makes it current::
-
-    <root>/<table>/data-<id>/part-....parquet
-    <root>/<table>/_versions/000000007.json
-
-A job that stops midway leaves the previous version readable. Nothing is ever deleted;
-``Table.superseded_paths`` lists what a retention policy may clear. One job writes a table at a
-time.
-"""
-
-from __future__ import annotations
-
-import json
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
-from claimsieve.errors import MissingInputError
+from claimsieve.errors import DataQualityError
 from claimsieve.operators.parallel import side_by_side
-from claimsieve.operators.sizes import ROW_COUNT
 from claimsieve.sources.files import Location
-
-
-@dataclass(frozen=True)
-class Version:
-    """A state of a table.
-
-    ``parts`` are its folders or files, relative to the table, each with its number of rows.
-    ``key_digest`` is a checksum of its keys that does not depend on their order. ``tag`` says what
-    it was built from, so that a restart can skip it.
-    """
-
-    parts: dict[str, int]
-    schema: dict
-    key_digest: int | None = None
-    tag: str | None = None
-
-    @property
-    def n_rows(self) -> int:
-        return sum(self.parts.values())
-
-    def with_parts(self, parts: Mapping[str, int]) -> Version:
-        """A version with the same columns that consists of ``parts``."""
-        return Version(dict(parts), self.schema)
-
-
-class Table:
-    """One stored table."""
-
-    def __init__(self, location: Location):
-        self.location = location
-        self._versions = location / "_versions"
-
-    def current(self) -> Version | None:
-        """The published version, if there is one."""
-        number = self._versions.count("*.json")
-        return Version(**json.loads(self._record(number).read_text())) if number else None
-
-    def published(self) -> Version:
-        """The published version; fails if there is none."""
-        version = self.current()
-        if version is None:
-            raise MissingInputError(f"No table has been published at {self.location.path}")
-        return version
-
-    def paths(self, version: Version | None = None) -> list[str]:
-        """The Parquet folders and files of ``version``, by default the published one."""
-        return [f"{self.location.path}/{part}" for part in (version or self.published()).parts]
-
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The rows of ``version``, by default the published one."""
-        version = version or self.published()
-        schema = StructType.fromJson(version.schema)
-        reader = self.location.spark.read.schema(schema).option(ROW_COUNT, version.n_rows)
-        return reader.parquet(*self.paths(version)).selectExpr(*schema.names)
-
-    def stage(
-        self, rows: DataFrame, partition_by: Sequence[str] = (), key: str | None = None
-    ) -> Version:
-        """Write rows that stay invisible to readers until they are published."""
-        folder = f"data-{uuid.uuid4().hex}"
-        measures = [F.count("*").alias("n_rows")]
-        if key:
-            measures.append(F.bit_xor(F.xxhash64(key)).alias("key_digest"))
-        written = Observation()
-        writer = rows.observe(written, *measures).write.partitionBy(*partition_by)
-        writer.parquet(f"{self.location.path}/{folder}")
-        found = written.get
-        return Version({folder: found["n_rows"]}, rows.schema.jsonValue(), found.get("key_digest"))
-
-    def publish(self, version: Version, tag: str | None = None) -> Version:
-        """Make a staged version the table's content."""
-        version = replace(version, tag=tag)
-        self._record(self._versions.count("*.json") + 1).write_text(json.dumps(asdict(version)))
-        return version
-
-    def replace(
-        self, rows: DataFrame, tag: str | None = None, keep: Mapping[str, int] | None = None
-    ) -> Version:
-        """Swap all but the parts in ``keep`` for ``rows``, which may be derived from the table."""
-        staged = self.stage(rows)
-        kept = {part: n_rows for part, n_rows in (keep or {}).items() if n_rows}
-        return self.publish(staged.with_parts(kept | staged.parts), tag)
-
-    def append(self, rows: DataFrame) -> Version:
-        """Add rows without rewriting the earlier ones."""
-        earlier = self.current()
-        return self.replace(rows, keep=earlier.parts if earlier else None)
-
-    def create_if_missing(self, schema: StructType) -> None:
-        """Publish an empty table with the declared columns unless one exists."""
-        if self.current() is None:
-            self.publish(Version({}, schema.jsonValue()))
-
-    def superseded_paths(self) -> list[str]:
-        """The folders and files of earlier versions, and of writes that were never published."""
-        version = self.current()
-        live = set(version.parts if version else ())
-        partly_live = {part.partition("/")[0] for part in live} - live
-        entries = [name for name in self.location.names() if name not in partly_live]
-        for folder in sorted(partly_live):
-            entries += [f"{folder}/{name}" for name in (self.location / folder).names()]
-        return [f"{self.location.path}/{entry}" for entry in entries if entry not in live]
-
-    def _record(self, number: int) -> Location:
-        return self._versions / f"{number:09d}.json"
+from claimsieve.sources.raw_table import RawTable
+from claimsieve.sources.versioned import Table, Version
 
 
 class Warehouse:
-    """A folder of stored tables; ``warehouse["claims_scored"].read()`` reads one."""
+    """The tables under one folder; ``warehouse["claims_scored"].read()`` reads one."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.location = Location(spark, root)
 
     def __getitem__(self, name: str) -> Table:
-        return Table(self.location / name)
+        return self.raw if name == "claims_raw" else Table(self.location / name)
+
+    @property
+    def raw(self) -> RawTable:
+        """The table ``claims_raw``."""
+        return RawTable(self.location / "claims_raw")
 
     def replace_together(
         self,
@@ -157,3 +41,10 @@ class Warehouse:
         staged = dict(zip(tables, side_by_side(self.spark, *writes), strict=True))
         tag = uuid.uuid4().hex
         return {name: self[name].publish(version, tag) for name, version in staged.items()}
+
+    def read_together(self, names: Sequence[str]) -> dict[str, DataFrame]:
+        """Tables of one ``replace_together``; fails if it was stopped between two of them."""
+        versions = {name: self[name].published() for name in names}
+        if len({version.tag for version in versions.values()}) > 1:
+            raise DataQualityError(f"{', '.join(names)} stem from different runs; publish again")
+        return {name: self[name].read(version) for name, version in versions.items()}

@@ -1,9 +1,5 @@
 """Claim messages and review verdicts as streams of Parquet files that land in a folder."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -29,18 +25,6 @@ def submissions(feed: DataFrame) -> DataFrame:
     return feed.filter(~F.col("is_void"))
 
 
-def without_redeliveries(messages: DataFrame, remember: str | None = None) -> DataFrame:
-    """Each message once. Its id stays in the state store for ``remember``, by default for good.
-
-    That period runs from when the message is read, not sent, so none is ever dropped as late.
-    """
-    messages = _thinned(messages)
-    if remember is None:
-        return messages.dropDuplicates(["msg_id"])
-    timed = messages.withColumn("_read_at", F.now()).withWatermark("_read_at", remember)
-    return timed.dropDuplicatesWithinWatermark(["msg_id"]).drop("_read_at")
-
-
 def file_stream(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
     """A reader of all files that land in a folder or its subfolders, however old they look.
 
@@ -49,18 +33,3 @@ def file_stream(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
     return spark.readStream.options(
         maxBytesPerTrigger=batch_bytes, maxFileAge="36500d", recursiveFileLookup=True
     )
-
-
-def _thinned(messages: DataFrame) -> DataFrame:
-    """Drop the copies that are read together.
-
-    A stream removes duplicates only after its shuffle, so a message that is redelivered in a loop
-    would otherwise send all of its copies to one task.
-    """
-
-    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch["msg_id"], return_index=True)
-            yield batch.take(firsts)
-
-    return messages.mapInArrow(first_copies, messages.schema)

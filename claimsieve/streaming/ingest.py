@@ -1,37 +1,37 @@
 """Loading claim files as they land in a folder."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimsieve.operators.parallel import side_by_side
-from claimsieve.sources.deliveries import open_text, with_split
+from claimsieve.plans.ingest import append_deliveries
+from claimsieve.sources.deliveries import number_lines, with_split
 from claimsieve.sources.files import Location
+from claimsieve.sources.folders import is_csv_source, list_sources, source_name
 from claimsieve.streaming.feeds import BATCH_BYTES, file_stream
-from claimsieve.streaming.sinks import StreamJob, append_once
+from claimsieve.streaming.sinks import WRITER, StreamJob, merge_small_batches
 
 
 class FileIngest(StreamJob):
     """Appends each new CSV file to ``claims_raw``, and its bad records to ``rejected_records``.
 
-    Files must appear whole, for instance by being renamed to ``.csv`` after their upload.
+    It takes and refuses the same files as a batch load. They must appear whole, for instance by
+    losing a suffix such as ``.uploading`` after their upload.
     """
 
     name = "claims_raw"
 
     def start(self, folder: str, batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
         """Watch a folder. The loaded records keep the ``file_name`` that they came in."""
-        spark = self.warehouse.spark
-        landing = Location(spark, folder)
-        reader = file_stream(spark, batch_bytes)
-        text = reader.text(folder, lineSep="\n", pathGlobFilter="*.[cC][sS][vV]")
+        landing = Location(self.warehouse.spark, folder)
+        list_sources(landing)
+        text = file_stream(self.warehouse.spark, batch_bytes).text(folder, lineSep="\n")
+        text = text.filter(is_csv_source(source_name(F.col("_metadata.file_path"), landing)))
 
         def store(batch: DataFrame, batch_id: int) -> None:
-            with open_text(batch, landing) as deliveries:
-                records, rejected = deliveries.records().drop("line_no"), deliveries.rejected()
-                side_by_side(
-                    spark,
-                    lambda: append_once(self.table, records, batch_id),
-                    lambda: append_once(self.warehouse["rejected_records"], rejected, batch_id),
-                )
-
-        return self._start_batches(with_split(text), "append", store)
+            list_sources(landing)
+            append_deliveries(number_lines(batch, landing), self.warehouse, WRITER, batch_id)
+            merge_small_batches(self.table)
+            merge_small_batches(self.warehouse["rejected_records"])
+
+        return self._start(with_split(text), store)

@@ -1,53 +1,51 @@
-"""Joins of the message stream. Its hot keys are not known in advance, so shuffles are salted."""
+"""Matching the stream of review verdicts to the stream of submissions."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimsieve.functions.dates import hours_between
-from claimsieve.operators.sizes import fits_broadcast
+from claimsieve.functions.dates import day_number, hours_between
 from claimsieve.schemas import CLAIM, PROVIDER
-from claimsieve.streaming.feeds import submissions, without_redeliveries
-from claimsieve.streaming.sinks import AppendingJob
+from claimsieve.streaming.feeds import submissions
+from claimsieve.streaming.sinks import StreamJob, append_once
 
 
-def salted_join(messages: DataFrame, other: DataFrame, key: str, how: str, salts: int) -> DataFrame:
-    """Join on ``key``, spreading a key's messages over ``salts`` tasks that each see ``other``."""
-    spread = messages.withColumn("_salt", F.pmod(F.hash("msg_id"), F.lit(salts)))
-    copies = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return spread.join(copies, [key, "_salt"], how).drop("_salt")
-
-
-def look_up(messages: DataFrame, table: DataFrame, key: str, salts: int = 16) -> DataFrame:
-    """Add the columns of a stored table, which is broadcast if it is within the threshold."""
-    if fits_broadcast(table):
-        return messages.join(F.broadcast(table), key, "left")
-    return salted_join(messages, table, key, "left", salts)
-
-
-class ReviewMatches(AppendingJob):
+class ReviewMatches(StreamJob):
     """Appends to ``review_matches`` each review that follows a submission of its claim in time.
 
-    Either side may arrive first, however late, so the few columns that a match needs stay in the
-    state store. ``salts`` is part of that state's layout and must not change between restarts.
+    Either side may arrive first, however late, so the few columns that a match needs are kept,
+    once each. A batch looks up only the days that its own rows can match, and Spark's skew join
+    splits a claim with very many messages or reviews.
     """
 
     name = "review_matches"
 
-    def start(
-        self, feed: DataFrame, reviews: DataFrame, within_days: int = 30, salts: int = 8
-    ) -> StreamingQuery:
+    def start(self, feed: DataFrame, reviews: DataFrame, within_days: int = 30) -> StreamingQuery:
         """Follow a stream of claim messages and one of verdicts."""
-        sent = submissions(feed).select("msg_id", CLAIM, PROVIDER, "sent_at")
-        sent = without_redeliveries(sent, self.remember)
+        sent = submissions(feed).dropna(subset=CLAIM).select("msg_id", CLAIM, PROVIDER, "sent_at")
         verdicts = reviews.select("review_id", CLAIM, "reviewed_at", "is_fraud")
-        matches = salted_join(sent, verdicts, CLAIM, "inner", salts).select(
-            "msg_id",
-            "review_id",
-            CLAIM,
-            PROVIDER,
-            "is_fraud",
-            hours_between("sent_at", "reviewed_at").alias("hours_to_review"),
-        )
-        in_time = F.col("hours_to_review").between(0, 24 * within_days)
-        return self._start_appending(matches.filter(in_time))
+        both = sent.unionByName(verdicts, allowMissingColumns=True)
+        both = both.withColumn("day", day_number(F.coalesce("sent_at", "reviewed_at")))
+        all_sent = self._journal("messages", "msg_id")
+        all_verdicts = self._journal("reviews", "review_id")
+
+        def store(batch: DataFrame, batch_id: int) -> None:
+            messages = batch.dropna(subset="msg_id").select(*sent.columns, "day")
+            judgements = batch.dropna(subset="review_id").select(*verdicts.columns, "day")
+            new_sent = all_sent.record(messages, batch_id)
+            new_verdicts = all_verdicts.record(judgements, batch_id)
+            later = all_verdicts.around(new_sent, 0, within_days)
+            earlier = all_sent.around(new_verdicts, within_days, 0)
+            matches = _matches(new_sent, later).union(
+                _matches(earlier.filter(F.col("batch_id") < batch_id), new_verdicts)
+            )
+            in_time = F.col("hours_to_review").between(0, 24 * within_days)
+            append_once(self.table, matches.filter(in_time), batch_id)
+
+        return self._start(both, store)
+
+
+def _matches(sent: DataFrame, verdicts: DataFrame) -> DataFrame:
+    hours = hours_between("sent_at", "reviewed_at").alias("hours_to_review")
+    pairs = sent.join(verdicts, CLAIM)
+    return pairs.select("msg_id", "review_id", CLAIM, PROVIDER, "is_fraud", hours)

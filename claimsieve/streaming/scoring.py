@@ -8,15 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimsieve.errors import DataQualityError
 from claimsieve.functions.rows import literal_frame
 from claimsieve.operators.scratch import snapshot
 from claimsieve.operators.sizes import fits_broadcast
 from claimsieve.operators.skew import attach
 from claimsieve.plans.screening_job import require_one_run
-from claimsieve.schemas import CLAIM, PAYMENT, PROCEDURE, PROVIDER, SCORE
+from claimsieve.schemas import CLAIM, PROCEDURE, PROVIDER, SCORE
 from claimsieve.screening.features import derive_features, with_claim_id
-from claimsieve.screening.rules import procedure_fences, single_claim_rules, with_rules
+from claimsieve.screening.rules import (
+    SINGLE_CLAIM_INPUTS,
+    procedure_fences,
+    single_claim_rules,
+    with_fence,
+    with_rules,
+)
 from claimsieve.screening.run import Screening
 from claimsieve.screening.scores import (
     ResidualBounds,
@@ -27,9 +32,8 @@ from claimsieve.screening.scores import (
 )
 from claimsieve.settings import DEFAULTS, Settings
 from claimsieve.sources.warehouse import Warehouse
-from claimsieve.streaming.feeds import submissions, without_redeliveries
-from claimsieve.streaming.joins import look_up
-from claimsieve.streaming.sinks import AppendingJob, StreamJob, append_once
+from claimsieve.streaming.feeds import submissions
+from claimsieve.streaming.sinks import StreamJob, append_once, unseen
 
 _FROZEN_TABLES = ("frozen_fences", "frozen_providers", "frozen_limits")
 
@@ -76,19 +80,20 @@ class Baselines:
     @classmethod
     def load(cls, warehouse: Warehouse) -> Baselines:
         """The saved baselines; a later ``save`` does not disturb a stream that uses them."""
-        versions = {name: warehouse[name].published() for name in _FROZEN_TABLES}
-        if len({version.tag for version in versions.values()}) > 1:
-            raise DataQualityError("The frozen baselines stem from different runs; save them again")
-        fences, providers, limits = (warehouse[name].read(v) for name, v in versions.items())
+        fences, providers, limits = warehouse.read_together(_FROZEN_TABLES).values()
         *bounds, cutoff = limits.first()
         return cls(fences, providers, ResidualBounds(*bounds), cutoff)
 
 
-def flag_messages(feed: DataFrame, fences: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each submitted version of a claim, with the four rules that need no other claim."""
+def submitted_claims(feed: DataFrame) -> DataFrame:
+    """Each submitted version of a claim, with what the rules and the score need of it."""
     claims = derive_features(with_claim_id(submissions(feed)))
-    fenced = look_up(claims, fences.select(PROCEDURE, "fence"), PROCEDURE)
-    return with_rules(fenced, single_claim_rules(settings))
+    return claims.select("msg_id", CLAIM, PROVIDER, "sent_at", *SINGLE_CLAIM_INPUTS)
+
+
+def flag_messages(claims: DataFrame, fences: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """One batch of ``submitted_claims`` with the four rules that need no other claim."""
+    return with_rules(with_fence(claims, fences), single_claim_rules(settings))
 
 
 def score_messages(
@@ -110,7 +115,7 @@ def score_messages(
     )
 
 
-class RuleAlerts(AppendingJob):
+class RuleAlerts(StreamJob):
     """Appends to ``rule_alerts`` every message that breaks a rule."""
 
     name = "rule_alerts"
@@ -119,9 +124,13 @@ class RuleAlerts(AppendingJob):
         self, feed: DataFrame, fences: DataFrame, settings: Settings = DEFAULTS
     ) -> StreamingQuery:
         """Follow a stream of claim messages, judging upcoding by the stored ``fences``."""
-        alerts = flag_messages(feed, fences, settings).filter(F.col("rule_count") > 0)
         columns = ["msg_id", CLAIM, PROVIDER, "sent_at", *single_claim_rules(), "rule_count"]
-        return self._start_appending(without_redeliveries(alerts.select(*columns), self.remember))
+
+        def store(batch: DataFrame, batch_id: int) -> None:
+            alerts = flag_messages(batch, fences, settings).filter(F.col("rule_count") > 0)
+            append_once(self.table, unseen(alerts.select(*columns), self.table), batch_id)
+
+        return self._start(submitted_claims(feed), store)
 
 
 class ClaimScoring(StreamJob):
@@ -133,10 +142,9 @@ class ClaimScoring(StreamJob):
         self, feed: DataFrame, baselines: Baselines, settings: Settings = DEFAULTS
     ) -> StreamingQuery:
         """Follow a stream of claim messages."""
-        flagged = flag_messages(feed, baselines.fences, settings)
-        messages = flagged.select("msg_id", CLAIM, PROVIDER, PAYMENT, "rule_count")
 
         def store(batch: DataFrame, batch_id: int) -> None:
-            append_once(self.table, score_messages(batch, baselines, settings), batch_id)
+            flagged = flag_messages(unseen(batch, self.table), baselines.fences, settings)
+            append_once(self.table, score_messages(flagged, baselines, settings), batch_id)
 
-        return self._start_batches(without_redeliveries(messages, self.remember), "append", store)
+        return self._start(submitted_claims(feed), store)

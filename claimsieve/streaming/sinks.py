@@ -1,14 +1,22 @@
-"""Where streams put their results, and how they are started."""
+"""Where streams put their results, and how they are started.
+
+A message may be any amount late, so no watermark could ever clear a state store. What a stream has
+to remember is kept in stored tables instead, of which a batch reads only the range that it touches.
+"""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from claimsieve.operators.scratch import measured_snapshot, scratch_scope
+from claimsieve.sources.versioned import Table
+from claimsieve.sources.warehouse import Warehouse
 
-from claimsieve.operators.scratch import scratch_scope
-from claimsieve.sources.warehouse import Table, Warehouse
+WRITER = "stream"
 
-# Once this many batches of fewer rows have been appended to a table, they are merged into one.
+# Once more batches of fewer rows than this have been appended to a table, they are merged.
 _MAX_SMALL_BATCHES = 32
 _SMALL_BATCH_ROWS = 1_000_000
 
@@ -17,61 +25,80 @@ class StreamJob:
     """A stream's place in a warehouse: a result table and a checkpoint under the same ``name``.
 
     With ``every``, such as ``"1 minute"``, the stream keeps running. Without it, it works off what
-    has arrived and stops. ``remember``, such as ``"30 days"``, bounds how long a job that counts
-    messages keeps their ids to recognise redeliveries; by default it keeps them for good.
+    has arrived and stops.
     """
 
     name: str
 
-    def __init__(self, warehouse: Warehouse, every: str | None = None, remember: str | None = None):
+    def __init__(self, warehouse: Warehouse, every: str | None = None):
         self.warehouse = warehouse
         self.table = warehouse[self.name]
-        self.remember = remember
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
 
     def read(self) -> DataFrame:
         """The result of the batches that are finished."""
         return self.table.read()
 
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        checkpoint = self.warehouse.location / "_checkpoints" / self.name
-        return writer.trigger(**self._trigger).start(checkpointLocation=checkpoint.path)
+    def _journal(self, content: str, key: str) -> "Journal":
+        return Journal(self.warehouse[f"{self.name}_{content}"], key)
 
-    def _start_batches(
-        self, rows: DataFrame, mode: str, store: Callable[[DataFrame, int], None]
-    ) -> StreamingQuery:
+    def _start(self, rows: DataFrame, store: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Hand each batch to ``store``, which must tolerate seeing the last batch again."""
 
         def store_and_tidy(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(batch.sparkSession):
                 store(batch, batch_id)
 
-        return self._start(rows.writeStream.outputMode(mode).foreachBatch(store_and_tidy))
+        checkpoint = self.warehouse.location / "_checkpoints" / self.name
+        writer = rows.writeStream.foreachBatch(store_and_tidy).trigger(**self._trigger)
+        return writer.start(checkpointLocation=checkpoint.path)
 
 
-class AppendingJob(StreamJob):
-    """A stream whose rows are final. Spark's file sink stores each of them exactly once."""
+class Journal:
+    """The rows that a stream has read, each ``key`` once, with the ``batch_id`` that brought it."""
 
-    def read(self) -> DataFrame:
-        return self.warehouse.spark.read.parquet(self.table.location.path)
+    def __init__(self, table: Table, key: str):
+        self.table = table
+        self.key = key
 
-    def _start_appending(self, rows: DataFrame) -> StreamingQuery:
-        writer = rows.writeStream.format("parquet")
-        return self._start(writer.option("path", self.table.location.path))
+    def record(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The rows that are new with this batch; the same ones if it is replayed."""
+        marked = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        append_once(self.table, unseen(marked, self.table, self.key), batch_id)
+        return self.table.read().filter(F.col("batch_id") == batch_id)
+
+    def around(self, rows: DataFrame, days_before: int, days_after: int) -> DataFrame:
+        """The entries whose ``day``, a number, lies within that reach of the days of ``rows``."""
+        first, last = rows.agg(F.min("day") - days_before, F.max("day") + days_after).first()
+        return self.table.read().filter(F.col("day").between(first, last))
+
+
+def unseen(batch: DataFrame, stored: Table, key: str = "msg_id") -> DataFrame:
+    """One of each row of a batch whose key a table does not hold yet.
+
+    Copies are merged before the shuffle. Ids are given out in order, so a batch's range of them
+    lets Parquet pass over nearly all of the table.
+    """
+    if stored.current() is None:
+        return batch.distinct()
+    distinct, ids = measured_snapshot(batch.distinct(), low=F.min(key), high=F.max(key))
+    near = stored.read().select(key).filter(F.col(key).between(ids["low"], ids["high"]))
+    return distinct.join(near, key, "left_anti")
 
 
 def append_once(
     table: Table, rows: DataFrame, batch_id: int, max_small_batches: int = _MAX_SMALL_BATCHES
 ) -> None:
-    """Append a batch to a stored table, unless the table already ends with that batch."""
-    tag, version = f"batch:{batch_id}", table.current()
-    if version is not None and version.tag == tag:
-        # The stream's state only moves on once every partition of the batch has been computed.
-        rows.write.format("noop").mode("append").save()
-        return
-    kept = version.parts if version else {}
-    small = {part: n_rows for part, n_rows in kept.items() if n_rows < _SMALL_BATCH_ROWS}
-    if len(small) >= max_small_batches:
-        rows = rows.unionByName(table.read(version.with_parts(small))).hint("rebalance")
-        kept = {part: n_rows for part, n_rows in kept.items() if part not in small}
-    table.replace(rows, tag, keep=kept)
+    """Append a batch to a stored table, unless the table already has that batch."""
+    if not table.holds(WRITER, batch_id):
+        table.extend(table.stage(rows), **{WRITER: batch_id})
+        merge_small_batches(table, max_small_batches)
+
+
+def merge_small_batches(table: Table, max_small_batches: int = _MAX_SMALL_BATCHES) -> None:
+    """Keep a table that grows batch by batch from falling into many small files."""
+    version = table.published()
+    small = {part: n_rows for part, n_rows in version.parts.items() if n_rows < _SMALL_BATCH_ROWS}
+    if len(small) > max_small_batches:
+        merged = table.read(version.with_parts(small)).hint("rebalance")
+        table.extend(table.stage(merged), without=small)

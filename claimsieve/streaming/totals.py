@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimsieve.functions.dates import hours_between
-from claimsieve.functions.money import total_paid
+from claimsieve.functions.dates import day_number, hours_between
+from claimsieve.functions.money import money_sum, total_paid
 from claimsieve.schemas import PAYMENT, PROVIDER, STATE
 from claimsieve.sources.keyed import KeyedTable
-from claimsieve.streaming.feeds import submissions, without_redeliveries
+from claimsieve.streaming.feeds import submissions
 from claimsieve.streaming.sinks import StreamJob
 
 
@@ -29,18 +29,26 @@ class StateTotals(StreamJob):
             PAYMENT,
             (hours_between("sent_at", "received_at") > late_after_hours).alias("is_late"),
         )
-        is_late = F.col("is_late")
-        totals = (
-            without_redeliveries(messages, self.remember)
-            .groupBy("sent_day", STATE)
-            .agg(
-                F.count_if(~is_late).alias("on_time"),
-                F.count_if(is_late).alias("late"),
-                total_paid(~is_late).alias("on_time_paid"),
-                total_paid(is_late).alias("late_paid"),
-            )
+        return self._start(messages, self._add)
+
+    def _add(self, batch: DataFrame, batch_id: int) -> None:
+        earlier, tag, is_late = self.table.current(), f"batch:{batch_id}", F.col("is_late")
+        if earlier is not None and earlier.tag == tag:
+            return
+        fresh = self._journal("messages", "msg_id").record(batch, batch_id)
+        counts = {"on_time": (~is_late).cast("long"), "late": is_late.cast("long")}
+        amounts = {
+            "on_time_paid": F.when(~is_late, F.col(PAYMENT)),
+            "late_paid": F.when(is_late, F.col(PAYMENT)),
+        }
+        rows = fresh.withColumns(counts | amounts).select("sent_day", STATE, *counts, *amounts)
+        if earlier is not None:
+            rows = rows.unionByName(self.table.read())
+        totals = rows.groupBy("sent_day", STATE).agg(
+            *(F.sum(name).alias(name) for name in counts),
+            *(money_sum(name).alias(name) for name in amounts),
         )
-        return self._start_batches(totals, "complete", lambda batch, _: self.table.replace(batch))
+        self.table.replace(totals, tag)
 
 
 class ProviderVelocity(StreamJob):
@@ -51,20 +59,26 @@ class ProviderVelocity(StreamJob):
     def start(self, feed: DataFrame, days: int = 7, min_messages: int = 5) -> StreamingQuery:
         """Follow a stream of claim messages; a period is busy from ``min_messages`` on."""
         billed = submissions(feed).dropna(subset=PROVIDER)
-        messages = billed.select("msg_id", PROVIDER, F.to_date("sent_at").alias("day"), PAYMENT)
-        days_into_period = F.explode(F.sequence(F.lit(0), F.lit(days - 1)))
-        periods = (
-            without_redeliveries(messages, self.remember)
-            .withColumn("offset", days_into_period)
-            .groupBy(PROVIDER, F.date_sub("day", "offset").alias("period_start"))
-            .agg(
-                F.count("*").alias("messages"),
-                total_paid().alias("total_paid"),
-                F.max(PAYMENT).alias("max_paid"),
+        messages = billed.select("msg_id", PROVIDER, day_number("sent_at").alias("day"), PAYMENT)
+        journal = self._journal("messages", "msg_id")
+        period_starts = F.explode(F.sequence(F.col("day") - (days - 1), "day"))
+
+        def recount(batch: DataFrame, batch_id: int) -> None:
+            nearby = journal.around(journal.record(batch, batch_id), days - 1, days - 1)
+            periods = (
+                nearby.withColumn("start", period_starts)
+                .groupBy(PROVIDER, F.date_from_unix_date("start").alias("period_start"))
+                .agg(
+                    F.count("*").alias("messages"),
+                    total_paid().alias("total_paid"),
+                    F.max(PAYMENT).alias("max_paid"),
+                    (F.max("batch_id") == batch_id).alias("has_grown"),
+                )
             )
-        )
-        busy = periods.filter(F.col("messages") >= min_messages)
-        return self._start_batches(busy, "update", lambda batch, _: self._periods().upsert(batch))
+            busy = periods.filter(F.col("has_grown") & (F.col("messages") >= min_messages))
+            self._periods().upsert(busy.drop("has_grown"))
+
+        return self._start(messages, recount)
 
     def read(self) -> DataFrame:
         return self._periods().read()

@@ -4,23 +4,27 @@ The stored tables remember each claim's last message, voids included. A late old
 redelivery therefore changes nothing, and these streams need no state store.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimsieve.operators.scratch import snapshot
+from claimsieve.operators.parallel import side_by_side
+from claimsieve.operators.scratch import measured_snapshot
 from claimsieve.operators.skew import attach
-from claimsieve.plans.corrections import record_messages, winning_messages
+from claimsieve.plans.corrections import quarantine_strays, winning_messages
 from claimsieve.schemas import CLAIM, CLAIMS_RAW, FROM_DATE, THRU_DATE, VERSION_ORDER
 from claimsieve.screening.features import derive_features
 from claimsieve.screening.rules import CASE, overlaps_previous, with_previous_claim
 from claimsieve.sources.keyed import KeyedTable
-from claimsieve.sources.warehouse import Table
+from claimsieve.sources.versioned import Table
 from claimsieve.streaming.feeds import submissions
 from claimsieve.streaming.sinks import StreamJob
 
 # What the overlap rule needs to know of a message.
 _PERIOD_MESSAGE = (CLAIM, *VERSION_ORDER, "is_void", *CASE, FROM_DATE, THRU_DATE)
+_WHEREABOUTS = (*VERSION_ORDER, *CASE, "case_bucket")
+# Claims and cases are hashed into this many buckets, and a batch reads only those it touches.
+_BUCKETS = 4096
 
 
 class CurrentClaims(StreamJob):
@@ -36,9 +40,13 @@ class CurrentClaims(StreamJob):
         """Follow a stream of claim messages."""
 
         def store(batch: DataFrame, _batch_id: int) -> None:
-            record_messages(batch, self._winners(), self._quarantine())
+            side_by_side(
+                batch.sparkSession,
+                lambda: self._winners().upsert(winning_messages(batch)),
+                lambda: quarantine_strays(batch, self._quarantine()),
+            )
 
-        return self._start_batches(feed, "append", store)
+        return self._start(feed, store)
 
     def read(self) -> DataFrame:
         return submissions(self._winners().read()).select("msg_id", "sent_at", *CLAIMS_RAW.names)
@@ -58,7 +66,9 @@ class OverlapFlags(StreamJob):
     """Keeps ``overlap_flags``: the overlap rule on the live claims.
 
     A change can alter the flags of its neighbours, in the case that the claim leaves as well as in
-    the one that it joins. Each batch judges those cases again and stores what has changed.
+    the one that it joins. Each batch judges those cases again and stores what has changed. The
+    flags are stored by bucket of the case; ``overlap_cases``, by bucket of the claim, tells which
+    case a claim is in.
     """
 
     name = "overlap_flags"
@@ -66,47 +76,70 @@ class OverlapFlags(StreamJob):
     def start(self, feed: DataFrame) -> StreamingQuery:
         """Follow a stream of claim messages."""
         messages = derive_features(feed).select(*_PERIOD_MESSAGE)
-        return self._start_batches(messages, "append", self._revise)
+        return self._start(messages, self._revise)
 
     def read(self) -> DataFrame:
         return submissions(self._flags().read()).select(CLAIM, "verdict.*")
 
     def _flags(self) -> KeyedTable:
-        return KeyedTable(self.table, [CLAIM], ["revision"])
+        return KeyedTable(self.table, ["case_bucket", CLAIM], ["revision"], bucket="case_bucket")
+
+    def _cases(self) -> KeyedTable:
+        table = self.warehouse["overlap_cases"]
+        return KeyedTable(table, ["claim_bucket", CLAIM], VERSION_ORDER, bucket="claim_bucket")
 
     def _revise(self, batch: DataFrame, batch_id: int) -> None:
-        affected = snapshot(winning_messages(batch))
-        if self.table.current() is None:
-            affected = affected.withColumn("verdict", F.lit(None))
-        else:
-            affected = _affected_claims(self._flags().read(), affected)
+        """The index of cases is written last, so a replayed batch finds the same changes."""
+        changed, touched = measured_snapshot(
+            self._changes(batch),
+            joined=F.collect_set("case_bucket"),
+            left=F.collect_set("old.case_bucket"),
+        )
+        live = submissions(changed).select(*_PERIOD_MESSAGE, "case_bucket")
+        live = live.withColumn("verdict", F.lit(None))
+        if self.table.current() is not None:
+            stored = _read_buckets(self._flags(), [*touched["joined"], *touched["left"]])
+            live = _neighbours(submissions(stored), changed).unionByName(live)
+
         verdict = F.struct(
             F.col("previous")[CLAIM].alias("prev_clm_id"), overlaps_previous().alias("rule_dup")
         )
-        revised = (
-            with_previous_claim(submissions(affected), CLAIM)
-            .filter(~verdict.eqNullSafe(F.col("verdict")))
-            .select(*_PERIOD_MESSAGE, verdict.alias("verdict"))
-            .unionByName(affected.filter("is_void"))
+        revised = with_previous_claim(live, CLAIM).filter(~verdict.eqNullSafe(F.col("verdict")))
+        has_left = F.col("is_void") | (F.col("case_bucket") != F.col("old.case_bucket"))
+        departures = changed.filter(F.col("old").isNotNull() & has_left)
+        revised = revised.withColumn("verdict", verdict).drop("previous")
+        rows = revised.unionByName(
+            departures.select(CLAIM, "old.case_bucket", F.lit(True).alias("is_void")),
+            allowMissingColumns=True,
         )
-        self._flags().upsert(revised.withColumn("revision", F.lit(batch_id).cast("long")))
+        self._flags().upsert(rows.withColumn("revision", F.lit(batch_id).cast("long")))
+        self._cases().upsert(changed.select("claim_bucket", CLAIM, *_WHEREABOUTS))
 
+    def _changes(self, batch: DataFrame) -> DataFrame:
+        """The arrivals that are newer than the stored version, which they carry as ``old``."""
+        buckets = {"claim_bucket": _bucket(CLAIM), "case_bucket": _bucket(*CASE)}
+        arrived, old = winning_messages(batch).withColumns(buckets), F.struct(*_WHEREABOUTS)
+        if self._cases().table.current() is None:
+            return arrived.withColumn("old", F.when(F.lit(False), old))
+        arrived, touched = measured_snapshot(arrived, buckets=F.collect_set("claim_bucket"))
+        known = _read_buckets(self._cases(), touched["buckets"]).select(CLAIM, old.alias("old"))
+        old_version = F.struct(*(F.col("old")[name].alias(name) for name in VERSION_ORDER))
+        is_newer = F.col("old").isNull() | (F.struct(*VERSION_ORDER) > old_version)
+        return arrived.join(known, CLAIM, "left").filter(is_newer)
 
-def _affected_claims(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The claims to judge again; those that have not changed keep their stored ``verdict``.
 
-    They are the arrivals that are newer than the stored version, and the other claims of the cases
-    that such a claim leaves or joins.
-    """
-    known = stored.join(arrived.select(CLAIM), CLAIM, "left_semi").select(
-        CLAIM, F.struct(*VERSION_ORDER).alias("old_version"), F.struct(*CASE).alias("old_case")
-    )
-    is_new = F.col("old_version").isNull()
-    is_newer = F.struct(*VERSION_ORDER) > F.col("old_version")
-    changed = snapshot(arrived.join(known, CLAIM, "left").filter(is_new | is_newer))
-
-    left_cases = changed.filter(~is_new).select("old_case.*")
+def _bucket(*columns: str) -> Column:
+    return F.pmod(F.hash(*columns), F.lit(_BUCKETS))
+
+
+def _read_buckets(table: KeyedTable, buckets: list[int]) -> DataFrame:
+    listed = ", ".join(map(str, {-1, *buckets}))
+    return table.read().filter(f"{table.bucket} IN ({listed})")
+
+
+def _neighbours(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    """The other claims of the cases that a changed claim leaves or joins, with their verdicts."""
+    left_cases = changed.dropna(subset="old").select(*(f"old.{name}" for name in CASE))
     cases = submissions(changed).select(*CASE).union(left_cases).distinct()
-    neighbours = attach(submissions(stored), cases, CASE, "left_semi", null_safe=True)
-    unchanged = neighbours.join(changed.select(CLAIM), CLAIM, "left_anti").drop("revision")
-    return unchanged.unionByName(changed.select(*_PERIOD_MESSAGE), allowMissingColumns=True)
+    neighbours = attach(stored, cases, CASE, "left_semi", null_safe=True)
+    return neighbours.join(changed.select(CLAIM), CLAIM, "left_anti").drop("revision")
