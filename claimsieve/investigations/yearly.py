@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.operators.scratch import snapshot
 from claimsieve.schemas import FROM_DATE, PAYMENT, PROCEDURE, PROVIDER
-from claimsieve.screening.providers import score_providers
+from claimsieve.screening.providers import score_providers, with_published_count
 from claimsieve.screening.rules import flag_claims
 from claimsieve.settings import DEFAULTS, Settings
 
@@ -18,7 +18,7 @@ def risk_by_year(claims: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     flagged = flag_claims(dated, settings, [_YEAR])
     flagged = snapshot(flagged.select(_YEAR, PROVIDER, PROCEDURE, PAYMENT, "rule_count"))
     year_before = Window.partitionBy(PROVIDER).orderBy(_YEAR).rangeBetween(-1, -1)
-    return score_providers(flagged, settings, [_YEAR]).select(
+    return with_published_count(score_providers(flagged, settings, [_YEAR])).select(
         PROVIDER,
         _YEAR,
         "claims_cnt",

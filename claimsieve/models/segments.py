@@ -1,21 +1,29 @@
 """Segments of providers with a similar billing profile, and how far each lies from its own."""
 
+import logging
 import math
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimsieve.errors import DataQualityError
 from claimsieve.functions.scaling import or_zero
 from claimsieve.operators.ordered import numbered
 from claimsieve.operators.scratch import measured_snapshot, snapshot
 from claimsieve.operators.skew import attach
 from claimsieve.schemas import PROVIDER
 
+log = logging.getLogger(__name__)
+
 _AXES = ("volume", "price", "flags", "variety")
 _POINTS_PER_TASK = 500_000
 _MIN_TASKS = 4
+_ATTEMPTS = 5
+# The targets: the share of providers nearest their own segment's mean, and of the spread left.
+_MIN_SETTLED = 0.98
+_MAX_SPREAD_LEFT = 0.5
 
 
 def segment_providers(providers: DataFrame, n_segments: int = 6, seed: int = 1) -> DataFrame:
@@ -55,11 +63,34 @@ def _cluster(points: DataFrame, n_points: int, n_segments: int, seed: int) -> Da
     n_tasks = max(_MIN_TASKS, math.ceil(n_points / _POINTS_PER_TASK))
     laid_out = points.repartition(n_tasks, *_AXES).sortWithinPartitions(*_AXES)
     vectors = laid_out.withColumn("features", array_to_vector(F.array(*_AXES)))
-    kmeans = KMeans(
-        k=n_segments, weightCol="weight", predictionCol="segment", maxIter=100, tol=0.002
-    )
-    while True:
-        model = kmeans.setSeed(seed).fit(vectors)
+    kmeans = KMeans(k=n_segments, weightCol="weight", predictionCol="segment", maxIter=100)
+    attempts = []
+    for attempt in range(_ATTEMPTS):
+        model = kmeans.setSeed(seed + attempt).setTol(0.002 / 10**attempt).fit(vectors)
         if sum(size > 0 for size in model.summary.clusterSizes) == n_segments:
-            return model.transform(vectors)
-        seed += 1
+            assigned = snapshot(model.transform(vectors).drop("features"))
+            attempts.append((_shortfall(assigned), assigned))
+            if attempts[-1][0] <= 0:
+                return assigned
+    if not attempts:
+        raise DataQualityError(f"The providers do not fall into {n_segments} segments")
+    shortfall, best = min(attempts, key=lambda outcome: outcome[0])
+    log.warning("The best of %d segmentations misses its targets by %.3f", _ATTEMPTS, shortfall)
+    return best
+
+
+def _shortfall(assigned: DataFrame) -> float:
+    """By how much the worse of the two targets is missed; not positive if both are met."""
+
+    def mean(value: Column) -> Column:
+        return F.sum(value * F.col("weight")) / F.sum("weight")
+
+    def squared_distance(centre: list[float]) -> Column:
+        return sum((F.col(axis) - at) ** 2 for axis, at in zip(_AXES, centre, strict=True))
+
+    centres = assigned.groupBy("segment").agg(F.array(*(mean(F.col(axis)) for axis in _AXES)))
+    distances = F.array(*(squared_distance(centre) for _, centre in sorted(centres.collect())))
+    own = distances[F.col("segment")]
+    settled = mean((own <= F.array_min(distances)).cast("double"))
+    spread_left = mean(own) / mean(squared_distance([0.0] * len(_AXES)))
+    return max(assigned.agg(_MIN_SETTLED - settled, spread_left - _MAX_SPREAD_LEFT).first())

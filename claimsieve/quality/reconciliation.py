@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from claimsieve.errors import DataQualityError
 from claimsieve.functions.money import total_paid
 from claimsieve.functions.rows import literal_frame
+from claimsieve.operators.skew import attach
 from claimsieve.schemas import CLAIM, PAYMENT, PROVIDER
 from claimsieve.screening.rules import is_flagged
 from claimsieve.sources.warehouse import Warehouse
@@ -37,7 +38,7 @@ def reconcile(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
     if accounted != expected:
         raise DataQualityError(f"The stages account for {accounted}, the raw table has {expected}")
     with_provider = sum(figures[name][0] - figures[name][1] for name in OUTCOMES[2:])
-    profiled = warehouse["provider_risk"].read().agg(F.sum("claims_cnt")).first()[0] or 0
+    profiled = _profiled_claims(warehouse["provider_risk"].read(), clean)
     if profiled != with_provider:
         raise DataQualityError(f"provider_risk counts {profiled} claims, not {with_provider}")
     return literal_frame(
@@ -60,5 +61,14 @@ def require_same_claims(warehouse: Warehouse) -> None:
         raise DataQualityError(f"{n_stray} claim ids differ between {', '.join(_CLAIM_TABLES)}")
 
 
+def _profiled_claims(providers: DataFrame, clean: DataFrame) -> int:
+    """The sum of ``claims_cnt``. Providers too large for that column are counted afresh."""
+    is_too_large = F.col("claims_cnt").isNull()
+    total, n_too_large = providers.agg(F.sum("claims_cnt"), F.count_if(is_too_large)).first()
+    if not n_too_large:
+        return total or 0
+    return (total or 0) + attach(clean, providers.filter(is_too_large), [PROVIDER], "semi").count()
+
+
 def _control_totals() -> list[Column]:
     return [F.count("*"), F.count_if(F.col(PROVIDER).isNull()), total_paid()]

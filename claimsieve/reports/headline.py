@@ -21,6 +21,7 @@ from claimsieve.schemas import (
     SCORE,
     STATE,
 )
+from claimsieve.screening.providers import with_published_count
 from claimsieve.screening.rules import is_flagged
 
 # Risk scores are ranked at this precision, so that floating-point noise does not break ties.
@@ -52,7 +53,7 @@ def state_trends(claims: DataFrame) -> DataFrame:
 def top_providers(providers: DataFrame, limit: int = 20) -> DataFrame:
     """The riskiest providers with their profiles and ``risk_rank``."""
     sort_key = (-rounded(F.col("risk_score"), RISK_DECIMALS)).alias("sort_key")
-    keyed = providers.select(sort_key, *PROVIDER_RISK.names)
+    keyed = with_published_count(providers).select(sort_key, *PROVIDER_RISK.names)
     top = keyed.orderBy("sort_key", PROVIDER).limit(limit)
     listed = top.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("top"))
     return listed.select(F.posexplode("top")).select(
@@ -77,6 +78,5 @@ def high_flag_providers(
     counts = flagged.groupBy(PROVIDER).agg(
         is_high.alias("is_high"), *(count.alias(name) for name, count in per_rule.items())
     )
-    return providers.join(counts.filter("is_high"), PROVIDER).select(
-        PROVIDER, "claims_cnt", "flag_rate", "risk_score", *per_rule
-    )
+    high = with_published_count(providers).join(counts.filter("is_high"), PROVIDER)
+    return high.select(PROVIDER, "claims_cnt", "flag_rate", "risk_score", *per_rule)

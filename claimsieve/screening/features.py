@@ -102,9 +102,9 @@ def provider_baselines(
     claims: DataFrame, *measures: Column, scope: Sequence[str] = ()
 ) -> DataFrame:
     """Per provider: its median and 95th percentile payment, if it has one, and ``measures``."""
-    billed = claims.dropna(subset=PROVIDER)
-    exact = grouped_percentiles(billed, [*scope, PROVIDER], PAYMENT, BASELINE_POINTS, *measures)
-    return exact.drop("n_values").withColumns({n: F.col(n).cast("double") for n in BASELINE_POINTS})
+    exact = grouped_percentiles(claims, [*scope, PROVIDER], PAYMENT, BASELINE_POINTS, *measures)
+    doubles = {name: F.col(name).cast("double") for name in BASELINE_POINTS}
+    return exact.filter(F.col(PROVIDER).isNotNull()).drop("n_values").withColumns(doubles)
 
 
 def with_provider_baselines(claims: DataFrame) -> DataFrame:

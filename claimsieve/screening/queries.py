@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsieve.functions.rows import literal_frame
+from claimsieve.functions.scaling import min_max
 from claimsieve.history import read_claims, screen_history
 from claimsieve.operators.scratch import reusable
+from claimsieve.operators.skew import attach
 from claimsieve.schemas import (
     CLAIM,
     CLAIMS_SCORED,
@@ -116,8 +118,9 @@ def rule_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_procedure_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each claim with the upcoding fence that its procedure's quartiles set."""
-    return _fenced(spark, data_dir).select(CLAIM, PROCEDURE, F.col("fence").cast("double"))
+    """Each claim with its procedure's payment quartiles and the upcoding fence that they set."""
+    limits = (F.col(name).cast("double") for name in (*rules.QUARTILES, "fence"))
+    return _fenced(spark, data_dir).select(CLAIM, PROCEDURE, *limits)
 
 
 def rule_upcoding(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,8 +193,10 @@ def join_scoring_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scale_payment_residual(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payment residual, scaled from 0 to 1 across claims."""
-    return screen_history(spark, data_dir).scored.select(CLAIM, "s_resid")
+    """The payment residual, scaled from 0 to 1; null if it is unknown or the same on all claims."""
+    screening = screen_history(spark, data_dir)
+    scaled = min_max(F.col("resid_ratio"), *screening.residual_bounds)
+    return screening.scored.select(CLAIM, scaled.alias("s_resid"))
 
 
 def anomaly_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,7 +228,7 @@ def _in_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fenced(spark: SparkSession, data_dir: str) -> DataFrame:
     claims = reusable(read_claims(spark, data_dir, PROCEDURE, PAYMENT))
-    return rules.with_fence(claims, rules.procedure_fences(claims))
+    return attach(claims, rules.procedure_fences(claims), [PROCEDURE])
 
 
 def _with_baselines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,2 +1,2 @@
 -- uses: scored_claims
-SELECT clm_id, s_resid FROM scored_claims
+SELECT clm_id, (resid_ratio - bounds.low) / bounds.width AS s_resid FROM scored_claims
