@@ -4,16 +4,21 @@ Order the items from rare to popular. Two sets that share ``t`` items must share
 among the last ``t - 1`` of either. So each owner's most popular items, its *tail*, propose no
 pairs: they are only looked up for the pairs that rarer items propose. This is prefix filtering
 (Chaudhuri, Ganti and Kaushik, ICDE 2006). An item that every owner has costs linear work.
+
+A *narrow* owner, one with few popular items beyond its tail, does better still. Sets that share
+``t`` popular items share three that are not among the last ``t - 3`` of either, so two narrow
+owners meet on combinations of three such items, which few owners have in common.
 """
 
 from fractions import Fraction
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.functions.rows import one_row_each
 from claimsieve.operators.ordered import top_per_group
-from claimsieve.operators.scratch import snapshot
+from claimsieve.operators.scratch import reusable, snapshot
 from claimsieve.operators.skew import attach
 
 # An item with at most this many owners proposes pairs more cheaply than it could be looked up.
@@ -22,6 +27,9 @@ _RARE = 16
 _MAX_TAIL = 100
 # The owners of a popular item outside the tails are paired in blocks of about this size.
 _BLOCK = 256
+# A narrow owner combines this many items at a time, out of at most so many.
+_COMBINED = 3
+_MAX_PREFIX = 8
 
 
 def overlapping_sets(
@@ -32,9 +40,12 @@ def overlapping_sets(
     ``members`` has distinct, non-null pairs of ``owner`` and ``item``, and should be stored.
     """
     members = snapshot(_with_counts(members, min_shared))
-    tails = snapshot(_tails(members, min_shared, min_jaccard))
-    heads = members.join(tails, ["owner", "item"], "left_anti")
-    proposed = snapshot(_proposed_pairs(heads, min_jaccard))
+    depth = min(_COMBINED, min_shared)
+    popular = snapshot(_most_popular(members, min_shared, min_jaccard, depth))
+    is_tail = F.col("is_narrow") | (F.col("place") < F.col("needed"))
+    tails = popular.filter(is_tail).select("owner", "item")
+    meetings = _rare_meetings(members).union(_popular_meetings(members, popular, tails, depth))
+    proposed = snapshot(_promising_pairs(meetings, min_shared, min_jaccard))
     pairs = proposed.unionByName(_tail_matches(proposed, tails, members))
     shared = F.col("shared")
     union = F.col("size_a") + F.col("size_b") - shared
@@ -50,39 +61,79 @@ def _at_least(part: Column, whole: Column, share: Fraction) -> Column:
 
 
 def _with_counts(members: DataFrame, min_shared: int) -> DataFrame:
-    """The members that can matter, with their owner's ``size`` and their item's ``popularity``."""
-    sizes = members.groupBy("owner").agg(F.count("*").alias("size"))
+    """The members that can matter, with their item's ``popularity`` and their owner's ``card``."""
     popularity = members.groupBy("item").agg(F.count("*").alias("popularity"))
-    shared = attach(members, popularity.filter(F.col("popularity") > 1), ["item"], "inner")
-    return attach(shared, sizes.filter(F.col("size") >= min_shared), ["owner"], "inner")
+    members = reusable(attach(members, popularity.filter(F.col("popularity") > 1), ["item"]))
+    n_popular = F.count_if(F.col("popularity") > _RARE).alias("n_popular")
+    card = F.struct("owner", F.count("*").alias("size"), n_popular).alias("card")
+    cards = members.groupBy("owner").agg(card).filter(F.col("card.size") >= min_shared)
+    return attach(members.dropna(subset="popularity"), cards, ["owner"], "inner")
 
 
-def _tails(members: DataFrame, min_shared: int, min_jaccard: Fraction) -> DataFrame:
-    """Each owner's most popular items, as long as they alone could not reach the thresholds."""
+def _most_popular(
+    members: DataFrame, min_shared: int, min_jaccard: Fraction, depth: int
+) -> DataFrame:
+    """Each owner's popular items by ``place``, the overlap it ``needed``, and if it is narrow."""
     popular = members.filter(F.col("popularity") > _RARE)
     ranked = top_per_group(popular, ["owner"], [F.desc("popularity"), "item"], _MAX_TAIL, "place")
-    place = F.col("place")
-    enough = (place >= min_shared) & _at_least(place, F.col("size"), min_jaccard)
-    return ranked.filter(~enough).select("owner", "item")
+    numerator, denominator = min_jaccard.as_integer_ratio()
+    by_share = F.expr(f"(card.size * {numerator} + {denominator - 1}) div {denominator}")
+    needed = F.greatest(by_share, F.lit(min_shared))
+    most = F.least(needed - depth + _MAX_PREFIX, F.lit(_MAX_TAIL))
+    return ranked.withColumns({"needed": needed, "is_narrow": F.col("card.n_popular") <= most})
 
 
-def _proposed_pairs(heads: DataFrame, min_jaccard: Fraction) -> DataFrame:
-    """Owners of comparable size that share items outside both tails, and how many."""
-    n_blocks = F.ceil(F.col("popularity") / _BLOCK)
+def _rare_meetings(members: DataFrame) -> DataFrame:
+    """The cards ``one`` and ``other`` of two owners once for each rare item ``shared``."""
+    rare = members.filter(F.col("popularity") <= _RARE)
+    left, right = (rare.select("item", F.col("card").alias(side)) for side in ("one", "other"))
+    pairs = left.join(right, "item").filter(F.col("one.owner") < F.col("other.owner"))
+    return pairs.select("one", "other", F.lit(1).alias("shared"))
 
-    def side(name: str, block: Column) -> DataFrame:
-        owner, size = F.col("owner").alias(name), F.col("size").alias(f"size_{name}")
-        return heads.select("item", block.alias("block"), owner, size)
 
-    left = side("a", F.pmod(F.xxhash64("owner"), n_blocks))
-    right = side("b", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-    comparable = _at_least(F.least("size_a", "size_b"), F.greatest("size_a", "size_b"), min_jaccard)
-    return (
-        left.join(right, ["item", "block"])
-        .filter((F.col("a") < F.col("b")) & comparable)
-        .groupBy("a", "b", "size_a", "size_b")
-        .agg(F.count("*").alias("shared"))
-    )
+def _popular_meetings(
+    members: DataFrame, popular: DataFrame, tails: DataFrame, depth: int
+) -> DataFrame:
+    """The same for popular items. One in a tail has 0 ``shared`` here, as it is looked up later."""
+    place, needed = F.col("place"), F.col("needed")
+    narrow = popular.filter(F.col("is_narrow") & (F.col("card.n_popular") >= needed))
+    prefixes = narrow.filter(place > needed - depth).groupBy("card")
+    prefixes = prefixes.agg(F.sort_array(F.collect_list("item")).alias("items"))
+    choices = F.lit([list(places) for places in combinations(range(_MAX_PREFIX), depth)])
+    possible = F.filter(choices, lambda places: F.element_at(places, -1) < F.size("items"))
+    chosen = F.transform(possible, lambda places: F.transform(places, lambda i: F.col("items")[i]))
+
+    def offers(rows: DataFrame, items: Column, role: str) -> DataFrame:
+        marks = {"role": F.lit(role), "is_combined": F.lit(role == "combined")}
+        return rows.select("card", items.alias("items")).withColumns(marks)
+
+    heads = members.filter(F.col("popularity") > _RARE).join(tails, ["owner", "item"], "left_anti")
+    combined = offers(prefixes, F.explode(chosen), "combined")
+    hosts = snapshot(offers(heads, F.array("item"), "head").union(combined))
+    # Guests meet the heads of owners that are not narrow, but never one another.
+    guests = offers(narrow.filter(place >= needed), F.array("item"), "guest")
+
+    key = ["items", "is_combined"]
+    blocks = reusable(hosts.groupBy(*key).agg(F.ceil(F.count("*") / _BLOCK).alias("n_blocks")))
+    own_block = F.pmod(F.xxhash64("card"), "n_blocks").alias("block")
+    every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block")
+    left = attach(hosts, blocks, key, "inner").select(*key, own_block, F.col("card").alias("one"))
+    right = attach(hosts.union(guests), blocks, key, "inner")
+    right = right.select(*key, every_block, F.col("card").alias("other"), "role")
+    once = (F.col("role") == "guest") | (F.col("one.owner") < F.col("other.owner"))
+    pairs = left.join(right, [*key, "block"]).filter(once)
+    return pairs.select("one", "other", (F.col("role") == "head").cast("int").alias("shared"))
+
+
+def _promising_pairs(meetings: DataFrame, min_shared: int, min_jaccard: Fraction) -> DataFrame:
+    """The owners that met and could reach both thresholds if all their popular items matched."""
+    a, b = F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b")
+    counted = meetings.groupBy(a, b).agg(F.sum("shared").alias("shared"))
+    at_most = F.least(F.col("shared") + F.least("a.n_popular", "b.n_popular"), "a.size", "b.size")
+    union = F.col("a.size") + F.col("b.size") - at_most
+    promising = counted.filter((at_most >= min_shared) & _at_least(at_most, union, min_jaccard))
+    named = promising.select("a.owner", "b.owner", "a.size", "b.size", "shared")
+    return named.toDF("a", "b", "size_a", "size_b", "shared")
 
 
 def _tail_matches(proposed: DataFrame, tails: DataFrame, members: DataFrame) -> DataFrame:

@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 # A read option that notes how many rows were written; Spark itself only knows the bytes.
 ROW_COUNT = "claimsieveRowCount"
+SMALL_BYTES_SETTING = "spark.claimsieve.smallBytes"
 
 _MAX_BROADCAST_ROWS = 5_000_000
-_SMALL_BYTES = 8 * 2**20
+_DEFAULT_SMALL_BYTES = str(8 * 2**20)
 _SMALL_ROWS = 250_000
 _SHUFFLE_FREE = {"LogicalRelation", "Project", "Filter", "Generate", "Union"}
 _NO_NEW_ROWS = {"Project", "Filter", "Aggregate", "Window", "Deduplicate", "Sort", "Union"}
@@ -37,7 +38,8 @@ def has_at_most(rows: DataFrame, n_rows: int) -> bool:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the tables that ``rows`` reads are too small for any group to hold up a task."""
-    leaves, max_bytes = _plan(rows).collectLeaves(), min(_broadcast_threshold(rows), _SMALL_BYTES)
+    small_bytes = int(rows.sparkSession.conf.get(SMALL_BYTES_SETTING, _DEFAULT_SMALL_BYTES))
+    leaves, max_bytes = _plan(rows).collectLeaves(), min(_broadcast_threshold(rows), small_bytes)
     return all(_are_within([leaf], max_bytes, _SMALL_ROWS) for leaf in _members(leaves))
 
 

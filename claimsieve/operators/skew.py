@@ -35,7 +35,7 @@ class HotGroups(NamedTuple):
         return rows.filter(~self.is_member), rows.filter(self.is_member)
 
 
-# The hot groups of each frame that is still in use, by their keys.
+# The hot groups of each frame that is still in use, by keys and settings.
 _found: WeakKeyDictionary[DataFrame, dict[tuple, HotGroups | None]] = WeakKeyDictionary()
 
 
@@ -49,18 +49,18 @@ class Groups:
     @property
     def hot(self) -> HotGroups | None:
         """The hot groups according to a sample of the keys, or None if there are none."""
-        found, keys = _found.setdefault(self.rows, {}), tuple(self.keys)
-        if keys not in found:
-            found[keys] = self._sample()
-        return found[keys]
-
-    def _sample(self) -> HotGroups | None:
         spark = self.rows.sparkSession
         min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, _DEFAULT_MIN_HOT_ROWS))
+        limits = (min_rows, shuffle_partitions(spark))
+        found, question = _found.setdefault(self.rows, {}), (*self.keys, limits)
+        if question not in found:
+            found[question] = self._sample(*limits)
+        return found[question]
+
+    def _sample(self, min_rows: int, n_partitions: int) -> HotGroups | None:
         if is_small(self.rows) or has_at_most(self.rows, min_rows):
             return None
-        rate, n_partitions = min(1.0, _SIGHTINGS / min_rows), shuffle_partitions(spark)
-
+        rate = min(1.0, _SIGHTINGS / min_rows)
         keys = self.rows.select(*self.keys)
         # A hash depends on the type, and a lookup may hold the same keys in a wider one.
         digest = F.xxhash64(*(F.col(key.name).try_cast(key.dataType) for key in keys.schema))
