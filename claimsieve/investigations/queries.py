@@ -2,14 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimsieve.history import read_claims
+from claimsieve.history import read_claims, screen_history
 from claimsieve.investigations import billing, bundles, overlaps, upcoding
+from claimsieve.investigations.holds import decide_holds
 from claimsieve.investigations.overlaps import PERIOD_COLUMNS
+from claimsieve.investigations.patterns import PATTERN_COLUMNS, discover_rules
 from claimsieve.investigations.rebilling import summarise_revisions
+from claimsieve.investigations.significance import assess_flag_rates
 from claimsieve.investigations.yearly import risk_by_year
 from claimsieve.schemas import DIAGNOSIS, FROM_DATE, PATIENT, PAYMENT, PROCEDURE, PROVIDER
-from claimsieve.screening.rules import RULE_INPUTS
-from claimsieve.sources.tables import read_feed
+from claimsieve.screening.rules import RULE_INPUTS, is_flagged
+from claimsieve.sources.tables import read_feed, read_reviews
 
 
 def overlap_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,3 +142,34 @@ def provider_rebilling(spark: SparkSession, data_dir: str) -> DataFrame:
     recoded or raised, and the net change in payment.
     """
     return summarise_revisions(read_feed(spark, data_dir))
+
+
+def prepayment_holds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which submitted claims to hold back, judged only by verdicts given before they were sent.
+
+    One row per submission with its provider's reviewed claims, confirmed frauds and their money at
+    that time. It is held from three confirmed claims that are at least a quarter of the reviewed.
+    A verdict counts until it is overturned, so a hold can end.
+    """
+    claims = read_claims(spark, data_dir, PROVIDER, PAYMENT)
+    return decide_holds(claims, read_feed(spark, data_dir), read_reviews(spark, data_dir))
+
+
+def provider_flag_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which providers' flag rates are too high to be chance, however few or many their claims.
+
+    One row per provider with the exact binomial ``p_value`` against the rate of all providers.
+    Among those marked ``is_significant``, at most 5% are expected to be false alarms.
+    """
+    return assess_flag_rates(screen_history(spark, data_dir).flagged)
+
+
+def rule_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proposals for new rules, from the fraud that reviewers confirm among unflagged claims.
+
+    One row per combination of up to three of provider, procedure, diagnosis, state and processing
+    code with at least three confirmed claims and twice the usual hit rate, unless a part of it
+    qualifies by itself. ``claims`` and ``unlabelled_paid`` tell the review work that it would add.
+    """
+    missed = screen_history(spark, data_dir, *PATTERN_COLUMNS).flagged.filter(~is_flagged())
+    return discover_rules(missed, read_reviews(spark, data_dir))
