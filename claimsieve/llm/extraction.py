@@ -102,7 +102,10 @@ class Wrapper:
         are_copies = not any(block.tag in HEADINGS for block in varying) and (
             4 * sum(len(block.text) for block in varying) < sum(len(block.text) for block in blocks)
         )
-        return ["\n".join(b.text for b in page if are_copies or not b.is_constant) for page in pages]
+        return [
+            "\n".join(block.text for block in page if are_copies or not block.is_constant)
+            for page in pages
+        ]
 
     def _blocks(self, tree: Node) -> list[Block]:
         """The blocks of a page's article, with a headline that stands just before it."""
@@ -115,7 +118,11 @@ class Wrapper:
         if headline and not _has(content, "h1"):
             nodes = headline.nodes() + nodes
         witnesses = _ARTICLE_WITNESSES if content.tag == "article" else 2
-        return [Block(t, n.tag, self._is_constant(t, n, witnesses)) for n in nodes for t in n.texts]
+        return [
+            Block(text, node.tag, self._is_constant(text, node, witnesses))
+            for node in nodes
+            for text in node.texts
+        ]
 
     def _is_constant(self, text: str, node: Node, witnesses: int = 2) -> bool:
         n_pages = self._slot_of[node].text_counts[text]

@@ -18,8 +18,11 @@ from claimsieve.operators.scratch import snapshot
 from claimsieve.operators.sizes import shuffle_partitions
 from claimsieve.operators.skew import attach
 
+# Every stripe is sent to all others. Once there are enough, they grow up to the bounds.
 STRIPE_DOCS = 128
-_STRIPE_BYTES = 4 * 2**20
+_ENOUGH_STRIPES = 32
+_MAX_STRIPE_DOCS = 1024
+_MAX_STRIPE_BYTES = 4 * 2**20
 _PANEL_COLUMNS = 4096
 
 
@@ -74,7 +77,11 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
 def _seats(twins: DataFrame, stripe_docs: int) -> DataFrame:
     """Each node's stripe in every home where it has company."""
     visits = twins.withColumn("home", F.explode("homes"))
-    load = F.greatest(F.count("*") / stripe_docs, F.sum("n_bytes") / _STRIPE_BYTES)
+    load = F.greatest(
+        F.least(F.count("*") / stripe_docs, F.lit(_ENOUGH_STRIPES)),
+        F.count("*") / _MAX_STRIPE_DOCS,
+        F.sum("n_bytes") / _MAX_STRIPE_BYTES,
+    )
     homes = visits.groupBy("home").agg(F.count("*").alias("n"), F.ceil(load).alias("n_stripes"))
     return attach(visits, homes.filter(F.col("n") > 1), ["home"], "inner").select(
         *("twin_key", "node", "n_twins", "n_shingles", "home", "n_stripes"),

@@ -27,6 +27,9 @@ THRESHOLD = 0.5
 _LEAK = 0.005
 # A term is a word, or a stem of one of these lengths followed by "*".
 _STEM_LENGTHS = (7, 6, 5, 4)
+# New terms were picked for looking toxic, so each family starts with some harmless uses.
+_FAMILY_LETTERS = 5
+_FAMILY_DOUBT = 5
 _LISTED_TERM_WEIGHT = 0.9
 _NEW_TERM_WEIGHT = 0.05
 _MIN_TERM_WEIGHT = 0.1
@@ -145,7 +148,7 @@ def _match(texts: pa.Array, table: list, model: ToxicityModel) -> Iterator[list[
 def _look_up(tokens: pa.Array, model: ToxicityModel) -> tuple[list[str], list[int], np.ndarray]:
     """The lexicon's entries, their letters of the grammar's alphabet, and each token's entry.
 
-    The whole word goes before its stems. Entry 0 stands for tokens to skip, entry 1 for plain words.
+    The whole word goes before its stems. Entry 0 is for tokens to skip, entry 1 for plain words.
     """
     listed = {word: kind for kind, words in WORD_CLASSES.items() for word in words}
     kinds = {"": "word", " ": "word"} | dict.fromkeys(model.terms, "insult") | listed
@@ -158,7 +161,11 @@ def _look_up(tokens: pa.Array, model: ToxicityModel) -> tuple[list[str], list[in
 
 
 def _fit_weights(evidence: pa.Table, trial: ToxicityModel, prior: ToxicityModel) -> ToxicityModel:
-    """Expectation maximisation, in which each prior weight counts as one observation."""
+    """Expectation maximisation, in which each prior weight counts as one observation.
+
+    The prior of a new term is the common weight of all terms that begin like it, so that the rare
+    forms of a word are judged with the frequent ones.
+    """
     by_doc = evidence["clauses"].combine_chunks()
     by_clause = by_doc.flatten().field("terms")
     doc, clause = (pc.list_parent_indices(lists).to_numpy() for lists in (by_doc, by_clause))
@@ -170,7 +177,9 @@ def _fit_weights(evidence: pa.Table, trial: ToxicityModel, prior: ToxicityModel)
         n_seen = np.bincount(which, minlength=len(priors))
         return (np.bincount(which, posteriors, len(priors)) + priors) / (n_seen + 1)
 
-    term_priors = np.array([prior.terms.get(name, 0.0) for name in trial.terms])
+    listed = np.array([prior.terms.get(name, 0.0) for name in trial.terms])
+    _, family = np.unique([name[:_FAMILY_LETTERS] for name in trial.terms], return_inverse=True)
+    family_counts = np.bincount(family[term], minlength=len(family)) + _FAMILY_DOUBT
     pattern_priors = np.array(list(prior.patterns.values()))
     terms, patterns = np.array(list(trial.terms.values())), pattern_priors
     for _ in range(_FIT_STEPS):
@@ -181,7 +190,9 @@ def _fit_weights(evidence: pa.Table, trial: ToxicityModel, prior: ToxicityModel)
         now, if_term, if_pattern = np.where(
             is_toxic, 1 - rest_harmless * (1 - chances), 1 - chances
         )
-        terms = update(term, terms[term] * (if_term / now)[clause], term_priors)
+        meant = terms[term] * (if_term / now)[clause]
+        families = np.bincount(family[term], meant, len(family)) / family_counts
+        terms = update(term, meant, np.where(listed > 0, listed, families[family]))
         patterns = update(pattern, patterns[pattern] * if_pattern / now, pattern_priors)
 
     fitted = zip(trial.terms, terms.tolist())

@@ -57,7 +57,8 @@ def test_toxicity_on_held_out_documents(spark, medium_dir):
 
 def test_toxicity_of_odd_rows_and_an_empty_table(spark):
     docs = with_clashes(documents(spark, odd_rows()), "score", "clauses", "toxic")
-    docs = docs.withColumn("text", F.when(F.col("doc_id") == 4, F.concat("text", F.lit(" you scum"))))
+    ending = F.when(F.col("doc_id") == 4, " you scum").otherwise("")
+    docs = docs.withColumn("text", F.concat("text", ending))
     known = labels(spark, "toxic", [(1, 1), (2, None), (None, 1), (5, 0), (5, 0)])
     scored = score_toxicity(docs, fit_toxicity(docs, known)).collect()
     assert [row.predicted for row in scored] == [0, 0, 0, 1, 0, 0, 0]

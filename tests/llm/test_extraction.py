@@ -45,7 +45,8 @@ def page(layout, n):
 
 
 def extract(spark, rows, **options):
-    return by_key(extract_main_text(literal_frame(spark, rows, PAGES), **options), "text", "page_id")
+    pages = literal_frame(spark, rows, PAGES)
+    return by_key(extract_main_text(pages, **options), "text", "page_id")
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)

@@ -33,7 +33,8 @@ def plain_difference(a, b):
 
 def test_digests_and_differences_equal_the_plain_versions(spark):
     texts = [None, "", "a", "é😀", prose(0, 50), prose(0, 60), prose(0, 60), prose(1, 9_000)]
-    digests = [d for (d,) in documents(spark, enumerate(texts)).select(fingerprint("text")).collect()]
+    docs = documents(spark, enumerate(texts))
+    digests = [digest for (digest,) in docs.select(fingerprint("text")).collect()]
     assert digests == [plain_digest(text) for text in texts]
     pairs = list(combinations(digests, 2))
     frame = literal_frame(spark, [*pairs, (None, digests[0])], "a string, b string")

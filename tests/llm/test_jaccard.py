@@ -42,7 +42,7 @@ def drifting_copies():
     return list(zip(rng.sample(range(-500, 500), len(texts)), texts))
 
 
-@pytest.mark.parametrize(("width", "percent", "stripe_docs"), [(4, 85, 7), (5, 80, 128), (1, 50, 9)])
+@pytest.mark.parametrize("width, percent, stripe_docs", [(4, 85, 7), (5, 80, 128), (1, 50, 9)])
 def test_classes_and_link_counts_are_exact(spark, width, percent, stripe_docs):
     rows = drifting_copies()
     found = similarity_classes(documents(spark, rows).repartition(3), width, percent, stripe_docs)

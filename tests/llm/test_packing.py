@@ -6,9 +6,9 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from claimsieve.functions.rows import literal_frame
+from claimsieve.llm.__main__ import main
 from claimsieve.llm.columns import word_count
 from claimsieve.llm.packing import pack_sequences
-from claimsieve.llm.queries import packed_sequences
 from tests.llm.corpus import documents, odd_rows, with_clashes
 
 
@@ -65,8 +65,9 @@ def test_many_shards_keep_every_token_and_constraint_in_any_order(spark):
     assert set(pack(spark, rows[::-1], shard_pieces=64)) == set(pieces)
 
 
-def test_stored_documents_fill_their_sequences(spark, medium_dir):
-    pieces = packed_sequences(spark, medium_dir).collect()
+def test_stored_documents_fill_their_sequences(spark, medium_dir, tmp_path):
+    main(["packed_sequences", medium_dir, str(tmp_path / "packed")])
+    pieces = spark.read.parquet(str(tmp_path / "packed")).collect()
     assert sum(piece.length for piece in pieces) > 0.98 * 2048 * len(bins_of(pieces))
 
 
