@@ -96,6 +96,9 @@ def _file_lines(rng: random.Random) -> list[dict]:
         "shuffled.CSV": (rng.sample(names, 40) + ["note", "CLM_ID"], 60),
         "padded[2].csv": ([" clm_id", *names[:20], PAYMENT], 3),
         "header_only.csv": (names, 0),
+        "_late.csv": (names, 2),
+        ".x.csv": (names, 1),
+        "claims 10:30.csv": (names, 1),
     }
     # Deliberately corrupted fields and lines.
     junk = ["NA", "na", "#N/A", "$5", "1,250.00", "inf", " 12 ", "+12", "12.0", "1.005"]
@@ -109,7 +112,7 @@ def _file_lines(rng: random.Random) -> list[dict]:
             fields[rng.randrange(len(fields))] = rng.choice(junk)
             line, short = _csv_line(fields), _csv_line(fields[:9])
             lines += rng.choices([line, short, "", line + ",1", short + ',"cut'], [30, 1, 1, 1, 1])
-        lines += [lines[0], " ", lines[1]] if n_records else []
+        lines += [lines[0], " ", lines[1], '5" tube,"a""b"c""d,"e,"f'] if n_records else []
         rows += [
             {"file_name": file_name, "line_no": number, "line_text": line}
             for number, line in enumerate(lines, 1)

@@ -6,11 +6,11 @@ import pytest
 
 from claimsieve.operators.skew import MIN_HOT_ROWS_SETTING
 from claimsieve.schemas import CLAIMS_RAW
-from claimsieve.session import build_session
+from claimsieve.session import build_session, session_settings
 from claimsieve.sources.database import Database
 from claimsieve.sources.warehouse import Warehouse
 from tests.awkward_data import awkward_tables
-from tests.support import session_settings, write_data_folder, write_table
+from tests.support import write_data_folder, write_table
 
 
 @pytest.fixture(scope="session")

@@ -1,7 +1,5 @@
 """Building small inputs, and comparing results."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -10,12 +8,13 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from claimsieve import schemas
 from claimsieve.definitions import Definitions
+from claimsieve.sources.folders import stored_name
 
 TABLES = {
     "claims_raw": schemas.CLAIMS_RAW,
@@ -84,21 +83,6 @@ def at(hour: float) -> datetime:
     return datetime(2025, 1, 1) + timedelta(hours=hour)
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def write_table(path: Path, rows: list[dict], schema: StructType) -> None:
     """Store rows as one Parquet file; money may be given as any number or text."""
     money = {field.name for field in schema if field.dataType == schemas.MONEY}
@@ -123,7 +107,8 @@ def write_deliveries(data_dir: str, folder: Path) -> None:
     folder.mkdir(exist_ok=True)
     lines = pq.read_table(f"{data_dir}/claim_file_lines.parquet").sort_by("line_no").to_pandas()
     for name, texts in lines.groupby("file_name")["line_text"]:
-        (folder / name).write_text("".join(f"{text}\n" for text in texts), encoding="utf-8")
+        content = "".join(f"{text}\n" for text in texts)
+        (folder / stored_name(name)).write_text(content, encoding="utf-8")
 
 
 def run_sql(sql: str, data_dir: str, **replaced: pa.Table) -> pa.Table:
@@ -165,3 +150,8 @@ def by_key(rows: DataFrame, column: str, key: str = schemas.CLAIM) -> dict:
     pairs = rows.select(key, column).collect()
     assert len(dict(pairs)) == len(pairs)
     return dict(pairs)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()

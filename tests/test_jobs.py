@@ -10,7 +10,8 @@ from claimsieve.errors import DataQualityError, MissingInputError
 from claimsieve.functions.rows import literal_frame
 from claimsieve.plans import stages
 from claimsieve.plans.corrections import merge_feed
-from claimsieve.plans.dashboard import refresh_dashboard
+from claimsieve.plans.cycle import run_cycle, scores_by_origin
+from claimsieve.plans.dashboard import read_dashboard, refresh_dashboard
 from claimsieve.plans.queries import rescreen_changes
 from claimsieve.plans.screening_job import (
     control_totals,
@@ -22,6 +23,8 @@ from claimsieve.plans.screening_job import (
 from claimsieve.quality.reconciliation import reconcile
 from claimsieve.schemas import CLAIM_FEED, CLAIMS_RAW, CLAIMS_SCORED, PAYMENT, SCORE
 from claimsieve.screening import scores
+from claimsieve.screening.providers import scale_profiles, with_published_count
+from claimsieve.sources.raw_table import RawTable
 from tests.support import (
     assert_same_rows,
     by_key,
@@ -151,6 +154,9 @@ def test_a_dashboard_refresh_leaves_no_earlier_month_behind(table_of, warehouse)
     assert set(by_key(warehouse["dashboard_claims"].read(), "claim_month")) == {1, 2}
     assert warehouse["report_kpis"].read().first()[:2] == (2, 15)
     assert len({warehouse[name].published().tag for name in warehouse.location.names()}) == 1
+    warehouse.replace_together({"report_kpis": read_dashboard(warehouse)["report_kpis"]})
+    with pytest.raises(DataQualityError, match="different runs"):
+        read_dashboard(warehouse)
 
 
 def test_feeds_merge_in_any_order_and_more_than_once(table_of, warehouse):
@@ -159,21 +165,74 @@ def test_feeds_merge_in_any_order_and_more_than_once(table_of, warehouse):
     newer = [message(4, 1, 1, void=True), message(5, 0, 2, pay=21), message(6, 1, 4, pay=40)]
     warehouse["claims_raw"].replace(table_of(history))
     for feed in (newer, older, older):
-        assert merge_feed(table_of([*feed, message(7, 0, None)], CLAIM_FEED), warehouse) == 4
+        merge_feed(table_of([*feed, message(7, 0, None)], CLAIM_FEED), warehouse)
+        assert warehouse["claims_raw"].read().count() == 4
     assert by_key(warehouse["claims_raw"].read(), PAYMENT) == {2: 21, 3: 4, 4: 40, None: None}
     assert by_key(warehouse["claims_raw"].read(), "msg_id") == {2: 5, 3: None, 4: 6, None: None}
     assert warehouse["quarantined_messages"].read().count() == 1
 
 
-def test_a_merge_rewrites_only_the_files_that_hold_a_named_claim(table_of, warehouse):
-    raw = warehouse["claims_raw"]
-    raw.replace(table_of([claim(n, pay=1) for n in range(30)]).repartitionByRange(3, "clm_id"))
-    before = set(raw.read().inputFiles())
-    merge_feed(table_of([message(1, 0, 0, pay=2), message(2, 0, 30)], CLAIM_FEED), warehouse)
-    (rewritten,) = before - set(raw.read().inputFiles())
-    assert raw.superseded_paths() == [rewritten.removeprefix("file://")]
-    assert by_key(raw.read(), PAYMENT) == dict.fromkeys(range(30), 1) | {0: 2, 30: None}
-    assert raw.published().n_rows == 31
+def test_a_small_feed_rewrites_no_stored_claim_until_it_is_folded_in(table_of, warehouse):
+    raw = warehouse.raw
+    history = table_of([claim(n, pay=1) for n in range(30)]).withColumn("file_name", F.lit("a.csv"))
+    loaded = raw.replace(history)
+    feed = table_of([message(2, 0, 0, pay=2), message(3, 0, 1, void=True)], CLAIM_FEED)
+    for _ in range(2):
+        merge_feed(feed, warehouse)
+        assert raw.published() == loaded and list(raw.pending().values()) == [2]
+    with pytest.raises(DataQualityError, match="pending corrections"):
+        raw.paths()
+    overlaid = raw.read()
+    assert by_key(overlaid, "file_name") == dict.fromkeys(range(2, 30), "a.csv") | {0: None}
+
+    raw.fold()
+    assert_same_rows(warehouse.spark.read.parquet(*raw.paths()), overlaid)
+    merge_feed(table_of([message(1, 0, 1), message(4, 0, 30)], CLAIM_FEED), warehouse)
+    assert by_key(raw.read(), PAYMENT) == dict.fromkeys(range(2, 30), 1) | {0: 2, 30: None}
+    raw.replace(history)
+    assert_same_rows(raw.read(), history)
+
+
+def test_a_cycle_survives_a_stop_and_repeats_nothing(tmp_path, table_of, warehouse, monkeypatch):
+    folder = tmp_path / "in"
+    folder.mkdir()
+    (folder / "a.csv").write_text('clm_id\n3\n4\n5\n"cut\n')
+    (folder / "b.csv").write_text("clm_id\n6\n")
+    warehouse.raw.replace(table_of([claim(1), claim(2), claim(3), claim(4)]))
+    messages = [message(1, 0, 4), message(2, 0, 6, void=True), message(3, 0, 7, void=True)]
+    feed = table_of([*messages, message(4, 0, 2), message(5, 0, None)], CLAIM_FEED)
+
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(RawTable, "extend", lambda *_, **__: 1 / 0)
+        run_cycle(warehouse, str(folder), feed)
+    assert not any(reused(run_cycle(warehouse, str(folder), feed)))
+    assert all(reused(run_cycle(warehouse, str(folder), feed)))
+    (folder / "c.csv").write_text("clm_id\n7\n8\n")
+    run_cycle(warehouse, str(folder), feed.limit(0))
+
+    assert sorted(row[:4] for row in scores_by_origin(warehouse).collect()) == [
+        (1, "history", None, None),
+        (2, "feed", None, 4),
+        (4, "feed", None, 1),
+        (5, "file", "a.csv", None),
+        (8, "file", "c.csv", None),
+    ]
+    set_aside = ("rejected_records", "quarantined_messages", "quarantined_claims")
+    assert [warehouse[name].read().count() for name in set_aside] == [1, 1, 2]
+
+
+def test_a_claim_count_beyond_32_bits_is_null_only_where_it_is_published(
+    spark, run, raw_path, warehouse, caplog
+):
+    schema = "claims_cnt long, unique_hcpcs_cnt int"
+    profiles = scale_profiles(literal_frame(spark, [(2**31, 1), (7, 2)], schema))
+    assert "published claims_cnt is null" in caplog.text
+    assert by_key(with_published_count(profiles), "claims_cnt", "s_unique") == {0: None, 1: 7}
+
+    run()
+    providers, count = warehouse["provider_risk"], F.nullif(F.col("claims_cnt"), F.lit(4))
+    providers.replace(providers.read().withColumn("claims_cnt", count))
+    assert reconcile(spark.read.parquet(str(raw_path)), warehouse).count() == 5
 
 
 def test_queue_changes_equal_two_separate_screenings(spark, either_dir):

@@ -21,7 +21,8 @@ from claimsieve.operators.percentiles import grouped_percentiles
 from claimsieve.operators.scratch import reusable, scratch_scope, snapshot
 from claimsieve.operators.sizes import fits_broadcast, is_small
 from claimsieve.operators.skew import Groups, attach, join_null_safe
-from tests.support import assert_same_rows, by_key, session_settings
+from claimsieve.session import session_settings
+from tests.support import assert_same_rows, by_key
 
 
 @pytest.fixture(scope="module")
@@ -174,6 +175,32 @@ def test_an_item_that_every_owner_has_proposes_no_pairs(spark, monkeypatch):
     assert max(stored_rows) <= 10_000
 
 
+@pytest.mark.parametrize("min_shared", [1, 5])
+def test_owners_with_few_and_with_many_popular_items_all_meet(spark, min_shared):
+    rng = random.Random(5)
+    sets = {n: set(rng.sample(range(130), rng.choice([6, 9, 12, 40, 120]))) for n in range(90)}
+    members = [(owner, item) for owner, items in sets.items() for item in items]
+    members = literal_frame(spark, members, "owner long, item long")
+    found = set_overlap.overlapping_sets(members, min_shared).select("a", "b", "shared").collect()
+    overlaps = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(sets, 2))
+    assert sorted(found) == [pair for pair in overlaps if pair[2] >= min_shared]
+
+
+def test_a_few_popular_items_propose_few_pairs(spark, monkeypatch):
+    rng, meetings, promising_pairs = random.Random(6), [], set_overlap._promising_pairs
+    sets = [set(rng.sample(range(60), 6)) for _ in range(2000)]
+
+    def counting(met, *thresholds):
+        meetings.append(met.count())
+        return promising_pairs(met, *thresholds)
+
+    monkeypatch.setattr(set_overlap, "_promising_pairs", counting)
+    members = [(owner, item) for owner, items in enumerate(sets) for item in items]
+    found = set_overlap.overlapping_sets(literal_frame(spark, members, "owner long, item long"), 5)
+    assert found.count() == sum(len(a & b) >= 5 for a, b in combinations(sets, 2))
+    assert meetings[0] < 3_000
+
+
 def test_components_and_distances_equal_a_plain_search(spark):
     rng = random.Random(4)
     chain = rng.sample(range(100, 400), 300)
@@ -229,6 +256,14 @@ def test_size_checks_see_through_compression(spark):
     assert not fits_broadcast(spark.createDataFrame([(1,)], "x int"))
 
 
+def test_a_broadcast_is_judged_by_the_frame_that_is_sent(spark, table):
+    exploded = table.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(10**7))))
+    assert not fits_broadcast(exploded) and not fits_broadcast(table.join(table, "key"))
+    assert fits_broadcast(table.join(exploded, "key", "left_anti").groupBy("key").count())
+    half = snapshot(spark.range(3_000_000).select(F.lit(1).alias("x")))
+    assert fits_broadcast(half) and not fits_broadcast(half.union(half))
+
+
 def test_only_frames_that_need_a_shuffle_are_stored_for_reuse(table, at_scale):
     filtered, counted = table.filter("id > 3"), table.groupBy("key").count()
     assert reusable(filtered) is filtered

@@ -7,27 +7,72 @@ import pytest
 from claimsieve.history import read_claims
 from claimsieve.investigations import queries as investigations
 from claimsieve.operators.scratch import snapshot
-from claimsieve.operators.skew import CachedGroups
+from claimsieve.operators.sizes import SMALL_BYTES_SETTING
+from claimsieve.operators.skew import MIN_HOT_ROWS_SETTING, CachedGroups
+from claimsieve.plans.ingest import ingest_folder
 from claimsieve.reports import explanations, headline, populations, workload
+from claimsieve.reports.queries import report_kpis
 from claimsieve.screening.providers import profile_providers
 from claimsieve.screening.rules import RULE_INPUTS, flag_claims
 from claimsieve.screening.run import Screening
+from claimsieve.session import session_settings
 from claimsieve.sources.deliveries import open_deliveries
+from claimsieve.sources.keyed import KeyedTable
 from claimsieve.sources.tables import read_raw
-from tests.support import session_settings, write_deliveries
+from tests.support import assert_same_rows, defined, plan_of, write_deliveries
 
 UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython")
 
 
-def plan_of(frame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture(scope="module")
 def screened(spark, small_dir):
     return Screening(read_raw(spark, small_dir)).claims
 
 
+@pytest.fixture
+def executed(spark):
+    """Lists the final plans of the statements that have run since the test began."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def statements():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        last = store.executionsList().takeRight(100)
+        return [last.apply(i) for i in range(last.size())]
+
+    start = max((statement.executionId() for statement in statements()), default=-1)
+    return lambda: [
+        statement.physicalPlanDescription().partition("== Initial Plan ==")[0]
+        for statement in statements()
+        if statement.executionId() > start
+    ]
+
+
+def test_a_load_reads_the_text_twice_and_neither_sorts_nor_caches_it(
+    small_dir, tmp_path, warehouse, executed
+):
+    write_deliveries(small_dir, tmp_path / "in")
+    ingest_folder(str(tmp_path / "in"), warehouse)
+    describing, converting = (plan for plan in executed() if "FileScan text" in plan)
+    assert (describing + converting).count("FileScan text") == 2
+    assert not re.search("Sort|InMemoryRelation", describing.rpartition("Exchange")[2] + converting)
+
+
+def test_a_large_screening_samples_each_key_once(spark, medium_dir, executed):
+    with session_settings(spark, {SMALL_BYTES_SETTING: "0", MIN_HOT_ROWS_SETTING: "500"}):
+        assert_same_rows(report_kpis(spark, medium_dir), defined("report_kpis", medium_dir))
+    plans = executed()
+    assert sum("Sample" in plan for plan in plans) == len(["case", "procedure", "provider"])
+    assert len(plans) <= 14 and not any(map(UNSCALABLE.search, plans))
+
+
+def test_a_filter_on_buckets_reaches_every_scan_of_a_keyed_table(spark, warehouse):
+    table = KeyedTable(warehouse["t"], ["bucket", "id"], ["version"], bucket="bucket")
+    for version, n_rows in enumerate([100, 5]):
+        table.upsert(spark.range(n_rows).selectExpr("id % 9 bucket", "id", f"{version} version"))
+    scans = re.findall(r"PushedFilters: .*", plan_of(table.read().filter("bucket IN (1, 2)")))
+    assert scans and all("In(bucket" in scan for scan in scans)
+
+
 def test_a_query_reads_only_its_columns_and_pushes_its_filters(spark, small_dir):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         plan = plan_of(investigations.provider_peer_comparison(spark, small_dir))
@@ -56,8 +101,9 @@ def test_claims_are_shuffled_by_case_only_once(spark, small_dir):
 @pytest.mark.parametrize(
     "report", [explanations.top_claims_per_provider, workload.draw_audit_sample]
 )
-def test_top_rows_are_cut_before_the_shuffle(screened, report):
-    assert re.search(r"WindowGroupLimit .* Partial", plan_of(report(screened)))
+def test_top_rows_are_cut_before_the_shuffle(screened, report, either_route, executed):
+    plans = [plan_of(report(screened)), *executed()]
+    assert re.search(r"WindowGroupLimit .* Partial", "".join(plans))
 
 
 @pytest.mark.parametrize(
@@ -69,7 +115,7 @@ def test_top_rows_are_cut_before_the_shuffle(screened, report):
         populations.roll_up_geography,
     ],
 )
-def test_reports_send_nothing_through_one_task(screened, report):
+def test_reports_send_nothing_through_one_task(screened, report, either_route):
     plan = plan_of(report(screened))
     assert "SinglePartition" not in plan and not UNSCALABLE.search(plan)
 

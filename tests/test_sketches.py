@@ -19,7 +19,8 @@ from claimsieve.schemas import (
 )
 from claimsieve.sketches import distinct, quantiles, queries
 from claimsieve.sketches.months import replace_months
-from tests.support import defined
+from claimsieve.sketches.refresh import add_months
+from tests.support import claim, defined, write_data_folder
 
 
 @pytest.fixture(scope="module")
@@ -110,3 +111,21 @@ def test_patient_rollup_counts_a_patient_once(spark, awkward_dir, claims):
 @pytest.mark.parametrize("name", [name for name in vars(queries) if name.startswith("approx_")])
 def test_no_claims_give_no_rows(spark, empty_dir, name):
     assert getattr(queries, name)(spark, empty_dir).collect() == []
+
+
+def test_a_refresh_drops_vanished_months_and_a_new_month_can_be_added(
+    spark, tmp_path, table_of, warehouse
+):
+    def totals():
+        payments = quantiles.fences_from_summaries(warehouse["payment_summaries"].read())
+        patients = distinct.roll_up_patients(warehouse["patient_summaries"].read())
+        return payments.first().n_payments, patients.filter("rollup_level = 'all'").first().claims
+
+    rows = [claim(n, patient="A", procedure="B", pay=n, start=f"20240{n}01") for n in range(1, 5)]
+    for history in (rows[:3], rows[2:3]):
+        folder = write_data_folder(tmp_path / f"history-{len(history)}", claims_raw=history)
+        queries.approx_upcoding(spark, folder, warehouse.location.path)
+        queries.approx_patient_rollup(spark, folder, warehouse.location.path)
+        assert totals() == (len(history), len(history))
+    add_months(table_of(rows[3:]), warehouse)
+    assert totals() == (2, 2)

@@ -19,10 +19,12 @@ from claimsieve.functions.rows import literal_frame
 from claimsieve.plans.ingest import ingest_folder, ingest_with_audit, load_database
 from claimsieve.quality.delivery_audits import profile_folder, summarise_sources
 from claimsieve.schemas import CLAIM, CLAIMS_RAW, PAYMENT, PROCEDURE, STATE
+from claimsieve.session import session_settings
 from claimsieve.sources.database import Database
 from claimsieve.sources.deliveries import open_deliveries
+from claimsieve.sources.folders import stored_name
 from claimsieve.sources.mixed import conform_to_raw
-from tests.support import assert_same_rows, by_key, defined, session_settings, write_deliveries
+from tests.support import assert_same_rows, by_key, defined, write_deliveries
 
 
 @pytest.fixture
@@ -47,8 +49,13 @@ def test_fields_survive_a_round_trip_through_csv(spark):
     for record in records:
         csv.writer(text, quoting=rng.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])).writerow(record)
     assert converted(spark, split_fields, text.getvalue().splitlines()) == records
-    broken = ['a,"cut', '"a"b,c', 'a"b', '"a""', '"']
-    assert converted(spark, split_fields, broken) == [None] * len(broken)
+    unclosed = ['a,"cut', '"a""', '"', 'a"b,"c']
+    assert converted(spark, split_fields, unclosed) == [None] * len(unclosed)
+
+
+def test_quoting_opens_only_at_the_start_of_a_field(spark):
+    lines = ['5" tube,x', '"a"b"c,d', 'a""b,""""', '"a,"b",c', ' "a,b"']
+    assert converted(spark, split_fields, lines) == list(csv.reader(lines))
 
 
 def test_integers(spark):
@@ -100,11 +107,37 @@ def test_byte_order_marks_line_ends_compression_and_parts(spark, folder):
     (folder / "nothing.csv").touch()
     with open_deliveries(spark, str(folder)) as deliveries:
         assert by_key(deliveries.records(), PROCEDURE) == dict(enumerate(["A", "B\rC", *"DEF"], 1))
-        assert by_key(deliveries.records(), "file_name")[5] == "parts.csv"
+        assert deliveries.records().filter("clm_id = 5").first()[:2] == ("parts.csv", 3)
     with open_deliveries(spark, str(folder / "windows.csv")) as one_file:
         assert by_key(one_file.records(), "file_name") == {1: "windows.csv", 2: "windows.csv"}
 
 
+@pytest.mark.parametrize("name", ["_late.csv", ".x.CSV", "claims 10:30.csv"])
+def test_a_name_that_spark_cannot_read_is_refused_until_it_is_escaped(folder, warehouse, name):
+    (folder / "a.csv").write_text("clm_id\n1\n")
+    (folder / "_SUCCESS").touch()
+    (folder / name).write_text("clm_id\n2\n3\n")
+    with pytest.raises(DataQualityError, match=f"rename it to {stored_name(name)}"):
+        ingest_folder(str(folder), warehouse)
+    (folder / name).rename(folder / stored_name(name))
+    audit = ingest_with_audit(str(folder), warehouse)
+    assert by_key(audit, "n_loaded", "file_name") == {"a.csv": 1, name: 2}
+
+
+def test_a_file_that_changes_between_two_passes_fails_the_load(spark, folder):
+    (folder / "a.csv").write_text("clm_id\n12345\n")
+    with open_deliveries(spark, str(folder)) as deliveries:
+        (folder / "a.csv").write_text("clm_id\n1\n2\n3\n")
+        with pytest.raises(Exception, match="changed while they were read"):
+            deliveries.records().collect()
+
+
+def test_a_load_without_an_accepted_record_leaves_an_empty_table(folder, warehouse):
+    (folder / "a.csv").write_text("clm_id\n1,2\n")
+    assert ingest_folder(str(folder), warehouse) == (0, 1)
+    assert warehouse.raw.read().schema == CLAIMS_RAW and warehouse.raw.read().isEmpty()
+
+
 def test_every_spelling_of_missing_loads_as_null(spark, folder):
     spellings = [*MISSING_VALUES, "Null", " NA"]
     lines = ["clm_id,hcpcs_cd_1", *(f"{n},{text}" for n, text in enumerate(spellings))]
@@ -141,10 +174,12 @@ def test_sources_are_read_by_suffix(spark, folder):
     (folder / "a.txt").write_text(f"clm_id,{PAYMENT}\n1,2.50\n1,1\n,1\n")
     (folder / "b.CSV").write_text("clm_id\n")
     pq.write_table(pa.table({"CLM_ID": [1, 2], PAYMENT: [1.25, None]}), folder / "c.Parquet")
+    pq.write_table(pa.table({"CLM_ID": [3], PAYMENT: [2.0]}), folder / "d.parquet")
     assert sorted(summarise_sources(spark, str(folder)).collect()) == [
         ("a.txt", "csv", 3, 1, Decimal("4.50")),
         ("b.CSV", "csv", 0, 0, 0),
         ("c.Parquet", "parquet", 2, 2, Decimal("1.25")),
+        ("d.parquet", "parquet", 1, 1, 2),
     ]
 
 

@@ -42,3 +42,11 @@ def test_small_changes_leave_the_bulk_of_a_keyed_table_in_place(spark, warehouse
         table.upsert(literal_frame(spark, [change], "key long, version int"))
     assert bulk in warehouse["t"].paths()
     assert by_key(table.read(), "version", "key") == dict.fromkeys(range(100), 1) | {5: 2, 100: 0}
+
+
+def test_the_latest_of_any_number_of_versions_is_found(spark, warehouse):
+    table = warehouse["t"]
+    staged = table.stage(spark.range(1))
+    for number in range(20):
+        table.publish(staged, str(number))
+        assert table.published().tag == str(number)

@@ -1,5 +1,6 @@
 """The streams, on late, repeated and out-of-order input, stopped after every arrival."""
 
+import gzip
 import os
 import time
 from datetime import date, timedelta
@@ -9,13 +10,17 @@ from pathlib import Path
 import pytest
 
 from claimsieve import Screening
+from claimsieve.errors import DataQualityError
+from claimsieve.plans.corrections import merge_feed
 from claimsieve.schemas import CLAIM_FEED, CLAIM_REVIEWS, PAYMENT, SCORE
+from claimsieve.session import session_settings
+from claimsieve.sources.deliveries import open_deliveries
 from claimsieve.sources.warehouse import Warehouse
 from claimsieve.streaming.feeds import watch_feed, watch_reviews
 from claimsieve.streaming.ingest import FileIngest
 from claimsieve.streaming.joins import ReviewMatches
 from claimsieve.streaming.scoring import Baselines, ClaimScoring, RuleAlerts
-from claimsieve.streaming.sinks import append_once
+from claimsieve.streaming.sinks import append_once, unseen
 from claimsieve.streaming.totals import ProviderVelocity, StateTotals
 from claimsieve.streaming.versions import CurrentClaims, OverlapFlags
 from tests.awkward_data import awkward_tables
@@ -24,8 +29,8 @@ from tests.support import (
     by_key,
     message,
     nine_claims,
+    plan_of,
     review,
-    session_settings,
     write_table,
 )
 
@@ -182,23 +187,36 @@ def test_a_file_that_looks_old_is_not_passed_over(feed, warehouse, deliver):
     assert by_key(job.read(), "msg_id") == {1: 1, 2: 2}
 
 
-def test_message_ids_can_be_forgotten_without_losing_late_messages(spark, feed, warehouse):
-    def ids_kept(job, *messages):
-        feed.land(*messages)
-        query = job.start(watch_feed(spark, str(feed.folder)))
-        query.awaitTermination()
-        operators = query.lastProgress.stateOperators
-        return next(o.numRowsTotal for o in operators if o.operatorName.startswith("dedupe"))
+def test_the_stream_takes_and_refuses_the_same_files_as_a_batch_load(spark, tmp_path, warehouse):
+    folder, job = tmp_path / "in", FileIngest(warehouse)
+    folder.mkdir()
+    (folder / "a.txt").write_text("clm_id\n1\n")
+    (folder / "b.csv.gz").write_bytes(gzip.compress(b"clm_id\n2\n3\n"))
+    (folder / "c.csv.part").write_text("clm_id\n4\n")
+    write_table(folder / "d.PARQUET", [message(1, 0, 5)], CLAIM_FEED)
+    job.start(str(folder)).awaitTermination()
+    with open_deliveries(spark, str(folder)) as deliveries:
+        assert_same_rows(job.read(), deliveries.records().drop("line_no"))
+    assert job.read().count() == 3
+    (folder / "_late.csv").write_text("clm_id\n6\n")
+    with pytest.raises(DataQualityError, match="_late.csv"):
+        job.start(str(folder))
 
-    job, first = StateTotals(warehouse, remember="1 millisecond"), message(1, 2000, 1)
-    assert ids_kept(job, first, first, message(2, 2000, 2)) == 2
-    assert ids_kept(job, message(3, 0, 3)) == 1
-    assert [row.on_time for row in job.read().orderBy("sent_day").collect()] == [1, 2]
+
+def test_a_batch_replayed_after_a_merge_repeats_nothing(tmp_path, table_of, warehouse):
+    folder, job = tmp_path / "in", FileIngest(warehouse)
+    folder.mkdir()
+    (folder / "a.csv").write_text("clm_id\n1\n2\n")
+    job.start(str(folder)).awaitTermination()
+    merge_feed(table_of([message(9, 0, 2)], CLAIM_FEED), warehouse)
+    forget_last_commit(job)
+    (folder / "b.csv").write_text("clm_id\n3\n")
+    job.start(str(folder)).awaitTermination()
+    found = sorted(job.read().select("clm_id", "file_name", "msg_id").collect())
+    assert found == [(1, "a.csv", None), (2, None, 9), (3, "b.csv", None)]
 
 
-def test_remembered_ids_stop_redeliveries_in_every_stream(
-    spark, tmp_path, table_of, warehouse, deliver
-):
+def test_a_redelivery_counts_once_in_every_stream(spark, tmp_path, table_of, warehouse, deliver):
     baselines = Baselines.of(Screening(table_of(nine_claims())))
     reviews = Inbox(tmp_path / "reviews", CLAIM_REVIEWS)
     reviews.land(*(review(n, 1, n, True) for n in range(5)))
@@ -207,11 +225,11 @@ def test_remembered_ids_stop_redeliveries_in_every_stream(
         ClaimScoring: [baselines],
         ReviewMatches: [watch_reviews(spark, str(reviews.folder))],
     }
-    velocity = ProviderVelocity(warehouse, remember="1 day")
+    velocity = ProviderVelocity(warehouse)
     for n_messages in (3, 5):
         deliver(velocity, *(message(n, 0, n, provider=1) for n in range(n_messages)))
         for job, given in inputs.items():
-            deliver(job(warehouse, remember="1 day"), inputs=given)
+            deliver(job(warehouse), inputs=given)
     assert [row.messages for row in velocity.read().collect()] == [5] * 7
     for job in inputs:
         assert by_key(job(warehouse).read(), "msg_id") == {n: n for n in range(5)}
@@ -231,14 +249,19 @@ def test_many_small_batches_equal_one_large_one(spark, tmp_path, feed, warehouse
     assert_same_rows(stepwise.read(), at_once.read())
 
 
-def test_a_flood_of_copies_is_thinned_before_it_is_shuffled(spark, feed, warehouse):
-    feed.land(*[message(1, 0, 1)] * 5000, message(2, 0, 2))
+def test_a_flood_of_copies_is_thinned_before_it_is_shuffled(spark, feed, warehouse, deliver):
     job = StateTotals(warehouse)
-    query = job.start(watch_feed(spark, str(feed.folder)))
-    query.awaitTermination()
-    (state,) = (o for o in query.lastProgress.stateOperators if o.operatorName == "dedupe")
-    assert state.customMetrics["numDroppedDuplicateRows"] == 0
+    deliver(job, *[message(1, 0, 1)] * 5000, message(2, 0, 2))
     assert job.read().first().on_time == 2
+    plan = plan_of(unseen(spark.read.parquet(str(feed.folder)), warehouse["new"]))
+    assert "Aggregate" in plan.partition("Exchange")[2] and "Arrow" not in plan
+
+
+def test_a_batch_looks_up_only_its_own_range_of_ids(spark, warehouse):
+    warehouse["seen"].replace(spark.range(1000).toDF("msg_id"))
+    fresh = unseen(spark.range(998, 1002).toDF("msg_id"), warehouse["seen"])
+    assert "GreaterThanOrEqual(msg_id,998)" in plan_of(fresh)
+    assert sorted(fresh.collect()) == [(1000,), (1001,)]
 
 
 def test_batches_are_appended_once_and_small_ones_are_merged(spark, warehouse):

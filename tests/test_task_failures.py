@@ -21,9 +21,9 @@ def dying_writers(spark, monkeypatch):
         if TaskContext.get().attemptNumber() == 0:
             raise OSError("executor lost")
 
-    def write_with_failures(writer, path):
+    def write_with_failures(writer, path, **options):
         rows = writer._df
-        write(rows.mapInArrow(die_once, rows.schema).write, path)
+        write(rows.mapInArrow(die_once, rows.schema).write, path, **options)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", write_with_failures)
 
