@@ -195,7 +195,8 @@ def _fit_weights(evidence: pa.Table, trial: ToxicityModel, prior: ToxicityModel)
         terms = update(term, meant, np.where(listed > 0, listed, families[family]))
         patterns = update(pattern, patterns[pattern] * if_pattern / now, pattern_priors)
 
-    fitted = zip(trial.terms, terms.tolist())
+    is_attested = (listed > 0) | (np.bincount(term, minlength=len(terms)) > 0)
+    fitted = zip(trial.terms, (terms * is_attested).tolist())
     return ToxicityModel(
         {name: weight for name, weight in fitted if weight >= _MIN_TERM_WEIGHT},
         dict(zip(trial.patterns, patterns.tolist())),
