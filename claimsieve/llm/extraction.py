@@ -31,6 +31,8 @@ _CHROME_NAMES = _COMMENT_NAMES | frozenset(
     navigation newsletter notice pagination popup promo related share sidebar social sponsor
     sponsored subscribe toolbar widget""".split()
 )
+_CONTENT_NAMES = frozenset("article body content entry post story".split())
+_BOX_TAGS = ("div", "section", "ul")
 _PROSE_TAGS = HEADINGS | {"#text", "blockquote", "dl", "figure", "ol", "p", "pre", "ul"}
 # Inside an article element, constancy overrules the markup only with this many pages to show it.
 _ARTICLE_WITNESSES = 4
@@ -114,7 +116,7 @@ class Wrapper:
             earlier = content.children[: content.children.index(child)]
             titles = [node for other in earlier for node in other.nodes() if node.tag == "h1"]
             content, headline = child, titles[-1] if titles else headline
-        nodes = _without_link_lists(content)
+        nodes = self._without_boxes(content)
         if headline and not _has(content, "h1"):
             nodes = headline.nodes() + nodes
         witnesses = _ARTICLE_WITNESSES if content.tag == "article" else 2
@@ -154,13 +156,36 @@ class Wrapper:
                 return True
             return (has_title or _has(child, "article")) and usual[child] >= 0.3 * total
 
-        if declared := list(filter(is_declared, containers)):
-            best = max(declared, key=lambda child: (_has(child, "h1"), usual[child]))
-            return best if usual[best] >= loose or _has(best, "article", "main") else None
-        best = max(containers, key=usual.get)
-        peers = sum((child.tag, child.names) == (best.tag, best.names) for child in containers)
-        is_part = peers > 1 and (best.tag == "section" or bool(best.names))
-        return best if usual[best] > 0.5 * total and loose < 0.1 * total and not is_part else None
+        declared = list(filter(is_declared, containers))
+        titled = [child for child in declared if _has(child, "h1")]
+        best = max(titled or declared or containers, key=usual.get)
+        if declared and _has(best, "article", "main"):
+            return best
+        sequels = sum(usual[child] for child in containers if _is_sequel(child, best))
+        if declared:
+            return best if usual[best] >= loose and sequels < 0.1 * total else None
+        return best if usual[best] > 0.5 * total and loose + sequels < 0.1 * total else None
+
+    def _without_boxes(self, node: Node) -> list[Node]:
+        """An article's nodes in page order, but for boxes of links or, beside prose, of records."""
+        nodes, has_paragraphs = [node], any(child.tag == "p" for child in node.children)
+        for child in node.children:
+            inner = child.nodes() if child.tag in _BOX_TAGS and not _has(child, "h1") else []
+            records = [n for n in inner[1:] if self._slot_of[n] in self._records and n.tag != "tr"]
+            is_thread = has_paragraphs and records and child.tag != "ul"
+            unlinked = sum(_plain_chars(n) for n in inner if n.texts and n.tag not in HEADINGS)
+            is_menu = sum(n.link_chars for n in inner) > 4 * unlinked
+            if not is_thread and not is_menu:
+                nodes += self._without_boxes(child)
+        return nodes
+
+
+def _is_sequel(node: Node, other: Node) -> bool:
+    """Whether two siblings look like parts of one text: named alike, and nothing but prose."""
+    inner = node.children + other.children
+    is_alike = node is not other and (node.tag, node.names) == (other.tag, other.names)
+    is_telling = bool(node.names) or node.tag == "section" or (node.tag == "div" and not inner)
+    return is_alike and is_telling and all(child.tag in _PROSE_TAGS for child in inner)
 
 
 def _drop_chrome(node: Node, plain_chars: int, in_article: bool) -> None:
@@ -172,7 +197,8 @@ def _drop_chrome(node: Node, plain_chars: int, in_article: bool) -> None:
     for child in node.children:
         if _is_chrome(child):
             marks = ("h1", "main") if child.names & _COMMENT_NAMES else ("article", "h1", "main")
-            if not (_has(child, *marks) and _plain_chars(child, marks) > plain_chars):
+            is_marked = _has(child, *marks) or ("article" in marks and child.names & _CONTENT_NAMES)
+            if not (is_marked and _plain_chars(child, marks) > plain_chars):
                 kept += [n for n in child.nodes() if n.tag == "h1" and in_article]
                 continue
         _drop_chrome(child, plain_chars, in_article or child.tag in ("article", "main"))
@@ -191,16 +217,5 @@ def _plain_chars(node: Node, marks: tuple[str, ...] = ()) -> int:
     return sum(map(len, node.texts)) - node.link_chars + sum(_plain_chars(c, marks) for c in inner)
 
 
-def _without_link_lists(node: Node) -> list[Node]:
-    """The nodes of an article in page order, but for boxes and lists that are nearly all links."""
-    nodes = [node]
-    for child in node.children:
-        is_box = child.tag in ("div", "section", "ul")
-        link_chars = sum(n.link_chars for n in child.nodes()) if is_box else 0
-        if not link_chars or link_chars < 4 * _plain_chars(child) or _has(child, "h1"):
-            nodes += _without_link_lists(child)
-    return nodes
-
-
 def _has(node: Node, *tags: str) -> bool:
     return node.tag in tags or any(_has(child, *tags) for child in node.children)

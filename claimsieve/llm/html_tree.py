@@ -16,6 +16,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _NAME = re.compile(r"[^\W_]+")
+_CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z][a-z])")
 _MAX_DEPTH = 120
 
 # Elements by how HTML lays them out.
@@ -91,7 +92,7 @@ class _Builder:
         is_empty = tag in _VOID or (tag in _UNSEEN and attributes.endswith("/"))
         if is_empty or len(self.tags) > _MAX_DEPTH:
             return
-        names, is_hidden = _describe(attributes.lower()) if attributes else (frozenset(), False)
+        names, is_hidden = _describe(attributes) if attributes else (frozenset(), False)
         block = self.blocks[-1]
         if tag in _BLOCKS:
             block = Node(tag, names)
@@ -112,7 +113,7 @@ class _Builder:
 
 def _describe(attributes: str) -> tuple[frozenset[str], bool]:
     """An element's names, and whether it is hidden."""
-    values = dict(_ATTRIBUTE.findall(attributes))
+    values = dict(_ATTRIBUTE.findall(_CAMEL_HUMP.sub("-", attributes).lower()))
     naming = " ".join(values[name] for name in ("class", "id", "role") if name in values)
     is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
     return frozenset(_NAME.findall(naming)), is_hidden

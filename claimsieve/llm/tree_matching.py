@@ -51,12 +51,18 @@ def _stretches(node: Node, slot: Slot) -> list[tuple[list[Node], list[Slot]]]:
 def _similarity(node: Node, slot: Slot) -> int:
     """The most pairs in a matching that keeps ancestry and order; equal names count double."""
     score = 2 if node.names == slot.names else 1
-    if node.children and slot.children:
-        score += sum(_best_scores(*stretch)[-1][-1] for stretch in _stretches(node, slot))
+    for nodes, slots in _stretches(node, slot) if node.children and slot.children else ():
+        in_step = _are_in_step(nodes, slots)
+        score += sum(map(_similarity, nodes, slots)) if in_step else _scores(nodes, slots)[-1][-1]
     return score
 
 
-def _best_scores(nodes: list[Node], slots: list[Slot]) -> list[list[int]]:
+def _are_in_step(nodes: list[Node], slots: list[Slot]) -> bool:
+    """Siblings that agree label by label are paired in order, without a search."""
+    return [(n.tag, n.names) for n in nodes] == [(s.tag, s.names) for s in slots]
+
+
+def _scores(nodes: list[Node], slots: list[Slot]) -> list[list[int]]:
     """The score of the best matching of the first i nodes with the first j slots."""
     scores = [[0] * (len(slots) + 1)]
     for node in nodes:
@@ -69,10 +75,9 @@ def _best_scores(nodes: list[Node], slots: list[Slot]) -> list[list[int]]:
 
 
 def _best_alignment(nodes: list[Node], slots: list[Slot]) -> list[tuple[Node | None, Slot | None]]:
-    if len(nodes) == len(slots) and all(a.tag == b.tag for a, b in zip(nodes, slots)):
-        if all(a.names == b.names for a, b in zip(nodes, slots)):
-            return list(zip(nodes, slots))
-    scores, pairs = _best_scores(nodes, slots), []
+    if _are_in_step(nodes, slots):
+        return list(zip(nodes, slots))
+    scores, pairs = _scores(nodes, slots), []
     i, j = len(nodes), len(slots)
     while i or j:
         if j and scores[i][j] == scores[i][j - 1]:

@@ -25,6 +25,13 @@ LAYOUTS = {
     "unnamed_comments": """<div class="x1">{menu}</div><div class="x2"><h1>{title}</h1>{body}</div>
         <div class="x3"><h3>Replies</h3><div class="x4"><b>{noise}</b><p>{comment}</p></div>
         <div class="x4"><b>{noise}</b><p>{noise}</p></div></div>""",
+    "comments_inside": """<div class="cookieBar">{noise}</div><article><h1>{title}</h1>{body}
+        <div><h4>More</h4>{menu}</div><div><h3>Replies</h3><div><h5>{noise}</h5><p>{comment}</div>
+        <div><h5>{noise}</h5><p>{noise}</div></div></article>""",
+    "grid": """<div class="row">{menu}</div><div class="row"><div class="col"><h1>{title}</h1>
+        <div class="post-body share-enabled">{body}</div></div><div class="col"><div>{noise}</div>
+        </div></div><div class="row"><p>{noise}</p></div>""",
+    "divs_as_paragraphs": "<div>{menu}</div><div><h1>{title}</h1>{divs}</div><div>{noise}</div>",
     "table": """<form><table><tr><td colspan=2>{notice}<tr><td>{menu}<td><h1>{title}</h1>{body}
         <tr><td>{noise}</table></form>""",
     "flat": "<p>{notice}</p><div>{menu}</div><h1>{title}</h1>{body}<hr><center>Imprint</center>",
@@ -36,6 +43,7 @@ def page(layout, n):
     markup = LAYOUTS[layout].format(
         title=title,
         body="".join(f"<p>{paragraph}</p>" for paragraph in paragraphs),
+        divs="<aside>Buy now</aside>".join(f"<div>{paragraph}</div>" for paragraph in paragraphs),
         menu=" | ".join(f'<a href="/">{prose((n, "menu", i), 2)}</a>' for i in range(20)),
         notice=prose("notice", 200),
         noise=prose((n, "noise"), 5),
