@@ -8,6 +8,7 @@ comments vary too, but are short, made of links, come as like records, or declar
 
 from __future__ import annotations
 
+from collections import Counter
 from statistics import fmean
 from typing import NamedTuple
 
@@ -33,6 +34,7 @@ _CHROME_NAMES = _COMMENT_NAMES | frozenset(
 )
 _CONTENT_NAMES = frozenset("article body content entry post story".split())
 _BOX_TAGS = ("div", "section", "ul")
+_RECORD_TAGS = ("article", "div")
 _PROSE_TAGS = HEADINGS | {"#text", "blockquote", "dl", "figure", "ol", "p", "pre", "ul"}
 # Inside an article element, constancy overrules the markup only with this many pages to show it.
 _ARTICLE_WITNESSES = 4
@@ -91,7 +93,7 @@ class Wrapper:
         for tree in trees:
             _drop_chrome(tree, _plain_chars(tree), in_article=False)
             align(tree, root, self._slot_of)
-        self._records = root.records()
+        self._records = _records(root)
         for tree in trees:
             self._weigh(tree)
 
@@ -171,15 +173,27 @@ class Wrapper:
         nodes, has_paragraphs = [node], any(child.tag == "p" for child in node.children)
         for child in node.children:
             inner = child.nodes() if child.tag in _BOX_TAGS and not _has(child, "h1") else []
-            records = [n for n in inner[1:] if self._slot_of[n] in self._records and n.tag != "tr"]
-            is_thread = has_paragraphs and records and child.tag != "ul"
             unlinked = sum(_plain_chars(n) for n in inner if n.texts and n.tag not in HEADINGS)
+            records = [n for n in inner[1:] if self._slot_of[n] in self._records]
+            is_thread = has_paragraphs and sum(map(_plain_chars, records)) > 0.8 * unlinked
             is_menu = sum(n.link_chars for n in inner) > 4 * unlinked
             if not is_thread and not is_menu:
                 nodes += self._without_boxes(child)
         return nodes
 
 
+def _records(parent: Slot) -> set[Slot]:
+    """The slots that repeat a sibling's inner structure, as comments do and chapters do not."""
+    shapes = {
+        slot: (slot.tag, slot.names, *(field.tag for field in slot.children))
+        for slot in parent.children
+        if slot.tag in _RECORD_TAGS and len(slot.children) > 1 and slot.children[0].tag != "h2"
+    }
+    counts = Counter(shapes.values())
+    own = {slot for slot, shape in shapes.items() if counts[shape] > 1}
+    return own.union(*(_records(slot) for slot in parent.children if slot not in own))
+
+
 def _is_sequel(node: Node, other: Node) -> bool:
     """Whether two siblings look like parts of one text: named alike, and nothing but prose."""
     inner = node.children + other.children

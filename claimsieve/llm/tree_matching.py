@@ -21,13 +21,6 @@ class Slot:
     fillers: list[Node] = field(default_factory=list)
     text_counts: Counter = field(default_factory=Counter)
 
-    def records(self) -> set[Slot]:
-        """The slots below this one that repeat a sibling's inner structure, as comments do."""
-        shapes = {s: (s.tag, s.names, *(inner.tag for inner in s.children)) for s in self.children}
-        counts = Counter(shapes.values())
-        own = {slot for slot, shape in shapes.items() if slot.children and counts[shape] > 1}
-        return own.union(*(slot.records() for slot in self.children if slot not in own))
-
 
 def align(node: Node, slot: Slot, slot_of: dict[Node, Slot]) -> None:
     """Give every node of a tree its slot. A node that matches none adds one to the wrapper."""

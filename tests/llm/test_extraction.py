@@ -85,6 +85,7 @@ def test_markup_and_odd_rows(spark):
         '<P title="a>b">in<B>line\n text<BR>next<p>open': "inline text\nnext\nopen",
         "<script>a('</p>')</script><p>x<!-- <p>y --><span hidden>z</span><style>cut": "x",
         "<article><p>a<ul><li>b<li>c</ul>d<table><tr><td>e<td>f</table>": "a\nb\nc\nd\ne\nf",
+        "<article><p>a<div><div><h2>b</h2>c</div><div><h2>d</h2>e</div></div>": "a\nb\nc\nd\ne",
         "<div>" * 5_000 + "deep": "deep",
         "".join(f"<h{n % 2 + 2}>{text}</h{n % 2 + 2}>" for n, text in enumerate(long)): (
             "\n".join(long)
