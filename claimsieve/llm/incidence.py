@@ -60,16 +60,23 @@ def sparse_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return returned.groupBy("row_block").applyInArrow(assemble, _SPARSE_ROWS)
 
 
-def _cells(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of n-gram hash and row, in that order."""
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash and the row of every word."""
     split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    is_word = pc.not_equal(split.flatten(), "")
-    rows = pc.list_parent_indices(split).filter(is_word).to_numpy()
-    coded = split.flatten().filter(is_word).dictionary_encode()
+    coded = split.flatten().dictionary_encode()
     vocabulary = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary))
-    hashes = hashes[coded.indices.to_numpy()]
+    codes = coded.indices.to_numpy()
+    rows = np.repeat(np.arange(len(texts), dtype=np.uint16), pc.list_value_length(split))
+    is_word = codes != coded.dictionary.index("").as_py()
+    return hashes[codes[is_word]], rows[is_word]
+
 
+def _cells(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of n-gram hash and row, in that order."""
+    hashes, rows = _word_hashes(texts)
+    # Arrow would keep the words' memory for itself while NumPy asks for as much again.
+    pa.default_memory_pool().release_unused()
     words_left = np.cumsum(np.bincount(rows))[rows] - np.arange(len(rows))
     grams = np.zeros_like(hashes)
     for step in range(width):
