@@ -100,11 +100,13 @@ def _multiply(seats: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
     tiles = facing.withColumns(
         {"low": F.least("stripe", "other"), "high": F.greatest("stripe", "other")}
     )
-    # Near copies compress so well that sizing these tasks by their bytes would merge them.
-    tiles = tiles.repartition(shuffle_partitions(seats.sparkSession), "home", "low", "high")
-    return tiles.groupBy("home", "low", "high").applyInArrow(
-        multiply, "node long, root long, n_links long"
-    )
+    # A home's tiles go to the tasks in turn; hashing them would give some tasks several.
+    n_tasks = shuffle_partitions(seats.sparkSession)
+    tile_no = F.shiftright(F.col("high") * (F.col("high") + 1), 1) + F.col("low")
+    task = F.pmod(F.hash("home") + tile_no, F.lit(n_tasks)).cast("int")
+    dealt = tiles.withColumn("task", task).repartitionById(n_tasks, "task")
+    by_tile = dealt.groupBy("home", "low", "high", "task")
+    return by_tile.applyInArrow(multiply, "node long, root long, n_links long")
 
 
 def _join_tiles(found: DataFrame) -> DataFrame:
