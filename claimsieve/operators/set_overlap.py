@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.functions.rows import one_row_each
 from claimsieve.operators.ordered import top_per_group
-from claimsieve.operators.scratch import reusable, snapshot
+from claimsieve.operators.scratch import measured_snapshot, reusable, snapshot
 from claimsieve.operators.skew import attach
 
 # An item with at most this many owners proposes pairs more cheaply than it could be looked up.
@@ -41,10 +41,16 @@ def overlapping_sets(
     """
     members = snapshot(_with_counts(members, min_shared))
     depth = min(_COMBINED, min_shared)
-    popular = snapshot(_most_popular(members, min_shared, min_jaccard, depth))
+    can_meet = ~F.col("is_narrow") | (F.col("card.n_popular") >= F.col("needed"))
+    popular, found = measured_snapshot(
+        _most_popular(members, min_shared, min_jaccard, depth),
+        n_can_meet=F.count_if(can_meet & (F.col("place") == 1)),
+    )
     is_tail = F.col("is_narrow") | (F.col("place") < F.col("needed"))
     tails = popular.filter(is_tail).select("owner", "item")
-    meetings = _rare_meetings(members).union(_popular_meetings(members, popular, tails, depth))
+    meetings = _rare_meetings(members)
+    if found["n_can_meet"] > 1:
+        meetings = meetings.union(_popular_meetings(members, popular, tails, depth))
     proposed = snapshot(_promising_pairs(meetings, min_shared, min_jaccard))
     pairs = proposed.unionByName(_tail_matches(proposed, tails, members))
     shared = F.col("shared")
