@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.operators.ordered import scan, sum_before
+from claimsieve.operators.scratch import snapshot
+from claimsieve.operators.sizes import is_shuffle_free
 
 
 def or_empty(text: Column | str) -> Column:
@@ -55,6 +57,11 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     return once.withColumns({field: F.col(name)[field] for field in names}).drop(name)
 
 
+def in_fixed_order(rows: DataFrame) -> DataFrame:
+    """The same rows, such that a task which is run again meets them in the same order."""
+    return rows if is_shuffle_free(rows) else snapshot(rows)
+
+
 def with_copy_numbers(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Number the rows that agree in ``keys`` from 0, in column ``copy``."""
     return scan(rows, keys, keys, copy=sum_before(F.lit(1)))

@@ -4,41 +4,86 @@ The matrix is cut into row blocks (a few MB of text each) and column blocks (ran
 n-gram hash). One shuffle sums each column, a second returns the columns that several documents
 share. A row block sends each column once, with a count, so no n-gram is a hot key; its further
 cells travel along unopened. Blocks cross the network as compressed arrays, not as a row per cell.
+Where blocks are so many that these arrays would shrink to a few cells, each way takes several hops.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from hashlib import blake2b
+from itertools import count
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from numpy.lib.recfunctions import repack_fields
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.llm.batches import pack, records, run_starts, runs, small_batches, unpack
-from claimsieve.llm.columns import or_empty
-from claimsieve.operators.scratch import snapshot
-from claimsieve.operators.sizes import is_shuffle_free, shuffle_partitions
+from claimsieve.llm.columns import in_fixed_order, or_empty
+from claimsieve.operators.sizes import shuffle_partitions
 
+# A block is cut into about this many parcels at most, which leaves each some 50 cells.
+MAX_FAN_OUT = 8192
 # A column block takes the n-grams of this much text, about a million cells.
 _TEXT_PER_COLUMN_BLOCK = 6 * 2**20
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 # What a parcel may hold. ``row`` counts within the row block; ``home`` is a column's first row.
+_CELL = [("gram", "u8"), ("row_block", "i8"), ("row", "u2")]
 _LAYOUTS = {
     "rows": np.dtype([("doc_id", "i8"), ("has_id", "?"), ("size", "i8")]),
-    "columns": np.dtype([("gram", "u8"), ("row", "u2"), ("n_docs", "u2")]),
+    "columns": np.dtype([*_CELL, ("n_docs", "u2")]),
     "repeats": np.dtype([("gram", "u8"), ("row", "u2")]),
-    "shared": np.dtype([("gram", "u8"), ("row", "u2"), ("n_docs", "i8"), ("home", "i8")]),
+    "shared": np.dtype([*_CELL, ("n_docs", "i8"), ("home", "i8")]),
 }
-_PARCELS = "column_block long, row_block long, kind string, cells binary"
+_PARCELS = "stop long, row_block long, kind string, cells binary"
 _SPARSE_ROWS = "doc_id long, n_shingles long, twin_key binary, homes array<long>, grams binary"
 
 
-def sparse_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
+class _Route(NamedTuple):
+    """The way between blocks. Each hop settles one digit, base ``fan_out``, of a cell's goal."""
+
+    fan_out: int
+    n_hops: int
+
+    @classmethod
+    def among(cls, n_blocks: int, max_fan_out: int) -> Self:
+        """The route of fewest hops that reaches at least ``n_blocks`` blocks."""
+        n_hops = next(n for n in count(1) if max_fan_out**n >= n_blocks)
+        return cls(next(n for n in count(1) if n**n_hops >= n_blocks), n_hops)
+
+    def column_blocks(self, hashes: np.ndarray) -> np.ndarray:
+        return ((hashes >> 32) * self.fan_out**self.n_hops >> 32).view(np.int64)
+
+    def carriers(self, row_blocks: np.ndarray) -> np.ndarray:
+        """The stop from which each row block's cells set out, and toward which they return."""
+        return self.column_blocks(row_blocks.astype(np.uint64) * _MULTIPLIER)
+
+    def goals(self, kind: str, cells: np.ndarray) -> np.ndarray:
+        is_reply = kind == "shared"
+        return self.carriers(cells["row_block"]) if is_reply else self.column_blocks(cells["gram"])
+
+    def send(self, kind: str, cells: np.ndarray, here: int, hop: int) -> pa.Table:
+        """One parcel for each next stop of ``cells``. The last hop back ends at the row blocks."""
+        if kind == "shared" and hop == self.n_hops:
+            stops = cells["row_block"]
+        else:
+            settled = self.fan_out**hop
+            stops = here - here % settled + self.goals(kind, cells) % settled
+        order = np.argsort(stops, kind="stable")
+        parts = (order[run] for run in runs(stops[order]))
+        return _as_table(
+            (stops[part[0]], cells["row_block"][part[0]], kind, cells.take(part)) for part in parts
+        )
+
+
+def sparse_rows(
+    docs: DataFrame, width: int, percent: int, max_fan_out: int = MAX_FAN_OUT
+) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and, if it may have a partner, three more.
 
     ``grams`` are its shared n-grams. A document that shares under ``percent`` of its own cannot
@@ -47,17 +92,35 @@ def sparse_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
     and overlap equally with every third.
     """
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
-    # A retried task must cut the same row blocks, so the rows have to come in a fixed order.
-    texts = texts if is_shuffle_free(texts) else snapshot(texts)
+    # A retried task must cut the same row blocks.
+    texts = in_fixed_order(texts)
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = max(shuffle_partitions(docs.sparkSession), n_bytes // _TEXT_PER_COLUMN_BLOCK)
+    route = _Route.among(n_blocks, max_fan_out)
+
+    def sum_columns(parcels: pa.Table) -> pa.Table:
+        return _sum_columns(parcels, route)
 
     def assemble(parcels: pa.Table) -> pa.Table:
         return _assemble_rows(parcels, percent)
 
-    parcels = texts.mapInArrow(partial(_cut_blocks, width=width, n_blocks=n_blocks), _PARCELS)
-    returned = parcels.groupBy("column_block").applyInArrow(_sum_columns, _PARCELS)
-    return returned.groupBy("row_block").applyInArrow(assemble, _SPARSE_ROWS)
+    parcels = texts.mapInArrow(partial(_cut_blocks, width=width, route=route), _PARCELS)
+    for hop in range(2, route.n_hops + 1):
+        parcels = _relay(parcels, "columns", route, hop)
+    parcels = parcels.groupBy("stop").applyInArrow(sum_columns, _PARCELS)
+    for hop in range(2, route.n_hops + 1):
+        parcels = _relay(parcels, "shared", route, hop)
+    return parcels.groupBy("row_block").applyInArrow(assemble, _SPARSE_ROWS)
+
+
+def _relay(parcels: DataFrame, kind: str, route: _Route, hop: int) -> DataFrame:
+    """Merge the cells of one kind at every stop, and send them one hop further."""
+
+    def forward(arrived: pa.Table) -> pa.Table:
+        onward = route.send(kind, _opened(arrived, kind), arrived["stop"][0].as_py(), hop)
+        return _exchanged(arrived, kind, onward)
+
+    return parcels.groupBy("stop").applyInArrow(forward, _PARCELS)
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -90,49 +153,44 @@ def _cells(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _cut_blocks(
-    batches: Iterator[pa.RecordBatch], width: int, n_blocks: int
+    batches: Iterator[pa.RecordBatch], width: int, route: _Route
 ) -> Iterator[pa.RecordBatch]:
     first_block = TaskContext.get().partitionId() << 23
     for row_block, batch in enumerate(small_batches(batches, "text"), first_block):
         grams, rows = _cells(batch["text"], width)
         leads = run_starts(grams)
         n_docs = np.diff(np.flatnonzero(leads), append=len(grams))
-        columns = records(_LAYOUTS["columns"], gram=grams[leads], row=rows[leads], n_docs=n_docs)
-        blocks = (grams[leads] >> 32) * n_blocks >> 32
-        parcels = [(blocks[run.start], row_block, "columns", columns[run]) for run in runs(blocks)]
+        firsts = {"gram": grams[leads], "row_block": row_block, "row": rows[leads]}
+        columns = records(_LAYOUTS["columns"], **firsts, n_docs=n_docs)
+        (carrier,) = route.carriers(np.array([row_block]))
+        yield from route.send("columns", columns, carrier, hop=1).to_batches()
 
         ids, sizes = batch["doc_id"], np.bincount(rows, minlength=len(batch))
         own = records(_LAYOUTS["rows"], doc_id=ids.fill_null(0), has_id=ids.is_valid(), size=sizes)
         repeats = records(_LAYOUTS["repeats"], gram=grams[~leads], row=rows[~leads])
-        carrier = xxhash.xxh3_64_intdigest(row_block.to_bytes(8, "big")) % n_blocks
-        parcels += [(carrier, row_block, "rows", own), (carrier, row_block, "repeats", repeats)]
-        yield from _as_table(parcels).to_batches()
+        carried = [(carrier, row_block, "rows", own), (carrier, row_block, "repeats", repeats)]
+        yield from _as_table(carried).to_batches()
 
 
-def _sum_columns(parcels: pa.Table) -> pa.Table:
+def _sum_columns(parcels: pa.Table, route: _Route) -> pa.Table:
     """Tell each row block which of its columns are shared, by how many, and who has them first."""
-    is_columns = pc.field("kind") == "columns"
-    sent, carried = parcels.filter(is_columns).sort_by("row_block"), parcels.filter(~is_columns)
-    if not len(sent):
-        return carried
-    parts = _opened(sent, "columns")
-    cells = np.concatenate(parts)
-    senders = np.repeat(sent["row_block"].to_numpy(), [len(part) for part in parts])
+    cells = _opened(parcels, "columns")
+    cells = cells.take(np.argsort(cells["row_block"], kind="stable"))
     _, firsts, column = np.unique(cells["gram"], return_index=True, return_inverse=True)
     n_docs = np.bincount(column, cells["n_docs"])
-    homes = senders[firsts] << 16 | cells["row"][firsts]
+    homes = cells["row_block"][firsts] << 16 | cells["row"][firsts]
 
     is_shared = n_docs[column] > 1
-    cells, senders, column = cells[is_shared], senders[is_shared], column[is_shared]
+    cells, column = cells[is_shared], column[is_shared]
     facts = {"n_docs": n_docs[column], "home": homes[column]}
-    shared = records(_LAYOUTS["shared"], gram=cells["gram"], row=cells["row"], **facts)
-    replies = [(0, senders[run.start], "shared", shared[run]) for run in runs(senders)]
-    return pa.concat_tables([carried, _as_table(replies).cast(carried.schema)])
+    shared = records(_LAYOUTS["shared"], **{name: cells[name] for name, _ in _CELL}, **facts)
+    replies = route.send("shared", shared, parcels["stop"][0].as_py(), hop=1)
+    return _exchanged(parcels, "columns", replies)
 
 
 def _assemble_rows(parcels: pa.Table, percent: int) -> pa.Table:
-    (docs,), (repeats,) = _opened(parcels, "rows"), _opened(parcels, "repeats")
-    shared = np.concatenate([np.empty(0, _LAYOUTS["shared"]), *_opened(parcels, "shared")])
+    docs, repeats, shared = (_opened(parcels, kind) for kind in ("rows", "repeats", "shared"))
+    shared = repack_fields(shared[["gram", "row", "n_docs", "home"]])
     shared = shared[np.argsort(shared["gram"])]
     further = shared[np.searchsorted(shared["gram"], repeats["gram"])]
     further["row"] = repeats["row"]
@@ -163,18 +221,24 @@ def _assemble_rows(parcels: pa.Table, percent: int) -> pa.Table:
     )
 
 
-def _as_table(parcels: list[tuple[int, int, str, np.ndarray]]) -> pa.Table:
-    column_blocks, row_blocks, kinds, contents = zip(*parcels) if parcels else [()] * 4
+def _as_table(parcels: Iterable[tuple[int, int, str, np.ndarray]]) -> pa.Table:
+    packed = [(*address, pack(cells)) for *address, cells in parcels]
+    stops, row_blocks, kinds, contents = zip(*packed) if packed else [()] * 4
     return pa.table(
         {
-            "column_block": pa.array(column_blocks, pa.int64()),
+            "stop": pa.array(stops, pa.int64()),
             "row_block": pa.array(row_blocks, pa.int64()),
             "kind": pa.array(kinds, pa.string()),
-            "cells": pa.array(map(pack, contents), pa.binary()),
+            "cells": pa.array(contents, pa.binary()),
         }
     )
 
 
-def _opened(parcels: pa.Table, kind: str) -> list[np.ndarray]:
-    packed = parcels.filter(pc.field("kind") == kind)["cells"].to_pylist()
-    return [unpack(cells, _LAYOUTS[kind]) for cells in packed]
+def _opened(parcels: pa.Table, kind: str) -> np.ndarray:
+    layout, packed = _LAYOUTS[kind], parcels.filter(pc.field("kind") == kind)["cells"].to_pylist()
+    return np.concatenate([np.empty(0, layout), *(unpack(cells, layout) for cells in packed)])
+
+
+def _exchanged(parcels: pa.Table, kind: str, others: pa.Table) -> pa.Table:
+    """The parcels, with ``others`` in place of those of one kind."""
+    return pa.concat_tables([parcels.filter(pc.field("kind") != kind), others.cast(parcels.schema)])

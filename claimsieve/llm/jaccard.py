@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.llm.columns import unused_name
-from claimsieve.llm.incidence import sparse_rows
+from claimsieve.llm.incidence import MAX_FAN_OUT, sparse_rows
 from claimsieve.operators.graph import connected_components
 from claimsieve.operators.scratch import snapshot
 from claimsieve.operators.sizes import shuffle_partitions
@@ -27,7 +27,11 @@ _PANEL_COLUMNS = 4096
 
 
 def similarity_classes(
-    docs: DataFrame, width: int = 5, percent: int = 80, stripe_docs: int = STRIPE_DOCS
+    docs: DataFrame,
+    width: int = 5,
+    percent: int = 80,
+    stripe_docs: int = STRIPE_DOCS,
+    max_fan_out: int = MAX_FAN_OUT,
 ) -> DataFrame:
     """Link documents whose sets of ``width``-word shingles have a Jaccard index of ``percent``.
 
@@ -38,10 +42,13 @@ def similarity_classes(
 
     A row without id has no links and a null component. Repeated rows are copies of each other.
     Different texts under one id are one node: its rows share a component and their links add up.
+    ``stripe_docs`` and ``max_fan_out`` only decide how the work is cut, never the result.
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be positive and percent within 1 to 100")
-    rows = snapshot(sparse_rows(docs, width, percent))
+    if stripe_docs < 1 or max_fan_out < 2:
+        raise ValueError("stripe_docs must be positive and max_fan_out at least 2")
+    rows = snapshot(sparse_rows(docs, width, percent, max_fan_out))
     candidates = rows.filter(F.col("twin_key").isNotNull())
     twins = snapshot(
         candidates.groupBy("twin_key", "n_shingles", "homes").agg(

@@ -49,6 +49,13 @@ def test_classes_and_link_counts_are_exact(spark, width, percent, stripe_docs):
     assert sorted(found.collect()) == brute_force(rows, width, percent)
 
 
+@pytest.mark.parametrize("max_fan_out", [2, 3])
+def test_cells_sent_in_several_hops_give_the_same_classes(spark, max_fan_out):
+    rows = drifting_copies()
+    found = similarity_classes(documents(spark, rows).repartition(7), max_fan_out=max_fan_out)
+    assert sorted(found.collect()) == brute_force(rows, 5, 80)
+
+
 def test_the_query_on_stored_documents(spark, small_dir, at_scale):
     rows = read_documents(spark, small_dir).select("doc_id", "text").collect()
     assert sorted(near_duplicate_classes(spark, small_dir).collect()) == brute_force(rows, 4, 85)
