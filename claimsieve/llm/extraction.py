@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from claimsieve.llm.columns import or_empty
+from claimsieve.llm.columns import in_fixed_order, or_empty
 from claimsieve.llm.html_tree import HEADINGS, Node, parse_html
 from claimsieve.llm.tree_matching import Slot, align
 from claimsieve.operators.skew import attach
@@ -55,16 +55,30 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 32) -> DataFrame:
     """
     host = F.regexp_extract(F.lower(F.trim(or_empty("url"))), _HOST, 1)
     hosted = pages.select("page_id", "url", or_empty("html").alias("html"), host.alias("host"))
-    large_hosts = hosted.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("n_cohorts"))
-    dealt = attach(hosted, large_hosts.filter(F.col("n_cohorts") > 1), ["host"])
-    dealt = dealt.withColumn("lot", F.xxhash64("page_id", "url", "html"))
-    dealt = dealt.withColumn("cohort", F.pmod("lot", F.coalesce("n_cohorts", F.lit(1))))
-
     schema = StructType([*hosted.schema[:2], StructField("text", StringType())]).toNullable()
-    extracted = dealt.groupBy("host", "cohort").applyInArrow(_extract_cohort, schema)
+    cohorts = deal_cohorts(hosted, cohort_pages).groupBy("host", "cohort")
+    extracted = cohorts.applyInArrow(_extract_cohort, schema)
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def deal_cohorts(hosted: DataFrame, cohort_pages: int) -> DataFrame:
+    """Add each page's ``lot`` and, by that, its ``cohort`` within its ``host``.
+
+    The lot is a hash of the row, so the order of the input does not matter. Only where one id and
+    URL come more often than a cohort holds does a row's place count too, to spread the flood.
+    """
+    marks = {"address": F.xxhash64("page_id", "url"), "place": F.monotonically_increasing_id()}
+    marked = in_fixed_order(hosted).withColumns(marks)
+    floods = marked.groupBy("address").count().filter(F.col("count") > cohort_pages)
+    hosts = marked.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("n_cohorts"))
+    large_hosts = hosts.filter(F.col("n_cohorts") > 1)
+    dealt = attach(attach(marked, floods, ["address"]), large_hosts, ["host"])
+
+    lot = F.xxhash64("page_id", "url", "html", F.when(F.col("count").isNotNull(), F.col("place")))
+    cohort = F.pmod("lot", F.coalesce("n_cohorts", F.lit(1))).alias("cohort")
+    return dealt.withColumn("lot", lot).select(*hosted.columns, "lot", cohort)
+
+
 def _extract_cohort(cohort: pa.Table) -> pa.Table:
     cohort = cohort.sort_by("lot")
     sources = cohort["html"].to_pylist()

@@ -6,7 +6,7 @@ import re
 import pytest
 
 from claimsieve.functions.rows import literal_frame
-from claimsieve.llm.extraction import extract_main_text
+from claimsieve.llm.extraction import deal_cohorts, extract_main_text
 from claimsieve.llm.queries import main_texts
 from claimsieve.llm.tables import read_pages
 from tests.llm.corpus import PAGES, prose, with_clashes
@@ -75,6 +75,16 @@ def test_copies_keep_their_common_article(spark):
     assert set(extract(spark, rows).values()) == {text}
 
 
+def test_a_flood_of_one_row_is_spread_and_comes_back_whole(spark, either_route):
+    numbers = [*range(40), *[0] * 1_000]
+    rows = [(n, "http://example.org/", page("semantic", n)[0]) for n in numbers]
+    pages = literal_frame(spark, rows, PAGES)
+    sizes = deal_cohorts(pages.withColumn("host", pages["url"]), 32).groupBy("cohort").count()
+    assert max(row["count"] for row in sizes.collect()) < 3 * 32
+    found = sorted((row.page_id, row.text) for row in extract_main_text(pages).collect())
+    assert found == [(n, page("semantic", n)[1]) for n in sorted(numbers)]
+
+
 def test_markup_and_odd_rows(spark):
     long = [prose(n, 3) for n in range(6_000)]
     cases = {
