@@ -3,6 +3,8 @@ import uuid
 from itertools import count
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import DataFrameWriter
 
 from claimsieve.operators.skew import MIN_HOT_ROWS_SETTING
 from claimsieve.schemas import CLAIMS_RAW
@@ -94,3 +96,20 @@ def database(spark):
     """An empty database in the memory of Spark's own process, which logs to no file."""
     spark._jvm.System.setProperty("derby.stream.error.field", "java.lang.System.err")
     return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+
+
+@pytest.fixture
+def dying_writers(spark, monkeypatch):
+    """The first attempt of every task that writes Parquet dies after its last row."""
+    write = DataFrameWriter.parquet
+
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    def write_with_failures(writer, path, **options):
+        rows = writer._df
+        write(rows.mapInArrow(die_once, rows.schema).write, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_with_failures)

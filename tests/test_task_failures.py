@@ -1,9 +1,5 @@
 """Results and row counts stay exact when tasks die midway and are run again."""
 
-import pytest
-from pyspark import TaskContext
-from pyspark.sql import DataFrameWriter
-
 from claimsieve import Screening
 from claimsieve.plans.ingest import ingest_folder
 from claimsieve.reports.headline import priority_queue
@@ -11,23 +7,6 @@ from claimsieve.sources.tables import read_raw
 from tests.support import assert_same_rows, defined, write_deliveries
 
 
-@pytest.fixture
-def dying_writers(spark, monkeypatch):
-    """The first attempt of every task that writes Parquet dies after its last row."""
-    write = DataFrameWriter.parquet
-
-    def die_once(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise OSError("executor lost")
-
-    def write_with_failures(writer, path, **options):
-        rows = writer._df
-        write(rows.mapInArrow(die_once, rows.schema).write, path, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", write_with_failures)
-
-
 def test_a_load_counts_each_record_once(awkward_dir, tmp_path, warehouse, dying_writers):
     write_deliveries(awkward_dir, tmp_path / "in")
     expected = defined("raw_load", awkward_dir)
