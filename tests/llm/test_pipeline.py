@@ -38,5 +38,13 @@ def test_stage_by_stage_on_planted_and_odd_rows(spark, tmp_path):
     assert packed == mixed and mixed.total() == 1.5 * (8 * 200 + 60_000 + 40 + 30)
 
 
+def test_tasks_that_die_and_run_again_give_the_same_sequences(spark, tmp_path, request):
+    rows = [(n, prose(n % 25, 100 + n // 25), f"source {n % 3}") for n in range(40)]
+    folder = data_folder(spark, tmp_path, rows)
+    undisturbed = Counter(corpus_pipeline.run(spark, folder).collect())
+    request.getfixturevalue("dying_writers")
+    assert undisturbed and Counter(corpus_pipeline.run(spark, folder).collect()) == undisturbed
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [])).collect() == []
