@@ -57,6 +57,14 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     return once.withColumns({field: F.col(name)[field] for field in names}).drop(name)
 
 
+def one_row_per(rows: DataFrame, *keys: Column) -> DataFrame:
+    """One whole row for each value of ``keys``, the same in whatever order the rows arrive."""
+    names = [f"key_{place}" for place in range(len(keys))]
+    keyed = rows.select(*keys, F.struct("*")).toDF(*names, "row")
+    drawn = keyed.withColumn("lot", F.xxhash64(F.col("row").cast("string")))
+    return drawn.groupBy(names).agg(F.min_by("row", "lot").alias("row")).select("row.*")
+
+
 def in_fixed_order(rows: DataFrame) -> DataFrame:
     """The same rows, such that a task which is run again meets them in the same order."""
     return rows if is_shuffle_free(rows) else snapshot(rows)

@@ -81,7 +81,7 @@ def score_quality(
     content = F.arrow_udf(_content_features, "array<float>")(or_empty("text").cast("binary"))
     described = _metadata_features(docs, metadata)
     views = snapshot(docs.select("doc_id", content.alias("content"), described.alias("metadata")))
-    known = with_labels(views, labels, "quality", plan.max_examples).dropDuplicates(["doc_id"])
+    known = with_labels(views, labels, "quality", plan.max_examples)
     known = known.withColumn("lot", F.xxhash64("doc_id")).toArrow().sort_by("lot")
 
     by_view, combined = dict.fromkeys(_TEACHES, F.lit(0.0)), F.lit(0.0)

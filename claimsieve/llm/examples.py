@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimsieve.llm.columns import one_row_per
 from claimsieve.operators.scratch import snapshot
 
 _LOTS = 2**40
@@ -21,10 +22,12 @@ def bounded_sample(rows: DataFrame, limit: int, seed: int = 0) -> DataFrame:
 
 
 def with_labels(docs: DataFrame, labels: DataFrame, column: str, limit: int) -> DataFrame:
-    """The documents of at most ``limit`` labelled ids, with ``column`` as a 0 or 1 ``label``.
+    """At most ``limit`` labelled documents, with ``column`` as a 0 or 1 ``label``.
 
-    Null labels are passed over, and of several labels for one id the greatest holds.
+    Null labels are passed over, and of several labels for one id the greatest holds. An id gives
+    one example however many rows have it. The examples are stored, so ``docs`` is read only once.
     """
     given = labels.select("doc_id", (F.col(column).cast("int") > 0).cast("int").alias("label"))
     one_each = given.dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
-    return docs.join(F.broadcast(snapshot(bounded_sample(one_each, limit))), "doc_id")
+    labelled = docs.join(F.broadcast(snapshot(bounded_sample(one_each, limit))), "doc_id")
+    return snapshot(one_row_per(labelled, F.col("doc_id")))

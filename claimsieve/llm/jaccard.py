@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsieve.llm.columns import unused_name
+from claimsieve.llm.columns import one_row_per
 from claimsieve.llm.incidence import MAX_FAN_OUT, sparse_rows
 from claimsieve.operators.graph import connected_components
 from claimsieve.operators.scratch import snapshot
@@ -72,13 +72,14 @@ def similarity_classes(
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` with the least id of their similarity class; repeated rows once."""
+    """The rows of ``docs`` with the least id of their similarity class.
+
+    Of rows that agree in id and text one stays, the same one on every run.
+    """
     classes = similarity_classes(docs, width, percent)
     followers = classes.filter(F.col("doc_id") != F.col("component_id")).select("doc_id")
     leaders = docs.join(followers, docs["doc_id"] == followers["doc_id"], "left_anti")
-    digest = unused_name(docs, "_digest")
-    leaders = leaders.withColumn(digest, F.xxhash64("text"))
-    return leaders.dropDuplicates(["doc_id", digest]).drop(digest)
+    return one_row_per(leaders, F.col("doc_id"), F.xxhash64("text"))
 
 
 def _seats(twins: DataFrame, stripe_docs: int) -> DataFrame:

@@ -75,6 +75,16 @@ def test_the_sample_of_labels_is_bounded_and_repeatable(spark):
     assert first.count() == 40 and sorted(first.collect()) == sorted(second.collect())
 
 
+def test_an_id_with_many_texts_gives_one_example_in_any_order(spark):
+    rows = [(1, prose(n, 5)) for n in range(300)] + [(2, None), (2, None)]
+    known = labels(spark, "toxic", [(1, 1), (2, 0)])
+    first, second = (
+        sorted(with_labels(documents(spark, order), known, "toxic", 2).collect())
+        for order in (rows, rows[::-1])
+    )
+    assert [(row.doc_id, row.label) for row in first] == [(1, 1), (2, 0)] and first == second
+
+
 def test_quality_on_held_out_documents(spark, medium_dir):
     scored = quality_scores(spark, medium_dir).filter("held_out")
     held_out = scored.join(read_labels(spark, medium_dir), "doc_id").toPandas()

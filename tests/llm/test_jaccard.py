@@ -5,11 +5,13 @@ import re
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimsieve.llm.jaccard import drop_near_duplicates, similarity_classes
 from claimsieve.llm.queries import near_duplicate_classes
 from claimsieve.llm.tables import read_documents
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes
+from tests.support import plan_of
 
 
 def brute_force(rows, width, percent):
@@ -84,5 +86,21 @@ def test_odd_rows(spark):
     assert sorted(row.doc_id or 0 for row in kept.collect()) == [0, 1, 2, 3, 4, 5, 7]
 
 
+def test_rows_that_tie_in_id_and_text_leave_the_same_one_in_any_order(spark):
+    rows = [(1, prose(1, 20), source) for source in ("blog", None, "news", "web")]
+    tags = F.create_map(F.lit("from"), "source")
+    first, second = (
+        drop_near_duplicates(documents(spark, order).withColumn("row", tags)).collect()
+        for order in (rows, rows[::-1])
+    )
+    assert len(first) == 1 and first == second and first[0].row == {"from": first[0].source}
+
+
+def test_dropping_copies_shuffles_the_texts_once(spark, small_dir, at_scale):
+    plan = plan_of(drop_near_duplicates(read_documents(spark, small_dir)))
+    assert "Exchange hashpartitioning(doc_id" in plan
+    assert "Exchange hashpartitioning(key_" not in plan
+
+
 def test_an_empty_table(spark):
     assert similarity_classes(documents(spark, [])).collect() == []
