@@ -78,14 +78,16 @@ def run_screening(
     run_id = _fingerprint(spark, source, settings)
     n_finished = _count_finished(warehouse, run_id)
     reports = []
-    for place, stage in enumerate(STAGES[: STAGE_NAMES.index(last_stage) + 1]):
-        table = warehouse[stage.table]
-        if place >= n_finished:
-            with scratch_scope(spark):
-                built = stage.build(Stages(raw, warehouse, settings))
-            table.publish(built, _tag(run_id, stage))
-        reports.append(StageReport(stage.name, place < n_finished, table.published().n_rows))
-        log.info("Stage %s: reused=%s, %d rows", *reports[-1])
+    with scratch_scope(spark):
+        stages = Stages(raw, warehouse, settings)
+        for place, stage in enumerate(STAGES[: STAGE_NAMES.index(last_stage) + 1]):
+            table = warehouse[stage.table]
+            if place >= n_finished:
+                with scratch_scope(spark):
+                    built = stage.build(stages)
+                table.publish(built, _tag(run_id, stage))
+            reports.append(StageReport(stage.name, place < n_finished, table.published().n_rows))
+            log.info("Stage %s: reused=%s, %d rows", *reports[-1])
     return reports
 
 

@@ -3,14 +3,12 @@
 A stage checks what it wrote before publishing it, so a failure leaves the earlier table in place.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 
 from claimsieve import schemas
 from claimsieve.errors import DataQualityError
 from claimsieve.operators.parallel import side_by_side
-from claimsieve.operators.scratch import reusable
+from claimsieve.operators.scratch import reusable, scratch_path, store
 from claimsieve.operators.skew import attach
 from claimsieve.quality.keys import require_key
 from claimsieve.schemas import CLAIM, PAYMENT, PROCEDURE, PROVIDER
@@ -28,6 +26,8 @@ STAGE_TABLES = {
     "provider_risk": schemas.PROVIDER_RISK,
     "claims_scored": schemas.CLAIMS_SCORED,
 }
+# What providers and claims are scored by, besides the flags.
+_SCORING_INPUTS = (PROVIDER, PROCEDURE, PAYMENT, *features.BASELINE_POINTS)
 
 
 def stage_table(warehouse: Warehouse, name: str, rows: DataFrame) -> Version:
@@ -38,13 +38,19 @@ def stage_table(warehouse: Warehouse, name: str, rows: DataFrame) -> Version:
     return staged
 
 
-@dataclass(frozen=True)
 class Stages:
-    """Builds the stage tables of a warehouse. A method returns its checked, unpublished version."""
+    """Builds the stage tables of a warehouse. A method returns its checked, unpublished version.
+
+    ``flag`` leaves the claims beside their flags in the scratch scope that this object was made in,
+    so later stages need no join on the claim id. Only a run resumed after it joins the two tables.
+    """
 
-    raw: DataFrame
-    warehouse: Warehouse
-    settings: Settings = DEFAULTS
+    def __init__(self, raw: DataFrame, warehouse: Warehouse, settings: Settings = DEFAULTS):
+        self.raw = raw
+        self.warehouse = warehouse
+        self.settings = settings
+        self._carried_path = scratch_path(warehouse.spark, "flagged")
+        self._carried: DataFrame | None = None
 
     def clean(self) -> Version:
         """``claims_clean``. Every row of a repeated id goes to ``quarantined_claims`` instead."""
@@ -62,12 +68,15 @@ class Stages:
 
     def flag(self) -> Version:
         """``rule_flags``."""
-        claims = self._read("claims_clean").select(CLAIM, *RULE_INPUTS)
-        return self._stage_per_claim("rule_flags", flag_claims(claims, self.settings))
+        inputs = dict.fromkeys([CLAIM, *RULE_INPUTS, *_SCORING_INPUTS])
+        flagged = flag_claims(self._read("claims_clean").select(*inputs), self.settings)
+        flagged = flagged.select(*schemas.RULE_FLAGS.names, *_SCORING_INPUTS)
+        self._carried, _ = store(flagged, self._carried_path)
+        return self._stage_per_claim("rule_flags", self._carried)
 
     def rate_providers(self) -> Version:
         """``provider_risk``."""
-        claims = self._flagged(PROVIDER, PROCEDURE, PAYMENT, *features.BASELINE_POINTS)
+        claims = self._flagged(*_SCORING_INPUTS)
         providers = with_published_count(score_providers(claims, self.settings))
         return self._stage("provider_risk", providers)
 
@@ -88,6 +97,8 @@ class Stages:
         return self.warehouse[name].read()
 
     def _flagged(self, *columns: str) -> DataFrame:
+        if self._carried is not None:
+            return self._carried.select(*schemas.RULE_FLAGS.names, *columns)
         claims = self._read("claims_clean").select(CLAIM, *columns)
         return with_flags(claims, self._read("rule_flags"))
 

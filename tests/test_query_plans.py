@@ -10,6 +10,7 @@ from claimsieve.operators.scratch import snapshot
 from claimsieve.operators.sizes import SMALL_BYTES_SETTING
 from claimsieve.operators.skew import MIN_HOT_ROWS_SETTING, CachedGroups
 from claimsieve.plans.ingest import ingest_folder
+from claimsieve.plans.screening_job import run_screening
 from claimsieve.reports import explanations, headline, populations, workload
 from claimsieve.reports.queries import report_kpis
 from claimsieve.screening.providers import profile_providers
@@ -65,6 +66,19 @@ def test_a_large_screening_samples_each_key_once(spark, medium_dir, executed):
     assert len(plans) <= 14 and not any(map(UNSCALABLE.search, plans))
 
 
+@pytest.mark.parametrize("is_resumed", [False, True])
+def test_only_a_resumed_screening_joins_claims_to_their_flags(
+    spark, small_dir, warehouse, executed, is_resumed
+):
+    locations = f"{small_dir}/claims_raw.parquet", warehouse.location.path
+    if is_resumed:
+        run_screening(spark, *locations, last_stage="rule_flags")
+    run_screening(spark, *locations)
+    joins = [plan for plan in executed() if re.search(r"Join \[clm_id#.*LeftOuter", plan)]
+    assert bool(joins) == is_resumed
+    assert_same_rows(warehouse["claims_scored"].read(), defined("priority_calibrated", small_dir))
+
+
 def test_a_filter_on_buckets_reaches_every_scan_of_a_keyed_table(spark, warehouse):
     table = KeyedTable(warehouse["t"], ["bucket", "id"], ["version"], bucket="bucket")
     for version, n_rows in enumerate([100, 5]):
