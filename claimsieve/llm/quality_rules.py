@@ -14,17 +14,25 @@ from claimsieve.operators.skew import attach
 
 _SYMBOL = "[#*$%&|<>]"
 _WINDOW = 5
+# Near copies share more than this part of their windows, going by so many of the least hashes.
+_COPY_SHARE = 0.5
+_SKETCH_SIZE = 64
 
 
 @dataclass(frozen=True)
 class QualityLimits:
-    """A line is boilerplate if more documents of its host have it than both line limits allow."""
+    """A line is boilerplate if more documents of its host have it than the line limits allow.
+
+    They allow ``max_line_docs`` documents or, if that is more, ``max_line_share`` of the host. What
+    the share allows stops growing with the host at ``line_docs_ceiling``.
+    """
 
     min_words: int = 10
     max_repeat_percent: int = 20
     max_line_docs: int = 5
     max_line_share: float = 0.01
     min_remaining_share: float = 0.3
+    line_docs_ceiling: int = 20
 
 
 def apply_quality_rules(
@@ -35,8 +43,9 @@ def apply_quality_rules(
     Adds the ``text_statistics`` of the original text, ``n_removed_lines``, ``n_removed_words``,
     ``base_failed`` (too short or too repetitive) and ``kept``, which is also false if too little
     remains. Equal texts count as one document, so copies and repeated rows never turn their own
-    lines into boilerplate. Null hosts form one host. Ids may be null or repeated. A null or blank
-    text stays as it is and fails; texts of any length are read whole.
+    lines into boilerplate. Lines that are frequent only through a group of near copies stay in its
+    most complete member and go from the others. Null hosts form one host. Ids may be null or
+    repeated. A null or blank text stays as it is and fails; texts of any length are read whole.
     """
     key, removal = unused_name(docs, "_key"), unused_name(docs, "_removal")
     removals = _boilerplate(docs, host, limits).toDF(key, removal)
@@ -85,25 +94,74 @@ def _boilerplate(docs: DataFrame, host: str, limits: QualityLimits) -> DataFrame
     exploded = docs.select(
         row_key(host, "text").alias("key"),
         F.xxhash64(host).alias("host"),
-        F.xxhash64("text").alias("document"),
+        _document(host),
         F.split("text", "\n").alias("lines"),
     ).select("key", "host", "document", F.posexplode("lines").alias("line_no", "line"))
     line = F.col("line")
     normalised = exploded.filter(_has_word(line)).withColumn("line", _normalised(line))
     lines = snapshot(normalised.withColumns({"line": F.xxhash64(line), "n_words": F.size(line)}))
 
-    hosts = lines.groupBy("host").agg(F.count_distinct("document").alias("host_docs"))
-    counts = lines.groupBy("host", "line").agg(F.count_distinct("document").alias("line_docs"))
-    counts = attach(counts.filter(F.col("line_docs") > limits.max_line_docs), hosts, ["host"])
-    frequent = counts.filter(F.col("line_docs") > limits.max_line_share * F.col("host_docs"))
+    hosts = snapshot(lines.groupBy("host").agg(F.count_distinct("document").alias("host_docs")))
+    frequent = _frequent(lines, hosts, limits)
+    repeated = snapshot(attach(lines, frequent, ["host", "line"], "left_semi"))
 
-    found = attach(lines, frequent.select("host", "line"), ["host", "line"], "left_semi")
+    grouped = attach(repeated, _near_copies(docs, host, repeated), ["document"])
+    as_one = grouped.withColumn("document", F.coalesce("original", "document"))
+    common = _frequent(as_one, hosts, limits).withColumn("is_common", F.lit(True))
+    judged = attach(grouped, common, ["host", "line"])
+    found = judged.filter(F.col("is_common") | F.col("original").isNotNull())
     removal = F.struct(
         F.collect_list("line_no").alias("line_nos"), F.sum("n_words").alias("n_words")
     )
     return found.select("key", "line_no", "n_words").distinct().groupBy("key").agg(removal)
 
 
+def _frequent(lines: DataFrame, hosts: DataFrame, limits: QualityLimits) -> DataFrame:
+    """Each ``host`` and ``line`` that more documents have than the limits allow."""
+    counts = lines.groupBy("host", "line").agg(F.count_distinct("document").alias("line_docs"))
+    counts = attach(counts.filter(F.col("line_docs") > limits.max_line_docs), hosts, ["host"])
+    allowed = F.least(limits.max_line_share * F.col("host_docs"), F.lit(limits.line_docs_ceiling))
+    return counts.filter(F.col("line_docs") > allowed).select("host", "line")
+
+
+def _near_copies(docs: DataFrame, host: str, repeated: DataFrame) -> DataFrame:
+    """Each ``document`` that is a near copy of a more complete one, its ``original``.
+
+    Of the documents that have a ``repeated`` line, the one with most words in such lines is
+    compared with the others, so the work is linear in the size of a group.
+    """
+    held = repeated.select("host", "line", "document", "n_words").distinct()
+    weights = held.groupBy("document").agg(F.sum("n_words").alias("weight"))
+    ranked = held.join(weights, "document").withColumn("rank", F.struct("weight", "document"))
+    leaders = ranked.groupBy("host", "line").agg(F.max("rank").alias("rank"))
+    led = attach(held, leaders, ["host", "line"]).withColumn("original", F.col("rank.document"))
+    pairs = snapshot(led.select("document", "original", "rank").distinct())
+
+    sketches = docs.select(_document(host), _sketch(F.col("text")).alias("sketch")).distinct()
+    sketched = snapshot(pairs.join(sketches, "document"))
+    is_leader = F.col("document") == F.col("original")
+    originals = snapshot(sketched.filter(is_leader).select("original", F.col("sketch").alias("to")))
+    compared = attach(sketched.filter(~is_leader), originals, ["original"], "inner")
+    alike = compared.filter(_are_alike(F.col("sketch"), F.col("to")))
+    return alike.groupBy("document").agg(F.max("rank")["document"].alias("original"))
+
+
+def _document(host: str) -> Column:
+    return F.xxhash64(host, "text").alias("document")
+
+
+def _sketch(text: Column) -> Column:
+    """The least hashes among all windows of a text, shortened to 32 bits."""
+    least = F.slice(F.sort_array(F.array_distinct(_windows(_normalised(text)))), 1, _SKETCH_SIZE)
+    return F.transform(least, lambda one: F.shiftright(one, 32).cast("int"))
+
+
+def _are_alike(sketch: Column, other: Column) -> Column:
+    least = F.slice(F.sort_array(F.array_union(sketch, other)), 1, _SKETCH_SIZE)
+    shared = F.array_intersect(least, F.array_intersect(sketch, other))
+    return F.size(shared) > _COPY_SHARE * F.size(least)
+
+
 def _has_word(line: Column) -> Column:
     return line.rlike(r"\S")
 

@@ -1,5 +1,7 @@
 """Counts within a document, and the removal of lines that a host repeats."""
 
+from pyspark.sql import functions as F
+
 from claimsieve.llm.quality_rules import QualityLimits, apply_quality_rules, text_statistics
 from claimsieve.llm.queries import quality_verdicts
 from tests.llm.corpus import defined, documents, odd_rows, prose, with_clashes
@@ -63,3 +65,28 @@ def test_odd_rows_and_an_empty_table(spark):
     assert [row.kept for row in found] == [False] * 3 + [True] * 4
     assert {(row["_key"], row["_removal"]) for row in found} == {("in the way",) * 2}
     assert apply_quality_rules(documents(spark, [])).collect() == []
+
+
+def test_a_line_in_hundreds_of_documents_goes_however_large_the_host(spark):
+    n, passage = F.col("id"), prose("passage", 15)
+    own = F.translate(n.cast("string"), "0123456789", "abcdefghij")
+    body = F.concat_ws(" ", *(F.concat(own, F.lit(end)) for end in "klmnopqrstuv"))
+    text = F.concat_ws("\n", F.when(n < 100, own).otherwise(body), F.when(n < 300, passage))
+    docs = spark.range(60_000).select(n, text, F.lit("a")).toDF("doc_id", "text", "source")
+    changed = apply_quality_rules(docs).filter("n_removed_lines > 0 or not kept").collect()
+    assert {row.doc_id: row.kept for row in changed} == {n: n >= 100 for n in range(300)}
+    assert not any(passage in row.text for row in changed)
+
+
+def test_one_of_a_group_of_near_copies_stays_whole_but_for_boilerplate(spark, either_route):
+    def edited(group, n):
+        lines = [prose((group, i), 20).split() for i in range(6)]
+        lines[n % 6][n // 6] = prose(n, 1)
+        return "\n".join([*map(" ".join, lines), "a line of both groups"])
+
+    texts = [edited(group, n) for group in "ab" for n in range(40)]
+    texts += [prose(n, 30) for n in range(30)]
+    docs = documents(spark, [(n, f"{text}\nour footer") for n, text in enumerate(texts)])
+    kept = by_key(apply_quality_rules(docs).filter("kept"), "text", "doc_id")
+    assert sorted(n // 40 for n in kept) == [0, 1] + [2] * 30
+    assert kept == {n: texts[n] for n in kept}
