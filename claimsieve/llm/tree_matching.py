@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
+from itertools import accumulate, pairwise, takewhile
+from operator import eq
+from typing import NamedTuple
 
-from claimsieve.llm.html_tree import Node
+import numpy as np
 
-# Longer lists of siblings are matched stretch by stretch, which keeps the cost linear in a page.
-_STRETCH = 64
+from claimsieve.llm.html_tree import Node
 
 
 @dataclass(eq=False)
@@ -22,64 +26,120 @@ class Slot:
     text_counts: Counter = field(default_factory=Counter)
 
 
+class Shape(NamedTuple):
+    """A tree without its texts."""
+
+    tag: str
+    names: frozenset[str]
+    children: Shapes
+
+
+Shapes = tuple[Shape, ...]
+
+
 def align(node: Node, slot: Slot, slot_of: dict[Node, Slot]) -> None:
     """Give every node of a tree its slot. A node that matches none adds one to the wrapper."""
     slot_of[node] = slot
     slot.fillers.append(node)
     slot.text_counts.update(set(node.texts))
     merged = []
-    for nodes, slots in _stretches(node, slot):
-        for child, place in _best_alignment(nodes, slots):
-            merged.append(place or Slot(child.tag, child.names))
-            if child:
-                align(child, merged[-1], slot_of)
+    for child, place in _best_alignment(node.children, slot.children):
+        merged.append(place or Slot(child.tag, child.names))
+        if child:
+            align(child, merged[-1], slot_of)
     slot.children = merged
 
 
-def _stretches(node: Node, slot: Slot) -> list[tuple[list[Node], list[Slot]]]:
-    starts = range(0, max(len(node.children), len(slot.children)), _STRETCH)
-    return [(node.children[i : i + _STRETCH], slot.children[i : i + _STRETCH]) for i in starts]
+def _best_alignment(nodes: list[Node], slots: list[Slot]) -> list[tuple[Node | None, Slot | None]]:
+    """Pair the common start and end of two lists of siblings, and search all that lies between."""
+    if [(n.tag, n.names) for n in nodes] == [(s.tag, s.names) for s in slots]:
+        return list(zip(nodes, slots))
+    ours, theirs = tuple(map(_shape, nodes)), tuple(map(_shape, slots))
+    start, end = _n_equal(ours, theirs), _n_equal(ours[::-1], theirs[::-1])
+    shorter = min(len(nodes), len(slots))
+    if start + end > shorter:
+        start = _best_split(nodes, slots, shorter - end, start)
+        end = shorter - start
+    n, m = len(nodes) - end, len(slots) - end
+    between = _search(nodes[start:n], slots[start:m], _scores(ours[start:n], theirs[start:m]))
+    return [*zip(nodes[:start], slots), *between, *zip(nodes[n:], slots[m:])]
+
 
+def _shape(tree: Node | Slot) -> Shape:
+    return Shape(tree.tag, tree.names, tuple(map(_shape, tree.children)))
 
-def _similarity(node: Node, slot: Slot) -> int:
-    """The most pairs in a matching that keeps ancestry and order; equal names count double."""
-    score = 2 if node.names == slot.names else 1
-    for nodes, slots in _stretches(node, slot) if node.children and slot.children else ():
-        in_step = _are_in_step(nodes, slots)
-        score += sum(map(_similarity, nodes, slots)) if in_step else _scores(nodes, slots)[-1][-1]
-    return score
 
+def _n_equal(ours: Shapes, theirs: Shapes) -> int:
+    return sum(takewhile(bool, map(eq, ours, theirs)))
 
-def _are_in_step(nodes: list[Node], slots: list[Slot]) -> bool:
-    """Siblings that agree label by label are paired in order, without a search."""
-    return [(n.tag, n.names) for n in nodes] == [(s.tag, s.names) for s in slots]
 
+def _best_split(nodes: list[Node], slots: list[Slot], least: int, most: int) -> int:
+    """Where start and end overlap, the length of start that brings most texts to their equals."""
+    shorter = min(len(nodes), len(slots))
 
-def _scores(nodes: list[Node], slots: list[Slot]) -> list[list[int]]:
-    """The score of the best matching of the first i nodes with the first j slots."""
-    scores = [[0] * (len(slots) + 1)]
-    for node in nodes:
-        above, row = scores[-1], [0]
-        for j, slot in enumerate(slots):
-            paired = above[j] + _similarity(node, slot) if node.tag == slot.tag else 0
-            row.append(max(row[j], above[j + 1], paired))
-        scores.append(row)
-    return scores
+    def known(i: int) -> int:
+        return _n_known(nodes[i], slots[i])
 
+    gains = accumulate((known(i) - known(i - shorter) for i in range(least, most)), initial=0)
+    return max(zip(gains, range(least, most + 1)))[1]
 
-def _best_alignment(nodes: list[Node], slots: list[Slot]) -> list[tuple[Node | None, Slot | None]]:
-    if _are_in_step(nodes, slots):
-        return list(zip(nodes, slots))
-    scores, pairs = _scores(nodes, slots), []
-    i, j = len(nodes), len(slots)
+
+def _n_known(node: Node, slot: Slot) -> int:
+    """How often a slot of the same shape has had a tree's texts."""
+    own = sum(slot.text_counts[text] for text in node.texts)
+    return own + sum(map(_n_known, node.children, slot.children))
+
+
+def _similarity(one: Shape, other: Shape) -> int:
+    """The most pairs in a matching that keeps ancestry and order; equal names count double.
+
+    Siblings that agree label by label are paired in order, without a search.
+    """
+    if one.tag != other.tag:
+        return 0
+    score, ours, theirs = 2 if one.names == other.names else 1, one.children, other.children
+    if not ours or not theirs:
+        return score
+    if [shape[:2] for shape in ours] == [shape[:2] for shape in theirs]:
+        return score + sum(map(_similarity, ours, theirs))
+    return score + max(int(row[-1]) for row in _scores(ours, theirs))
+
+
+def _scores(ours: Shapes, theirs: Shapes) -> Iterator[np.ndarray]:
+    """Row i has at j the score of the best matching of the first i trees with the first j."""
+    kinds: dict[Shape, int] = {}
+    kind_of = np.array([kinds.setdefault(shape, len(kinds)) for shape in theirs], np.intp)
+
+    @lru_cache
+    def similarities(shape: Shape) -> np.ndarray:
+        return np.array([_similarity(shape, kind) for kind in kinds], np.int64)[kind_of]
+
+    row = np.zeros(len(theirs) + 1, np.int64)
+    yield row
+    for shape in ours:
+        above, row = row, row.copy()
+        np.maximum.accumulate(np.maximum(above[1:], above[:-1] + similarities(shape)), out=row[1:])
+        yield row
+
+
+def _search(
+    nodes: list[Node], slots: list[Slot], scores: Iterator[np.ndarray]
+) -> list[tuple[Node | None, Slot | None]]:
+    """Trace the best matching back, from two bits a pair: whether its slot or its node is spare."""
+    spare = [(_bits(row[1:] == row[:-1]), _bits(row[1:] == up[1:])) for up, row in pairwise(scores)]
+    i, j, pairs = len(nodes), len(slots), []
     while i or j:
-        if j and scores[i][j] == scores[i][j - 1]:
+        if not i or (j and spare[i - 1][0] >> (j - 1) & 1):
             j -= 1
             pairs.append((None, slots[j]))
-        elif scores[i][j] == scores[i - 1][j]:
+        elif not j or spare[i - 1][1] >> (j - 1) & 1:
             i -= 1
             pairs.append((nodes[i], None))
         else:
             i, j = i - 1, j - 1
             pairs.append((nodes[i], slots[j]))
     return pairs[::-1]
+
+
+def _bits(flags: np.ndarray) -> int:
+    return int.from_bytes(np.packbits(flags, bitorder="little").tobytes(), "little")

@@ -6,7 +6,8 @@ import re
 import pytest
 
 from claimsieve.functions.rows import literal_frame
-from claimsieve.llm.extraction import deal_cohorts, extract_main_text
+from claimsieve.llm.extraction import Wrapper, deal_cohorts, extract_main_text
+from claimsieve.llm.html_tree import parse_html
 from claimsieve.llm.queries import main_texts
 from claimsieve.llm.tables import read_pages
 from tests.llm.corpus import PAGES, prose, with_clashes
@@ -57,6 +58,12 @@ def extract(spark, rows, **options):
     return by_key(extract_main_text(pages, **options), "text", "page_id")
 
 
+def assert_articles(pages):
+    """One cohort, in the given order, yields the text that comes with each page's markup."""
+    found = Wrapper([parse_html(markup) for markup, _ in pages]).articles()
+    assert found == [text for _, text in pages]
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_layouts(spark, layout):
     rows = [(n, f"https://example.org/{n}", page(layout, n)[0]) for n in range(40)]
@@ -75,6 +82,17 @@ def test_copies_keep_their_common_article(spark):
     assert set(extract(spark, rows).values()) == {text}
 
 
+@pytest.mark.parametrize("n_sections", [40, 1_000])
+@pytest.mark.parametrize("ending", ["", '<ul><li><a href="/">Top</a></ul>'])
+def test_a_long_page_among_short_ones_shares_their_footer(n_sections, ending):
+    pages = [page("flat", n) for n in range(32)]
+    sections = [(prose((n, "h2"), 3), prose((n, "p"), 20)) for n in range(n_sections)]
+    more = "".join(f"<h2>{title}</h2><p>{body}</p>" for title, body in sections)
+    markup = pages[16][0].replace("<hr>", f"{more}<hr>").replace("</body>", f"{ending}</body>")
+    pages[16] = markup, "\n".join([pages[16][1], *map("\n".join, sections)])
+    assert_articles(pages)
+
+
 def test_a_flood_of_one_row_is_spread_and_comes_back_whole(spark, either_route):
     numbers = [*range(40), *[0] * 1_000]
     rows = [(n, "http://example.org/", page("semantic", n)[0]) for n in numbers]
