@@ -103,28 +103,74 @@ class Wrapper:
         self._trees = trees
         self._slot_of: dict[Node, Slot] = {}
         self._prose: dict[Node, float] = {}
+        self._constants: set[tuple[Slot, str]] | None = None
         root = Slot("#root")
         for tree in trees:
             _drop_chrome(tree, _plain_chars(tree), in_article=False)
             align(tree, root, self._slot_of)
         self._records = _records(root)
-        for tree in trees:
-            self._weigh(tree)
+        self._count(trees, _CONSTANT_SHARE)
 
     def articles(self) -> list[str]:
-        """The main text of each page."""
+        """The main text of each page. Copies of an article count once toward the template."""
         pages = [self._blocks(tree) for tree in self._trees]
-        blocks = [block for page in pages for block in page]
-        varying = [block for block in blocks if not block.is_constant]
-        # If the headlines and most of the articles are constant, they are copies, not a template.
-        are_copies = not any(block.tag in HEADINGS for block in varying) and (
-            4 * sum(len(block.text) for block in varying) < sum(len(block.text) for block in blocks)
-        )
+        if article := self._only_article(pages):
+            return [article] * len(pages)
+        are_copies = _are_copies(pages)
+        if not are_copies:
+            self._count(self._distinct(pages), _CONSTANT_SHARE)
+            pages = [self._blocks(tree) for tree in self._trees]
+            are_copies = _are_copies(pages)
         return [
             "\n".join(block.text for block in page if are_copies or not block.is_constant)
             for page in pages
         ]
 
+    def _count(self, trees: list[Node], share: float) -> None:
+        """Take for constant what fills its slot on that share of these pages, and weigh anew."""
+        counts = Counter(
+            (self._slot_of[node], text)
+            for tree in trees
+            for node in tree.nodes()
+            for text in set(node.texts)
+        )
+        needed = max(2, share * len(trees))
+        constants = {filling for filling, count in counts.items() if count >= needed}
+        if constants != self._constants:
+            self._constants = constants
+            for tree in self._trees:
+                self._weigh(tree)
+
+    def _only_article(self, pages: list[list[Block]]) -> str | None:
+        """The headed article that structure alone finds on all pages, if they have little else."""
+        if _headline_rank([block for page in pages for block in page if not block.is_constant]):
+            return None
+        own = max(self._prose[tree] for tree in self._trees)
+        self._count([], 1)
+        first, *others = map(self._blocks, self._trees)
+        is_article = _headline_rank(first) and 4 * own < own + _n_chars(first)
+        if is_article and all(other == first for other in others):
+            return "\n".join(block.text for block in first)
+        return None
+
+    def _distinct(self, pages: list[list[Block]]) -> list[Node]:
+        """One tree for each article, given the blocks that are found when every page counts.
+
+        An article on most pages passes for template there. It shows when only what stands on all
+        pages is constant, and the pages that have no article besides it are its copies.
+        """
+        self._count(self._trees, _CONSTANT_SHARE)
+        constants = self._constants
+        self._count(self._trees, 1)
+        widespread = {text for _, text in constants - self._constants}
+        distinct = {}
+        for tree, page in zip(self._trees, pages):
+            own = [block for block in page if not block.is_constant]
+            shared = [b for b in self._blocks(tree) if b.text in widespread] if widespread else []
+            article = shared if _outweighs(shared, own) else own
+            distinct.setdefault(tuple(block.text for block in article), tree)
+        return list(distinct.values())
+
     def _blocks(self, tree: Node) -> list[Block]:
         """The blocks of a page's article, with a headline that stands just before it."""
         content, headline = tree, None
@@ -143,8 +189,8 @@ class Wrapper:
         ]
 
     def _is_constant(self, text: str, node: Node, witnesses: int = 2) -> bool:
-        n_pages = self._slot_of[node].text_counts[text]
-        return n_pages >= witnesses and n_pages >= _CONSTANT_SHARE * len(self._trees)
+        slot = self._slot_of[node]
+        return (slot, text) in self._constants and slot.text_counts[text] >= witnesses
 
     def _weigh(self, node: Node) -> float:
         """Note the weighted characters under each node that are no links."""
@@ -196,6 +242,29 @@ class Wrapper:
         return nodes
 
 
+def _are_copies(pages: list[list[Block]]) -> bool:
+    """If the headlines and most of the articles are constant, they are copies, not a template."""
+    blocks = [block for page in pages for block in page]
+    varying = [block for block in blocks if not block.is_constant]
+    return not _headline_rank(varying) and 4 * _n_chars(varying) < _n_chars(blocks)
+
+
+def _outweighs(shared: list[Block], own: list[Block]) -> bool:
+    """Whether a page's article is what it shares: by the higher headline, or else by length."""
+    if _headline_rank(shared + own):
+        return _headline_rank(shared) > _headline_rank(own)
+    return 4 * _n_chars(own) < _n_chars(shared + own)
+
+
+def _headline_rank(blocks: list[Block]) -> int:
+    """From 6 if there is an h1 down to 0 if there is no heading."""
+    return max((7 - int(block.tag[1]) for block in blocks if block.tag in HEADINGS), default=0)
+
+
+def _n_chars(blocks: list[Block]) -> int:
+    return sum(len(block.text) for block in blocks)
+
+
 def _records(parent: Slot) -> set[Slot]:
     """The slots that repeat a sibling's inner structure, as comments do and chapters do not."""
     shapes = {

@@ -39,8 +39,9 @@ LAYOUTS = {
 }
 
 
-def page(layout, n):
-    title, paragraphs = prose((n, "title"), 4), [prose((n, i), 30) for i in range(1 + n % 4)]
+def page(layout, n, copy_of=None):
+    k = n if copy_of is None else copy_of
+    title, paragraphs = prose((k, "title"), 4), [prose((k, i), 30) for i in range(1 + k % 4)]
     markup = LAYOUTS[layout].format(
         title=title,
         body="".join(f"<p>{paragraph}</p>" for paragraph in paragraphs),
@@ -93,6 +94,30 @@ def test_a_long_page_among_short_ones_shares_their_footer(n_sections, ending):
     assert_articles(pages)
 
 
+@pytest.mark.parametrize("layout", LAYOUTS)
+@pytest.mark.parametrize("n_copies", [22, 26, 29, 31])
+def test_copies_among_other_articles_count_once(layout, n_copies):
+    assert_articles([page(layout, n, 3 if n < n_copies else None) for n in range(32)])
+
+
+@pytest.mark.parametrize("layout", ["divs_as_paragraphs", "grid", "table", "unnamed_comments"])
+def test_adverts_do_not_displace_the_article_of_a_cohort_of_copies(layout):
+    assert_articles([page(layout, n, copy_of=3) for n in range(32)])
+
+
+@pytest.mark.parametrize("layout", ["flat", "table", "unnamed"])
+def test_a_notice_on_most_pages_does_not_make_them_copies(layout):
+    pages = [page(layout, n) for n in range(32)]
+    pages[-2:] = [(markup.replace(prose("notice", 200), ""), text) for markup, text in pages[-2:]]
+    assert_articles(pages)
+
+
+def test_a_host_of_mostly_copies_keeps_every_article(spark):
+    pages = [page("semantic", n, 3 if n % 10 else None) for n in range(200)]
+    rows = [(n, f"https://example.org/{n}", markup) for n, (markup, _) in enumerate(pages)]
+    assert extract(spark, rows) == {n: text for n, (_, text) in enumerate(pages)}
+
+
 def test_a_flood_of_one_row_is_spread_and_comes_back_whole(spark, either_route):
     numbers = [*range(40), *[0] * 1_000]
     rows = [(n, "http://example.org/", page("semantic", n)[0]) for n in numbers]
