@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from claimsieve.llm.columns import in_fixed_order, or_empty
-from claimsieve.llm.html_tree import HEADINGS, Node, parse_html
+from claimsieve.llm.html_tree import HEADINGS, Node, flatten, parse_html
 from claimsieve.llm.tree_matching import Slot, align
 from claimsieve.operators.skew import attach
 
@@ -43,6 +43,8 @@ _CONSTANT_SHARE = 0.8
 # How much a character of the template, or of a list of records, counts toward finding the article.
 _TEMPLATE_WEIGHT = 0.01
 _RECORD_WEIGHT = 0.15
+# Below so many levels of blocks, neutral wrappers are flattened to bound the recursion.
+_MAX_DEPTH = 120
 
 
 def extract_main_text(pages: DataFrame, cohort_pages: int = 32) -> DataFrame:
@@ -51,7 +53,8 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 32) -> DataFrame:
     Blocks are joined by line feeds, with character references decoded and white space collapsed.
     Null, empty or wholly ornamental html gives an empty text; broken or very long html is read as
     far as it goes. A page without host, or alone on it, is judged by its structure only. Repeated
-    rows all come back, and copies do not turn their common article into template.
+    rows all come back, and copies do not turn their common article into template. Below 120 nested
+    blocks neutral wrappers are flattened; all text is read, and hidden parts and surroundings go.
     """
     host = F.regexp_extract(F.lower(F.trim(or_empty("url"))), _HOST, 1)
     hosted = pages.select("page_id", "url", or_empty("html").alias("html"), host.alias("host"))
@@ -106,6 +109,7 @@ class Wrapper:
         self._constants: set[tuple[Slot, str]] | None = None
         root = Slot("#root")
         for tree in trees:
+            _limit_depth(tree)
             _drop_chrome(tree, _plain_chars(tree), in_article=False)
             align(tree, root, self._slot_of)
         self._records = _records(root)
@@ -285,6 +289,21 @@ def _is_sequel(node: Node, other: Node) -> bool:
     return is_alike and is_telling and all(child.tag in _PROSE_TAGS for child in inner)
 
 
+def _limit_depth(tree: Node) -> None:
+    level, depth = [tree], 0
+    while level and depth < _MAX_DEPTH:
+        level, depth = [child for node in level for child in node.children], depth + 1
+    for node in level:
+        flatten(node, _mark)
+
+
+def _mark(node: Node) -> str | None:
+    """What an element declares its content to be; None for a neutral wrapper."""
+    if _is_chrome(node):
+        return "comment" if node.names & _COMMENT_NAMES else "chrome"
+    return node.tag if node.tag in ("article", "h1", "main") else None
+
+
 def _drop_chrome(node: Node, plain_chars: int, in_article: bool) -> None:
     """Remove what declares itself as surroundings, unless it wraps the article.
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -17,7 +19,6 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _NAME = re.compile(r"[^\W_]+")
 _CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z][a-z])")
-_MAX_DEPTH = 120
 
 # Elements by how HTML lays them out.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -47,7 +48,11 @@ class Node:
 
     def nodes(self) -> list[Node]:
         """This node and all below it, in page order."""
-        return [self, *(node for child in self.children for node in child.nodes())]
+        found, waiting = [], [self]
+        while waiting:
+            found.append(waiting.pop())
+            waiting += found[-1].children[::-1]
+        return found
 
 
 def parse_html(html: str) -> Node:
@@ -62,7 +67,30 @@ def parse_html(html: str) -> Node:
         if text:
             builder.add_text(text)
     builder.end_block()
-    return _folded(builder.root)
+    for node in reversed(builder.root.nodes()):
+        if node.children:
+            _fold(node)
+    return builder.root
+
+
+def flatten(top: Node, mark: Callable[[Node], str | None]) -> None:
+    """Keep all leaves under ``top`` in order, each within its innermost element of every mark."""
+    waiting = [(child, ()) for child in reversed(top.children)]
+    top.children, copies = [], {}
+    while waiting:
+        node, around = waiting.pop()
+        if node.children:
+            if own := mark(node):
+                around = (*(outer for outer in around if mark(outer) != own), node)
+            waiting += [(child, around) for child in reversed(node.children)]
+            continue
+        parent = top
+        for outer in around:
+            if not parent.children or parent.children[-1] is not copies.get(outer):
+                copies[outer] = Node(outer.tag, outer.names)
+                parent.children.append(copies[outer])
+            parent = copies[outer]
+        parent.children.append(node)
 
 
 class _Builder:
@@ -70,12 +98,13 @@ class _Builder:
         self.root = Node("#root")
         # For each open element: its tag, the block that takes its text, and whether that shows.
         self.tags, self.blocks, self.shown = [""], [self.root], [True]
+        self.n_open = Counter()
         self.parts, self.link_chars = [], 0
 
     def add_text(self, text: str) -> None:
         if self.shown[-1]:
             self.parts.append(unescape(text))
-            if "a" in self.tags:
+            if self.n_open["a"]:
                 self.link_chars += len(self.parts[-1].strip())
 
     def end_block(self) -> None:
@@ -89,14 +118,14 @@ class _Builder:
             self.end_block()
         while tag in _BLOCKS and self.blocks[-1].tag in ("p", *_CLOSES.get(tag, ())):
             self.close(self.blocks[-1].tag)
-        is_empty = tag in _VOID or (tag in _UNSEEN and attributes.endswith("/"))
-        if is_empty or len(self.tags) > _MAX_DEPTH:
+        if tag in _VOID or (tag in _UNSEEN and attributes.endswith("/")):
             return
         names, is_hidden = _describe(attributes) if attributes else (frozenset(), False)
         block = self.blocks[-1]
         if tag in _BLOCKS:
             block = Node(tag, names)
             self.blocks[-1].children.append(block)
+        self.n_open[tag] += 1
         self.tags.append(tag)
         self.blocks.append(block)
         self.shown.append(self.shown[-1] and tag not in _UNSEEN and not is_hidden)
@@ -104,8 +133,11 @@ class _Builder:
     def close(self, tag: str) -> None:
         if tag in _BLOCKS:
             self.end_block()
-        if tag in self.tags:
-            depth = len(self.tags) - 1 - self.tags[::-1].index(tag)
+        if self.n_open[tag]:
+            for depth in reversed(range(len(self.tags))):
+                self.n_open[self.tags[depth]] -= 1
+                if self.tags[depth] == tag:
+                    break
             if self.blocks[depth - 1] is not self.blocks[-1]:
                 self.end_block()
             del self.tags[depth:], self.blocks[depth:], self.shown[depth:]
@@ -119,10 +151,10 @@ def _describe(attributes: str) -> tuple[frozenset[str], bool]:
     return frozenset(_NAME.findall(naming)), is_hidden
 
 
-def _folded(node: Node) -> Node:
+def _fold(node: Node) -> None:
     """Drop empty elements, merge runs of like leaves, and let an element hold its only text."""
     kept = []
-    for child in (_folded(child) if child.children else child for child in node.children):
+    for child in node.children:
         before = kept[-1] if kept and kept[-1].texts else None
         if child.texts and before and (before.tag, before.names) == (child.tag, child.names):
             before.texts += child.texts
@@ -132,4 +164,3 @@ def _folded(node: Node) -> Node:
     node.children = kept
     if len(kept) == 1 and kept[0].tag == "#text":
         node.children, node.texts, node.link_chars = [], kept[0].texts, kept[0].link_chars
-    return node

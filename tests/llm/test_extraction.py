@@ -118,6 +118,15 @@ def test_a_host_of_mostly_copies_keeps_every_article(spark):
     assert extract(spark, rows) == {n: text for n, (_, text) in enumerate(pages)}
 
 
+@pytest.mark.parametrize("wrapper", ["<font>", "<div>", '<div class="box"><section>'])
+@pytest.mark.parametrize("depth", [130, 5_000])
+def test_surroundings_and_hidden_text_go_at_any_depth(wrapper, depth):
+    inner = """<nav><p>menu</nav><h1>title {0}</h1><p>first {0}<div hidden>unseen {0}</div>
+        <p>last {0}<div class="comments"><div><p>reply {0}</div></div><footer>end {0}</footer>"""
+    text = "title {0}\nfirst {0}\nlast {0}"
+    assert_articles([(wrapper * depth + inner.format(n), text.format(n)) for n in range(2)])
+
+
 def test_a_flood_of_one_row_is_spread_and_comes_back_whole(spark, either_route):
     numbers = [*range(40), *[0] * 1_000]
     rows = [(n, "http://example.org/", page("semantic", n)[0]) for n in numbers]
