@@ -92,15 +92,15 @@ def with_scans(
     """Apply ``steps``, which walk the same groups several times and never mix groups.
 
     ``steps`` is called for the ordinary and for the hot groups, each time with the
-    ``walk(rows, order, **folds)`` that suits them. Ordinary groups are shuffled once in all.
+    ``walk(rows, order, **folds)`` that suits them. Ordinary groups are shuffled once in all,
+    into partitions whose size does not depend on that of the table.
     """
     groups = Groups(rows, keys)
+    ordinary = steps(groups.partition_ordinary(), partial(_walk_windows, keys))
     if groups.hot is None:
-        return steps(groups.rows, partial(_walk_windows, keys))
-    ordinary, hot = groups.hot.split(groups.rows)
-    return steps(ordinary, partial(_walk_windows, keys)).unionByName(
-        steps(hot, partial(_walk_slices, keys, groups.hot.slice_rows))
-    )
+        return ordinary
+    _, hot = groups.hot.split(groups.rows)
+    return ordinary.unionByName(steps(hot, partial(_walk_slices, keys, groups.hot.slice_rows)))
 
 
 def _walk_windows(keys: Sequence[str], rows: DataFrame, order: Order, **folds: Fold) -> DataFrame:

@@ -1,10 +1,12 @@
 """Finding the groups that are too large for one task, and joins that are not held up by them.
 
-A group is *hot* if it has more rows than an average shuffle partition, and more than the setting
-``spark.claimsieve.minHotRows``. So a table has fewer hot keys than there are shuffle partitions,
-however large it is. Being hot only decides which route a row takes; both give the same result.
+A group is *hot* if it has more rows than an average shuffle partition or than the setting
+``spark.claimsieve.taskRows``, and more than ``spark.claimsieve.minHotRows``. Only the largest
+groups are considered, so a table has no more hot keys than there are shuffle partitions, however
+large it is. Being hot only decides which route a row takes; both give the same result.
 """
 
+import math
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from typing import NamedTuple
@@ -17,7 +19,9 @@ from claimsieve.operators.scratch import reusable, sized
 from claimsieve.operators.sizes import fits_broadcast, has_at_most, is_small, shuffle_partitions
 
 MIN_HOT_ROWS_SETTING = "spark.claimsieve.minHotRows"
+TASK_ROWS_SETTING = "spark.claimsieve.taskRows"
 _DEFAULT_MIN_HOT_ROWS = "50000"
+_DEFAULT_TASK_ROWS = "250000"
 # How often the sample is expected to meet the smallest hot group.
 _SIGHTINGS = 100
 # Slices are smaller than a partition, so that they still spread evenly when hashed to partitions.
@@ -35,8 +39,15 @@ class HotGroups(NamedTuple):
         return rows.filter(~self.is_member), rows.filter(self.is_member)
 
 
-# The hot groups of each frame that is still in use, by keys and settings.
-_found: WeakKeyDictionary[DataFrame, dict[tuple, HotGroups | None]] = WeakKeyDictionary()
+class _Estimate(NamedTuple):
+    """What a sample of the keys shows: the hot groups, and how many tasks the others fill."""
+
+    hot: HotGroups | None = None
+    n_tasks: int = 1
+
+
+# The estimates for each frame that is still in use, by keys and settings.
+_found: WeakKeyDictionary[DataFrame, dict[tuple, _Estimate]] = WeakKeyDictionary()
 
 
 class Groups:
@@ -49,28 +60,47 @@ class Groups:
     @property
     def hot(self) -> HotGroups | None:
         """The hot groups according to a sample of the keys, or None if there are none."""
+        return self._estimate().hot
+
+    def partition_ordinary(self) -> DataFrame:
+        """The rows of the ordinary groups, ready for windows and aggregates by the keys.
+
+        A larger table gets more partitions instead of larger ones, so the memory of a task does
+        not grow with it. Spark itself only merges such partitions, by their compressed size.
+        """
+        spark, n_tasks = self.rows.sparkSession, self._estimate().n_tasks
+        n_at_once = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+        if n_tasks <= n_at_once:
+            return self._ordinary_rows()
+        n_waves = math.ceil(n_tasks / n_at_once)
+        return self._ordinary_rows().repartition(n_waves * n_at_once, *self.keys)
+
+    def _estimate(self) -> _Estimate:
         spark = self.rows.sparkSession
         min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, _DEFAULT_MIN_HOT_ROWS))
-        limits = (min_rows, shuffle_partitions(spark))
+        task_rows = int(spark.conf.get(TASK_ROWS_SETTING, _DEFAULT_TASK_ROWS))
+        limits = (min_rows, task_rows, shuffle_partitions(spark))
         found, question = _found.setdefault(self.rows, {}), (*self.keys, limits)
         if question not in found:
             found[question] = self._sample(*limits)
         return found[question]
 
-    def _sample(self, min_rows: int, n_partitions: int) -> HotGroups | None:
+    def _sample(self, min_rows: int, task_rows: int, n_partitions: int) -> _Estimate:
         if is_small(self.rows) or has_at_most(self.rows, min_rows):
-            return None
+            return _Estimate()
         rate = min(1.0, _SIGHTINGS / min_rows)
         keys = self.rows.select(*self.keys)
         # A hash depends on the type, and a lookup may hold the same keys in a wider one.
         digest = F.xxhash64(*(F.col(key.name).try_cast(key.dataType) for key in keys.schema))
         sightings = keys.sample(rate, seed=0).rollup(digest.alias("digest")).count()
         counts = dict(sightings.orderBy(F.desc("count")).take(n_partitions + 1))
-        partition_rows = counts.pop(None, 0) / rate / n_partitions
+        n_seen = counts.pop(None, 0)
+        partition_rows = min(n_seen / rate / n_partitions, task_rows)
 
         hot = [key for key, count in counts.items() if count / rate > max(min_rows, partition_rows)]
         slice_rows = max(min_rows, int(partition_rows / _SLICES_PER_PARTITION))
-        return HotGroups(digest.isin(hot), slice_rows) if hot else None
+        n_tasks = math.ceil((n_seen - sum(counts[key] for key in hot)) / rate / task_rows)
+        return _Estimate(HotGroups(digest.isin(hot), slice_rows) if hot else None, n_tasks)
 
     def attach(self, lookup: DataFrame, how: str = "left", null_safe: bool = False) -> DataFrame:
         """Join the rows to ``lookup``, which has at most one row per key.

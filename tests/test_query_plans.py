@@ -3,12 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimsieve.history import read_claims
 from claimsieve.investigations import queries as investigations
 from claimsieve.operators.scratch import snapshot
 from claimsieve.operators.sizes import SMALL_BYTES_SETTING
-from claimsieve.operators.skew import MIN_HOT_ROWS_SETTING, CachedGroups
+from claimsieve.operators.skew import MIN_HOT_ROWS_SETTING, TASK_ROWS_SETTING, CachedGroups, Groups
 from claimsieve.plans.ingest import ingest_folder
 from claimsieve.plans.screening_job import run_screening
 from claimsieve.reports import explanations, headline, populations, workload
@@ -20,7 +21,14 @@ from claimsieve.session import session_settings
 from claimsieve.sources.deliveries import open_deliveries
 from claimsieve.sources.keyed import KeyedTable
 from claimsieve.sources.tables import read_raw
-from tests.support import assert_same_rows, defined, plan_of, write_deliveries
+from tests.support import (
+    assert_same_rows,
+    claim,
+    defined,
+    plan_of,
+    write_data_folder,
+    write_deliveries,
+)
 
 UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython")
 
@@ -112,6 +120,25 @@ def test_claims_are_shuffled_by_case_only_once(spark, small_dir):
         assert not UNSCALABLE.search(plan_of(frame))
 
 
+@pytest.mark.parametrize("n_claims", [2000, 6000])
+def test_more_claims_take_more_tasks_and_not_larger_ones(spark, tmp_path, at_scale, n_claims):
+    period = {"diagnosis": "401", "start": "20240101", "end": "20240102"}
+    rows = [claim(n, patient=f"P{n // 2}", provider=n % 3, **period) for n in range(n_claims)]
+    data_dir = write_data_folder(tmp_path, claims_raw=rows)
+    with session_settings(spark, {TASK_ROWS_SETTING: "200"}):
+        episodes = investigations.care_episodes(spark, data_dir)
+    per_task = dict(episodes.groupBy(F.spark_partition_id()).sum("claims").collect())
+    assert max(per_task.values()) <= 300
+    assert plan_of(episodes).count("Exchange hashpartitioning(bene_id") == 1
+    assert_same_rows(episodes, defined("care_episodes", data_dir))
+
+
+def test_a_group_beyond_one_task_is_hot_however_small_its_share(spark, at_scale):
+    rows = snapshot(spark.range(4000).selectExpr("IF(id < 300, 0, id) AS key"))
+    with session_settings(spark, {TASK_ROWS_SETTING: "200"}):
+        assert Groups(rows, ["key"]).hot.split(rows)[1].count() == 300
+
+
 @pytest.mark.parametrize(
     "report", [explanations.top_claims_per_provider, workload.draw_audit_sample]
 )
