@@ -9,6 +9,7 @@ from claimsieve.operators.ordered import (
     Walk,
     max_before,
     min_before,
+    row_after,
     row_before,
     sum_before,
     with_scans,
@@ -55,16 +56,24 @@ def _sweep_overlaps(claims: DataFrame, walk: Walk) -> DataFrame:
 
     When the backward walk reaches a claim's first day it has passed the last day of every claim
     that ends no sooner, and the first day of every later claim. The difference is the claim itself
-    and the earlier claims that overlap it.
+    and the earlier claims that overlap it. A claim that shares no day with another changes no such
+    difference, so the backward walk does without it.
     """
     forward = walk(
-        claims, _IN_TIME, latest_thru=max_before(THRU_DATE), previous=row_before(THRU_DATE)
+        claims,
+        _IN_TIME,
+        latest_thru=max_before(THRU_DATE),
+        previous=row_before(THRU_DATE),
+        following=row_after(FROM_DATE),
     )
+    meets_earlier = F.col(FROM_DATE) <= F.col("latest_thru")
+    meets_later = F.col("following")[FROM_DATE] <= F.col(THRU_DATE)
+    overlapping = forward.filter(meets_earlier | meets_later).drop("following")
     ends_and_starts = one_row_each(
         [{"day": F.col(THRU_DATE), "step": 1}, {"day": F.col(FROM_DATE), "step": -1}]
     )
     backward = walk(
-        forward.select("*", ends_and_starts),
+        overlapping.select("*", ends_and_starts),
         [F.desc(column) for column in ("day", "step", *_IN_TIME)],
         n_open=sum_before("step"),
         first_open=min_before(F.struct(*_IN_TIME)),

@@ -9,6 +9,7 @@ from pytest import approx
 from claimsieve.functions.rows import literal_frame
 from claimsieve.investigations import queries as investigations
 from claimsieve.network.queries import patient_handoffs
+from claimsieve.operators import ordered
 from claimsieve.quality.queries import feed_drift
 from claimsieve.reports.verdicts import estimate_exposure, measure_separation
 from claimsieve.schemas import CLAIM_REVIEWS, PAYMENT, SCORE
@@ -36,6 +37,27 @@ def test_a_short_claim_hides_a_long_one_and_adjacent_days_start_a_new_episode(sp
     assert episodes == {date(2024, 1, 21): 3, date(2024, 1, 22): 1}
 
 
+def test_only_claims_that_share_a_day_are_sorted_twice(spark, tmp_path, monkeypatch):
+    periods = [(1, 1), (2, 9), (3, 3), (9, 10), *((day, day) for day in range(11, 31))]
+    rows = numbered_claims(
+        {"patient": "A", "diagnosis": "401", "start": january(first), "end": january(last)}
+        for first, last in periods
+    )
+    walk, n_sorted = ordered._walk_windows, []
+
+    def counting_walk(keys, walked, order, **folds):
+        n_sorted.append(walked.select("clm_id").distinct().count())
+        return walk(keys, walked, order, **folds)
+
+    monkeypatch.setattr(ordered, "_walk_windows", counting_walk)
+    overlaps = investigations.hidden_overlaps(spark, write_data_folder(tmp_path, claims_raw=rows))
+    assert sorted(overlaps.collect()) == [
+        (3, 1, 2, date(2024, 1, 9), False),
+        (4, 1, 2, date(2024, 1, 9), True),
+    ]
+    assert n_sorted == [24, 3]
+
+
 def test_peeling_finds_the_bill_that_a_larger_one_masks(spark, tmp_path):
     payments = [10, 20, 30, 40, 150, 10_000]
     rows = numbered_claims({"procedure": "A", "pay": pay} for pay in payments)
