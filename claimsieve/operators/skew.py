@@ -123,6 +123,21 @@ class Groups:
         return self.rows if self.hot is None else self.rows.filter(~self.hot.is_member)
 
 
+class WideGroups(Groups):
+    """The rows of ``narrow`` with more columns, which are too costly to store just for a sample.
+
+    The hot groups are those of ``narrow``.
+    """
+
+    def __init__(self, rows: DataFrame, narrow: Groups):
+        self.rows = rows
+        self.keys = narrow.keys
+        self._narrow = narrow
+
+    def _estimate(self) -> _Estimate:
+        return self._narrow._estimate()
+
+
 class CachedGroups(Groups, AbstractContextManager):
     """Groups for a loop that attaches a new lookup in each pass; use it in a ``with`` block.
 

@@ -9,6 +9,7 @@ from claimsieve.operators.scratch import reusable, scratch_scope
 from claimsieve.operators.skew import attach
 from claimsieve.schemas import CLAIM, PAYMENT, SCORE, VERSION_ORDER
 from claimsieve.screening.features import with_claim_id
+from claimsieve.sources.keyed import KeyedTable
 from claimsieve.sources.versioned import Table
 from claimsieve.sources.warehouse import Warehouse
 
@@ -35,23 +36,29 @@ def merge_feed(feed: DataFrame, warehouse: Warehouse) -> None:
     Only the messages that are newer than the stored ones are written, so feeds may be merged in any
     order and more than once. Messages without a claim id collect in ``quarantined_messages``.
     """
-    raw, winners = warehouse.raw, winning_messages(feed)
-    ledger = raw.messages()
-    if ledger.table.current() is not None:
-        version = F.struct(*VERSION_ORDER)
-        stored = ledger.table.read().select(F.col(CLAIM).alias("known"), version.alias("version"))
-        is_outdated = (F.col(CLAIM) == F.col("known")) & (version <= F.col("version"))
-        winners = winners.join(stored, is_outdated, "left_anti")
+    raw = warehouse.raw
     with scratch_scope(warehouse.spark):
         side_by_side(
             warehouse.spark,
-            lambda: ledger.upsert(winners),
+            lambda: _store_newer(winning_messages(feed), raw.messages()),
             lambda: quarantine_strays(feed, warehouse["quarantined_messages"]),
         )
         if sum(raw.pending().values()) > _MAX_PENDING_SHARE * raw.published().n_rows:
             raw.fold()
 
 
+def _store_newer(winners: DataFrame, ledger: KeyedTable) -> None:
+    if ledger.table.current() is not None:
+        version = F.struct(*VERSION_ORDER)
+        stored = ledger.table.read().select(F.col(CLAIM).alias("known"), version.alias("version"))
+        is_outdated = (F.col(CLAIM) == F.col("known")) & (version <= F.col("version"))
+        winners = winners.join(stored, is_outdated, "left_anti")
+        # This reads only ids and versions, so a feed without news is never shuffled whole.
+        if winners.isEmpty():
+            return
+    ledger.upsert(winners)
+
+
 def version_history(feed: DataFrame) -> DataFrame:
     """One row per message about a claim: its version number, validity and change of payment."""
     is_void = F.col("is_void")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from claimsieve.errors import MissingInputError
 from claimsieve.functions.rows import literal_frame
 from claimsieve.operators.scratch import scratch_scope
-from claimsieve.operators.skew import attach
+from claimsieve.operators.skew import Groups, WideGroups
 from claimsieve.plans.corrections import merge_feed
 from claimsieve.plans.ingest import append_deliveries
 from claimsieve.plans.screening_job import StageReport, require_one_run, run_screening
@@ -50,7 +50,9 @@ def scores_by_origin(warehouse: Warehouse) -> DataFrame:
     )
     rows = raw.select(CLAIM, origin.alias("origin"), "file_name", "msg_id", PROVIDER, PAYMENT)
     scored = warehouse["claims_scored"].read().select(CLAIM, "rule_count", SCORE, "is_priority")
-    return attach(rows, scored, [CLAIM], "inner")
+    # Corrections add at most one row per id, so the loaded rows show which ids are hot.
+    loaded_ids = Groups(warehouse.raw.read(warehouse.raw.published()).select(CLAIM), [CLAIM])
+    return WideGroups(rows, loaded_ids).attach(scored, "inner")
 
 
 def _load_new_files(sources: SourceFolder, warehouse: Warehouse) -> None:

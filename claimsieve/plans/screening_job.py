@@ -71,6 +71,7 @@ def run_screening(
     settings rebuilds all of them.
     """
     raw = _read_checked(spark, source)
+    loaded = source.read(source.published()) if isinstance(source, RawTable) else None
     warehouse = Warehouse(spark, output_dir)
     for name, schema in STAGE_TABLES.items():
         warehouse[name].create_if_missing(schema)
@@ -79,7 +80,7 @@ def run_screening(
     n_finished = _count_finished(warehouse, run_id)
     reports = []
     with scratch_scope(spark):
-        stages = Stages(raw, warehouse, settings)
+        stages = Stages(raw, warehouse, settings, loaded)
         for place, stage in enumerate(STAGES[: STAGE_NAMES.index(last_stage) + 1]):
             table = warehouse[stage.table]
             if place >= n_finished:

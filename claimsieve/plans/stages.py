@@ -43,10 +43,19 @@ class Stages:
 
     ``flag`` leaves the claims beside their flags in the scratch scope that this object was made in,
     so later stages need no join on the claim id. Only a run resumed after it joins the two tables.
+
+    ``loaded`` is ``raw`` without the corrections that are laid over it, if there are any.
     """
 
-    def __init__(self, raw: DataFrame, warehouse: Warehouse, settings: Settings = DEFAULTS):
+    def __init__(
+        self,
+        raw: DataFrame,
+        warehouse: Warehouse,
+        settings: Settings = DEFAULTS,
+        loaded: DataFrame | None = None,
+    ):
         self.raw = raw
+        self.loaded = raw if loaded is None else loaded.select(*raw.columns)
         self.warehouse = warehouse
         self.settings = settings
         self._carried_path = scratch_path(warehouse.spark, "flagged")
@@ -61,7 +70,8 @@ class Stages:
         cleaned, quarantined = side_by_side(
             self.warehouse.spark,
             lambda: self._stage("claims_clean", features.clean_claims(self.raw, repeated)),
-            lambda: quarantine.stage(features.rows_of(self.raw, repeated)),
+            # A corrected id is never repeated, so these rows need no join to the corrections.
+            lambda: quarantine.stage(features.rows_of(self.loaded, repeated)),
         )
         quarantine.publish(quarantined)
         return cleaned

@@ -10,8 +10,7 @@ from claimsieve.errors import DataQualityError
 from claimsieve.functions.dates import is_unreadable, parse_date, whole_years
 from claimsieve.functions.scaling import or_zero
 from claimsieve.operators.percentiles import grouped_percentiles
-from claimsieve.operators.scratch import reusable
-from claimsieve.operators.skew import attach
+from claimsieve.operators.skew import Groups, WideGroups, attach
 from claimsieve.schemas import (
     CLAIM,
     CLAIMS_CLEAN,
@@ -109,8 +108,8 @@ def provider_baselines(
 
 def with_provider_baselines(claims: DataFrame) -> DataFrame:
     """Add the payment percentiles of each claim's provider; a claim is part of its own baseline."""
-    claims = reusable(claims)
-    return attach(claims, provider_baselines(claims), [PROVIDER])
+    payments = Groups(claims.select(PROVIDER, PAYMENT), [PROVIDER])
+    return WideGroups(claims, payments).attach(provider_baselines(payments.rows))
 
 
 def payment_to_p95() -> Column:

@@ -39,6 +39,9 @@ KINDS = {
 }
 
 _MIN_SPLITS = "spark.sql.files.minPartitionNum"
+# Spark reckons 4 MB for opening a file, which leaves the largest of many small files to one task.
+_OPEN_COST = "spark.sql.files.openCostInBytes"
+_DEFAULT_OPEN_COST = "256k"
 _PREVIEW_LINES_PER_RECORD = 20
 
 
@@ -162,7 +165,8 @@ def open_files(sources: SourceFolder, names: Sequence[str]) -> Iterator[Deliveri
     spark = sources.location.spark
     text = spark.read.text(list(map(sources.path, names)), lineSep="\n", recursiveFileLookup=True)
     n_splits = spark.conf.get(_MIN_SPLITS, None) or spark.sparkContext.defaultParallelism
-    with session_settings(spark, {_MIN_SPLITS: str(n_splits)}):
+    open_cost = spark.conf.get(_OPEN_COST, None) or _DEFAULT_OPEN_COST
+    with session_settings(spark, {_MIN_SPLITS: str(n_splits), _OPEN_COST: open_cost}):
         yield number_lines(with_split(text), sources.location)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from claimsieve import Screening, Settings
 from claimsieve.errors import DataQualityError, MissingInputError
 from claimsieve.functions.rows import literal_frame
+from claimsieve.operators import scratch
 from claimsieve.plans import stages
 from claimsieve.plans.corrections import merge_feed
 from claimsieve.plans.cycle import run_cycle, scores_by_origin
@@ -24,6 +25,7 @@ from claimsieve.quality.reconciliation import reconcile
 from claimsieve.schemas import CLAIM_FEED, CLAIMS_RAW, CLAIMS_SCORED, PAYMENT, SCORE
 from claimsieve.screening import scores
 from claimsieve.screening.providers import scale_profiles, with_published_count
+from claimsieve.session import session_settings
 from claimsieve.sources.raw_table import RawTable
 from tests.support import (
     assert_same_rows,
@@ -221,6 +223,37 @@ def test_a_cycle_survives_a_stop_and_repeats_nothing(tmp_path, table_of, warehou
     assert [warehouse[name].read().count() for name in set_aside] == [1, 1, 2]
 
 
+def test_a_cycle_with_a_large_feed_makes_no_scratch_copy_of_its_tables(
+    spark, tmp_path, table_of, warehouse, monkeypatch
+):
+    store, copied = scratch.store, set()
+
+    def noting_store(rows, path, **measures):
+        copied.update(rows.columns)
+        return store(rows, path, **measures)
+
+    monkeypatch.setattr(scratch, "store", noting_store)
+    (tmp_path / "in").mkdir()
+    warehouse.raw.replace(table_of([*nine_claims(), claim(1), claim(2)]))
+    feed = table_of([message(1, 0, 1, provider=1, pay=5), message(2, 0, 3, void=True)], CLAIM_FEED)
+    # A few ids fit this threshold, but the stored messages do not.
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        run_cycle(warehouse, str(tmp_path / "in"), feed)
+        origins = by_key(scores_by_origin(warehouse), "origin")
+    assert warehouse.raw.pending()
+    assert origins == {1: "feed"} | dict.fromkeys(range(4, 10), "history")
+    assert_same_rows(warehouse["quarantined_claims"].read(), table_of([nine_claims()[1], claim(2)]))
+    assert not copied & {"total_reimb", "origin"}
+
+
+def test_a_feed_without_news_writes_no_messages(table_of, warehouse):
+    warehouse.raw.replace(table_of(nine_claims()))
+    for _ in range(2):
+        merge_feed(table_of([message(1, 0, 1), message(2, 1, 1)], CLAIM_FEED), warehouse)
+    assert by_key(warehouse.raw.messages().read(), "msg_id") == {1: 2}
+    assert warehouse.raw.messages().table.superseded_paths() == []
+
+
 def test_a_claim_count_beyond_32_bits_is_null_only_where_it_is_published(
     spark, run, raw_path, warehouse, caplog
 ):
